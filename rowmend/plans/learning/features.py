@@ -1,0 +1,27 @@
+"""What the learning jobs share: which rows to hold out, and how categories become vectors."""
+
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HELD_OUT_SHARE = 0.2
+MODEL_CATEGORIES = 1_000
+
+
+def in_held_out_share(row_id: str) -> Column:
+    """True for about a fifth of all ids. It depends on the id alone, so every run holds out the same rows."""
+    return F.xxhash64(row_id) / 2.0**64 + 0.5 < HELD_OUT_SHARE
+
+
+def categories(**values: Column) -> Column:
+    """An array of ``name=value`` labels, in which null is a category of its own."""
+    return F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()])
+
+
+def category_encoder(output: str) -> CountVectorizer:
+    """One-hot encodes the column ``categories``.
+
+    The model has a fixed size: the most frequent labels get a coefficient of their own, while rarer
+    and unseen ones share the baseline.
+    """
+    return CountVectorizer(inputCol="categories", outputCol=output, vocabSize=MODEL_CATEGORIES, binary=True)
