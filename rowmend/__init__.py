@@ -7,9 +7,12 @@ from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
 from rowmend.operators.update import apply_update, fill_null, match_updates, patch, replace
 from rowmend.operators.update_sql import apply_update_sql
 from rowmend.plans.configured import run_updates
+from rowmend.plans.protected_table import ProtectedTable
+from rowmend.plans.revert import revert_version
 from rowmend.plans.table_update import (
     UpdateReport,
     patch_table,
+    rehearse_update,
     replace_in_table,
     update_partitions,
     update_table,
@@ -26,6 +29,7 @@ __all__ = [
     "ConnectorTable",
     "Mode",
     "OnDuplicate",
+    "ProtectedTable",
     "PublishGate",
     "UpdateReport",
     "UpdateRule",
@@ -41,8 +45,10 @@ __all__ = [
     "patch",
     "patch_table",
     "protect",
+    "rehearse_update",
     "replace",
     "replace_in_table",
+    "revert_version",
     "run_updates",
     "unprotect",
     "update_partitions",

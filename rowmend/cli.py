@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from rowmend.errors import UpdateError
 from rowmend.plans.configured import run_updates
 from rowmend.plans.registry import ready_made_jobs
+from rowmend.plans.revert import revert_version
 from rowmend.session import build_session
 from rowmend.sources.naming import open_table
 from rowmend.sources.versioned import VersionedTable
@@ -45,11 +46,17 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, help=description)
         return subparser
 
-    command("run", _run, configuration="a JSON file that lists the updates")
+    run = command("run", _run, configuration="a JSON file that lists the updates")
+    run.add_argument("--dry-run", action="store_true", help="count what each update would change, and write nothing")
     command("adopt", _adopt, source="Parquet files", table="the folder of the new table")
     command("show", _show, table="a table's folder or catalog name")
     command("history", _history, table="a versioned table's folder")
     command("rollback", _rollback, table="a versioned table's folder")
+    revert = command("revert", _revert, table="a versioned table's folder", row_id="a column that identifies each row")
+    revert.add_argument("version", type=int, help="the version to undo, as listed by 'history'")
+    revert.add_argument("columns", nargs="+", help="the columns to restore")
+    unused = command("unused", _unused, table="a versioned table's folder")
+    unused.add_argument("--keep", type=int, required=True, help="the number of versions that must stay readable")
     command("jobs", _list_jobs)
     job = command("job", _job, name="a name listed by 'jobs'", data_dir="a folder of <table>.parquet inputs")
     job.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
@@ -65,7 +72,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a configured list of updates; the exit status is 1 if any failed."""
-    outcomes = run_updates(spark, json.loads(Path(arguments.configuration).read_text(encoding="utf-8")))
+    configuration = json.loads(Path(arguments.configuration).read_text(encoding="utf-8"))
+    outcomes = run_updates(spark, configuration, arguments.dry_run)
     for outcome in outcomes:
         print(json.dumps(outcome._asdict()))
     return int(any(outcome.status != "ok" for outcome in outcomes))
@@ -98,6 +106,19 @@ def _rollback(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _revert(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Undo one earlier version of a table, keeping what later versions changed."""
+    revert_version(VersionedTable(spark, arguments.table), arguments.version, arguments.row_id, arguments.columns)
+    return 0
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """List the folders that a table's latest versions do not need. Nothing is removed."""
+    for folder in VersionedTable(spark, arguments.table).unused_folders(arguments.keep):
+        print(folder)
+    return 0
+
+
 def _list_jobs() -> int:
     """List the ready-made jobs."""
     for name, job in ready_made_jobs().items():

@@ -1,9 +1,13 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+import calendar
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400 * 1_000_000
+SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def whole_days(micros: Column) -> Column:
@@ -23,3 +27,13 @@ def utc_day(instant: Column) -> Column:
 def utc_month(instant: Column) -> Column:
     """The first day of the UTC month in which ``instant`` falls."""
     return F.trunc(utc_day(instant), "month")
+
+
+def utc_month_bounds(month: date) -> tuple[Column, Column]:
+    """The first instants of a UTC month and of the next.
+
+    A filter on these, unlike one on `utc_month`, reaches the scan and lets it skip other months' files.
+    """
+    start = calendar.timegm((month.year, month.month, 1, 0, 0, 0))
+    end = start + calendar.monthrange(month.year, month.month)[1] * SECONDS_PER_DAY
+    return F.timestamp_seconds(F.lit(start)), F.timestamp_seconds(F.lit(end))

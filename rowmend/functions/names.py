@@ -17,9 +17,14 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
-def column(name: str) -> Column:
-    """The top-level column with exactly this name."""
-    return F.col(quote(name))
+def text_literal(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def column(name: str, *fields: str) -> Column:
+    """The column with exactly this name, or a field nested in it."""
+    return F.expr(".".join(quoted([name, *fields])))
 
 
 def spare_name(frame: DataFrame, wanted: str) -> str:

@@ -1,4 +1,4 @@
-"""Casts and comparisons that work for a column of any type and never lose a value silently."""
+"""Comparing, measuring and summing values, and casts that never lose one silently."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,36 @@ def comparable(value: Column, data_type: T.DataType) -> Column:
     return F.to_json(value)
 
 
+def byte_size(value: Column, data_type: T.DataType) -> Column:
+    """About how many bytes ``value`` takes in memory: a slot of eight, and whatever does not fit into it."""
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            rest = F.octet_length(value)
+        case T.StructType():
+            rest = sum((byte_size(value[field.name], field.dataType) for field in data_type), start=F.lit(8))
+        case T.ArrayType(elementType=element_type):
+            rest = F.aggregate(value, F.expr("16L"), lambda total, item: total + byte_size(item, element_type))
+        case T.MapType(keyType=key_type, valueType=value_type):
+            entry_type = T.StructType().add("key", key_type).add("value", value_type)
+            rest = byte_size(F.map_entries(value), T.ArrayType(entry_type))
+        case T.VariantType():
+            rest = F.octet_length(F.to_json(value))
+        case _:
+            return F.lit(8)
+    return F.coalesce(rest, F.expr("0L")) + 8
+
+
+def price_sum(price: Column) -> Column:
+    """The sum of floating-point prices, the same to the last digit in whatever order tasks add them up.
+
+    Prices in whole cents are added as cents, which is exact up to 90 trillion. Any other value, such
+    as a finer fraction, NaN or infinity, is added as it is.
+    """
+    cents = F.rint(price * 100)
+    is_whole = (F.abs(cents) < 2.0**53) & (cents / 100 == price)
+    return F.sum(F.when(~is_whole, 0).otherwise(cents)) / 100 + F.sum(F.when(is_whole, 0).otherwise(price))
+
+
 def checked_cast(value: Column, given: T.DataType, wanted: T.DataType, name: str) -> Column:
     """Cast ``value``, failing the job by column ``name`` on a value that ``wanted`` cannot hold.
 

@@ -1,4 +1,7 @@
-"""Keeping costly expressions from being computed more than once per row."""
+"""Keeping costly work from being done more than once."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +14,15 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     mention. For parsing or decryption that multiplies the work. It cannot do so past a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' memory and disks for the length of the block.
+
+    Their lineage stays, so what a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -8,13 +8,11 @@ the true size. Nothing is hinted: Spark broadcasts a side only if its size is un
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.functions.names import column, quoted, spare_name
+from rowmend.functions.names import quote, quoted, spare_name
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 """Names that both sides share, or a mapping from names in the rows to names in the entries."""
@@ -38,11 +36,29 @@ def look_up_all(rows: DataFrame, entries: DataFrame, on: JoinKeys, into: str) ->
     return paired.unionByName(without_match(rows, entries, on), allowMissingColumns=True)
 
 
+def with_match(rows: DataFrame, entries: DataFrame, on: JoinKeys) -> DataFrame:
+    """The rows whose key occurs in ``entries``, where keys may repeat."""
+    return _filtered(rows, entries, on, "left_semi")
+
+
 def without_match(rows: DataFrame, entries: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows whose key is null or does not occur in ``entries``, where keys may repeat."""
+    return _filtered(rows, entries, on, "left_anti")
+
+
+def splittable_match(keys: Mapping[str, str]) -> str:
+    """A join condition in SQL, from the rows' key expressions to those of the entries.
+
+    ``greatest(key, key)`` equals the key, but Spark does not take it for the column by which the
+    entries are already partitioned.
+    """
+    return " AND ".join(f"{own} = greatest({key}, {key})" for own, key in keys.items())
+
+
+def _filtered(rows: DataFrame, entries: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     into = spare_name(rows, "_entry")
     known = entries.select(quoted(_pairs(on).values())).distinct()
-    return rows.join(_packed(known, into), _same_key(on, into), "left_anti")
+    return rows.join(_packed(known, into), _same_key(on, into), how)
 
 
 def _pairs(on: JoinKeys) -> Mapping[str, str]:
@@ -50,13 +66,8 @@ def _pairs(on: JoinKeys) -> Mapping[str, str]:
 
 
 def _packed(entries: DataFrame, into: str) -> DataFrame:
-    return entries.select(F.struct("*").alias(into))
+    return entries.selectExpr(f"struct(*) AS {quote(into)}")
 
 
 def _same_key(on: JoinKeys, into: str) -> Column:
-    conditions = []
-    for own, theirs in _pairs(on).items():
-        key = column(into)[theirs]
-        # Equal to the key, but not recognised as the column by which the entries are partitioned.
-        conditions.append(column(own) == F.greatest(key, key))
-    return reduce(and_, conditions)
+    return F.expr(splittable_match({quote(own): f"{quote(into)}.{quote(key)}" for own, key in _pairs(on).items()}))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.names import column, quoted
 from rowmend.operators.duplicates import with_complete_key
+from rowmend.operators.evaluation import with_computed_once
 from rowmend.operators.lookup import look_up
 
 SLICE = "_slice"
@@ -49,16 +50,22 @@ def cut_hot_keys(
     if not cuts:
         return Slices(rows.withColumn(SLICE, F.lit(None).cast("int")), window, any_key_is_cut=False)
 
-    # The slice is the number of cuts at or before the row, found by a binary search laid out step by step.
-    sliced = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
-    sliced = sliced.withColumn(SLICE, F.when(F.isnotnull("_cuts"), 0))
-    most_cuts = max(map(len, cuts["_cuts"]))
-    for step in reversed([2**power for power in range(most_cuts.bit_length())]):
-        reached = F.get("_cuts", F.col(SLICE) + (step - 1)) <= position
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(reached, step).otherwise(0))
+    # The cuts are bounded by MAX_SLICES and not by the data, so they can be broadcast.
+    with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
+    sliced = _with_slice_number(with_cuts.withColumn("_position", position), max(map(len, cuts["_cuts"])))
     return Slices(sliced.select(*quoted(rows.columns), SLICE), window, any_key_is_cut=True)
 
 
+def _with_slice_number(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """The slice is the number of ``_cuts`` at or before the row's ``_position``, found by binary search."""
+    rows = rows.withColumn("_passed", F.expr("IF(_cuts IS NULL, NULL, 0)"))
+    for step in reversed([2**power for power in range(most_cuts.bit_length())]):
+        further = f"_passed + IF(get(_cuts, _passed + {step - 1}) <= _position, {step}, 0)"
+        rows = rows.withColumn("_passed", F.expr(further))
+    # Each step names the one before twice, so a filter pushed through them would double at every step.
+    return with_computed_once(rows, **{SLICE: F.col("_passed")})
+
+
 def _choose_cuts(positions: DataFrame, keys: Sequence[str], min_rows_per_slice: int) -> pa.Table | None:
     """Each hot key with its sorted cut points, of which there are about ``MAX_SLICES`` at most in all.
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmend.errors import SchemaMismatchError
@@ -17,27 +18,37 @@ from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
 def prepare_update(
     target: DataFrame, updates: DataFrame, rule: UpdateRule, carry: Sequence[str] = ()
 ) -> tuple[DataFrame, UpdateRule]:
-    """Conform ``updates`` to ``target`` and apply the policy for repeated keys.
+    """`conform_update`, followed by the policy for repeated keys. The rows that remain are the *winners*."""
+    rows, rule = conform_update(target, updates, rule, carry)
+    return _one_row_per_key(rows, rule), rule
 
-    Returns the rows to join, and the rule in the target's spelling with the mode of every changing
-    column spelt out in ``column_modes``. Only the columns the rule needs are read from ``updates``.
+
+def conform_update(
+    target: DataFrame, updates: DataFrame, rule: UpdateRule, carry: Sequence[str] = ()
+) -> tuple[DataFrame, UpdateRule]:
+    """The updates that have a whole key, under the target's names and types, and the rule from `bind_rule`.
+
+    Only the columns that the rule needs, and those in ``carry``, are read from ``updates``.
     """
     rule = bind_rule(target, updates, rule)
-    keyed = duplicates.with_complete_key(_conformed(target, updates, rule, carry), rule.keys)
-    return _one_row_per_key(keyed, rule), rule
+    return duplicates.with_complete_key(_conformed(target, updates, rule, carry), rule.keys), rule
 
 
 def bind_rule(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> UpdateRule:
-    """Check the rule's names against both schemas and fill in its defaults. Reads no data."""
+    """Check the rule's names against both schemas, reading no data.
+
+    Returns the rule in the target's spelling, with every changing column and its mode spelt out.
+    """
     stored, offered = Spelling(target, "target"), Spelling(updates, "update")
     keys = list(dict.fromkeys(stored.of_all(rule.keys)))
     order_by = [stored.of(name) if name in stored else name for name in offered.of_all(rule.order_by)]
+    field_mask = rule.field_mask and offered.of(rule.field_mask)
     if rule.columns is not None:
         named = list(rule.columns)
     elif rule.mode is Mode.REPLACE:
         named = target.columns
     else:
-        named = [name for name in updates.columns if name in stored or name not in order_by]
+        named = [name for name in updates.columns if name in stored or name not in (*order_by, field_mask)]
     own_modes = {stored.of(name): mode for name, mode in rule.column_modes.items()}
     changing = {*stored.of_all(named), *own_modes} - set(keys)
     columns = [name for name in target.columns if name in changing]
@@ -45,38 +56,59 @@ def bind_rule(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> Update
     if not columns:
         raise SchemaMismatchError(f"the update has no column to change besides its key {', '.join(quoted(keys))}")
     modes = {name: own_modes.get(name, rule.mode) for name in columns}
-    return replace(rule, keys=keys, columns=columns, order_by=order_by, column_modes=modes)
+    return replace(rule, keys=keys, columns=columns, order_by=order_by, column_modes=modes, field_mask=field_mask)
+
+
+def as_declared(updates: DataFrame, schema: T.StructType) -> DataFrame:
+    """Just the columns of ``schema``, with its names and types. A value that does not fit fails the job."""
+    given = Spelling(updates, "update").of_all(schema.names)
+    return updates.select(*[_as_stored(updates, updates.schema[name], field) for name, field in zip(given, schema)])
 
 
 def _conformed(target: DataFrame, updates: DataFrame, rule: UpdateRule, carry: Sequence[str]) -> DataFrame:
     offered = Spelling(updates, "update")
     typed = [*rule.keys, *rule.columns]
-    others = [name for name in dict.fromkeys([*rule.order_by, *carry]) if name not in typed]
+    others = [name for name in dict.fromkeys([*rule.order_by, rule.field_mask, *carry]) if name and name not in typed]
     return updates.select(
         *[_as_stored(updates, updates.schema[offered.of(name)], target.schema[name]) for name in typed],
-        *[column(offered.of(name)).alias(name) for name in others],
+        *[_renamed(offered.of(name), name) for name in others],
     )
 
 
 def _as_stored(updates: DataFrame, given: T.StructField, wanted: T.StructField) -> Column:
+    if given.dataType == wanted.dataType:
+        return _renamed(given.name, wanted.name)
     value = checked_cast(column(given.name), given.dataType, wanted.dataType, wanted.name).alias(wanted.name)
-    if given.dataType != wanted.dataType:
-        try:
-            updates.select(value)
-        except AnalysisException as error:
-            raise incompatible_types(wanted.name, given.dataType, wanted.dataType) from error
+    try:
+        updates.select(value)
+    except AnalysisException as error:
+        raise incompatible_types(wanted.name, given.dataType, wanted.dataType) from error
     return value
 
 
+def _renamed(given: str, wanted: str) -> Column:
+    return column(given) if given == wanted else column(given).alias(wanted)
+
+
 def _one_row_per_key(rows: DataFrame, rule: UpdateRule) -> DataFrame:
     match rule.on_duplicate:
         case OnDuplicate.LATEST:
             return duplicates.latest_per_key(rows, rule.keys, rule.order_by)
         case OnDuplicate.LATEST_PER_COLUMN:
-            latest = duplicates.latest_per_column(rows, rule.keys, rule.columns, rule.order_by)
-            return latest.withColumns({name: column(name)["value"] for name in rule.columns})
+            return _folded_by_column(rows, rule)
         case OnDuplicate.WITHHOLD:
             return duplicates.unanimous_per_key(rows, rule.keys)
         case OnDuplicate.ERROR:
             duplicates.require_unique_keys(rows, rule.keys)
     return rows
+
+
+def _folded_by_column(rows: DataFrame, rule: UpdateRule) -> DataFrame:
+    """One row per key that says about each column what the latest row to speak about it did."""
+    stated, folded = {}, {name: column(name)["value"] for name in rule.columns}
+    if rule.field_mask:
+        for name, mode in rule.column_modes.items():
+            listed = F.array_contains(column(rule.field_mask), name)
+            stated[name] = listed if mode is Mode.REPLACE else listed & column(name).isNotNull()
+        folded[rule.field_mask] = F.array(*[F.when(column(name).isNotNull(), name) for name in rule.columns])
+    return duplicates.latest_per_column(rows, rule.keys, rule.columns, rule.order_by, stated).withColumns(folded)

@@ -27,17 +27,23 @@ def unprotect(rows: DataFrame, columns: Sequence[str], key: ColumnKey) -> DataFr
     return rows.withColumns({name: decrypt_text(column(name), key.material) for name in names})
 
 
-def update_protected(target: DataFrame, updates: DataFrame, rule: UpdateRule, key: ColumnKey) -> DataFrame:
-    """Apply plain ``updates`` to a target in which all the rule's columns are protected.
+def update_protected(
+    target: DataFrame, updates: DataFrame, rule: UpdateRule, key: ColumnKey, protected: Sequence[str] | None = None
+) -> DataFrame:
+    """Apply plain ``updates`` to a target with ``protected`` columns, by default all that the rule changes.
 
     A value is encrypted anew only if its text changes. The others keep their payload byte for byte,
     so backups and change capture see only real changes. Stored values are decrypted after the join,
     and so reach no shuffle file.
     """
     matches = match_updates(target, updates, rule)
+    names = matches.rule.columns if protected is None else Spelling(target, "target").of_all(protected)
+    if not set(names).isdisjoint(matches.rule.keys):
+        raise ValueError("a protected column cannot serve as a key, since equal values have different payloads")
     payloads = {}
     for name in matches.rule.columns:
-        stored = decrypt_text(column(name), key.material)
-        changes = matches.takes_update(name) & ~stored.eqNullSafe(matches.offered(name))
-        payloads[name] = F.when(changes, encrypt_text(matches.offered(name), key.material)).otherwise(column(name))
+        if name in names:
+            payload, offered = column(name), matches.offered(name)
+            changes = matches.takes_update(name) & ~decrypt_text(payload, key.material).eqNullSafe(offered)
+            payloads[name] = F.when(changes, encrypt_text(offered, key.material)).otherwise(payload)
     return matches.result(payloads)

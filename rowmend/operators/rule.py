@@ -1,7 +1,7 @@
 """What an update does, apart from the tables it does it to."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 
@@ -24,7 +24,7 @@ class OnDuplicate(StrEnum):
     LATEST = "latest"
     """The row that is greatest by ``order_by`` counts, whole."""
     LATEST_PER_COLUMN = "latest_per_column"
-    """Each column takes its latest value that is not null."""
+    """Each column takes its latest value. A null counts only in a replace whose ``field_mask`` lists it."""
     WITHHOLD = "withhold"
     """A key counts if all its rows agree, and is left alone otherwise."""
     FAN_OUT = "fan_out"
@@ -44,6 +44,10 @@ class UpdateRule:
         mode: the mode of every column that ``column_modes`` does not name.
         on_duplicate: the policy for repeated update keys.
         order_by: the update columns that say which row is later, most significant first.
+        column_modes: the columns that have a mode of their own.
+        field_mask: an array column in which each update row lists the columns it speaks about, as
+            the target spells them. It leaves all others alone, so a replace can clear one value and
+            keep another.
     """
 
     keys: Sequence[str]
@@ -52,6 +56,7 @@ class UpdateRule:
     on_duplicate: OnDuplicate = OnDuplicate.ERROR
     order_by: Sequence[str] = ()
     column_modes: Mapping[str, Mode] = field(default_factory=dict)
+    field_mask: str | None = None
 
     def __post_init__(self):
         normalized = {
@@ -73,6 +78,14 @@ class UpdateRule:
     def is_ordered(self) -> bool:
         return self.on_duplicate in (OnDuplicate.LATEST, OnDuplicate.LATEST_PER_COLUMN)
 
+    @property
+    def multiplies_rows(self) -> bool:
+        return self.on_duplicate is OnDuplicate.FAN_OUT
+
+    def for_winners(self) -> "UpdateRule":
+        """The rule for update rows to which its policy for repeated keys has been applied already."""
+        return self if self.multiplies_rows else replace(self, on_duplicate=OnDuplicate.ASSUME_UNIQUE, order_by=())
+
 
 def _names(names: str | Sequence[str]) -> tuple[str, ...]:
     return (names,) if isinstance(names, str) else tuple(names)

@@ -4,13 +4,15 @@ The store has the columns of `STORE_SCHEMA`. The greatest ``version_no`` is the
 same id and number are copies. A damaged version never stops a job; it is reported.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.crypto import encrypt_text, text_digest, try_decrypt
 from rowmend.functions.dates import micros_between, whole_days
 from rowmend.functions.text import from_base64, utf8_text
-from rowmend.operators.duplicates import latest_per_key
+from rowmend.operators.duplicates import latest_per_key, with_complete_key
 from rowmend.operators.evaluation import with_computed_once
 from rowmend.operators.keyring import KEY_VERSION, ROTATION_SECONDS, current_versions, usable_versions
 from rowmend.operators.lookup import look_up
@@ -122,6 +124,38 @@ def rotation_status(store: DataFrame, keys: DataFrame, period_seconds: int = ROT
     )
 
 
+def key_usage(store: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each key version that is listed or named, with the ``stored_versions`` and ``latest_versions`` under it.
+
+    The ``status`` of a usable one is ``current``, ``in_use`` or ``unused``; only an unused one can be
+    destroyed without harm to the store. Any other is ``lost`` if versions rest on it, or else ``retired``.
+    """
+    versions = store.select(*SECRET_VERSION, *KEY_VERSION)
+    mentions = {
+        "stored": versions.distinct(),
+        "latest": latest_versions(versions),
+        "listed": keys,
+        "usable": usable_versions(keys),
+        "current": current_versions(keys),
+    }
+    labelled = [rows.select(*KEY_VERSION, F.lit(role).alias("role")) for role, rows in mentions.items()]
+    usable, needed = F.col("usable") > 0, F.col("stored") > 0
+    status = (
+        F.when(F.col("current") > 0, "current")
+        .when(usable & needed, "in_use")
+        .when(usable, "unused")
+        .when(needed, "lost")
+        .otherwise("retired")
+    )
+    return (
+        with_complete_key(reduce(DataFrame.union, labelled), KEY_VERSION)
+        .groupBy(*KEY_VERSION)
+        .agg(*[F.count_if(F.col("role") == role).alias(role) for role in mentions])
+        .withColumn("status", status)
+        .selectExpr(*KEY_VERSION, "stored AS stored_versions", "latest AS latest_versions", "status")
+    )
+
+
 def reused_secrets(store: DataFrame, keys: DataFrame) -> DataFrame:
     """The secrets whose latest version holds the same text as another's, with ``group_id`` and ``group_size``.
 

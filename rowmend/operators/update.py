@@ -49,23 +49,24 @@ class Matches:
 
     def offered(self, name: str) -> Column:
         """The update's value of a key, changing, ordering or carried column; null without a match."""
-        return column(self.update_column)[name]
+        return column(self.update_column, name)
 
     def takes_update(self, name: str, mode: Mode | None = None) -> Column:
         """Whether the column takes the update's value, under the rule's mode or another one."""
         match Mode(mode or self.rule.column_modes[name]):
             case Mode.PATCH:
-                return self.offered(name).isNotNull()
+                takes = self.offered(name).isNotNull()
             case Mode.FILL_NULL:
-                return column(name).isNull()
+                takes = column(name).isNull()
             case Mode.REPLACE:
-                return self.matched
+                takes = self.matched
+        return takes & F.array_contains(self.offered(self.rule.field_mask), name) if self.rule.field_mask else takes
 
     def new(self, name: str, mode: Mode | None = None) -> Column:
         """The column's value afterwards. Unless the mode can clear it, a non-nullable column stays so."""
-        if Mode(mode or self.rule.column_modes[name]) is Mode.REPLACE:
-            return F.when(self.matched, self.offered(name)).otherwise(column(name))
-        return F.coalesce(F.when(self.takes_update(name, mode), self.offered(name)), column(name))
+        taken = F.when(self.takes_update(name, mode), self.offered(name))
+        can_clear = Mode(mode or self.rule.column_modes[name]) is Mode.REPLACE
+        return taken.otherwise(column(name)) if can_clear else F.coalesce(taken, column(name))
 
     def changes(self, name: str, mode: Mode | None = None) -> Column:
         return differs(column(name), self.new(name, mode), self.rows.schema[name].dataType)
@@ -88,7 +89,7 @@ def match_updates(target: DataFrame, updates: DataFrame, rule: UpdateRule, carry
     """
     prepared, rule = prepare_update(target, updates, rule, carry)
     into = spare_name(target, "_update")
-    join = look_up_all if rule.on_duplicate is OnDuplicate.FAN_OUT else look_up
+    join = look_up_all if rule.multiplies_rows else look_up
     return Matches(join(target, prepared, rule.keys, into), rule, into)
 
 
@@ -134,7 +135,7 @@ def derive_patch(target: DataFrame, source: DataFrame, rule: UpdateRule) -> Data
     One row per key that needs a change, with null in the columns that are already right.
     """
     matches = match_updates(target, source, rule)
-    if Mode.REPLACE in matches.rule.column_modes.values() or rule.on_duplicate is OnDuplicate.FAN_OUT:
+    if Mode.REPLACE in matches.rule.column_modes.values() or rule.multiplies_rows:
         raise ValueError("a patch can neither clear values nor multiply rows")
     needed = [
         F.first(F.when(matches.changes(name), matches.offered(name)), ignorenulls=True).alias(name)

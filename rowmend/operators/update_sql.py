@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from rowmend.functions.names import quote, quoted
+from rowmend.functions.names import quote, quoted, text_literal
+from rowmend.operators.lookup import splittable_match
 from rowmend.operators.prepare import prepare_update
 from rowmend.operators.rule import Mode, UpdateRule
 
@@ -28,15 +29,16 @@ def update_statement(target: str, updates: str, target_columns: Sequence[str], r
         value = f"stored.{label}"
         if name in rule.column_modes:
             condition = _TAKES_UPDATE_WHEN[rule.column_modes[name]].format(column=label, key=quote(rule.keys[0]))
+            if rule.field_mask:
+                condition += f" AND array_contains(offered.{quote(rule.field_mask)}, {text_literal(name)})"
             value = f"CASE WHEN {condition} THEN offered.{label} ELSE {value} END"
         outputs.append(f"{value} AS {label}")
-    # greatest(k, k) keeps a hot key's partition splittable; see rowmend.operators.lookup.
-    same_key = [f"stored.{key} = greatest(offered.{key}, offered.{key})" for key in quoted(rule.keys)]
+    same_key = splittable_match({f"stored.{key}": f"offered.{key}" for key in quoted(rule.keys)})
     return "\n".join(
         [
             "SELECT " + ",\n       ".join(outputs),
             f"FROM {target} AS stored",
-            f"LEFT JOIN {updates} AS offered ON " + " AND ".join(same_key),
+            f"LEFT JOIN {updates} AS offered ON {same_key}",
         ]
     )
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from rowmend.operators.rule import UpdateRule
-from rowmend.plans.table_update import UpdateReport, update_table
+from rowmend.plans.table_update import UpdateReport, rehearse_update, update_table
 from rowmend.sources.naming import TableName, open_table
 
 log = logging.getLogger(__name__)
@@ -24,16 +24,18 @@ class JobOutcome(NamedTuple):
     changed_rows: int | None = None
 
 
-def run_updates(spark: SparkSession, configuration: Mapping) -> list[JobOutcome]:
+def run_updates(spark: SparkSession, configuration: Mapping, dry_run: bool = False) -> list[JobOutcome]:
     """Run the configured jobs in order. A job that fails is logged and does not stop the later ones.
 
     ``configuration["jobs"]`` maps each job's name to its ``target`` and ``updates``, named as for
     `open_table`, and to the fields of its `UpdateRule`. ``staging`` may be set per job or for all.
+
+    A ``dry_run`` writes nothing, so each job's counts are those for its table as it is now.
     """
     outcomes = []
     for name, job in configuration["jobs"].items():
         try:
-            report = _run_job(spark, **{"staging": configuration.get("staging"), **job})
+            report = _run_job(spark, dry_run, **{"staging": configuration.get("staging"), **job})
         except Exception as error:
             log.error("job %s failed: %s", name, error)
             outcomes.append(JobOutcome(name, "failed"))
@@ -42,5 +44,8 @@ def run_updates(spark: SparkSession, configuration: Mapping) -> list[JobOutcome]
     return outcomes
 
 
-def _run_job(spark: SparkSession, target: TableName, updates: TableName, staging: str | None, **rule) -> UpdateReport:
-    return update_table(target, open_table(spark, updates).read(), UpdateRule(**rule), staging)
+def _run_job(
+    spark: SparkSession, dry_run: bool, /, target: TableName, updates: TableName, staging: str | None, **fields
+) -> UpdateReport:
+    rule, rows = UpdateRule(**fields), open_table(spark, updates).read()
+    return rehearse_update(target, rows, rule) if dry_run else update_table(target, rows, rule, staging)

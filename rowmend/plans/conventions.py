@@ -37,16 +37,6 @@ def _all_required(**types: str) -> StructType:
 EMPLOYEE_SCHEMA = _all_required(emp_id="string", name="string", salary="integer", department="string")
 SALARY_LIST_SCHEMA = _all_required(emp_id="string", salary="integer")
 
-FEED_SCHEMA = (
-    "update_id bigint, emp_id string, name string, salary int, department string, changed_at timestamp, "
-    "received_at timestamp, batch_id bigint, reason string, audit_wrong boolean"
-)
-CORRECTION_SCHEMA = (
-    "correction_id bigint, emp_id string, pay_period date, pay_code string, amount decimal(12,2), "
-    "hours_worked double, booking struct<cost_center:string,share_pct:int>, pay_tags array<string>, "
-    "memo string, corrected_at timestamp"
-)
-
 
 def salary_changes(feed: DataFrame) -> DataFrame:
     """The updates that state a salary, so that a later change of name cannot hide one."""

@@ -1,14 +1,18 @@
 """Learning from auditors' verdicts which salary updates are mistyped."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.operators.lookup import look_up
-from rowmend.plans.conventions import EMPLOYEE_KEY, salary_changes
+from rowmend.operators.lookup import look_up, without_match
+from rowmend.plans.conventions import EMPLOYEE_KEY, LATEST_SALARY, salary_changes
 from rowmend.plans.learning.features import categories, category_encoder, in_held_out_share
+from rowmend.plans.table_update import UpdateReport, update_table
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.staging import stage
+from rowmend.sources.table import Table
+from rowmend.sources.versioned import VersionedTable
 
 # A salary is described by two logarithms, cut into bands: its size, and its jump from the stored salary.
 BANDS_PER_UNIT = 8
@@ -19,6 +23,8 @@ CELL = ["size", "jump"]
 # The ridge penalty, as a number of imagined verdicts in which a band has no effect.
 PRIOR_ROWS = 0.5
 
+HOLD_BACK_SCORE = 0.5
+
 
 def score_salary_updates(feed: DataFrame, records: DataFrame) -> DataFrame:
     """For each distinct update with a salary, the chance that the salary is wrong.
@@ -32,6 +38,7 @@ def score_salary_updates(feed: DataFrame, records: DataFrame) -> DataFrame:
     updates = stage(_with_cell(feed, records).withColumn("held_out", held_out).distinct()).read()
     verdict = F.when(~F.col("held_out"), F.col("audit_wrong").cast("double"))
     cells = stage(updates.groupBy(*CELL, verdict.alias("label")).count()).read()
+    # One row per cell of the grid, whose size does not depend on the data.
     scored = updates.join(F.broadcast(_cell_scores(cells)), CELL)
     return scored.select("update_id", "audit_wrong", "score", "held_out")
 
@@ -62,13 +69,32 @@ def _cell_scores(cells: DataFrame) -> DataFrame:
         size_alone=F.when(F.col("jump") == NOT_APPLICABLE, wide_size),
     )
     described = cells.withColumn("categories", labels)
-    encoded = category_encoder("features").fit(described).transform(described)
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=PRIOR_ROWS / verdicts, tol=0.01)
-    predictions = learner.fit(encoded.where("label IS NOT NULL")).transform(encoded)
-    return predictions.select(*CELL, F.col("prediction").alias("score")).distinct()
+    penalty = PRIOR_ROWS / verdicts
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=0.01)
+    model = Pipeline(stages=[category_encoder("features"), learner]).fit(described.where("label IS NOT NULL"))
+    return model.transform(described).select(*CELL, F.col("prediction").alias("score")).distinct()
+
+
+def patch_plausible_salaries(master: Table, feed: DataFrame, held_back: VersionedTable, staging: str) -> UpdateReport:
+    """Give each record its latest salary that is more likely right than wrong.
+
+    The other salary updates go to ``held_back``, whole and with their score, for an auditor to look at.
+    """
+    doubtful = score_salary_updates(feed, master.read()).where(F.col("score") >= HOLD_BACK_SCORE)
+    salaries = salary_changes(feed)
+    held_back.write(salaries.join(doubtful.select("update_id", "score"), "update_id").distinct())
+    return update_table(master, without_match(salaries, held_back.read(), ["update_id"]), LATEST_SALARY, staging)
 
 
 def score_suspicious_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every salary in the change feed, so that likely mistakes can be held back before they overwrite."""
     work = Workspace(spark, data_dir)
     return score_salary_updates(work.read("employee_updates"), work.read("employee_master"))
+
+
+def hold_back_suspicious_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch the wide table's salaries from the change feed, leaving out the updates that look mistyped."""
+    work = Workspace(spark, data_dir)
+    master = work.working_copy("employee_master")
+    patch_plausible_salaries(master, work.read("employee_updates"), work.table("held_back_updates"), work.staging)
+    return master.read().select("record_id", *EMPLOYEE_KEY, "salary")

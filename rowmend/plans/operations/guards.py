@@ -58,7 +58,7 @@ def update_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = coverage.asDict() | {
         "matched_rows": report.matched_rows,
         "changed_rows": report.changed_rows,
-        "written_rows": report.written_rows,
+        "written_rows": master.read().count(),
     }
     log.info("run report for %s: %s", master.name, counts)
     return inline_rows(spark, [list(counts.values())], list(counts))

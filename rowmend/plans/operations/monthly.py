@@ -1,21 +1,25 @@
 """Applying a change feed month by month, in runs that can stop and go on at any point."""
 
-from datetime import date, timedelta
+import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.functions.dates import utc_month
+from rowmend.functions.dates import utc_month, utc_month_bounds
 from rowmend.operators.duplicates import latest_per_key, with_complete_key
-from rowmend.operators.rule import OnDuplicate, UpdateRule
+from rowmend.operators.sizing import measured_update
 from rowmend.operators.update import match_updates
-from rowmend.plans.conventions import EMPLOYEE_KEY, FEED_ORDER, salary_changes
+from rowmend.plans.conventions import EMPLOYEE_KEY, FEED_ORDER, LATEST_SALARY
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.inline import inline_rows
-from rowmend.sources.versioned import VersionedTable
+from rowmend.sources.versioned import VersionedTable, VersionSnapshot
+
+log = logging.getLogger(__name__)
 
 PROGRESS_NOTE = "monthly_salary_runs"
 RUN_COUNTS = ("updates", "new_winners", "changed_rows", "salary_total")
+WINNER_COLUMNS = (*EMPLOYEE_KEY, "salary", *FEED_ORDER, "received_at")
 
 
 class MonthlySalaryRuns:
@@ -33,14 +37,15 @@ class MonthlySalaryRuns:
 
     def catch_up(self, feed: DataFrame) -> None:
         """Run, in order, every month of ``feed`` after the last finished one. Pass only complete months."""
+        received = F.col("received_at")
         if finished := self._finished():
-            feed = feed.where(F.col("received_at") >= _midnight(_month_after(date.fromisoformat(max(finished)))))
-        months = feed.groupBy(utc_month(F.col("received_at"))).agg(F.count_distinct("update_id"))
+            _, done_until = utc_month_bounds(date.fromisoformat(max(finished)))
+            feed = feed.where(received >= done_until)
+        usable = with_complete_key(feed, [*EMPLOYEE_KEY, "salary"]).select(*WINNER_COLUMNS)
+        self.winners.ensure(usable.schema)
+        months = feed.groupBy(utc_month(received)).agg(F.count_distinct("update_id"))
         for month, updates in sorted(months.collect()):
-            # A range of the stored column, unlike a function of it, lets the scan skip the other months.
-            received = F.col("received_at")
-            arrivals = feed.where((received >= _midnight(month)) & (received < _midnight(_month_after(month))))
-            self._run(month, arrivals, updates)
+            self._run(month, usable, updates)
 
     def history(self) -> DataFrame:
         """One row per finished run: its month, its updates, the ids it won, the rows it changed, the new total."""
@@ -54,35 +59,29 @@ class MonthlySalaryRuns:
     def _finished(self) -> dict[str, dict[str, int]]:
         return self.target.version().notes.get(PROGRESS_NOTE, {})
 
-    def _run(self, month: date, arrivals: DataFrame, updates: int) -> None:
-        is_new = F.col("received_at") >= _midnight(month)
-        candidates = with_complete_key(salary_changes(arrivals), EMPLOYEE_KEY)
-        candidates = candidates.select(*EMPLOYEE_KEY, "salary", *FEED_ORDER, "received_at")
-        if self.winners.exists():
-            candidates = candidates.unionByName(self.winners.read())
-        merged, patched = Observation(), Observation()
-        winners = latest_per_key(candidates, EMPLOYEE_KEY, FEED_ORDER)
-        self.winners.write(winners.observe(merged, F.count_if(is_new).alias("new_winners")))
-
-        before = self.target.snapshot()
-        rule = UpdateRule(EMPLOYEE_KEY, ["salary"], on_duplicate=OnDuplicate.ASSUME_UNIQUE)
-        matches = match_updates(before.rows, self.winners.read().where(is_new), rule)
-        rows = matches.observe(
-            patched,
-            changed_rows=F.count_if(matches.changed),
-            salary_total=F.coalesce(F.sum(matches.new("salary")), F.lit(0)),
-        ).result()
-        staged = self.target.stage(rows, before, self.staging)
-        run = {month.isoformat(): {"updates": updates, **merged.get, **patched.get}}
-        self.target.publish(staged, before, {PROGRESS_NOTE: before.version.notes.get(PROGRESS_NOTE, {}) | run})
-
-
-def _month_after(month: date) -> date:
-    return (month + timedelta(days=31)).replace(day=1)
-
-
-def _midnight(day: date):
-    return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+    def _run(self, month: date, usable: DataFrame, updates: int) -> None:
+        start, end = utc_month_bounds(month)
+        received, merged = F.col("received_at"), Observation()
+        is_new = (received >= start) & (received < end)
+        known = self.winners.snapshot()
+        winners = latest_per_key(usable.where(is_new).unionByName(known.rows), EMPLOYEE_KEY, FEED_ORDER)
+        self.winners.replace_rows(winners.observe(merged, F.count_if(is_new).alias("new_winners")), known, self.staging)
+        new_winners, counts = self.winners.read().where(is_new), {"updates": updates, **merged.get}
+        self.target.retrying(lambda before: self._publish(before, new_winners, month, counts))
+        log.info("finished the salary run of %s for %s", month, self.target.name)
+
+    def _publish(self, before: VersionSnapshot, new_winners: DataFrame, month: date, counts: dict[str, int]) -> None:
+        patched = Observation()
+        with measured_update(before.rows, new_winners, LATEST_SALARY.for_winners()) as update:
+            matches = match_updates(before.rows, *update)
+            counted = matches.observe(
+                patched,
+                changed_rows=F.count_if(matches.changed),
+                salary_total=F.coalesce(F.sum(matches.new("salary")), F.lit(0)),
+            )
+            staged = self.target.stage(counted.result(), before, self.staging)
+        progress = before.version.notes.get(PROGRESS_NOTE, {}) | {month.isoformat(): counts | patched.get}
+        self.target.publish(staged, before, {PROGRESS_NOTE: progress})
 
 
 def incremental_patch_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from rowmend.operators.effects import row_differences
 from rowmend.operators.rule import Mode
-from rowmend.plans.conventions import AGREED_SALARY, LATEST_CHANGE, LATEST_SALARY, salary_changes
+from rowmend.plans.conventions import (
+    AGREED_SALARY,
+    EMPLOYEE_VALUES,
+    LATEST_CHANGE,
+    LATEST_SALARY,
+    RECORD_SUMMARY,
+    salary_changes,
+)
+from rowmend.plans.revert import revert_version
 from rowmend.plans.table_update import update_table
 from rowmend.plans.workspace import Workspace
 
@@ -33,6 +41,11 @@ def _phases(**states: DataFrame) -> DataFrame:
     return first.union(second)
 
 
+def _half_years(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_early = F.col("received_at") < F.lit(MID_YEAR).cast("timestamp")
+    return feed.where(is_early), feed.where(~is_early)
+
+
 def restart_interrupted_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a salary patch between writing and publishing, then start it again with the same arguments.
 
@@ -54,15 +67,30 @@ def rollback_last_update(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the stored table ``before_rollback`` and ``after_rollback``.
     """
     work = Workspace(spark, data_dir)
-    employees, feed = work.working_copy("employees"), work.read("employee_updates")
-    first_half = F.col("received_at") < F.lit(MID_YEAR).cast("timestamp")
-    update_table(employees, feed.where(first_half), LATEST_CHANGE, work.staging)
-    update_table(employees, feed.where(~first_half), replace(LATEST_CHANGE, mode=Mode.REPLACE), work.staging)
+    employees = work.working_copy("employees")
+    first_half, second_half = _half_years(work.read("employee_updates"))
+    update_table(employees, first_half, LATEST_CHANGE, work.staging)
+    update_table(employees, second_half, replace(LATEST_CHANGE, mode=Mode.REPLACE), work.staging)
     before_rollback = employees.read()
     employees.rollback()
     return _phases(before_rollback=before_rollback, after_rollback=employees.read())
 
 
+def revert_earlier_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the wide table's values by mistake, patch them from later updates, and undo only the first run.
+
+    Returns the stored records: what the second run changed stays, and all else is as it was at the start.
+    """
+    work = Workspace(spark, data_dir)
+    master = work.working_copy("employee_master")
+    first_half, second_half = _half_years(work.read("employee_updates"))
+    update_table(master, first_half, replace(LATEST_CHANGE, mode=Mode.REPLACE), work.staging)
+    mistake = master.version().number
+    update_table(master, second_half, LATEST_CHANGE, work.staging)
+    revert_version(master, mistake, "record_id", EMPLOYEE_VALUES, work.staging)
+    return master.read().select(*RECORD_SUMMARY)
+
+
 def diff_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch the employee table, and list the rows that the new version added and removed: what a rollback undoes."""
     work = Workspace(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmend.functions.values import price_sum
 from rowmend.operators.rule import OnDuplicate
 from rowmend.operators.update import patch
 from rowmend.plans.conventions import EMPLOYEE_KEY, LATEST_AMOUNT
@@ -49,6 +50,6 @@ def patch_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (
         work.read("lineitem")
         .groupBy(F.col("l_orderkey").alias("o_orderkey"))
-        .agg(F.sum("l_extendedprice").alias("o_totalprice"))
+        .agg(price_sum(F.col("l_extendedprice")).alias("o_totalprice"))
     )
     return patch(orders, totals, ["o_orderkey"], on_duplicate=OnDuplicate.ASSUME_UNIQUE)

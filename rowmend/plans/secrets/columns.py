@@ -4,46 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.functions.text import from_base64, to_base64, utf8_bytes, utf8_text
-from rowmend.operators.keyring import ColumnKey, column_key
-from rowmend.operators.protection import protect, unprotect, update_protected
 from rowmend.plans.conventions import LATEST_SALARY, salary_changes
+from rowmend.plans.protected_table import ProtectedTable
 from rowmend.plans.workspace import Workspace
-from rowmend.sources.versioned import VersionedTable
 
 STAFF_KEY_ID = "hr-columns"
 SENSITIVE_COLUMNS = ("national_id", "bank_account", "notes")
 
 
-def patch_encrypted_salaries(master: VersionedTable, feed: DataFrame, key: ColumnKey, staging: str) -> DataFrame:
+def patch_encrypted_salaries(master: ProtectedTable, feed: DataFrame, staging: str) -> DataFrame:
     """Patch a wide table whose salaries are stored encrypted. No plain salary is written.
 
     Returns each record's salary, decrypted from the written table, and whether it was ``reencrypted``.
     """
-    before = master.snapshot()
-    patched = update_protected(before.rows, salary_changes(feed), LATEST_SALARY, key)
-    master.publish(master.stage(patched, before, staging), before)
-    compared = (
-        master.read()
-        .join(before.rows.select("record_id", F.col("salary").alias("old_payload")), "record_id")
-        .selectExpr("record_id", "emp_id", "salary", "salary IS DISTINCT FROM old_payload AS reencrypted")
+    before = master.table.read().select("record_id", F.col("salary").alias("old_payload"))
+    master.update(salary_changes(feed), LATEST_SALARY, staging)
+    return (
+        master.read(payload="salary")
+        .join(before, "record_id")
+        .selectExpr("record_id", "emp_id", "salary", "payload IS DISTINCT FROM old_payload AS reencrypted")
     )
-    return unprotect(compared, ["salary"], key).withColumn("salary", F.col("salary").cast("int"))
 
 
 def protect_employee_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide table with its sensitive columns encrypted, and read them back as a key holder would."""
     work = Workspace(spark, data_dir)
-    key = column_key(work.read("crypto_keys"), STAFF_KEY_ID)
-    protected = protect(work.read("employee_master"), SENSITIVE_COLUMNS, key)
-    notes = {"key_id": STAFF_KEY_ID, "key_version": key.version}
-    stored = work.table("protected_employee_master").create(protected, notes=notes).read()
-    shown = stored.select(
-        "record_id",
-        F.lit(key.version).cast("bigint").alias("key_version"),
-        F.col("national_id").alias("national_id_protected"),
-        *SENSITIVE_COLUMNS,
-    )
-    return unprotect(shown, SENSITIVE_COLUMNS, key)
+    master = ProtectedTable(work.table("employee_master"), work.read("crypto_keys"))
+    master.create(work.read("employee_master"), SENSITIVE_COLUMNS, STAFF_KEY_ID)
+    key_version = F.lit(master.key_version()).cast("bigint").alias("key_version")
+    plain = master.read(national_id_protected="national_id")
+    return plain.select("record_id", key_version, "national_id_protected", *SENSITIVE_COLUMNS)
 
 
 def base64_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.operators.lookup import without_match
 from rowmend.operators.secrets import STORE_SCHEMA
 from rowmend.plans.secrets.store import SecretStore, latest_texts
+from rowmend.plans.table_update import append_missing
 from rowmend.sources.key_service import ManagedKeys
 from rowmend.sources.versioned import VersionedTable
 
@@ -27,9 +27,8 @@ class ManagedSecrets:
         """Store each request that has a secret id, a key id and a text. Repeating a call changes nothing."""
         complete = requests.dropna(subset=["secret_id", "key_id", "secret_text"])
         self.keys.provide(complete)
-        before = self.containers.snapshot()
         wanted = complete.groupBy("secret_id").agg(F.min("requested_at").alias("created_at"))
-        self.containers.append(without_match(wanted, before.rows, ["secret_id"]), before)
+        append_missing(self.containers, wanted, ["secret_id"])
         self.store.add(requests, self.keys.unwrapped())
 
     def retrieve(self) -> DataFrame:

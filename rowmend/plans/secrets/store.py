@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from rowmend.functions.crypto import text_digest
 from rowmend.operators import secrets
 from rowmend.operators.keyring import KEY_VERSION
-from rowmend.operators.lookup import without_match
 from rowmend.operators.secrets import SECRET_VERSION
+from rowmend.plans.table_update import append_missing
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.staging import stage
-from rowmend.sources.versioned import VersionedTable
+from rowmend.sources.versioned import VersionedTable, VersionSnapshot
 
 
 class SecretStore:
@@ -29,16 +29,11 @@ class SecretStore:
         """Append each new, acceptable request as the next version of its secret, and record the refused ones.
 
         Texts are encrypted before anything is grouped or written. If another job appends meanwhile,
-        this raises `ConcurrentUpdateError` rather than hand out a version number twice.
+        the versions are numbered again after its own, so no number is handed out twice.
         """
-        sealed = stage(secrets.seal_requests(requests, keys).dropDuplicates(["request_id"]), self.staging)
-        self._record_refusals(sealed.read().where("refusal IS NOT NULL").drop("key_version", "payload"))
-        before = self.versions.snapshot()
-        accepted = sealed.read().where("refusal IS NULL")
-        if "request_id" in before.rows.columns:
-            accepted = accepted.join(before.rows, "request_id", "left_anti")
-        self.versions.append(secrets.as_new_versions(accepted, before.rows), before, self.staging)
-        sealed.discard()
+        with stage(secrets.seal_requests(requests, keys).dropDuplicates(["request_id"]), self.staging) as sealed:
+            self._record_refusals(sealed.where("refusal IS NOT NULL").drop("key_version", "payload"))
+            self.versions.retrying(lambda before: self._append(sealed.where("refusal IS NULL"), before))
 
     def added_versions(self) -> DataFrame:
         """The stored versions that came in through `add`."""
@@ -47,15 +42,20 @@ class SecretStore:
             stored = stored.withColumn("request_id", F.lit(None).cast("bigint"))
         return stored.where("request_id IS NOT NULL")
 
+    def _append(self, accepted: DataFrame, before: VersionSnapshot) -> None:
+        if "request_id" in before.rows.columns:
+            accepted = accepted.join(before.rows, "request_id", "left_anti")
+        self.versions.append(secrets.as_new_versions(accepted, before.rows), before, self.staging)
+
     def _record_refusals(self, refusals: DataFrame) -> None:
         if self.refused.exists():
-            before = self.refused.snapshot()
-            self.refused.append(without_match(refusals, before.rows, ["request_id"]), before, self.staging)
+            append_missing(self.refused, refusals, ["request_id"], self.staging)
         else:
             self.refused.create(refusals)
 
 
 def working_store(work: Workspace) -> SecretStore:
+    """A store that starts from the input's versions and leaves the input as it is."""
     return SecretStore(work.working_copy("secret_versions"), work.table("refused_requests"), work.staging)
 
 
@@ -126,6 +126,12 @@ def secrets_due_for_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.rotation_status(work.read("secret_versions"), work.read("crypto_keys"))
 
 
+def key_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every key version, how many stored secrets rest on it, to see which ones the store can do without."""
+    work = Workspace(spark, data_dir)
+    return secrets.key_usage(work.read("secret_versions"), work.read("crypto_keys"))
+
+
 def find_reused_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of secrets that currently hold the same text, which their different payloads hide."""
     work = Workspace(spark, data_dir)

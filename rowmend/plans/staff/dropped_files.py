@@ -1,16 +1,20 @@
-"""Updates that other teams drop as CSV or JSON files. Bad lines are quarantined, and the rest is applied."""
+"""Updates that other teams drop as CSV or JSON files. Bad lines are quarantined, and the rest is applied.
+
+The loaders take lines from a table, or straight from the files through `read_lines`.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowmend.operators.duplicates import latest_per_column
-from rowmend.operators.lookup import look_up
-from rowmend.operators.rule import OnDuplicate, UpdateRule
+from rowmend.operators.evaluation import cached
+from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
 from rowmend.plans.conventions import EMPLOYEE_KEY, EMPLOYEE_VALUES, RECORD_SUMMARY
-from rowmend.plans.table_update import update_table
+from rowmend.plans.table_update import UpdateReport, update_table
 from rowmend.plans.workspace import Workspace
-from rowmend.sources.lines import parse_csv_lines, parse_json_lines, rejected_lines, usable_lines
+from rowmend.sources.lines import parse_csv_lines, parse_json_lines, rejected_lines, usable_lines, without_usable_bodies
 from rowmend.sources.table import Table
 from rowmend.sources.versioned import VersionedTable
 
@@ -21,31 +25,29 @@ LINE_SCHEMA = (
     .add("salary", "integer")
     .add("department", "string")
 )
-ARRIVAL_ORDER = ("line_id",)
+LAST_LINE = UpdateRule(EMPLOYEE_KEY, EMPLOYEE_VALUES, on_duplicate=OnDuplicate.LATEST, order_by=["line_id"])
+LAST_MENTION = replace(LAST_LINE, mode=Mode.REPLACE, on_duplicate=OnDuplicate.LATEST_PER_COLUMN, field_mask="members")
 
 
-def load_csv_lines(target: Table, lines: DataFrame, quarantine: VersionedTable, staging: str) -> None:
+def load_csv_lines(target: Table, lines: DataFrame, quarantine: VersionedTable, staging: str) -> UpdateReport:
     """Patch ``target`` from each employee's last usable line, in which an empty field keeps a value."""
-    parsed = parse_csv_lines(lines, LINE_SCHEMA)
-    quarantine.write(rejected_lines(parsed))
-    rule = UpdateRule(EMPLOYEE_KEY, EMPLOYEE_VALUES, on_duplicate=OnDuplicate.LATEST, order_by=ARRIVAL_ORDER)
-    update_table(target, usable_lines(parsed), rule, staging)
+    return _load(target, parse_csv_lines(lines, LINE_SCHEMA), LAST_LINE, quarantine, staging)
 
 
-def load_json_lines(target: Table, lines: DataFrame, quarantine: VersionedTable, staging: str) -> None:
+def load_json_lines(target: Table, lines: DataFrame, quarantine: VersionedTable, staging: str) -> UpdateReport:
     """Give each column of ``target`` the value from the last usable line that mentions it, even a null."""
-    parsed = parse_json_lines(lines, LINE_SCHEMA)
-    quarantine.write(rejected_lines(parsed))
-    mentioned = {name: F.array_contains("members", name) for name in EMPLOYEE_VALUES}
-    latest = latest_per_column(usable_lines(parsed), EMPLOYEE_KEY, EMPLOYEE_VALUES, ARRIVAL_ORDER, mentioned)
-    values = {name: F.expr(f"IF(_line.{name} IS NULL, {name}, _line.{name}.value)") for name in EMPLOYEE_VALUES}
-    target.overwrite(
-        lambda rows: look_up(rows, latest, EMPLOYEE_KEY, "_line").withColumns(values).drop("_line"), staging
-    )
+    return _load(target, parse_json_lines(lines, LINE_SCHEMA), LAST_MENTION, quarantine, staging)
+
+
+def _load(target: Table, parsed: DataFrame, rule: UpdateRule, quarantine: VersionedTable, staging: str) -> UpdateReport:
+    with cached(without_usable_bodies(parsed)) as judged:
+        quarantine.write(rejected_lines(judged))
+        return update_table(target, usable_lines(judged), rule, staging)
 
 
 def _lines(work: Workspace, file_format: str) -> DataFrame:
-    return work.read("update_lines").where(F.col("file_format") == file_format)
+    lines = work.read("update_lines").where(F.col("file_format") == file_format)
+    return lines.select("line_id", "file_name", "line_no", "body")
 
 
 def validate_csv_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def validate_csv_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table after loading all dropped CSV lines."""
+    """Quarantine the bad CSV lines, patch the employee table from the others, and read it back."""
     work = Workspace(spark, data_dir)
     employees = work.working_copy("employees")
     load_csv_lines(employees, _lines(work, "csv"), work.table("quarantined_lines"), work.staging)
@@ -63,7 +65,7 @@ def patch_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table's records after loading all dropped JSON lines."""
+    """Update the wide table from JSON lines, in which an absent member keeps a value and a null clears it."""
     work = Workspace(spark, data_dir)
     master = work.working_copy("employee_master")
     load_json_lines(master, _lines(work, "json"), work.table("quarantined_lines"), work.staging)

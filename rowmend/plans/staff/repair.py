@@ -30,7 +30,7 @@ def keep_one_row_per_employee(table: Table, discarded: VersionedTable, staging:
     rivals = look_up(before.rows, contested, EMPLOYEE_KEY, "_kept").where(F.struct(*columns) != F.col("_kept"))
     # Saved first, so that a stop between the two writes loses no variant.
     discarded.write(rivals.groupBy(columns).agg(F.count("*").alias("copies")))
-    table.publish(table.stage(verdicts.select(columns), before, staging), before)
+    table.replace_rows(verdicts.select(columns), before, staging)
     return verdicts
 
 

@@ -1,28 +1,34 @@
 """Updating a stored table of any schema: read, update, stage, check, publish, report."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowmend.errors import TableError
 from rowmend.functions.names import column
+from rowmend.operators.lookup import without_match
+from rowmend.operators.prepare import bind_rule, conform_update
 from rowmend.operators.rule import Mode, UpdateRule
-from rowmend.operators.update import apply_update, match_updates
+from rowmend.operators.sizing import measured_update
+from rowmend.operators.update import Matches, apply_update, match_updates
 from rowmend.operators.update_sql import apply_update_sql
 from rowmend.sources.naming import TableName, open_table
-from rowmend.sources.table import Check, Table
-from rowmend.sources.versioned import VersionedTable
+from rowmend.sources.table import Check, Outcome, Snapshot, Table
+from rowmend.sources.versioned import VersionedTable, VersionSnapshot
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class UpdateReport:
-    """What a published update did. The counts are taken during the write, in the same pass."""
+    """What a published update did.
+
+    The counts are taken by the tasks that write, in the same pass. Spark counts each of those once,
+    however often it has to run them.
+    """
 
     table: str
     written_rows: int
@@ -38,30 +44,36 @@ def update_table(
     Success is logged with the counts. A failure is logged and raised again.
     """
     table = open_table(updates.sparkSession, target)
-    attempts: list[Observation] = []
-
-    def updated(rows: DataFrame) -> DataFrame:
-        matches = match_updates(rows, updates, rule)
-        attempts.append(Observation())
-        return matches.observe(
-            attempts[-1],
-            written_rows=F.count("*"),
-            matched_rows=F.count_if(matches.matched),
-            changed_rows=F.count_if(matches.changed),
-        ).result()
-
-    with _failure_logged(table):
-        table.overwrite(updated, staging, check)
-    report = UpdateReport(table.name, **attempts[-1].get)
+
+    def attempt(before: Snapshot) -> UpdateReport:
+        counts = Observation()
+        with measured_update(before.rows, updates, rule) as update:
+            matches = match_updates(before.rows, *update)
+            table.replace_rows(matches.observe(counts, **_counts(matches)).result(), before, staging, check)
+        return UpdateReport(table.name, **counts.get)
+
+    report = _run(table, attempt)
     log.info("update succeeded: %s", report)
     return report
 
 
+def rehearse_update(target: TableName, updates: DataFrame, rule: UpdateRule) -> UpdateReport:
+    """What `update_table` would report. Nothing is written, and only the rule's columns are read."""
+    table = open_table(updates.sparkSession, target)
+    matches = match_updates(table.read(), updates, rule)
+    counts = matches.rows.agg(*[count.alias(name) for name, count in _counts(matches).items()]).first()
+    return UpdateReport(table.name, **counts.asDict())
+
+
 def update_table_sql(target: TableName, updates: DataFrame, rule: UpdateRule, staging: str | None = None) -> None:
     """Like `update_table`, with the update submitted as SQL text."""
     table = open_table(updates.sparkSession, target)
-    with _failure_logged(table):
-        table.overwrite(lambda rows: apply_update_sql(rows, updates, rule), staging)
+
+    def attempt(before: Snapshot) -> None:
+        with measured_update(before.rows, updates, rule) as update:
+            table.replace_rows(apply_update_sql(before.rows, *update), before, staging)
+
+    _run(table, attempt)
     log.info("update succeeded: %s", table.name)
 
 
@@ -88,30 +100,66 @@ def update_partitions(
 ) -> dict[object, int]:
     """Update a partitioned table, rewriting only the partitions in which a value changes.
 
-    A first pass reads just the key and the changing columns to find those partitions. Returns the
-    number of changed rows for each of them, which is one entry per folder at most.
+    A first pass finds them. It reads just the key and the changing columns, and if the partition column
+    is part of the key, just the partitions that the update names. Returns the number of changed rows
+    for each rewritten partition, which is one entry per folder at most.
     """
-    with _failure_logged(table):
-        before = table.snapshot()
-        partition_by = before.version.partition_by
-        matches = match_updates(before.rows, updates, rule)
-        if not partition_by or partition_by in matches.rule.columns:
+
+    def attempt(before: VersionSnapshot) -> dict[object, int]:
+        if not can_update_partitions(before, updates, rule):
             raise TableError(f"{table.name} must be partitioned by a column that the update leaves alone")
-        partition = column(partition_by)
-        changed = dict(matches.rows.where(matches.matched & matches.changed).groupBy(partition).count().collect())
-        if changed:
-            touched = partition.isin([value for value in changed if value is not None])
-            if None in changed:
-                touched |= partition.isNull()
-            table.replace_partitions(apply_update(before.rows.where(touched), updates, rule), before, staging)
-    log.info("update succeeded: %s, %d rows in %d partitions", table.name, sum(changed.values()), len(changed))
-    return changed
-
-
-@contextmanager
-def _failure_logged(table: Table) -> Iterator[None]:
+        partition = column(before.version.partition_by)
+        with measured_update(before.rows, updates, rule) as update:
+            matches = match_updates(_named_partitions(before, *update), *update)
+            changed = dict(matches.rows.where(matches.matched & matches.changed).groupBy(partition).count().collect())
+            if changed:
+                touched = before.rows.where(_is_among(partition, changed))
+                table.replace_partitions(apply_update(touched, *update), before, staging)
+        return changed
+
+    rewritten = _run(table, attempt)
+    log.info("update succeeded: %s, %d rows in %d partitions", table.name, sum(rewritten.values()), len(rewritten))
+    return rewritten
+
+
+def can_update_partitions(state: Snapshot, updates: DataFrame, rule: UpdateRule) -> bool:
+    """Whether the table is partitioned, and the update neither moves rows between partitions nor adds any."""
+    if not isinstance(state, VersionSnapshot) or not state.version.partition_by or rule.multiplies_rows:
+        return False
+    return state.version.partition_by not in bind_rule(state.rows, updates, rule).columns
+
+
+def append_missing(table: VersionedTable, rows: DataFrame, keys: Sequence[str], staging: str | None = None) -> None:
+    """Add the rows whose key the table does not hold yet. For logs and lists that a restart must not double."""
+    table.retrying(lambda before: table.append(without_match(rows, before.rows, keys), before, staging))
+
+
+def _counts(matches: Matches) -> dict[str, Column]:
+    return {
+        "written_rows": F.count("*"),
+        "matched_rows": F.count_if(matches.matched),
+        "changed_rows": F.count_if(matches.changed),
+    }
+
+
+def _named_partitions(state: VersionSnapshot, updates: DataFrame, rule: UpdateRule) -> DataFrame:
+    """The partitions that the update's keys name. If they name more than the table has, all are read."""
+    partition_by, folders = state.version.partition_by, len(state.version.folders)
+    offered, rule = conform_update(state.rows, updates, rule)
+    if partition_by not in rule.keys:
+        return state.rows
+    named = [value for (value,) in offered.select(column(partition_by)).distinct().take(folders + 1)]
+    return state.rows if len(named) > folders else state.rows.where(_is_among(column(partition_by), named))
+
+
+def _is_among(value: Column, choices: Collection) -> Column:
+    known = value.isin([choice for choice in choices if choice is not None])
+    return known | value.isNull() if None in choices else known
+
+
+def _run(table: Table, attempt: Callable[[Snapshot], Outcome]) -> Outcome:
     try:
-        yield
+        return table.retrying(attempt)
     except Exception as error:
         log.error("update of %s failed: %s", table.name, error)
         raise

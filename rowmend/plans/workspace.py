@@ -8,6 +8,9 @@ from rowmend.sources.folders import shared_folder, unique_path
 from rowmend.sources.naming import table_in
 from rowmend.sources.versioned import VersionedTable
 
+KEPT_VERSIONS = 3
+"""However often a job publishes a table, its rows are stored this many times at most."""
+
 
 class Workspace:
     """``data_dir`` holds ``<table>.parquet`` files or folders and is only ever read.
@@ -36,7 +39,7 @@ class Workspace:
 
     def table(self, name: str) -> VersionedTable:
         """A table of this run, which need not exist yet."""
-        return VersionedTable(self.spark, table_in(self.folder, name))
+        return VersionedTable(self.spark, table_in(self.folder, name), KEPT_VERSIONS)
 
     def working_copy(self, table: str, name: str | None = None) -> VersionedTable:
         """A writable copy of an input table. It shares the input's files until it is first overwritten."""

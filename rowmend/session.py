@@ -4,12 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Read once, when Spark starts.
+STARTUP_SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording where each column expression was written costs more than planning a small update.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 # Applied only where spark-submit, spark-defaults.conf or the caller has not chosen a value.
 TUNING = {
     # Split a hot key's join partition even if a later step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of the update is measured to be small, hash it instead of sorting the target.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Unlike the default, this form has statistics, by which a filter on time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams remember one winner per key for good, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,11 +32,7 @@ TUNING = {
 
 def build_session(app_name: str = "rowmend", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. ``settings`` may hold anything, such as a master or connector packages."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config(map={"spark.ui.enabled": "false", **(settings or {})})
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -31,10 +31,17 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_same_as(self, other: "FileSystem") -> bool:
+        """Whether a folder can be renamed from one to the other."""
+        return self._files.getUri().equals(other._files.getUri())
+
     def qualified(self, path: str) -> str:
         """``path`` in absolute form, with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._path(pattern)) or []]
@@ -53,10 +60,6 @@ class FileSystem:
         self._files.mkdirs(destination_path.getParent())
         return self._files.rename(self._path(source), destination_path)
 
-    def remove_own(self, path: str) -> None:
-        """Remove a folder that the caller has just made under a `unique_path`."""
-        self._files.delete(self._path(path), True)
-
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -70,3 +73,22 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class OwnFolder(FileSystem):
+    """A new folder under ``parent``, with a name that this run has made up.
+
+    Nothing else in the library can be removed, so no argument, setting or stored value can ever
+    point a removal at somebody's data.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self._own_path = unique_path(parent, label)
+
+    @property
+    def path(self) -> str:
+        return self._own_path
+
+    def remove(self) -> None:
+        self._files.delete(self._path(self._own_path), True)

@@ -1,32 +1,62 @@
 """Updates that arrive as text, one CSV or JSON record per line.
 
-Lines are rows with ``file_name``, ``line_no`` and ``body``. Parsing never fails a job: each line gets
-a ``status``. Spark's own readers guess their way through broken quoting, repeated members and text
-after a record, so a pattern vouches for the shape of each line before its values are trusted.
+Lines are rows with ``file_name``, ``line_no``, ``body`` and a ``line_id`` that rises with arrival.
+Parsing never fails a job: each line gets a ``status``. Spark's own readers guess their way through
+broken quoting, repeated members and text after a record, so a pattern vouches for the shape of each
+line before its values are trusted.
 
 A declared schema has text and integer columns. Those that are not nullable form the key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from rowmend.errors import SchemaMismatchError
 from rowmend.functions.names import quote
 from rowmend.operators.evaluation import with_computed_once
+from rowmend.operators.lookup import look_up
 
 USABLE = "ok"
 SKIPPED = ("blank", "header")
 
+_INTEGER = r"\A-?[0-9]++\z"
+
 # RFC 4180 and RFC 8259. The loops are possessive, so that long fields neither backtrack nor use stack.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_CSV_INTEGER = r"\A-?[0-9]++\z"
 _JSON_SPACE = r"[ \t\r\n]*+"
 _JSON_ESCAPE = r'\\(?:["\\/bfnrt]|u(?i:(?!d[89a-f])[0-9a-f]{4}|d[89ab][0-9a-f]{2}\\(?-i:u)d[c-f][0-9a-f]{2}))'
 _JSON_STRING = rf'"(?:[^"\\\x00-\x1f]++|{_JSON_ESCAPE})*+"'
 _JSON_SCALAR = rf"(?:{_JSON_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)"
-_JSON_MEMBER = f"{_JSON_SPACE}{_JSON_STRING}{_JSON_SPACE}:{_JSON_SPACE}{_JSON_SCALAR}{_JSON_SPACE}"
-_FLAT_JSON_OBJECT = rf"\A{_JSON_SPACE}\{{(?:{_JSON_MEMBER}(?:,{_JSON_MEMBER})*+|{_JSON_SPACE})\}}{_JSON_SPACE}\z"
+_JSON_MEMBER = f"{_JSON_STRING}{_JSON_SPACE}:{_JSON_SPACE}({_JSON_SCALAR}){_JSON_SPACE}"
+_JSON_MEMBERS = f"(?:{_JSON_MEMBER}(?:,{_JSON_SPACE}{_JSON_MEMBER})*+)?"
+_FLAT_JSON_OBJECT = rf"\A{_JSON_SPACE}\{{{_JSON_SPACE}{_JSON_MEMBERS}\}}{_JSON_SPACE}\z"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files under ``path``. Files arrive in the order of their last change, then name.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and a first pass counts
+    the lines of the blocks before it, so no file is ever gathered in one place.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "value AS body",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS dropped_at",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+    )
+    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(F.min("position").alias("start"), F.count("*").alias("lines"))
+        .withColumn("lines_before", F.sum("lines").over(earlier_blocks))
+    )
+    return (
+        look_up(lines, blocks, ["file_name", "block"], "counted")
+        .withColumn("line_no", F.expr("coalesce(counted.lines_before, 0) + position - counted.start + 1"))
+        .select(F.struct("dropped_at", "file_name", "line_no").alias("line_id"), "file_name", "line_no", "body")
+    )
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -43,7 +73,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     rows = with_computed_once(lines, _fields=F.when(body.rlike(record), F.struct(*fields)))
 
     texts = {name: _unquoted(F.col("_fields")[name]) for name in schema.names}
-    values = {field.name: _csv_value(texts[field.name], field) for field in schema}
+    values = {field.name: _typed(texts[field.name], field) for field in schema}
     status = (
         F.when(body.isNull() | (body == ""), "blank")
         .when(body == ",".join(schema.names), "header")
@@ -63,20 +93,29 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     _require_supported(schema)
     body = F.col("body")
+    sound = with_computed_once(lines, _sound=F.when(body.rlike(_FLAT_JSON_OBJECT), body))
     rows = with_computed_once(
-        lines, _object=F.when(body.rlike(_FLAT_JSON_OBJECT), F.from_json(body, "map<string,variant>"))
+        sound,
+        _object=F.from_json("_sound", "map<string,string>"),
+        _tokens=F.regexp_extract_all("_sound", F.lit(_JSON_MEMBER), 1),
     ).withColumn("members", F.map_keys("_object"))
 
-    members = {name: F.try_element_at("_object", F.lit(name)) for name in schema.names}
-    values = {field.name: _json_value(members[field.name], field) for field in schema}
+    # Spark's parser resolves the escapes, and each value as it was written tells of which kind it is.
+    tokens = {name: F.get("_tokens", F.array_position("members", name).cast("int") - 1) for name in schema.names}
+    values = {field.name: _json_value(tokens[field.name], field) for field in schema}
     status = (
         F.when(body.isNull() | (body == ""), "blank")
         .when(F.isnull("_object"), "malformed")
         .when(F.size(F.array_except("members", F.lit(schema.names))) > 0, "unknown_member")
         .when(F.size(F.array_distinct("members")) < F.size("members"), "repeated_member")
     )
-    has_value = {name: member.isNotNull() & ~F.is_variant_null(member) for name, member in members.items()}
-    return _with_verdict(rows, schema, status, has_value, values).drop("_object")
+    has_value = {name: token.isNotNull() & (token != "null") for name, token in tokens.items()}
+    return _with_verdict(rows, schema, status, has_value, values).drop("_sound", "_object", "_tokens")
+
+
+def without_usable_bodies(parsed: DataFrame) -> DataFrame:
+    """Parsed lines at half the size: only a line that is not usable still needs its text."""
+    return parsed.withColumn("body", F.when(F.col("status") != USABLE, F.col("body")))
 
 
 def usable_lines(parsed: DataFrame) -> DataFrame:
@@ -100,15 +139,16 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
-def _csv_value(text: Column, field: StructField) -> Column:
+def _typed(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return text
-    return F.when(text.rlike(_CSV_INTEGER), text.try_cast(field.dataType))
+    return F.when(text.rlike(_INTEGER), text.try_cast(field.dataType))
 
 
-def _json_value(member: Column, field: StructField) -> Column:
-    kind = "STRING" if isinstance(field.dataType, StringType) else "BIGINT"
-    return F.when(F.schema_of_variant(member) == kind, member.try_cast(field.dataType))
+def _json_value(token: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        return F.when(token.startswith('"'), F.try_element_at("_object", F.lit(field.name)))
+    return _typed(token, field)
 
 
 def _with_verdict(

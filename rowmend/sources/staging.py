@@ -6,24 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowmend.functions.names import quoted
-from rowmend.sources.folders import FileSystem, shared_folder, unique_path
+from rowmend.sources.folders import OwnFolder, shared_folder
+
+# Encoding is most of the work of rewriting a wide table. A light zstd packs the files about as tightly
+# as Parquet's dictionaries with Snappy do, in much less time.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Parquet files that this run has written and not yet published."""
+    """Parquet files that this run has written and not yet published.
+
+    In a ``with`` block it stands for its rows, and is discarded at the end.
+    """
 
     spark: SparkSession
-    path: str
+    folder: OwnFolder
     schema: StructType
     partition_by: str | None = None
 
+    def __enter__(self) -> DataFrame:
+        return self.read()
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
+    @property
+    def path(self) -> str:
+        return self.folder.path
+
     def read(self) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows.selectExpr(*quoted(self.schema.names)) if self.partition_by else rows
 
+    def partition_names(self) -> list[str]:
+        """The folders, named ``column=value``, into which the rows fell."""
+        return self.folder.names(f"{self.path}/*=*") if self.partition_by else []
+
     def discard(self) -> None:
-        FileSystem(self.spark, self.path).remove_own(self.path)
+        self.folder.remove()
 
 
 def stage(rows: DataFrame, staging: str | None = None, partition_by: str | None = None) -> Staged:
@@ -33,6 +58,6 @@ def stage(rows: DataFrame, staging: str | None = None, partition_by: str | None
     lets Spark plan the next join by their real size.
     """
     spark = rows.sparkSession
-    path = unique_path(staging or shared_folder(spark), "staged")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return Staged(spark, path, rows.schema, partition_by)
+    folder = OwnFolder(spark, staging or shared_folder(spark), "staged")
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy=partition_by)
+    return Staged(spark, folder, rows.schema, partition_by)

@@ -8,6 +8,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ PUBLISH_ATTEMPTS = 5
 Check = Callable[[DataFrame, DataFrame], object]
 """Gets the old rows and the staged rows, and raises to keep the staged ones from being published."""
 
+Outcome = TypeVar("Outcome")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -30,6 +33,8 @@ class Snapshot:
 
 
 class Table(ABC):
+    """A stored table. ``name`` identifies it in logs and reports."""
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
@@ -52,25 +57,31 @@ class Table(ABC):
         """Write ``rows`` in the layout that `publish` needs."""
         return stage(rows, staging)
 
-    def overwrite(
-        self, change: Callable[[DataFrame], DataFrame], staging: str | None = None, check: Check | None = None
+    def replace_rows(
+        self, rows: DataFrame, based_on: Snapshot, staging: str | None = None, check: Check | None = None
     ) -> None:
-        """Replace the table's rows by ``change(rows)``.
+        """Stage ``rows``, check them, and publish them.
 
         A failure while computing, staging or checking leaves the table as it was. Staged files that
-        fail ``check`` are kept for inspection. If the table reports that another job published
-        first, the change is computed again on top of that job's result.
+        fail ``check`` are kept for inspection.
         """
-        for attempt in range(1, PUBLISH_ATTEMPTS + 1):
-            before = self.snapshot()
-            staged = self.stage(change(before.rows), before, staging)
-            log.info("staged new rows for %s in %s", self.name, staged.path)
-            if check:
-                check(before.rows, staged.read())
+        staged = self.stage(rows, based_on, staging)
+        log.info("staged new rows for %s in %s", self.name, staged.path)
+        if check:
+            check(based_on.rows, staged.read())
+        self.publish(staged, based_on)
+
+    def retrying(self, attempt: Callable[[Snapshot], Outcome]) -> Outcome:
+        """Run ``attempt`` on the current state, and again on the new one if another job publishes first."""
+        for _ in range(PUBLISH_ATTEMPTS - 1):
             try:
-                self.publish(staged, before)
-                return
+                return attempt(self.snapshot())
             except ConcurrentUpdateError:
-                if attempt == PUBLISH_ATTEMPTS:
-                    raise
                 log.warning("%s changed while it was being updated; starting again", self.name)
+        return attempt(self.snapshot())
+
+    def overwrite(
+        self, change: Callable[[DataFrame], DataFrame], staging: str | None = None, check: Check | None = None
+    ) -> None:
+        """Replace the table's rows by ``change(rows)``, on top of whatever other jobs publish meanwhile."""
+        self.retrying(lambda before: self.replace_rows(change(before.rows), before, staging, check))

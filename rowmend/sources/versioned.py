@@ -5,14 +5,15 @@
     <root>/data/_write=<id>/...                    rows, written once and never changed
     <root>/versions/0000000007/version.json        the folders and schema that make up version 7
 
-Publishing renames a small folder to the next version number. Readers therefore see the old table or
-the new one, only one of two competing jobs can succeed, and every earlier state stays readable. This
-relies on an atomic folder rename, as on HDFS, POSIX mounts and object stores with real folders.
+Spark reads and writes all rows; this module only keeps the list of folders. Publishing renames a small
+folder to the next version number. Readers therefore see the old table or the new one, only one of two
+competing jobs can succeed, and earlier states stay readable. This relies on an atomic folder rename,
+as on HDFS, POSIX mounts and object stores with real folders.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from rowmend.errors import ConcurrentUpdateError, SchemaMismatchError, TableError
 from rowmend.functions.names import quote, quoted
-from rowmend.sources.folders import FileSystem, unique_path
+from rowmend.sources.folders import FileSystem, OwnFolder, unique_path
 from rowmend.sources.inline import inline_rows
 from rowmend.sources.staging import Staged, stage
 from rowmend.sources.table import Snapshot, Table
@@ -52,9 +53,21 @@ class VersionSnapshot(Snapshot):
 
 
 class VersionedTable(Table):
-    def __init__(self, spark: SparkSession, root: str):
+    """The table in the folder ``root``, which need not exist yet.
+
+    Every state is kept unless ``keep`` is given. A job that publishes again and again, such as a
+    stream, should give it: whatever this object has written is then removed as soon as none of the
+    last ``keep`` versions needs it. What other runs wrote is never removed; see `unused_folders`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("a table must keep at least its latest version")
         self._files = FileSystem(spark, root)
         super().__init__(spark, self._files.qualified(root))
+        self.keep = keep
+        self._data, self._own_staging = f"{self.name}/data", f"{self.name}/staging"
+        self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
         return self._latest_number() > 0
@@ -100,21 +113,21 @@ class VersionedTable(Table):
         return self._read_version(number or latest)
 
     def snapshot(self, number: int | None = None) -> VersionSnapshot:
-        version = self.version(number)
+        """The current state, or the one that version ``number`` published."""
+        version = self.version() if number is None else self._stored_version(number)
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema)
         if not version.folders:
             rows = inline_rows(self.spark, [], schema)
         elif version.partition_by:
-            rows = reader.option("basePath", f"{self.name}/data").parquet(*version.folders)
-            rows = rows.selectExpr(*quoted(schema.names))
+            rows = reader.option("basePath", self._data).parquet(*version.folders).selectExpr(*quoted(schema.names))
         else:
             rows = reader.parquet(*version.folders)
         return VersionSnapshot(rows, version)
 
     def stage(self, rows: DataFrame, based_on: VersionSnapshot, staging: str | None = None) -> Staged:
-        """``staging`` must be on the table's file system, since publishing renames the staged folder."""
-        return stage(rows, self._files.qualified(staging or self._own_staging), based_on.version.partition_by)
+        """From the table's own file system publishing is a rename; from another, Spark copies the rows."""
+        return stage(rows, staging or self._own_staging, based_on.version.partition_by)
 
     def publish(self, staged: Staged, based_on: VersionSnapshot, notes: Mapping | None = None) -> None:
         """Raises `ConcurrentUpdateError` unless ``based_on`` is still the latest version."""
@@ -131,7 +144,7 @@ class VersionedTable(Table):
             raise TableError(f"{self.name} is not partitioned")
         _require_stored_columns(rows, based_on.rows)
         staged = self.stage(rows, based_on, staging)
-        replaced = set(self._partition_names(staged.path))
+        replaced = set(staged.partition_names())
         kept = [folder for folder in based_on.version.folders if folder.rpartition("/")[2] not in replaced]
         self._publish_after(based_on.version, staged, kept=kept)
 
@@ -140,11 +153,15 @@ class VersionedTable(Table):
         current = self.version()
         if not current.previous:
             raise TableError(f"{self.name} has no earlier state")
-        self._claim(replace(self.version(current.previous), number=current.number + 1))
+        self._claim(replace(self._stored_version(current.previous), number=current.number + 1))
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the last ``keep`` versions needs.
 
-    @property
-    def _own_staging(self) -> str:
-        return f"{self.name}/staging"
+        An operator may clear them away, provided no job was publishing while they were listed.
+        """
+        written = {f"{self._data}/{name}" for name in self._files.names(f"{self._data}/*")}
+        return sorted(written - self._needed_folders(keep))
 
     def _version_folder(self, number: int) -> str:
         return f"{self.name}/versions/{number:010d}"
@@ -155,21 +172,30 @@ class VersionedTable(Table):
     def _read_version(self, number: int) -> Version:
         return Version(**json.loads(self._files.read_text(f"{self._version_folder(number)}/version.json")))
 
-    def _partition_names(self, folder: str) -> list[str]:
-        return self._files.names(f"{folder}/*=*")
+    def _stored_version(self, number: int) -> Version:
+        version = self.version(number)
+        if not all(map(self._files.exists, version.folders)):
+            raise TableError(f"the rows of version {number} of {self.name} are no longer kept")
+        return version
+
+    def _needed_folders(self, keep: int) -> set[str]:
+        """What the latest version and the ``keep - 1`` before it read, named by whole writes."""
+        latest = self.version()
+        needed = set()
+        for version in [latest, *map(self._read_version, range(max(1, latest.number - keep + 1), latest.number))]:
+            needed |= {folder.rpartition("/")[0] if version.partition_by else folder for folder in version.folders}
+        return needed
 
     def _publish_after(
-        self, base: Version, staged: Staged, kept: list[str] | None = None, notes: Mapping | None = None
+        self, base: Version, staged: Staged, kept: Sequence[str] = (), notes: Mapping | None = None
     ) -> None:
-        # Named like a partition, so that Spark finds the real partitions below it across writes.
-        home = f"{self.name}/data/_write=w{uuid.uuid4().hex}"
-        if not self._files.move(staged.path, home):
-            raise TableError(f"could not move {staged.path} into {self.name}")
-        added = [f"{home}/{name}" for name in self._partition_names(home)] if staged.partition_by else [home]
+        partitions = staged.partition_names()
+        home = self._take_in(staged)
+        added = [f"{home.path}/{name}" for name in partitions] if staged.partition_by else [home.path]
         version = Version(
             number=base.number + 1,
             previous=base.number,
-            folders=[*(kept or []), *added],
+            folders=[*kept, *added],
             schema=staged.schema.jsonValue(),
             partition_by=staged.partition_by,
             notes={**base.notes, **(notes or {})},
@@ -177,8 +203,21 @@ class VersionedTable(Table):
         try:
             self._claim(version)
         except ConcurrentUpdateError:
-            self._files.remove_own(home)
+            home.remove()
             raise
+        if self.keep:
+            self._written.append(home)
+            self._remove_outdated_writes()
+
+    def _take_in(self, staged: Staged) -> OwnFolder:
+        if not staged.folder.is_same_as(self._files):
+            with staged as rows:
+                staged = stage(rows, self._own_staging, staged.partition_by)
+        # Named like a partition, so that Spark finds the real partitions below it across writes.
+        home = OwnFolder(self.spark, self._data, "_write=w")
+        if not self._files.move(staged.path, home.path):
+            raise TableError(f"could not move {staged.path} into {self.name}")
+        return home
 
     def _claim(self, version: Version) -> None:
         """Publish ``version`` unless its number is taken.
@@ -193,6 +232,14 @@ class VersionedTable(Table):
         if self._read_version(version.number).writer != version.writer:
             raise ConcurrentUpdateError(f"another job has published version {version.number} of {self.name}")
 
+    def _remove_outdated_writes(self) -> None:
+        if len(self._written) <= self.keep:
+            return
+        needed = self._needed_folders(self.keep)
+        for folder in [folder for folder in self._written if folder.path not in needed]:
+            folder.remove()
+            self._written.remove(folder)
+
 
 def _require_stored_columns(rows: DataFrame, stored: DataFrame) -> None:
     offered = dict(rows.dtypes)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from rowmend.errors import TableError
 from rowmend.functions.names import column
+from rowmend.operators.prepare import as_declared
 from rowmend.sources.folders import FileSystem, unique_path
 from rowmend.sources.staging import stage
 
@@ -14,14 +15,17 @@ BACKFILL_INCREMENTS = 3
 
 
 class Inbox:
-    """``folder`` holds the delivered files, and the checkpoint of the one job that reads them."""
+    """``folder`` holds the delivered files, and the checkpoint of the one job that reads them.
+
+    Of the rows that are delivered, only the columns of ``schema`` are stored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = FileSystem(spark, folder)
-        self._delivered = f"{folder}/delivered"
+        self._delivered, self._staging = f"{folder}/delivered", f"{folder}/staging"
         self._files.make_folder(self._delivered)
 
     def stream(self) -> DataFrame:
@@ -29,7 +33,7 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         """Drop ``rows`` into the inbox. The stream sees all their files at once, and none half written."""
-        self._move_in(stage(rows, f"{self.folder}/staging").path)
+        self._move_in(stage(as_declared(rows, self.schema), self._staging).path)
 
     def drain(self, job: DataStreamWriter) -> None:
         """Resume ``job`` from its checkpoint, let it handle all that was delivered since, and stop it."""
@@ -44,19 +48,20 @@ class Inbox:
     ) -> None:
         """Feed stored ``rows`` to ``job`` in about equal increments, in the order of the column ``arrival``.
 
-        The job is stopped after each increment and resumed for the next, as under a scheduler.
+        The rows are sorted into increments in one pass, without a shuffle. The job is stopped after
+        each increment and resumed for the next, as under a scheduler.
         """
         fractions = [number / increments for number in range(1, increments + 1)]
         bounds = rows.agg(F.percentile_approx(column(arrival), fractions, 100)).scalar()
-        increment = sum(
-            (F.when(column(arrival) > F.get(bounds, position), 1).otherwise(0) for position in range(increments - 1)),
-            start=F.lit(0),
-        )
-        staged = stage(rows.withColumn("increment", increment), f"{self.folder}/staging", partition_by="increment")
-        for name in sorted(self._files.names(f"{staged.path}/increment=*"), key=lambda name: (len(name), name)):
-            self._move_in(f"{staged.path}/{name}")
-            self.drain(job)
-        staged.discard()
+        passed = [F.when(column(arrival) > F.get(bounds, number), 1).otherwise(0) for number in range(increments - 1)]
+        numbered = as_declared(rows, self.schema).withColumn("increment", sum(passed, start=F.lit(0)))
+        staged = stage(numbered, self._staging, partition_by="increment")
+        try:
+            for name in sorted(staged.partition_names(), key=lambda name: int(name.partition("=")[2])):
+                self._move_in(f"{staged.path}/{name}")
+                self.drain(job)
+        finally:
+            staged.discard()
 
     def _move_in(self, path: str) -> None:
         if not self._files.move(path, unique_path(self._delivered, "delivery")):

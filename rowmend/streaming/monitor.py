@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowmend.functions.dates import MICROS_PER_DAY, micros_between, utc_day
 from rowmend.operators.lookup import look_up
-from rowmend.plans.conventions import EMPLOYEE_KEY, FEED_SCHEMA
+from rowmend.plans.conventions import EMPLOYEE_KEY
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.versioned import VersionedTable
 from rowmend.streaming.inbox import Inbox
 
+ARRIVAL_SCHEMA = "update_id bigint, emp_id string, changed_at timestamp, received_at timestamp, batch_id bigint"
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
 
@@ -67,7 +68,7 @@ def stream_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     batches, employees = work.read("update_batches"), work.read("employees")
     seen, counts = work.table("seen_updates"), work.table("update_counts")
-    inbox = Inbox(spark, f"{work.folder}/inbox", FEED_SCHEMA)
+    inbox = Inbox(spark, f"{work.folder}/inbox", ARRIVAL_SCHEMA)
     job = keep_counted(inbox.stream(), batches, employees, seen, counts)
     inbox.backfill(work.read("employee_updates"), "update_id", job)
     return counts.read()

@@ -2,6 +2,7 @@
 
 Spark's state store holds the winning update of every key. Each micro-batch yields the all-time winners
 of the keys it touched, and only these are applied, so a late, older update never undoes a newer one.
+Of a partitioned table, a micro-batch rewrites only the partitions that it changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,37 +14,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowmend.functions.names import column, quoted
 from rowmend.operators.duplicates import earliest_per_key, with_complete_key
+from rowmend.operators.lookup import with_match
 from rowmend.operators.prepare import prepare_update
 from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
-from rowmend.plans.conventions import (
-    CORRECTION_SCHEMA,
-    EMPLOYEE_KEY,
-    FEED_ORDER,
-    FEED_SCHEMA,
-    LATEST_CHANGE,
-    LATEST_CORRECTION,
-)
-from rowmend.plans.table_update import update_table
+from rowmend.plans.conventions import EMPLOYEE_KEY, FEED_ORDER, LATEST_CHANGE, LATEST_CORRECTION
+from rowmend.plans.table_update import can_update_partitions, update_partitions, update_table
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.staging import stage
 from rowmend.sources.table import Table
 from rowmend.sources.versioned import VersionedTable
 from rowmend.streaming.inbox import Inbox
 
-# Under any other pairing, the table would depend on how the stream is cut into micro-batches.
-STREAMABLE = {OnDuplicate.LATEST_PER_COLUMN: Mode.PATCH, OnDuplicate.LATEST: Mode.REPLACE}
+# What each job reads of its feed.
+SALARY_REPORT_SCHEMA = "update_id bigint, emp_id string, salary int, changed_at timestamp"
+CHANGE_SCHEMA = f"{SALARY_REPORT_SCHEMA}, name string, department string"
+CORRECTION_SCHEMA = (
+    "correction_id bigint, emp_id string, pay_period date, pay_code string, amount decimal(12,2), "
+    "hours_worked double, booking struct<cost_center:string,share_pct:int>, pay_tags array<string>, "
+    "memo string, corrected_at timestamp"
+)
 
 
 def keep_updated(updates: DataFrame, table: Table, rule: UpdateRule, staging: str | None = None) -> DataStreamWriter:
     """Publish ``table`` after each micro-batch, as if all updates so far had been applied at once.
 
-    The rule must patch with the latest value per column, or replace with the latest row.
+    The rule must patch with the latest value per column, replace with the latest row, or replace
+    with the latest value per column under a field mask. Under any other, the table would depend on
+    how the stream is cut into micro-batches.
     """
-    if {rule.mode, *rule.column_modes.values()} != {STREAMABLE.get(rule.on_duplicate)}:
-        raise ValueError("a stream can either patch with 'latest_per_column' or replace with 'latest'")
+    if not _is_streamable(rule):
+        raise ValueError("a stream needs 'latest_per_column' to patch or to use a field mask, and 'latest' to replace")
     winners, rule = prepare_update(table.read(), updates, rule)
-    rule = replace(rule, on_duplicate=OnDuplicate.ASSUME_UNIQUE, order_by=())
-    return _for_new_winners(winners, staging, lambda rows: update_table(table, rows, rule, staging))
+    return _for_new_winners(winners, _updater(table, winners, rule.for_winners(), staging), staging)
 
 
 def keep_filled(
@@ -67,39 +69,50 @@ def keep_filled(
         unfilled = [F.lit(None).cast(reports.schema[name].dataType).alias(name) for name in order_by]
         fills.create(table.read().where(column(value).isNull()).select(*quoted([row_id, *keys, value]), *unfilled))
 
-    record_fill = UpdateRule(keys, [value, *order_by], Mode.REPLACE, OnDuplicate.ASSUME_UNIQUE)
-    take_fill = UpdateRule([row_id], [value], Mode.PATCH, OnDuplicate.ASSUME_UNIQUE)
+    record_fill = UpdateRule(keys, [value, *order_by], Mode.REPLACE).for_winners()
+    take_fills = _updater(table, fills.read(), UpdateRule([row_id], [value]).for_winners(), staging)
 
     def apply(winners: DataFrame) -> None:
         update_table(fills, winners, record_fill, staging)
-        update_table(table, fills.read(), take_fill, staging)
+        take_fills(with_match(fills.read(), winners, keys))
+
+    return _for_new_winners(earliest_per_key(reports, keys, order_by), apply, staging)
+
+
+def _is_streamable(rule: UpdateRule) -> bool:
+    modes = {rule.mode, *rule.column_modes.values()}
+    if rule.on_duplicate is OnDuplicate.LATEST_PER_COLUMN:
+        return modes <= ({Mode.PATCH, Mode.REPLACE} if rule.field_mask else {Mode.PATCH})
+    return rule.on_duplicate is OnDuplicate.LATEST and modes == {Mode.REPLACE} and not rule.field_mask
+
 
-    return _for_new_winners(earliest_per_key(reports, keys, order_by), staging, apply)
+def _updater(table: Table, winners: DataFrame, rule: UpdateRule, staging: str | None) -> Callable[[DataFrame], object]:
+    update = update_partitions if can_update_partitions(table.snapshot(), winners, rule) else update_table
+    return lambda batch: update(table, batch, rule, staging)
 
 
-def _for_new_winners(winners: DataFrame, staging: str | None, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+def _for_new_winners(winners: DataFrame, apply: Callable[[DataFrame], object], staging: str | None) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the stateful step exactly once, and lets a small batch be broadcast to the target.
-        staged = stage(batch, staging)
-        apply(staged.read())
-        staged.discard()
+        # Staging runs the stateful step once and in full, and tells Spark the batch's real size.
+        with stage(batch, staging) as rows:
+            apply(rows)
 
     return winners.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def stream_patch_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table after streaming the change feed into it: each column holds its newest value."""
+    """Stream the change feed into the employee table, so that each column holds its newest value."""
     work = Workspace(spark, data_dir)
     employees = work.working_copy("employees")
     rule = replace(LATEST_CHANGE, on_duplicate=OnDuplicate.LATEST_PER_COLUMN)
-    inbox = Inbox(spark, f"{work.folder}/inbox", FEED_SCHEMA)
+    inbox = Inbox(spark, f"{work.folder}/inbox", CHANGE_SCHEMA)
     job = keep_updated(inbox.stream(), employees, rule, work.staging)
     inbox.backfill(work.read("employee_updates"), "update_id", job)
     return employees.read()
 
 
 def stream_replace_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payroll table after streaming the corrections into it: each entry holds its latest one, whole."""
+    """Stream the corrections into the payroll table, so that each entry holds its latest one, whole."""
     work = Workspace(spark, data_dir)
     payroll = work.working_copy("payroll_entries")
     inbox = Inbox(spark, f"{work.folder}/inbox", CORRECTION_SCHEMA)
@@ -109,10 +122,10 @@ def stream_replace_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fill_null_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table's salaries after streaming the feed into its gaps, and the update behind each fill."""
+    """Stream the change feed into the wide table's missing salaries, and name the update behind each fill."""
     work = Workspace(spark, data_dir)
     master, fills = work.working_copy("employee_master"), work.table("salary_fills")
-    inbox = Inbox(spark, f"{work.folder}/inbox", FEED_SCHEMA)
+    inbox = Inbox(spark, f"{work.folder}/inbox", SALARY_REPORT_SCHEMA)
     job = keep_filled(inbox.stream(), master, fills, "record_id", EMPLOYEE_KEY, "salary", FEED_ORDER, work.staging)
     inbox.backfill(work.read("employee_updates"), "update_id", job)
     sources = fills.read().select("record_id", "update_id")

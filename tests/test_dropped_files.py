@@ -1,13 +1,14 @@
 """CSV and JSON lines. The broken ones are made up for the test."""
 
 import json
+import os
 
 import pytest
 
 from rowmend import VersionedTable
 from rowmend.plans.staff.dropped_files import LINE_SCHEMA, load_csv_lines, load_json_lines, update_from_json_files
-from rowmend.sources.lines import parse_csv_lines, parse_json_lines
-from tests.support import database, frame, rows_of, unordered
+from rowmend.sources.lines import parse_csv_lines, parse_json_lines, read_lines
+from tests.support import database, frame, rows_of, settings, unordered
 
 LONG = 'long, "quoted" \\ text ' * 20_000
 
@@ -53,6 +54,7 @@ JSON_LINES = {
     '{"emp_id":"a","salary":1.0}': "bad_salary",
     '{"emp_id":"a","salary":1e2}': "bad_salary",
     '{"emp_id":"a","salary":2147483648}': "bad_salary",
+    '{"name":"\\"salary\\": 5, \\"","emp_id":"null"}': ("null", '"salary": 5, "', None, None),
     '{"emp_id":""}': ("", None, None, None),
     ' { "salary" : -0 , "emp_id" : "\\ud83d\\ude00\\u0000", "name": " null"}\t': ("\U0001f600\0", " null", 0, None),
     json.dumps({"emp_id": "a", "name": LONG}): ("a", LONG, None, None),
@@ -90,6 +92,27 @@ def test_bad_lines_are_quarantined_and_the_rest_applied(spark, tmp_path, load, b
     assert rows_of(quarantine.read()) == [("drop", 4, "bad_salary", bodies[3])]
 
 
+def test_lines_of_files_are_numbered_across_blocks_and_ordered_by_arrival(spark, tmp_path):
+    files = {"z.csv": [f"line {number}" for number in range(2_000)], "a.csv": ["first", "", "é"], "empty.csv": []}
+    for arrival, (name, bodies) in enumerate(files.items()):
+        (tmp_path / name).write_bytes("".join(f"{body}\r\n" for body in bodies).encode())
+        os.utime(tmp_path / name, (arrival + 1, arrival + 1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+    expected = [(name, number, body) for name, bodies in files.items() for number, body in enumerate(bodies, 1)]
+    assert [(os.path.basename(line.file_name), line.line_no, line.body) for line in lines] == expected
+
+
+def test_dropped_folder_can_be_loaded_as_it_lies(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "pay.csv").write_text("emp_id,name,salary,department\na,,5,\na,,6,\na,,61k,\n")
+    target = VersionedTable(spark, f"{tmp_path}/target").create(frame(spark, LINE_SCHEMA, ("a", "A", 1, "Law")))
+    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine")
+    load_csv_lines(target, read_lines(spark, f"{tmp_path}/drop"), quarantine, f"{tmp_path}/staging")
+    assert rows_of(target.read()) == [("a", "A", 6, "Law")]
+    assert rows_of(quarantine.read().select("line_no", "reason")) == [(4, "bad_salary")]
+
+
 def members_of(body):
     """What a good line says, according to Python's own JSON parser; nothing for a bad one."""
     try:

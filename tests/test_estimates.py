@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from rowmend.operators.sketches import distinct_keys_by_period, frequent_keys
 from rowmend.plans.learning.lost_ids import link_keyless_updates, suggest_employees
 from rowmend.plans.learning.missing_salaries import impute_null_salaries, impute_salaries
-from rowmend.plans.learning.suspicious_salaries import score_salary_updates, score_suspicious_salaries
+from rowmend.plans.learning.suspicious_salaries import (
+    hold_back_suspicious_salaries,
+    patch_plausible_salaries,
+    score_salary_updates,
+    score_suspicious_salaries,
+)
 from rowmend.plans.reports.dry_runs import approx_salary_quantiles
 from rowmend.plans.reports.feed import approx_hot_update_keys, approx_keys_touched
+from rowmend.plans.staff.overwrites import patch_wide_table_salaries
 from rowmend.plans.workspace import Workspace
-from tests.support import database, frame, rows_of
+from tests.support import database, frame, rows_of, unordered
 
 
 def test_keys_touched_are_within_five_percent(spark, any_data_dir):
@@ -127,6 +133,30 @@ def test_scores_rank_held_out_mistakes_first_without_seeing_their_verdicts(spark
     assert dict(again.select("update_id", "score").collect()) == pytest.approx(dict(result.select("update_id", "score").collect()))
 
 
+def test_doubtful_salaries_are_held_back_and_the_latest_other_one_is_applied(spark, any_data_dir):
+    work = Workspace(spark, any_data_dir)
+    master, held_back = work.working_copy("employee_master"), work.table("held_back")
+    patch_plausible_salaries(master, work.read("employee_updates"), held_back, work.staging)
+    doubtful = {row.update_id: row.score for row in held_back.read().collect()}
+    assert len(doubtful) == held_back.read().where("score >= 0.5").count()
+
+    tables = database(any_data_dir)
+    feed = tables.sql("SELECT update_id, emp_id, salary FROM employee_updates ORDER BY changed_at NULLS FIRST, 1")
+    latest = {key: pay for number, key, pay in feed.fetchall() if None not in (key, pay) and number not in doubtful}
+    records = tables.sql("SELECT record_id, emp_id, salary FROM employee_master").fetchall()
+    expected = [(record_id, latest.get(key, stored)) for record_id, key, stored in records]
+    assert rows_of(master.read().select("record_id", "salary")) == unordered(expected)
+
+
+def test_holding_back_keeps_most_wild_jumps_out_of_the_table(spark, data_dir):
+    stored = Workspace(spark, data_dir).read("employee_master").selectExpr("record_id", "salary AS old")
+    guarded, unguarded = [
+        job(spark, data_dir).join(stored, "record_id").where("old > 0 AND salary NOT BETWEEN old / 5 AND old * 5")
+        for job in (hold_back_suspicious_salaries, patch_wide_table_salaries)
+    ]
+    assert guarded.count() < unguarded.count() / 4
+
+
 def test_every_stray_update_gets_one_verdict(spark, any_data_dir):
     strays = database(any_data_dir).sql(
         "SELECT DISTINCT update_id FROM employee_updates ANTI JOIN employee_master USING (emp_id) ORDER BY 1"

@@ -2,8 +2,9 @@
 
 import pytest
 
+from rowmend.operators.sizing import LARGE_TARGET_SETTING
 from rowmend.plans.registry import equivalent_sql, ready_made_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 STATED = {name: job for name, job in ready_made_jobs().items() if equivalent_sql(job)}
 
@@ -12,3 +13,12 @@ STATED = {name: job for name, job in ready_made_jobs().items() if equivalent_sql
 def test_job_matches_its_sql(spark, any_data_dir, name):
     job = STATED[name]
     assert_matches_sql(job(spark, any_data_dir), equivalent_sql(job), any_data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["replace_on_composite_key", "overwrite_touched_periods", "patch_by_department", "stream_patch_employees"]
+)
+def test_job_matches_its_sql_when_its_target_counts_as_large(spark, any_data_dir, name):
+    job = STATED[name]
+    with settings(spark, {LARGE_TARGET_SETTING: "0"}):
+        assert_matches_sql(job(spark, any_data_dir), equivalent_sql(job), any_data_dir)

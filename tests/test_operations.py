@@ -1,7 +1,7 @@
 """Side tables, monthly runs and the command line."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -69,6 +69,7 @@ def test_monthly_runs_resume_after_a_stop_and_ignore_late_older_changes(spark, t
         (2, "a", 10, at(10), at(1, month=2)),
         (3, "b", 20, None, at(2, month=2)),
         (4, "a", 60, at(1, month=4), at(1, month=4)),
+        (5, None, 70, None, datetime(9999, 12, 31, tzinfo=UTC)),
     )
     runs = MonthlySalaryRuns(staff, table("winners"))
     runs.catch_up(feed.where("update_id = 1"))
@@ -87,6 +88,7 @@ def test_monthly_runs_resume_after_a_stop_and_ignore_late_older_changes(spark, t
         (date(2025, 1, 1), 1, 1, 1, 52),
         (date(2025, 2, 1), 2, 1, 1, 70),
         (date(2025, 4, 1), 1, 1, 1, 80),
+        (date(9999, 12, 1), 1, 0, 0, 80),
     ]
 
 
@@ -100,14 +102,24 @@ def test_command_line_adopts_updates_and_rolls_back(spark, tmp_path, capsys):
     (tmp_path / "jobs.json").write_text(json.dumps({"staging": f"{tmp_path}/staging", "jobs": jobs}))
 
     assert main(["adopt", source, root], spark) == 0
-    assert main(["run", f"{tmp_path}/jobs.json"], spark) == 1
-    assert [json.loads(line)["status"] for line in capsys.readouterr().out.splitlines()] == ["failed", "ok"]
-    assert rows_of(VersionedTable(spark, root).read()) == [(1, 5)]
+    for options, stored in [(["--dry-run"], 1), ([], 5)]:
+        assert main(["run", f"{tmp_path}/jobs.json", *options], spark) == 1
+        outcomes = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+        assert [(outcome["status"], outcome["changed_rows"]) for outcome in outcomes] == [("failed", None), ("ok", 1)]
+        assert rows_of(VersionedTable(spark, root).read()) == [(1, stored)]
     assert [main(["rollback", root], spark) for _ in range(2)] == [0, 1]
     assert main(["history", root], spark) == 0
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["folders"] == [f"file:{source}"]
 
 
+def test_command_line_reverts_a_version_and_lists_unused_folders(spark, staff, capsys):
+    staff.write(frame(spark, STAFF, ("a", "Anna", 9, "Law")))
+    assert main(["revert", staff.name, "emp_id", "2", "salary"], spark) == 0
+    assert rows_of(staff.read()) == [("a", "Anna", 1, "Law")]
+    assert main(["unused", staff.name, "--keep", "2"], spark) == 0
+    assert capsys.readouterr().out.splitlines() == staff.version(1).folders
+
+
 def test_command_line_lists_and_runs_ready_made_jobs(spark, data_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "compare_update_modes" in capsys.readouterr().out

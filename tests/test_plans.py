@@ -1,15 +1,20 @@
 """The physical plans are the ones that hold up on large and skewed tables."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from rowmend import UpdateRule, apply_update, apply_update_sql, inline_rows, patch
+from rowmend.functions.values import byte_size
+from rowmend.operators.history import value_periods
+from rowmend.operators.sizing import HASH_LIMIT_SETTING, LARGE_TARGET_SETTING, measured_update
 from rowmend.plans.conventions import LATEST_SALARY, salary_changes
 from rowmend.plans.staff.dropped_files import LINE_SCHEMA
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.lines import parse_json_lines, usable_lines
-from tests.support import final_plan, settings
+from tests.support import final_plan, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -66,6 +71,62 @@ def test_hot_update_key_is_split_when_fanning_out(spark):
         assert "skew=true" in final_plan(patch(target, a_third_on(spark, 0), "k", columns="v", on_duplicate="fan_out"))
 
 
+class TestLargeTarget:
+    """The feed is far over Spark's broadcast threshold, while its hundred winners are tiny."""
+
+    RULE = UpdateRule("k", "v", on_duplicate="latest", order_by="at")
+    SCALED_DOWN = {LARGE_TARGET_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "10"}
+
+    def updated(self, spark, apply, extra_settings):
+        target = spark.range(50_000).selectExpr("id AS k", "0L AS v")
+        feed = spark.range(50_000).selectExpr("id % 100 AS k", "id AS v", "id AS at")
+        with settings(spark, self.SCALED_DOWN | extra_settings), measured_update(target, feed, self.RULE) as update:
+            result = apply(target, *update)
+            plan = final_plan(result)
+            assert rows_of(result) == rows_of(apply_update(target, feed, self.RULE))
+        assert not any(Path(urlparse(name).path).exists() for name in update[0].inputFiles())
+        return plan
+
+    @pytest.mark.parametrize("apply", [apply_update, apply_update_sql])
+    def test_is_not_shuffled_for_winners_that_are_measured_to_be_small(self, spark, apply):
+        plan = self.updated(spark, apply, {})
+        assert "BroadcastHashJoin" in plan
+        assert "hashpartitioning" not in plan
+
+    @pytest.mark.parametrize(
+        ("limit", "threshold", "join"),
+        [("5000", "10m", "ShuffledHashJoin"), ("50000", "-1", "ShuffledHashJoin"), ("500", "10m", "SortMergeJoin")],
+    )
+    def test_is_joined_by_shuffle_beyond_the_limit(self, spark, limit, threshold, join):
+        limits = {HASH_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": threshold}
+        plan = self.updated(spark, apply_update, limits)
+        assert join in plan
+        assert "Broadcast" not in plan
+
+    @pytest.mark.parametrize("limit", ["500", "500000"])
+    def test_has_its_hot_key_split_under_either_shuffle(self, spark, limit):
+        target, feed = a_third_on(spark, 0), spark.range(1_000).selectExpr("id AS k", "id AS v", "id AS at")
+        limits = SMALL_PARTITIONS | {LARGE_TARGET_SETTING: "1000", HASH_LIMIT_SETTING: limit}
+        with settings(spark, limits), measured_update(target, feed, self.RULE) as update:
+            assert "skew=true" in final_plan(apply_update(target, *update))
+
+
+def test_measured_size_counts_what_is_nested_and_not_what_compresses(spark):
+    long = "repeat('a', 1000)"
+    values = [long, f"array({long}, NULL)", f"map(1, {long})", f"struct({long}, 1)", f"CAST({long} AS VARIANT)"]
+    rows = spark.range(2).selectExpr(*[f"IF(id = 0, {value}, NULL) AS c{n}" for n, value in enumerate(values)])
+    full, null = rows.select([byte_size(rows[field.name], field.dataType) for field in rows.schema]).collect()
+    assert all(1_000 < size < 1_100 for size in full)
+    assert all(8 <= size < 100 for size in null)
+
+
+def test_plan_stays_small_when_a_key_is_cut_into_thousands_of_slices(spark):
+    changes = spark.range(20_000).selectExpr("0 AS k", "id DIV 7 AS v", "id AS at", "id")
+    periods = value_periods(changes, ["k"], "v", "at", "id", min_rows_per_slice=3)
+    assert len(final_plan(periods)) < 30_000
+    assert periods.where("valid_from = v * 7 AND coalesce(valid_to, 20006) = valid_from + 7").count() == 2_858
+
+
 def test_bucketed_target_is_not_shuffled(spark, tmp_path):
     rows = spark.range(1_000).selectExpr("id AS k", "id AS v")
     rows.write.bucketBy(8, "k").saveAsTable("bucketed", path=str(tmp_path / "bucketed"))

@@ -1,0 +1,17 @@
+"""The examples in the README run as they stand."""
+
+import re
+from pathlib import Path
+
+import rowmend
+from tests.support import rows_of
+
+
+def test_python_examples_run_one_after_the_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rowmend, "build_session", lambda: spark)
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    names = {}
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        exec(example.replace('"data/', f'"{tmp_path}/'), names)
+    assert rows_of(names["table"].read()) == rows_of(names["staff"])
+    assert rows_of(names["protected"].read()) == [("E1", "Ilse", 750), ("E2", "Omar", 650)]

@@ -3,6 +3,8 @@
 import base64
 import os
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +12,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rowmend import UpdateRule, VersionedTable, column_key, protect, unprotect, update_protected
-from rowmend.errors import MissingKeyError
+from rowmend import ProtectedTable, UpdateRule, VersionedTable, column_key, protect, unprotect, update_protected
+from rowmend.errors import MissingKeyError, SchemaMismatchError
 from rowmend.functions.text import from_base64, to_base64
 from rowmend.operators.secrets import STORE_SCHEMA
 from rowmend.plans.secrets import columns, store
@@ -139,6 +141,24 @@ def test_requests_are_taken_once_and_refusals_recorded_without_text(spark, tmp_p
     assert rows_of(refused.select("request_id", "refusal")) == [(2, "no_secret_id"), (3, "no_text"), (4, "no_key")]
 
 
+def test_job_that_is_overtaken_numbers_its_versions_again(spark, tmp_path, keys, monkeypatch):
+    VersionedTable(spark, f"{tmp_path}/store").ensure(STORE_SCHEMA)
+    slow, fast = [
+        store.SecretStore(VersionedTable(spark, f"{tmp_path}/store"), VersionedTable(spark, f"{tmp_path}/refused"))
+        for _ in range(2)
+    ]
+    append = slow.versions.append
+
+    def append_after_the_other_job(*arguments):
+        monkeypatch.undo()
+        fast.add(frame(spark, REQUEST_SCHEMA, (2, "s", "k", "fast", at(2))), keys)
+        append(*arguments)
+
+    monkeypatch.setattr(slow.versions, "append", append_after_the_other_job)
+    slow.add(frame(spark, REQUEST_SCHEMA, (1, "s", "k", "slow", at(1))), keys)
+    assert rows_of(slow.versions.read().select("version_no", "request_id")) == [(1, 2), (2, 1)]
+
+
 @pytest.mark.parametrize("wrapping", ["true", "false"])
 def test_base64_is_one_line_as_in_python(spark, wrapping):
     samples = [os.urandom(size) for size in (0, 1, 57, 58, 5_000)]
@@ -181,3 +201,48 @@ def test_only_changed_values_get_a_new_payload(spark, tmp_path, keys, mode, expe
     assert rows_of(unprotect(updated, ["v"], key)) == list(enumerate(expected))
     same_payload = [old == new for old, new in zip(rows_of(stored), rows_of(updated))]
     assert same_payload == [old == new for old, new in zip(plain, expected)]
+
+
+class TestProtectedTable:
+    SCHEMA = "k int, pay decimal(6,2), born date, site string"
+    ROWS = [(1, Decimal("7.00"), date(1990, 1, 2), "north"), (2, None, None, "south")]
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        return VersionedTable(spark, str(tmp_path))
+
+    @pytest.fixture
+    def protected(self, spark, table, keys):
+        """Created while the key had only its first version."""
+        rows = frame(spark, self.SCHEMA, *self.ROWS)
+        ProtectedTable(table, keys.where("key_version = 1")).create(rows, ["PAY", "born"], "k")
+        return ProtectedTable(table, keys)
+
+    def test_reader_needs_only_the_keys_to_get_values_and_types_back(self, spark, table, protected):
+        assert dict(table.read().dtypes)["pay"] == "string"
+        assert protected.read().dtypes == frame(spark, self.SCHEMA).dtypes
+        assert rows_of(protected.read()) == self.ROWS
+
+    def test_update_spans_plain_and_protected_columns_and_compares_typed_values(self, spark, table, protected):
+        same_pay = table.read().where("k = 1").first().pay
+        updates = frame(spark, "k int, pay string, site string", (1, "007", "west"), (2, "1.5", None))
+        protected.update(updates, UpdateRule("k"))
+        assert rows_of(protected.read().drop("born")) == [(1, Decimal("7.00"), "west"), (2, Decimal("1.50"), "south")]
+        assert table.read().where("site = 'west'").first().pay == same_pay
+
+    def test_unfit_value_and_protected_key_are_refused(self, spark, table, protected):
+        with pytest.raises(PySparkException, match="column `pay` cannot hold"):
+            protected.update(frame(spark, "k int, pay string", (1, "61k")), UpdateRule("k"))
+        with pytest.raises(ValueError, match="cannot serve as a key"):
+            protected.update(frame(spark, "pay int, site string", (7, "west")), UpdateRule("pay"))
+        assert table.version().number == 1
+
+    def test_rotation_frees_the_old_key_and_a_rollback_returns_to_it(self, table, keys, protected):
+        assert [protected.rotate(), protected.rotate()] == [True, False]
+        assert rows_of(ProtectedTable(table, keys.where("key_version = 2")).read()) == self.ROWS
+        table.rollback()
+        assert (protected.key_version(), rows_of(protected.read())) == (1, self.ROWS)
+
+    def test_type_that_text_cannot_carry_is_refused(self, spark, table, keys):
+        with pytest.raises(SchemaMismatchError, match="`photo`"):
+            ProtectedTable(table, keys).create(frame(spark, "photo binary"), ["photo"], "k")

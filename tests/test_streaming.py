@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowmend import VersionedTable
+from rowmend import UpdateRule, VersionedTable
 from rowmend.operators.secrets import STORE_SCHEMA
-from rowmend.plans.conventions import FEED_ORDER, FEED_SCHEMA, LATEST_CHANGE
+from rowmend.plans.conventions import FEED_ORDER, LATEST_CHANGE
 from rowmend.plans.secrets.store import SecretStore
 from rowmend.streaming.inbox import Inbox
 from rowmend.streaming.monitor import keep_counted
@@ -17,15 +17,16 @@ from rowmend.streaming.updates import keep_filled, keep_updated
 from tests.support import at, frame, rows_of
 
 STAFF = "emp_id string, name string, salary int, department string"
+FEED = f"update_id bigint, {STAFF}, changed_at timestamp, received_at timestamp, batch_id bigint"
 
 
 def update(update_id, emp_id, changed_at, name=None, salary=None, received_at=at(9), batch_id=1):
-    return (update_id, emp_id, name, salary, None, changed_at, received_at, batch_id, None, None)
+    return (update_id, emp_id, name, salary, None, changed_at, received_at, batch_id)
 
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    return Inbox(spark, f"{tmp_path}/inbox", FEED_SCHEMA)
+    return Inbox(spark, f"{tmp_path}/inbox", FEED)
 
 
 @pytest.fixture
@@ -69,6 +70,27 @@ def test_late_row_does_not_undo_a_replace(spark, inbox, table):
     assert rows_of(staff.read()) == [("a", None, 5, None)]
 
 
+def test_masked_updates_clear_what_they_list_however_late_others_come(spark, tmp_path, table):
+    inbox = Inbox(spark, f"{tmp_path}/inbox", "k int, v int, w int, said array<string>, at int")
+    target = table("target").create(frame(spark, "k int, v int, w int", (1, 0, 0)))
+    rule = UpdateRule("k", mode="replace", on_duplicate="latest_per_column", order_by="at", field_mask="said")
+    job = keep_updated(inbox.stream(), target, rule)
+    feed(inbox, job, (1, None, None, ["v"], 2))
+    assert rows_of(target.read()) == [(1, None, 0)]
+    feed(inbox, job, (1, 5, 5, ["v", "w"], 1))
+    assert rows_of(target.read()) == [(1, None, 5)]
+
+
+def test_micro_batch_rewrites_only_the_partitions_it_changes(spark, inbox, table):
+    rows = frame(spark, f"{STAFF}, site string", ("a", "Ann", 1, "Law", "north"), ("b", "Bo", 2, "Ops", "south"))
+    staff = table("staff").create(rows, partition_by="site")
+    job = keep_updated(inbox.stream(), staff, replace(LATEST_CHANGE, on_duplicate="latest_per_column"))
+    feed(inbox, job, update(1, "a", at(5), salary=5))
+    assert rows_of(staff.read().select("emp_id", "salary")) == [("a", 5), ("b", 2)]
+    (untouched,) = set(staff.version(1).folders) & set(staff.version().folders)
+    assert untouched.endswith("site=south")
+
+
 def test_rule_whose_result_depends_on_batching_is_refused(inbox, table):
     with pytest.raises(ValueError, match="latest_per_column"):
         keep_updated(inbox.stream(), table("staff"), LATEST_CHANGE)

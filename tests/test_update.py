@@ -196,6 +196,25 @@ class TestRepeatedKeys:
         assert rows_of(result) == [(1, {"z": 1}, True), (2, {"a": 1, "b": 2}, False)]
 
 
+@both_forms
+@pytest.mark.parametrize(
+    ("mode", "policy", "expected"),
+    [
+        ("replace", "latest", (None, "w0", None)),
+        ("replace", "latest_per_column", (None, "w1", None)),
+        ("patch", "latest_per_column", ("v1", "w1", None)),
+        ("fill_null", "latest", ("v0", "w0", None)),
+    ],
+)
+def test_field_mask_leaves_unlisted_columns_alone(spark, apply, mode, policy, expected):
+    columns = "k int, v string, `w's` string, x string"
+    target = frame(spark, columns, (1, "v0", "w0", None), (2, "v0", "w0", None))
+    offered = [(1, "v1", "w1", "x", 1, ["v", "w's"]), (1, None, "w2", "x", 2, ["v"]), (2, "v1", None, "x", 1, None)]
+    updates = frame(spark, f"{columns}, at int, said array<string>", *offered)
+    result = apply(target, updates, UpdateRule("k", mode=mode, on_duplicate=policy, order_by="at", field_mask="SAID"))
+    assert rows_of(result) == [(1, *expected), (2, "v0", "w0", None)]
+
+
 @pytest.mark.parametrize(
     "fields", [{"keys": []}, {"mode": "merge"}, {"on_duplicate": "latest"}, {"order_by": "at"}, {"on_duplicate": "any"}]
 )

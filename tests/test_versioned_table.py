@@ -8,9 +8,19 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
-from rowmend import PublishGate, UpdateRule, VersionedTable, patch_table, update_partitions, update_table
+from rowmend import (
+    PublishGate,
+    UpdateRule,
+    VersionedTable,
+    patch_table,
+    rehearse_update,
+    revert_version,
+    update_partitions,
+    update_table,
+)
 from rowmend.errors import CheckFailedError, ConcurrentUpdateError, DuplicateKeyError, SchemaMismatchError, TableError
 from rowmend.plans.conventions import SALARY_LIST_SCHEMA
+from rowmend.sources.folders import FileSystem
 from tests.support import frame, rows_of
 
 SCHEMA = "emp_id string, salary int"
@@ -148,11 +158,67 @@ def test_missing_tables_and_versions_are_named(spark, table, tmp_path):
         table.snapshot(2)
 
 
+def test_rows_staged_on_another_file_system_are_copied_in(table, tmp_path, monkeypatch):
+    moved, move = [], FileSystem.move
+    monkeypatch.setattr(FileSystem, "is_same_as", lambda self, other: False)
+    monkeypatch.setattr(FileSystem, "move", lambda self, *paths: moved.append(paths[0]) or move(self, *paths))
+    table.overwrite(add(1), staging=str(tmp_path / "elsewhere"))
+    assert rows_of(table.read()) == [("a", 2), ("b", 3)]
+    assert all(source.startswith(table.name) for source in moved)
+    assert not files_under(tmp_path / "elsewhere")
+
+
+def test_rehearsal_reports_what_the_update_then_does(spark, table):
+    update = (frame(spark, SCHEMA, ("a", 1), ("b", 5), ("c", 9)), UpdateRule("emp_id"))
+    rehearsed = rehearse_update(table, *update)
+    assert table.version().number == 1
+    assert rehearsed == update_table(table, *update)
+
+
+def test_revert_restores_only_what_no_later_version_has_changed(spark, tmp_path):
+    schema = "id int, v int, w map<int,int>"
+    first = [(1, 1, {1: 1}), (2, None, None), (3, 3, None)]
+    mistaken = [(1, None, {9: 9}), (2, 9, {9: 9}), (3, 3, None)]
+    later = [(1, None, {5: 5}), (2, 9, {9: 9}), (3, 5, None), (4, 4, None)]
+    table = VersionedTable(spark, str(tmp_path))
+    for rows in (first, mistaken, later):
+        table.write(frame(spark, schema, *rows))
+    revert_version(table, 2, "ID", ["v", "W"])
+    assert rows_of(table.read()) == [(1, 1, {5: 5}), (2, None, None), (3, 5, None), (4, 4, None)]
+
+
+class TestKeepingFewVersions:
+    @pytest.fixture
+    def busy(self, spark, table):
+        """A second run that has published versions 2 to 5."""
+        run = VersionedTable(spark, table.name, keep=2)
+        for _ in range(4):
+            run.overwrite(add(1))
+        return run
+
+    def test_run_removes_its_own_outdated_rows_and_nobody_elses(self, busy):
+        assert [busy.snapshot(number).rows.count() for number in (1, 4, 5)] == [2, 2, 2]
+        assert busy.unused_folders(keep=2) == busy.version(1).folders
+        assert busy.unused_folders(keep=5) == []
+
+    def test_rollback_stops_at_the_last_kept_state(self, busy):
+        busy.rollback()
+        with pytest.raises(TableError, match="version 3 .* no longer kept"):
+            busy.rollback()
+        assert rows_of(busy.read()) == [("a", 4), ("b", 5)]
+
+    def test_appended_rows_stay_needed(self, spark, tmp_path):
+        log = VersionedTable(spark, str(tmp_path), keep=1).ensure(SCHEMA)
+        for row in ORIGINAL:
+            log.append(frame(spark, SCHEMA, row), log.snapshot())
+        assert rows_of(log.read()) == ORIGINAL
+
+
 class TestPartitions:
     @pytest.fixture
     def table(self, spark, tmp_path):
         rows = frame(spark, "part string, k int, v int", ("a/b", 1, 0), ("a/b", 2, 0), ("c d", 3, 0), (None, 4, 0))
-        return VersionedTable(spark, str(tmp_path / "table")).create(rows, partition_by="part")
+        return VersionedTable(spark, str(tmp_path / "table"), keep=2).create(rows, partition_by="part")
 
     def test_only_those_with_a_changed_value_are_rewritten(self, spark, table):
         untouched = {path for path in table.read().inputFiles() if "part=c" in path}
@@ -161,6 +227,22 @@ class TestPartitions:
         assert rows_of(table.read()) == [("a/b", 1, 7), ("a/b", 2, 0), ("c d", 3, 0), (None, 4, 7)]
         assert set(table.snapshot(1).rows.inputFiles()) & set(table.read().inputFiles()) == untouched
 
+    def test_untouched_ones_outlive_the_version_that_wrote_them(self, spark, table):
+        for value in (1, 2, 3):
+            update_partitions(table, frame(spark, "k int, v int", (3, value)), UpdateRule("k"))
+        assert rows_of(table.read()) == [("a/b", 1, 0), ("a/b", 2, 0), ("c d", 3, 3), (None, 4, 0)]
+        assert table.unused_folders(keep=2) == []
+
+    def test_those_that_no_key_names_are_not_even_read(self, spark, table, tmp_path):
+        for path in tmp_path.rglob("part=c*/*.parquet"):
+            path.write_bytes(b"spoilt for the test")
+        updates = frame(spark, "PART string, k int, v int", ("a/b", 1, 7), (None, 4, 7))
+        assert update_partitions(table, updates, UpdateRule(["part", "k"])) == {"a/b": 1}
+
+    def test_update_may_name_more_of_them_than_the_table_has(self, spark, table):
+        updates = frame(spark, "part string, k int, v int", *[(part, 3, 7) for part in [*"mnopqrstuvwxyz", "c d"]])
+        assert update_partitions(table, updates, UpdateRule(["part", "k"])) == {"c d": 1}
+
     def test_update_that_changes_nothing_publishes_nothing(self, spark, table):
         assert update_partitions(table, frame(spark, "k int, v int", (1, 0)), UpdateRule("k")) == {}
         assert table.version().number == 1
