@@ -27,6 +27,8 @@ DEFAULT_BYTES = {LARGE_TARGET_SETTING: 32 * 2**20, HASH_LIMIT_SETTING: 128 * 2**
 HASH_ENTRY_BYTES = 48
 """What a row takes in a join's hash table besides its own bytes."""
 
+TASKS_PER_EXECUTOR = 4
+
 
 @contextmanager
 def measured_update(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> Iterator[tuple[DataFrame, UpdateRule]]:
@@ -35,8 +37,8 @@ def measured_update(target: DataFrame, updates: DataFrame, rule: UpdateRule) ->
     The winners carry the hint of `join_strategy`. A small target is not worth the extra job, and
     gets the update as it is.
     """
-    spark, target_bytes = target.sparkSession, _estimated_bytes(target)
-    if target_bytes < _bytes_setting(spark, LARGE_TARGET_SETTING):
+    spark = target.sparkSession
+    if _estimated_bytes(target) < _bytes_setting(spark, LARGE_TARGET_SETTING):
         yield updates, rule
         return
     prepared, rule = prepare_update(target, updates, rule)
@@ -44,26 +46,22 @@ def measured_update(target: DataFrame, updates: DataFrame, rule: UpdateRule) ->
     size = Observation()
     row_bytes = byte_size(F.struct("*"), prepared.schema) + HASH_ENTRY_BYTES
     with stage(prepared.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes"))) as winners:
-        strategy = join_strategy(spark, size.get["bytes"], target_bytes, keys_repeat=rule.multiplies_rows)
+        strategy = join_strategy(spark, size.get["bytes"], keys_repeat=rule.multiplies_rows)
         log.info("the update takes about %d bytes, and is joined by %s", size.get["bytes"], strategy)
         yield winners.hint(strategy), rule.for_winners()
 
 
-def join_strategy(spark: SparkSession, update_bytes: int, target_bytes: int, keys_repeat: bool) -> str:
-    """The cheapest join that holds no more of the update in one place than the limit allows.
+def join_strategy(spark: SparkSession, update_bytes: int, keys_repeat: bool) -> str:
+    """The cheapest join in which no executor has to hold more of the update than the limit allows.
 
     A ``broadcast`` leaves the target where it is. A ``shuffle_hash`` moves it but does not sort it,
     and needs an update that spreads evenly. A ``merge`` does both, and works at any size.
     """
     limit = _bytes_setting(spark, HASH_LIMIT_SETTING)
-    may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if update_bytes > target_bytes:
-        return "merge"
-    if update_bytes <= limit and may_broadcast:
+    if update_bytes <= limit and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return "broadcast"
-    if update_bytes <= limit * int(spark.conf.get("spark.sql.shuffle.partitions")) and not keys_repeat:
-        return "shuffle_hash"
-    return "merge"
+    task_bytes = update_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if task_bytes * TASKS_PER_EXECUTOR <= limit and not keys_repeat else "merge"
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

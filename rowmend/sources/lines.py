@@ -69,10 +69,10 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     _require_supported(schema)
     body = F.col("body")
     record = r"\A" + ",".join([_CSV_FIELD] * len(schema)) + r"\z"
-    fields = [F.regexp_extract(body, record, number).alias(name) for number, name in enumerate(schema.names, 1)]
-    rows = with_computed_once(lines, _fields=F.when(body.rlike(record), F.struct(*fields)))
+    fields = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"{_CSV_FIELD},"), 1)
+    rows = with_computed_once(lines, _fields=F.when(body.rlike(record), fields))
 
-    texts = {name: _unquoted(F.col("_fields")[name]) for name in schema.names}
+    texts = {name: _unquoted(F.get("_fields", number)) for number, name in enumerate(schema.names)}
     values = {field.name: _typed(texts[field.name], field) for field in schema}
     status = (
         F.when(body.isNull() | (body == ""), "blank")
