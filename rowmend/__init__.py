@@ -9,6 +9,8 @@ from rowmend.operators.update_sql import apply_update_sql
 from rowmend.plans.configured import run_updates
 from rowmend.plans.protected_table import ProtectedTable
 from rowmend.plans.revert import revert_version
+from rowmend.plans.secrets.managed import ManagedSecrets
+from rowmend.plans.secrets.store import SecretStore
 from rowmend.plans.table_update import (
     UpdateReport,
     patch_table,
@@ -23,14 +25,17 @@ from rowmend.sources.external import CatalogTable, ConnectorTable, warehouse_tab
 from rowmend.sources.inline import inline_rows
 from rowmend.sources.naming import open_table
 from rowmend.sources.versioned import VersionedTable
+from rowmend.streaming.updates import keep_updated
 
 __all__ = [
     "CatalogTable",
     "ConnectorTable",
+    "ManagedSecrets",
     "Mode",
     "OnDuplicate",
     "ProtectedTable",
     "PublishGate",
+    "SecretStore",
     "UpdateReport",
     "UpdateRule",
     "VersionedTable",
@@ -40,6 +45,7 @@ __all__ = [
     "column_key",
     "fill_null",
     "inline_rows",
+    "keep_updated",
     "match_updates",
     "open_table",
     "patch",

@@ -1,15 +1,17 @@
 """Joins against a keyed table that stay spread out when one key holds much of the data.
 
-Adaptive execution splits an oversized join partition over many tasks, but only when both sides come
-straight out of a shuffle. Here the right side is nearly always an aggregate by the same key. Spark
-would reuse that aggregate's partitioning, and silently lose the ability to split. The joins in this
-module make it shuffle the aggregate once more, which is cheap at one row per key and also tells it
-the true size. Nothing is hinted: Spark broadcasts a side only if its size is under the threshold.
+Adaptive execution splits an oversized join partition over many tasks, but it silently gives that up
+wherever it can save a shuffle instead: when the entries were just aggregated by the join key, and when
+the next step groups or joins by that key again. Both are the rule in this library.
+
+So these joins compare ``greatest(key, key)``. That equals the key, but Spark does not take it for the
+column by which the neighbouring steps are partitioned. The extra shuffles carry about one row per key.
+Nothing is hinted: Spark broadcasts the entries only if their size is under its threshold.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.names import quote, quoted, spare_name
@@ -18,56 +20,56 @@ JoinKeys = Sequence[str] | Mapping[str, str]
 """Names that both sides share, or a mapping from names in the rows to names in the entries."""
 
 
-def look_up(rows: DataFrame, entries: DataFrame, on: JoinKeys, into: str) -> DataFrame:
+def look_up(rows: DataFrame, entries: DataFrame, on: JoinKeys, into: str, keep_layout: bool = False) -> DataFrame:
     """Add the struct column ``into``: the row's entry, or null if it has none.
 
-    ``entries`` must hold each key at most once. Null keys match nothing.
+    ``entries`` must hold each key at most once. Null keys match nothing. To look up several tables by
+    the same key, join them first: two lookups in a row would share one unsplit partitioning.
+
+    With ``keep_layout``, rows that are stored in buckets by the key are not shuffled. Use it unless
+    the result is next grouped by that key.
     """
-    return rows.join(_packed(entries, into), _same_key(on, into), "left")
+    return _joined(rows, entries, on, into, "left", keep_layout)
 
 
-def look_up_all(rows: DataFrame, entries: DataFrame, on: JoinKeys, into: str) -> DataFrame:
+def look_up_all(rows: DataFrame, entries: DataFrame, on: JoinKeys, into: str, keep_layout: bool = False) -> DataFrame:
     """Like `look_up` for entries whose keys repeat: a row comes out once for each of its entries.
 
     Only the left side of a left join can be split, so a key with very many entries would end up in
     one task. An inner join can be split on both sides; the rows without an entry are added to it.
     """
-    paired = rows.join(_packed(entries, into), _same_key(on, into))
+    paired = _joined(rows, entries, on, into, "inner", keep_layout)
     return paired.unionByName(without_match(rows, entries, on), allowMissingColumns=True)
 
 
 def with_match(rows: DataFrame, entries: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows whose key occurs in ``entries``, where keys may repeat."""
-    return _filtered(rows, entries, on, "left_semi")
+    return _joined(rows, _distinct_keys(entries, on), on, spare_name(rows, "_entry"), "left_semi")
 
 
 def without_match(rows: DataFrame, entries: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows whose key is null or does not occur in ``entries``, where keys may repeat."""
-    return _filtered(rows, entries, on, "left_anti")
+    return _joined(rows, _distinct_keys(entries, on), on, spare_name(rows, "_entry"), "left_anti")
 
 
-def splittable_match(keys: Mapping[str, str]) -> str:
-    """A join condition in SQL, from the rows' key expressions to those of the entries.
+def splittable(key: str) -> str:
+    """The SQL expression ``key`` in the form that keeps a join on it open to splitting."""
+    return f"greatest({key}, {key})"
 
-    ``greatest(key, key)`` equals the key, but Spark does not take it for the column by which the
-    entries are already partitioned.
-    """
-    return " AND ".join(f"{own} = greatest({key}, {key})" for own, key in keys.items())
+
+def _joined(
+    rows: DataFrame, entries: DataFrame, on: JoinKeys, into: str, how: str, keep_layout: bool = False
+) -> DataFrame:
+    conditions = []
+    for own, theirs in _pairs(on).items():
+        own_key = quote(own) if keep_layout else splittable(quote(own))
+        conditions.append(f"{own_key} = {splittable(f'{quote(into)}.{quote(theirs)}')}")
+    return rows.join(entries.selectExpr(f"struct(*) AS {quote(into)}"), F.expr(" AND ".join(conditions)), how)
 
 
-def _filtered(rows: DataFrame, entries: DataFrame, on: JoinKeys, how: str) -> DataFrame:
-    into = spare_name(rows, "_entry")
-    known = entries.select(quoted(_pairs(on).values())).distinct()
-    return rows.join(_packed(known, into), _same_key(on, into), how)
+def _distinct_keys(entries: DataFrame, on: JoinKeys) -> DataFrame:
+    return entries.select(quoted(_pairs(on).values())).distinct()
 
 
 def _pairs(on: JoinKeys) -> Mapping[str, str]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
-
-
-def _packed(entries: DataFrame, into: str) -> DataFrame:
-    return entries.selectExpr(f"struct(*) AS {quote(into)}")
-
-
-def _same_key(on: JoinKeys, into: str) -> Column:
-    return F.expr(splittable_match({quote(own): f"{quote(into)}.{quote(key)}" for own, key in _pairs(on).items()}))

@@ -90,7 +90,7 @@ def match_updates(target: DataFrame, updates: DataFrame, rule: UpdateRule, carry
     prepared, rule = prepare_update(target, updates, rule, carry)
     into = spare_name(target, "_update")
     join = look_up_all if rule.multiplies_rows else look_up
-    return Matches(join(target, prepared, rule.keys, into), rule, into)
+    return Matches(join(target, prepared, rule.keys, into, keep_layout=True), rule, into)
 
 
 def apply_update(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> DataFrame:
@@ -141,4 +141,6 @@ def derive_patch(target: DataFrame, source: DataFrame, rule: UpdateRule) -> Data
         F.first(F.when(matches.changes(name), matches.offered(name)), ignorenulls=True).alias(name)
         for name in matches.rule.columns
     ]
-    return matches.rows.where(matches.changed).groupBy(*map(column, matches.rule.keys)).agg(*needed)
+    # Grouping by the target's own key would pin each key to one task of the join.
+    keys = [matches.offered(name).alias(name) for name in matches.rule.keys]
+    return matches.rows.where(matches.changed).groupBy(keys).agg(*needed)

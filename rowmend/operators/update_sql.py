@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from rowmend.functions.names import quote, quoted, text_literal
-from rowmend.operators.lookup import splittable_match
+from rowmend.operators.lookup import splittable
 from rowmend.operators.prepare import prepare_update
 from rowmend.operators.rule import Mode, UpdateRule
 
@@ -33,7 +33,7 @@ def update_statement(target: str, updates: str, target_columns: Sequence[str], r
                 condition += f" AND array_contains(offered.{quote(rule.field_mask)}, {text_literal(name)})"
             value = f"CASE WHEN {condition} THEN offered.{label} ELSE {value} END"
         outputs.append(f"{value} AS {label}")
-    same_key = splittable_match({f"stored.{key}": f"offered.{key}" for key in quoted(rule.keys)})
+    same_key = " AND ".join(f"stored.{key} = {splittable(f'offered.{key}')}" for key in quoted(rule.keys))
     return "\n".join(
         [
             "SELECT " + ",\n       ".join(outputs),

@@ -78,6 +78,6 @@ def _comparable(rows: DataFrame) -> DataFrame:
 
 
 def link_keyless_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggestions for the feed's updates that match no record of the wide table."""
+    """Suggest the employee meant by each update whose id matches no record, from its name, department and salary."""
     work = Workspace(spark, data_dir)
     return suggest_employees(work.read("employee_updates"), work.read("employee_master"))

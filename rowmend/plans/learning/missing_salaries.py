@@ -1,28 +1,39 @@
-"""Estimating missing salaries from what an employee's job is."""
+"""Estimating missing salaries from what an employee's job is.
+
+Pay scales multiply, so the model is a ridge regression on the logarithm of the salary. Its size is
+fixed, and each fit is solved exactly from sums that one pass over the records collects.
+"""
 
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.plans.learning.features import categories, category_encoder, in_held_out_share
+from rowmend.operators.evaluation import cached
+from rowmend.plans.learning.holdout import in_held_out_share
 from rowmend.plans.workspace import Workspace
 
 MAX_SALARY = 2**31 - 1
 
-# The ridge penalty, as a number of imagined rows in which a category has no effect.
-PRIOR_ROWS = 1.0
+MODEL_CATEGORIES = 1_000
+"""The most frequent categories get a coefficient of their own. Rarer and unseen ones share the baseline."""
+PRIOR_ROWS = 0.25
+"""The ridge penalty, as a number of imagined rows in which a category has no effect."""
+
+# A tenfold salary would tilt the fit. So it is repeated with less weight on the records that it misses:
+# one that is off by this logarithm counts half.
+TOLERATED_MISS = 0.2
+REFITS = 2
 
 
 def impute_salaries(records: DataFrame) -> DataFrame:
     """Predict every record's salary, and use the prediction where the salary is null.
 
-    Pay scales multiply, so the model is a ridge regression on the logarithm of the salary, which
-    also limits the pull of mistyped ones. It is solved in a single pass over the records with a
-    positive salary. Those marked ``held_out`` are not learnt from, and show how far off it is.
+    The model learns from the records with a positive salary, except those marked ``held_out``,
+    which show how far off it is.
     """
     paid = F.coalesce(F.col("salary") > 0, F.lit(False))
     described = _with_features(records).withColumn("held_out", paid & in_held_out_share("record_id"))
@@ -43,7 +54,7 @@ def _with_features(records: DataFrame) -> DataFrame:
     workload = F.when(F.col("fte").between(0.01, 2), F.log("fte"))
     hired = F.least(F.greatest((F.year("hire_date") - 2010) / 10, F.lit(-6)), F.lit(6))
     grade = F.when(F.col("grade").between(0, 100), F.col("grade"))
-    labels = categories(
+    labels = _categories(
         job_family=F.col("job_family"),
         grade=F.col("grade"),
         site=F.col("site"),
@@ -61,16 +72,31 @@ def _with_features(records: DataFrame) -> DataFrame:
     )
 
 
+def _categories(**values: Column) -> Column:
+    """An array of ``name=value`` labels, in which null is a category of its own."""
+    return F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()])
+
+
 def _with_prediction(described: DataFrame, examples: DataFrame) -> DataFrame:
     count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return described.withColumn("prediction", F.lit(lowest or 0.0))
     stages = [
-        category_encoder("encoded"),
+        CountVectorizer(inputCol="categories", outputCol="encoded", vocabSize=MODEL_CATEGORIES, binary=True),
         VectorAssembler(inputCols=["encoded", "workload", "hired", "grade"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=PRIOR_ROWS / count, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(examples).transform(described)
+    encoder = Pipeline(stages=stages).fit(examples)
+    with cached(encoder.transform(examples).select("features", "label")) as encoded:
+        return _robust_fit(encoded, count).transform(encoder.transform(described))
+
+
+def _robust_fit(examples: DataFrame, count: int) -> LinearRegressionModel:
+    learner = LinearRegression(solver="normal", weightCol="weight", regParam=PRIOR_ROWS / count, standardization=False)
+    weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / TOLERATED_MISS) ** 2)
+    model = learner.fit(examples.withColumn("weight", F.lit(1.0)))
+    for _ in range(REFITS):
+        model = learner.fit(model.transform(examples).withColumn("weight", weight).drop("prediction"))
+    return model
 
 
 def impute_null_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

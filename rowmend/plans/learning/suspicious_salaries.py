@@ -1,27 +1,36 @@
-"""Learning from auditors' verdicts which salary updates are mistyped."""
+"""Learning from auditors' verdicts which salary updates are mistyped.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+Mistakes such as an extra digit, swapped digits or a monthly figure show in a salary's jump from the
+stored one, or in its size where none is stored. Both are cut into bands on a logarithmic scale, which
+puts every update into a cell of a grid with fewer than 5,000 cells, however large the feed is.
+
+A cell's score is its share of wrong verdicts, drawn towards that of ever wider bands around it when it
+has few verdicts of its own. Learning is therefore one aggregation, with nothing to iterate or converge.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowmend.operators.lookup import look_up, without_match
 from rowmend.plans.conventions import EMPLOYEE_KEY, LATEST_SALARY, salary_changes
-from rowmend.plans.learning.features import categories, category_encoder, in_held_out_share
+from rowmend.plans.learning.holdout import in_held_out_share
 from rowmend.plans.table_update import UpdateReport, update_table
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.staging import stage
 from rowmend.sources.table import Table
 from rowmend.sources.versioned import VersionedTable
 
-# A salary is described by two logarithms, cut into bands: its size, and its jump from the stored salary.
-BANDS_PER_UNIT = 8
+# Widths in natural logarithms. A narrow band spans six percent, enough to tell a tenth from a twelfth.
+NARROW_BAND = 1 / 16
+WIDE_BAND = 1 / 2
 LARGEST_JUMP = 3
-NOT_APPLICABLE = -1_000
-CELL = ["size", "jump"]
+CELL = ["measure", "wide_band", "narrow_band", "size_band"]
+"""From the coarsest division of the updates to the finest."""
 
-# The ridge penalty, as a number of imagined verdicts in which a band has no effect.
-PRIOR_ROWS = 0.5
+PRIOR_SCORE = 0.05
+"""The share of mistakes that is assumed before any verdict."""
+PRIOR_VERDICTS = 3
+"""A division needs this many verdicts to weigh as much as the coarser one above it."""
 
 HOLD_BACK_SCORE = 0.5
 
@@ -29,50 +38,20 @@ HOLD_BACK_SCORE = 0.5
 def score_salary_updates(feed: DataFrame, records: DataFrame) -> DataFrame:
     """For each distinct update with a salary, the chance that the salary is wrong.
 
-    Mistakes such as an extra digit or a monthly figure show in the salary's size and in its jump from
-    the stored one. The feed is reduced to verdict counts on the grid of those two bands, which has
-    under ten thousand cells for any feed. A logistic regression is fitted to the counts, so its
-    iterations never touch the feed. Verdicts on updates marked ``held_out`` are not learnt from.
+    Verdicts on updates marked ``held_out`` are not learnt from, and show how good the scores are.
     """
     held_out = F.isnotnull("audit_wrong") & in_held_out_share("update_id")
-    updates = stage(_with_cell(feed, records).withColumn("held_out", held_out).distinct()).read()
-    verdict = F.when(~F.col("held_out"), F.col("audit_wrong").cast("double"))
-    cells = stage(updates.groupBy(*CELL, verdict.alias("label")).count()).read()
-    # One row per cell of the grid, whose size does not depend on the data.
-    scored = updates.join(F.broadcast(_cell_scores(cells)), CELL)
-    return scored.select("update_id", "audit_wrong", "score", "held_out")
-
-
-def _with_cell(feed: DataFrame, records: DataFrame) -> DataFrame:
-    def band(logarithm: Column) -> Column:
-        return F.coalesce(F.rint(logarithm * BANDS_PER_UNIT).cast("int"), F.lit(NOT_APPLICABLE))
-
-    stored = records.where("salary > 0").groupBy(*EMPLOYEE_KEY).agg(F.max_by("salary", "record_id").alias("salary"))
-    size = F.log("salary")
-    jump = size - F.log("stored.salary")
-    clipped = F.signum(jump) * F.least(F.abs(jump), F.lit(LARGEST_JUMP))
-    return look_up(salary_changes(feed), stored, EMPLOYEE_KEY, "stored").select(
-        "update_id", "audit_wrong", band(size).alias("size"), band(clipped).alias("jump")
-    )
-
-
-def _cell_scores(cells: DataFrame) -> DataFrame:
-    """Each band also counts within a wider one, so that bands with few verdicts borrow from their neighbours."""
-    verdicts, wrong = cells.where("label IS NOT NULL").selectExpr("sum(count)", "sum(count * label)").first()
-    if not verdicts or wrong in (0, verdicts):
-        return cells.select(CELL).distinct().withColumn("score", F.lit(((wrong or 0) + 1) / ((verdicts or 0) + 2)))
-    wide_size = F.floor(F.col("size") / 4)
-    labels = categories(
-        jump=F.col("jump"),
-        wide_jump=F.rint(F.col("jump") / 5),
-        wide_size=wide_size,
-        size_alone=F.when(F.col("jump") == NOT_APPLICABLE, wide_size),
-    )
-    described = cells.withColumn("categories", labels)
-    penalty = PRIOR_ROWS / verdicts
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=0.01)
-    model = Pipeline(stages=[category_encoder("features"), learner]).fit(described.where("label IS NOT NULL"))
-    return model.transform(described).select(*CELL, F.col("prediction").alias("score")).distinct()
+    updates = stage(_with_cell(feed, records).distinct()).read().withColumn("held_out", held_out)
+    verdict = F.when(~F.col("held_out"), F.col("audit_wrong"))
+    cells = updates.groupBy(CELL).agg(F.count(verdict).alias("verdicts"), F.count_if(verdict).alias("wrong"))
+    # The windows and the broadcast see one row per cell, so the grid bounds them and not the data.
+    score = F.lit(PRIOR_SCORE)
+    for depth in range(1, len(CELL) + 1):
+        division = Window.partitionBy(CELL[:depth])
+        wrong, verdicts = F.sum("wrong").over(division), F.sum("verdicts").over(division)
+        score = (wrong + score * PRIOR_VERDICTS) / (verdicts + PRIOR_VERDICTS)
+    scores = F.broadcast(cells.select(*CELL, score.alias("score")))
+    return updates.join(scores, CELL).select("update_id", "audit_wrong", "score", "held_out")
 
 
 def patch_plausible_salaries(master: Table, feed: DataFrame, held_back: VersionedTable, staging: str) -> UpdateReport:
@@ -86,6 +65,24 @@ def patch_plausible_salaries(master: Table, feed: DataFrame, held_back: Versione
     return update_table(master, without_match(salaries, held_back.read(), ["update_id"]), LATEST_SALARY, staging)
 
 
+def _with_cell(feed: DataFrame, records: DataFrame) -> DataFrame:
+    def band(logarithm: Column, width: float) -> Column:
+        return F.coalesce(F.rint(logarithm / width).cast("int"), F.lit(0))
+
+    stored = records.where("salary > 0").groupBy(*EMPLOYEE_KEY).agg(F.max_by("salary", "record_id").alias("salary"))
+    size = F.log("salary")
+    jump = size - F.log("stored.salary")
+    measured = F.coalesce(F.signum(jump) * F.least(F.abs(jump), F.lit(LARGEST_JUMP)), size)
+    return look_up(salary_changes(feed), stored, EMPLOYEE_KEY, "stored").select(
+        "update_id",
+        "audit_wrong",
+        F.when(jump.isNotNull(), "jump").when(size.isNotNull(), "size").otherwise("not_positive").alias("measure"),
+        band(measured, WIDE_BAND).alias("wide_band"),
+        band(measured, NARROW_BAND).alias("narrow_band"),
+        band(size, WIDE_BAND).alias("size_band"),
+    )
+
+
 def score_suspicious_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every salary in the change feed, so that likely mistakes can be held back before they overwrite."""
     work = Workspace(spark, data_dir)

@@ -6,13 +6,14 @@ Run them on a new cluster or file system to see that publishing holds up there.
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import replace
+from threading import Barrier, BrokenBarrierError
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.operators.effects import row_differences
-from rowmend.operators.rule import Mode
+from rowmend.operators.rule import Mode, UpdateRule
 from rowmend.plans.conventions import (
     AGREED_SALARY,
     EMPLOYEE_VALUES,
@@ -101,19 +102,28 @@ def diff_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_updates_one_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table after a salary job and a department job ran on it at the same time.
+    """Run a salary job and a department job on the employee table at the same time, and lose neither change.
 
-    The job that comes second to publish finds the table changed, and does its work again on top.
+    Each waits to publish until the other has staged its rows too, so they always collide. The one
+    that comes second finds the table changed, and does its work again on top.
     """
     work = Workspace(spark, data_dir)
     employees = work.working_copy("employees")
     moves = work.read("employee_updates").where("department IS NOT NULL")
     jobs = [(work.read("salary_updates"), AGREED_SALARY), (moves, replace(LATEST_CHANGE, columns=["department"]))]
+    all_staged = Barrier(len(jobs))
+
+    def wait_for_the_other(old: DataFrame, staged: DataFrame) -> None:
+        with suppress(BrokenBarrierError):
+            all_staged.wait()
+
+    def run(updates: DataFrame, rule: UpdateRule) -> None:
+        try:
+            update_table(employees.name, updates, rule, work.staging, check=wait_for_the_other)
+        finally:
+            all_staged.abort()
+
     with ThreadPoolExecutor(len(jobs)) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(spark)(update_table), employees.name, updates, rule, work.staging)
-            for updates, rule in jobs
-        ]
-        for run in runs:
-            run.result()
+        for outcome in [pool.submit(inheritable_thread_target(spark)(run), *job) for job in jobs]:
+            outcome.result()
     return employees.read()

@@ -21,10 +21,11 @@ def patch_cloud_employees(
 
 
 def update_remote_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same job with the session's own catalog as the warehouse, which needs no connector or network.
+    """Patch a warehouse table from a warehouse view, with the session's own catalog as the warehouse.
 
-    A temporary dataset gets a copy of the employee table and a view of the feed. The patch is loaded
-    into that table through a temporary folder. The dataset is then dropped; the table's files stay.
+    Unlike `patch_cloud_employees`, this needs no connector or network. A temporary dataset gets a
+    copy of the employee table and a view of the feed. The patch is loaded into that table through a
+    temporary folder. The dataset is then dropped; the table's files stay.
     """
     work = Workspace(spark, data_dir)
     dataset = f"rowmend_{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from rowmend.sources.inline import inline_rows
 
 
 def replace_on_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payroll table after each entry took its latest correction whole, nulls included."""
+    """Give each payroll entry its latest correction whole, nulls included, and overwrite the table."""
     work = Workspace(spark, data_dir)
     payroll = work.working_copy("payroll_entries")
     corrections = work.read("payroll_corrections")
@@ -23,7 +23,7 @@ def replace_on_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries patched from their latest corrections. A struct or list is one value, never merged in parts."""
+    """Patch payroll entries from their latest corrections. A struct or list is one value, never merged in parts."""
     work = Workspace(spark, data_dir)
     return apply_update(work.read("payroll_entries"), work.read("payroll_corrections"), LATEST_CORRECTION)
 

@@ -31,7 +31,7 @@ def correct_pay(payroll: Table, corrections: DataFrame, master: Table, year: int
 
 
 def patch_pay_totals_from_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's pay for the year after `correct_pay`, and whether that changed it."""
+    """Correct the payroll, carry each employee's total for the year into the wide table, and say where it changed."""
     work = Workspace(spark, data_dir)
     master = work.working_copy("employee_master")
     before = master.read().select("record_id", F.col("ytd_pay").alias("old_pay"))

@@ -45,7 +45,7 @@ def conflicting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each salary from the feed was in force."""
+    """The periods in which each salary from the feed was in force, which overwriting a table forgets."""
     return value_periods(Workspace(spark, data_dir).read("employee_updates"), EMPLOYEE_KEY, "salary", *FEED_ORDER)
 
 

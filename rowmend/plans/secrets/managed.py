@@ -21,7 +21,6 @@ class ManagedSecrets:
         self.containers = containers
         self.keys = keys
         store.versions.ensure(STORE_SCHEMA)
-        containers.ensure("secret_id string, created_at timestamp")
 
     def add(self, requests: DataFrame) -> None:
         """Store each request that has a secret id, a key id and a text. Repeating a call changes nothing."""

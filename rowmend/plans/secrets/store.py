@@ -32,7 +32,8 @@ class SecretStore:
         the versions are numbered again after its own, so no number is handed out twice.
         """
         with stage(secrets.seal_requests(requests, keys).dropDuplicates(["request_id"]), self.staging) as sealed:
-            self._record_refusals(sealed.where("refusal IS NOT NULL").drop("key_version", "payload"))
+            refusals = sealed.where("refusal IS NOT NULL").drop("key_version", "payload")
+            append_missing(self.refused, refusals, ["request_id"], self.staging)
             self.versions.retrying(lambda before: self._append(sealed.where("refusal IS NULL"), before))
 
     def added_versions(self) -> DataFrame:
@@ -47,12 +48,6 @@ class SecretStore:
             accepted = accepted.join(before.rows, "request_id", "left_anti")
         self.versions.append(secrets.as_new_versions(accepted, before.rows), before, self.staging)
 
-    def _record_refusals(self, refusals: DataFrame) -> None:
-        if self.refused.exists():
-            append_missing(self.refused, refusals, ["request_id"], self.staging)
-        else:
-            self.refused.create(refusals)
-
 
 def working_store(work: Workspace) -> SecretStore:
     """A store that starts from the input's versions and leaves the input as it is."""
@@ -76,7 +71,7 @@ def store_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrieve_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decrypted latest version of every secret."""
+    """Decrypt the latest version of every secret. A damaged one is marked unreadable and does not stop the job."""
     work = Workspace(spark, data_dir)
     return latest_texts(work.read("secret_versions"), work.read("crypto_keys"))
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from rowmend.operators.evaluation import cached
 from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
 from rowmend.plans.conventions import EMPLOYEE_KEY, EMPLOYEE_VALUES, RECORD_SUMMARY
-from rowmend.plans.table_update import UpdateReport, update_table
+from rowmend.plans.table_update import UpdateReport, append_missing, update_table
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.lines import parse_csv_lines, parse_json_lines, rejected_lines, usable_lines, without_usable_bodies
 from rowmend.sources.table import Table
@@ -41,7 +41,7 @@ def load_json_lines(target: Table, lines: DataFrame, quarantine: VersionedTable,
 
 def _load(target: Table, parsed: DataFrame, rule: UpdateRule, quarantine: VersionedTable, staging: str) -> UpdateReport:
     with cached(without_usable_bodies(parsed)) as judged:
-        quarantine.write(rejected_lines(judged))
+        append_missing(quarantine, rejected_lines(judged), ["file_name", "line_no", "body"], staging)
         return update_table(target, usable_lines(judged), rule, staging)
 
 

@@ -90,6 +90,6 @@ def patch_through_superseded_ids(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def apply_department_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's department after all merges."""
+    """Move every record to the department that survives all merges, and flag the merges that run in a circle."""
     work = Workspace(spark, data_dir)
     return move_to_surviving_departments(work.read("employee_master"), work.read("departments"))

@@ -68,7 +68,7 @@ def apply_salary_list(
 
 
 def update_employee_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table after `patch_employees`.
+    """Patch names, salaries and departments from the change feed, overwrite the employee table, and read it back.
 
     Only the latest update counts: where it has a null, the stored value stays, even if an older
     update has one.
@@ -80,7 +80,7 @@ def update_employee_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_wide_table_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide employee table, with all its columns in their order, after `patch_salaries`."""
+    """Patch only the salaries of the wide table and overwrite it, with all other columns kept in their order."""
     work = Workspace(spark, data_dir)
     master = work.working_copy("employee_master")
     patch_salaries(spark, master.name, work.input_path("employee_updates"), work.staging)
@@ -88,7 +88,7 @@ def patch_wide_table_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_wide_table_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide employee table, with all its columns in their order, after `fill_salaries`."""
+    """Fill only the missing salaries of the wide table and overwrite it, so that no known salary can be lost."""
     work = Workspace(spark, data_dir)
     master = work.working_copy("employee_master")
     fill_salaries(spark, master.name, work.input_path("employee_updates"), work.staging)
@@ -96,7 +96,7 @@ def fill_wide_table_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_salaries_with_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole employee table after `apply_salary_list`."""
+    """Apply the checked salary list to the employee table, print a preview, and return the whole written table."""
     work = Workspace(spark, data_dir)
     employees = work.working_copy("employees")
     withheld = work.table("withheld_salaries")
@@ -105,7 +105,7 @@ def update_salaries_with_preview(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def replace_on_one_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table after each employee took their latest update whole, so that a null clears a value."""
+    """Give each employee their latest update whole, so that a null clears a value, and overwrite the table."""
     work = Workspace(spark, data_dir)
     employees = work.working_copy("employees")
     feed = work.read("employee_updates")
@@ -116,7 +116,7 @@ def replace_on_one_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table after `patch_salaries` from a view that offers only the payroll system's salaries."""
+    """Patch salaries from a view that offers only the payroll system's updates, named as a table would be."""
     work = Workspace(spark, data_dir)
     employees = work.working_copy("employees")
     payroll_batches = work.read("update_batches").where("source_system = 'payroll'")

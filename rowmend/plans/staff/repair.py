@@ -1,10 +1,13 @@
 """Mending employee tables: multiplied rows, missing salaries, and copies that have drifted apart."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmend.functions.names import column
 from rowmend.operators.duplicates import most_common_per_key, unanimous_per_key
 from rowmend.operators.lookup import look_up
 from rowmend.operators.ordered import lower_median
@@ -34,36 +37,43 @@ def keep_one_row_per_employee(table: Table, discarded: VersionedTable, staging:
     return verdicts
 
 
-def repair_multiplied_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring an employee table that joins on repeated keys have multiplied back to one row per id."""
-    work = Workspace(spark, data_dir)
-    return keep_one_row_per_employee(work.working_copy("employees"), work.table("discarded_variants"), work.staging)
-
+def with_fallback_salaries(records: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Each record's salary from the first place that has one, and the name of that ``salary_source``.
 
-def fill_salary_from_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's salary from the first source that has one, and the ``salary_source`` used.
-
-    The sources are the record itself, the salary list, the narrow employee table, and the exact lower
-    median of the department's stored salaries. A table that gives an id several salaries is passed over.
+    The places are the record itself, then ``sources`` in their order, then the exact lower median of
+    the department's stored salaries. A source that gives an id several salaries is passed over.
     """
-    work = Workspace(spark, data_dir)
-    records = work.read("employee_master").select("record_id", "emp_id", "department", "salary")
-    gaps = records.where("salary IS NULL")
-    for table in ("salary_updates", "employees"):
-        agreed = unanimous_per_key(work.read(table).select("emp_id", "salary"), EMPLOYEE_KEY)
-        gaps = look_up(gaps, agreed, EMPLOYEE_KEY, f"from_{table}")
-    gaps = look_up(gaps, lower_median(records, ["department"], "salary"), ["department"], "from_department")
-
-    fallbacks = {source: F.col(f"from_{source}.salary") for source in ("salary_updates", "employees", "department")}
-    used = [F.when(salary.isNotNull(), source) for source, salary in fallbacks.items()]
+    agreed = [
+        unanimous_per_key(rows.select("emp_id", F.col("salary").alias(name)), EMPLOYEE_KEY)
+        for name, rows in sources.items()
+    ]
+    listed = reduce(lambda left, right: left.join(right, "emp_id", "full"), agreed)
+    gaps = look_up(records.where("salary IS NULL"), listed, EMPLOYEE_KEY, "listed")
+    gaps = look_up(gaps, lower_median(records, ["department"], "salary"), ["department"], "median")
+
+    fallbacks = {name: column("listed", name) for name in sources} | {"department": F.col("median.salary")}
+    used = [F.when(salary.isNotNull(), name) for name, salary in fallbacks.items()]
     filled = gaps.select(
         "record_id",
         "emp_id",
         F.coalesce(*fallbacks.values()).alias("salary"),
         F.coalesce(*used, F.lit("none")).alias("salary_source"),
     )
-    stored = records.where("salary IS NOT NULL").drop("department").withColumn("salary_source", F.lit("stored"))
-    return stored.unionByName(filled)
+    stored = records.where("salary IS NOT NULL").select("record_id", "emp_id", "salary")
+    return stored.withColumn("salary_source", F.lit("stored")).unionByName(filled)
+
+
+def repair_multiplied_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring an employee table that joins on repeated keys have multiplied back to one row per id."""
+    work = Workspace(spark, data_dir)
+    return keep_one_row_per_employee(work.working_copy("employees"), work.table("discarded_variants"), work.staging)
+
+
+def fill_salary_from_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the wide table's missing salaries from the salary list, the narrow table or the department's median."""
+    work = Workspace(spark, data_dir)
+    sources = {table: work.read(table) for table in ("salary_updates", "employees")}
+    return with_fallback_salaries(work.read("employee_master"), sources)
 
 
 def derive_update_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,10 @@ def can_update_partitions(state: Snapshot, updates: DataFrame, rule: UpdateRule)
 
 def append_missing(table: VersionedTable, rows: DataFrame, keys: Sequence[str], staging: str | None = None) -> None:
     """Add the rows whose key the table does not hold yet. For logs and lists that a restart must not double."""
-    table.retrying(lambda before: table.append(without_match(rows, before.rows, keys), before, staging))
+    if table.exists():
+        table.retrying(lambda before: table.append(without_match(rows, before.rows, keys), before, staging))
+    else:
+        table.create(rows)
 
 
 def _counts(matches: Matches) -> dict[str, Column]:

@@ -64,7 +64,7 @@ def _daily_counts(seen: DataFrame) -> DataFrame:
 
 
 def stream_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of daily counts after the whole change feed has streamed past."""
+    """Stream the change feed into daily counts of all, unmatched and late updates, to spot a faulty source."""
     work = Workspace(spark, data_dir)
     batches, employees = work.read("update_batches"), work.read("employees")
     seen, counts = work.table("seen_updates"), work.table("update_counts")

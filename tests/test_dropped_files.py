@@ -87,9 +87,10 @@ def test_each_line_gets_its_values_or_its_fault(spark, parse, cases):
 def test_bad_lines_are_quarantined_and_the_rest_applied(spark, tmp_path, load, bodies, expected):
     target = VersionedTable(spark, f"{tmp_path}/target").create(frame(spark, LINE_SCHEMA, ("a", "A", 1, "Law")))
     quarantine = VersionedTable(spark, f"{tmp_path}/quarantine")
-    load(target, lines_of(spark, bodies), quarantine, f"{tmp_path}/staging")
+    for dropped in (bodies, bodies, ['"cut']):
+        load(target, lines_of(spark, dropped), quarantine, f"{tmp_path}/staging")
     assert rows_of(target.read()) == [expected]
-    assert rows_of(quarantine.read()) == [("drop", 4, "bad_salary", bodies[3])]
+    assert rows_of(quarantine.read()) == [("drop", 1, "malformed", '"cut'), ("drop", 4, "bad_salary", bodies[3])]
 
 
 def test_lines_of_files_are_numbered_across_blocks_and_ordered_by_arrival(spark, tmp_path):

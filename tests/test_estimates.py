@@ -2,7 +2,6 @@
 
 from statistics import median
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,8 +39,8 @@ def test_distinct_estimates_hold_far_beyond_the_size_of_the_sketch(spark):
 
 
 def test_hot_keys_are_all_found_and_no_rare_one_is(spark, any_data_dir):
-    counted = database(any_data_dir).sql("SELECT emp_id, count(*) FROM employee_updates WHERE emp_id NOTNULL GROUP BY 1")
-    exact = dict(counted.fetchall())
+    counted = "SELECT emp_id, count(*) FROM employee_updates WHERE emp_id NOTNULL GROUP BY 1"
+    exact = dict(database(any_data_dir).sql(counted).fetchall())
     total, reported = sum(exact.values()), approx_hot_update_keys(spark, any_data_dir).collect()
     assert {row.emp_id for row in reported} >= {key for key, rows in exact.items() if rows >= total / 100}
     for row in reported:
@@ -52,7 +51,8 @@ def test_hot_keys_are_all_found_and_no_rare_one_is(spark, any_data_dir):
 def test_keys_right_at_the_share_are_found_among_many_rare_ones(spark):
     key = "CASE WHEN id % 100 < 3 THEN -1 - id % 100 WHEN id % 250 = 7 THEN -9 ELSE id END AS key"
     reported = frequent_keys(spark.range(1_000_000).selectExpr(key), "key", 0.01).collect()
-    assert {row.key: row.approx_rows for row in reported} == pytest.approx({-1: 10_000, -2: 10_000, -3: 10_000}, abs=2_500)
+    counts = {row.key: row.approx_rows for row in reported}
+    assert counts == pytest.approx({-1: 10_000, -2: 10_000, -3: 10_000}, abs=2_500)
 
 
 def test_quantiles_are_salaries_near_their_rank(spark, any_data_dir):
@@ -73,7 +73,8 @@ def test_quantiles_are_salaries_near_their_rank(spark, any_data_dir):
         rising = salaries.pop((department, stage))
         assert count == len(rising)
         for fraction, quantile in zip((0.1, 0.5, 0.9), quantiles, strict=True):
-            assert quantile in [v for rank, v in enumerate(rising, 1) if abs(rank - fraction * count) <= count / 100 + 1]
+            near = [salary for rank, salary in enumerate(rising, 1) if abs(rank - fraction * count) <= count / 100 + 1]
+            assert quantile in near
     assert not salaries
 
 
@@ -101,6 +102,19 @@ def test_salary_estimates_beat_the_median_on_held_out_records_they_never_saw(spa
     assert rows_of(impute_salaries(altered).drop("salary")) == rows_of(result.drop("salary"))
 
 
+def test_estimates_are_not_tilted_by_many_tenfold_salaries(spark):
+    records = spark.range(600).selectExpr(
+        "id AS record_id",
+        "CAST(id % 4 AS INT) AS grade",
+        "CAST(1000 * (grade + 1) * IF(id % 11 = 0, 10, 1) AS INT) AS salary",
+        *[f"'same' AS {name}" for name in ("job_family", "site", "department")],
+        "1d AS fte",
+        "DATE '2020-01-01' AS hire_date",
+    )
+    misses = impute_salaries(records).where("abs(predicted_salary / (1000 * (record_id % 4 + 1)) - 1) > 0.02")
+    assert misses.isEmpty()
+
+
 @pytest.mark.parametrize("salaries", [[None], [0, None], [500, None], [500, 500, 500, 500, None], [1, 9, 1, 9, None]])
 def test_estimates_need_no_variety_to_learn_from(spark, salaries):
     schema = "record_id int, salary int, job_family string, grade int, fte double, site string, department string"
@@ -118,19 +132,24 @@ def test_every_distinct_salary_update_gets_a_score(spark, any_data_dir):
     assert not expected
 
 
-def test_scores_rank_held_out_mistakes_first_without_seeing_their_verdicts(spark, data_dir):
-    result = score_suspicious_salaries(spark, data_dir)
-    audited = pd.DataFrame([row.asDict() for row in result.where("audit_wrong IS NOT NULL").collect()])
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_scores_rank_held_out_mistakes_first(spark, data_root, sample):
+    result = score_suspicious_salaries(spark, str(data_root / sample))
+    audited = result.where("audit_wrong IS NOT NULL").toArrow().to_pandas()
     assert 0.15 <= audited.held_out.mean() <= 0.25
     held_out = audited[audited.held_out]
     wrong, right = held_out.audit_wrong.sum(), (~held_out.audit_wrong).sum()
     area_under_curve = (held_out.score.rank()[held_out.audit_wrong].sum() - wrong * (wrong + 1) / 2) / (wrong * right)
     assert area_under_curve > 0.9
 
+
+def test_scores_do_not_depend_on_held_out_verdicts(spark, data_dir):
     work = Workspace(spark, data_dir)
-    flipped = F.col("audit_wrong") != F.col("update_id").isin(held_out.update_id.tolist())
-    again = score_salary_updates(work.read("employee_updates").withColumn("audit_wrong", flipped), work.read("employee_master"))
-    assert dict(again.select("update_id", "score").collect()) == pytest.approx(dict(result.select("update_id", "score").collect()))
+    feed, records = work.read("employee_updates"), work.read("employee_master")
+    result = score_salary_updates(feed, records)
+    hidden = F.col("update_id").isin([row.update_id for row in result.where("held_out").collect()])
+    flipped = score_salary_updates(feed.withColumn("audit_wrong", F.col("audit_wrong") != hidden), records)
+    assert rows_of(flipped.drop("audit_wrong")) == rows_of(result.drop("audit_wrong"))
 
 
 def test_doubtful_salaries_are_held_back_and_the_latest_other_one_is_applied(spark, any_data_dir):

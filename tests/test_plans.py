@@ -5,11 +5,16 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowmend import UpdateRule, apply_update, apply_update_sql, inline_rows, patch
 from rowmend.functions.values import byte_size
+from rowmend.operators.diagnosis import simultaneous_conflicts
+from rowmend.operators.duplicates import disputed_rows
 from rowmend.operators.history import value_periods
+from rowmend.operators.replay import replay_updates
 from rowmend.operators.sizing import HASH_LIMIT_SETTING, LARGE_TARGET_SETTING, measured_update
+from rowmend.operators.update import derive_patch
 from rowmend.plans.conventions import LATEST_SALARY, salary_changes
 from rowmend.plans.staff.dropped_files import LINE_SCHEMA
 from rowmend.plans.workspace import Workspace
@@ -25,6 +30,8 @@ SMALL_PARTITIONS = NO_BROADCAST | {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
 
+ALTERNATING_MODE = "IF(at % 2 = 0, 'fill_null', 'replace')"
+
 
 @pytest.fixture
 def work(spark, data_dir):
@@ -32,7 +39,8 @@ def work(spark, data_dir):
 
 
 def a_third_on(spark, hot_key):
-    return spark.range(0, 60_000, 1, 12).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS k", "xxhash64(id) AS v", "id AS at")
+    rows = spark.range(60_000, numPartitions=12)
+    return rows.selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS k", "xxhash64(id) AS v", "id AS at")
 
 
 def test_feed_scan_is_pruned_filtered_and_reduced_before_the_shuffle(work):
@@ -47,14 +55,16 @@ def test_feed_scan_is_pruned_filtered_and_reduced_before_the_shuffle(work):
 
 
 def test_inline_update_never_shuffles_the_target(work):
-    plan = final_plan(patch(work.read("employees"), inline_rows(work.spark, [("E1", 5)], ["emp_id", "salary"]), "emp_id"))
+    raises = inline_rows(work.spark, [("E1", 5)], ["emp_id", "salary"])
+    plan = final_plan(patch(work.read("employees"), raises, "emp_id"))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
 
 
 def test_nothing_is_broadcast_beyond_the_threshold(work):
     with settings(work.spark, NO_BROADCAST):
-        assert "Broadcast" not in final_plan(apply_update(work.read("employees"), work.read("employee_updates"), LATEST_SALARY))
+        plan = final_plan(apply_update(work.read("employees"), work.read("employee_updates"), LATEST_SALARY))
+    assert "Broadcast" not in plan
 
 
 @pytest.mark.parametrize("apply", [apply_update, apply_update_sql])
@@ -65,6 +75,21 @@ def test_hot_target_key_is_split_although_the_update_was_aggregated_by_it(spark,
         assert "skew=true" in final_plan(apply(a_third_on(spark, hot_key), a_third_on(spark, hot_key), rule))
 
 
+@pytest.mark.parametrize(
+    "regrouped",
+    [
+        lambda rows: disputed_rows(rows, ["k"]),
+        lambda rows: derive_patch(rows, rows, UpdateRule("k", "v", on_duplicate="latest", order_by="at")),
+        lambda rows: simultaneous_conflicts(rows.selectExpr("*", "sign(k) AS instant"), ["k"], ["v"], "instant", "at"),
+        lambda rows: replay_updates(rows.where("at % 3 = 1"), rows, ["k"], ["at"], {"v": F.expr(ALTERNATING_MODE)}),
+    ],
+    ids=["disputed_rows", "derive_patch", "simultaneous_conflicts", "replay_updates"],
+)
+def test_hot_key_is_split_although_the_join_is_next_grouped_by_it(spark, regrouped):
+    with settings(spark, SMALL_PARTITIONS):
+        assert "skew=true" in final_plan(regrouped(a_third_on(spark, 0)))
+
+
 def test_hot_update_key_is_split_when_fanning_out(spark):
     target = spark.range(60_000).selectExpr("id AS k", "id AS v")
     with settings(spark, SMALL_PARTITIONS):

@@ -136,7 +136,10 @@ def test_each_secret_is_stored_once(spark, tmp_path, table, monkeypatch):
 
 def test_backfill_delivers_every_row_once_in_rising_increments(spark, tmp_path):
     inbox, increments = Inbox(spark, str(tmp_path), "id bigint"), []
-    job = inbox.stream().writeStream.foreachBatch(lambda rows, _: increments.append(sorted(r.id for r in rows.collect())))
-    inbox.backfill(spark.range(90), "id", job)
+
+    def note(batch, batch_id):
+        increments.append(sorted(row.id for row in batch.collect()))
+
+    inbox.backfill(spark.range(90), "id", inbox.stream().writeStream.foreachBatch(note))
     assert len(increments) == 3
     assert sum(increments, []) == list(range(90))

@@ -26,8 +26,9 @@ both_forms = pytest.mark.parametrize("apply", [apply_update, apply_update_sql])
 )
 def test_each_mode_chooses_between_stored_and_offered_value(spark, apply, mode, expected):
     schema = "k string, v int"
-    target = frame(spark, schema, ("unmatched", 1), ("both", 1), ("gap", None), ("silent", 1), ("neither", None), (None, 1))
-    updates = frame(spark, schema, ("both", 9), ("gap", 9), ("silent", None), ("neither", None), (None, 9), ("new", 9))
+    stored = [("unmatched", 1), ("both", 1), ("gap", None), ("silent", 1), ("neither", None), (None, 1)]
+    offered = [("both", 9), ("gap", 9), ("silent", None), ("neither", None), (None, 9), ("new", 9)]
+    target, updates = frame(spark, schema, *stored), frame(spark, schema, *offered)
     assert rows_of(apply(target, updates, UpdateRule("k", mode=mode))) == unordered(expected.items())
 
 
@@ -154,7 +155,8 @@ class TestRepeatedKeys:
     @pytest.fixture
     def updates(self, spark):
         rows = [(1, "undated", "undated", None), (1, "v1", "w1", 1), (1, "v2", None, 2), (2, "v1", None, 1)]
-        return frame(spark, "k int, v string, w string, at int", *rows, rows[-1], (None, "x", "x", 9), (None, "y", "y", 9))
+        keyless = [(None, "x", "x", 9), (None, "y", "y", 9)]
+        return frame(spark, "k int, v string, w string, at int", *rows, rows[-1], *keyless)
 
     def test_are_refused_by_default(self, target, updates):
         with pytest.raises(DuplicateKeyError, match="'k': 1.* 3 rows"):
@@ -180,11 +182,9 @@ class TestRepeatedKeys:
 
     def test_remaining_ties_do_not_depend_on_input_order(self, spark, target):
         tied = [(1, "a", 1), (1, "b", 1)]
-        results = [
-            rows_of(patch(target, frame(spark, "k int, v string, at int", *rows), "k", on_duplicate="latest", order_by="at"))
-            for rows in (tied, tied[::-1])
-        ]
-        assert results[0] == results[1]
+        rule = UpdateRule("k", on_duplicate="latest", order_by="at")
+        forwards, backwards = [frame(spark, "k int, v string, at int", *rows) for rows in (tied, tied[::-1])]
+        assert rows_of(apply_update(target, forwards, rule)) == rows_of(apply_update(target, backwards, rule))
 
     @pytest.mark.parametrize(("policy", "order_by"), [("latest", "at"), ("latest_per_column", "at"), ("withhold", ())])
     def test_maps_can_be_chosen_and_compared(self, spark, policy, order_by):

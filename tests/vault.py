@@ -29,7 +29,8 @@ class Vault:
         self.current = {key["key_id"]: key["key_version"] for key in usable}
         self.versions = distinct_rows("secret_versions", "version_no")
         for version in self.versions:
-            version["status"], version["text"] = self.open(version["payload"], version["key_id"], version["key_version"])
+            status, text = self.open(version["payload"], version["key_id"], version["key_version"])
+            version.update(status=status, text=text)
         self.latest = {version["secret_id"]: version for version in self.versions}
         self.requests = distinct_rows("secret_requests", "requested_at, request_id")
         self.accepted = [
