@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmend.operators.secrets import STORE_SCHEMA
+from rowmend.operators.keyring import KEY_VERSION
+from rowmend.operators.secrets import SECRET_VERSION, STORE_SCHEMA, latest_versions
 from rowmend.plans.secrets.store import SecretStore, latest_texts
 from rowmend.plans.table_update import append_missing
 from rowmend.sources.key_service import ManagedKeys
@@ -23,13 +24,14 @@ class ManagedSecrets:
         store.versions.ensure(STORE_SCHEMA)
 
     def add(self, requests: DataFrame) -> None:
-        """Store each request that has a secret id, a key id and a text. Repeating a call changes nothing."""
+        """Store each request with a secret id, a well-formed key id and a text. A repeated call adds nothing."""
         complete = requests.dropna(subset=["secret_id", "key_id", "secret_text"])
-        self.keys.provide(complete)
+        keys = self.keys.provide(complete)
         wanted = complete.groupBy("secret_id").agg(F.min("requested_at").alias("created_at"))
         append_missing(self.containers, wanted, ["secret_id"])
-        self.store.add(requests, self.keys.unwrapped())
+        self.store.add(requests, keys)
 
     def retrieve(self) -> DataFrame:
         """The decrypted latest version of every secret."""
-        return latest_texts(self.store.versions.read(), self.keys.unwrapped())
+        stored = self.store.versions.read()
+        return latest_texts(stored, self.keys.named_by(latest_versions(stored.select(*SECRET_VERSION, *KEY_VERSION))))

@@ -138,10 +138,11 @@ def append_missing(table: VersionedTable, rows: DataFrame, keys: Sequence[str],
 
 
 def _counts(matches: Matches) -> dict[str, Column]:
+    # For an observed count_if, Spark would copy every row once more.
     return {
         "written_rows": F.count("*"),
-        "matched_rows": F.count_if(matches.matched),
-        "changed_rows": F.count_if(matches.changed),
+        "matched_rows": F.count(F.when(matches.matched, True)),
+        "changed_rows": F.count(F.when(matches.changed, True)),
     }
 
 

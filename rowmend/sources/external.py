@@ -20,6 +20,10 @@ TEMPORARY_BUCKET_OPTION = "temporaryGcsBucket"
 VIEWS_OPTION = "viewsEnabled"
 VIEW_DATASET_OPTION = "materializationDataset"
 
+# Spark's formats without commits of their own: an overwrite deletes the old files before it writes new ones.
+PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
+OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+
 
 class CatalogTable(Table):
     """A table or view that the session knows by name.
@@ -32,10 +36,19 @@ class CatalogTable(Table):
         return Snapshot(self.spark.table(self.name))
 
     def publish(self, staged: Staged, based_on: Snapshot) -> None:
-        in_stored_order = staged.read().selectExpr(*quoted(based_on.rows.columns))
-        in_stored_order.write.insertInto(self.name, overwrite=True)
+        rows = staged.read().selectExpr(*quoted(based_on.rows.columns))
+        if self._would_keep_stale_partition(based_on.rows, rows):
+            raise TableError(f"the update empties a partition of {self.name}; set {OVERWRITE_MODE_SETTING} to static")
+        rows.write.insertInto(self.name, overwrite=True)
         staged.discard()
 
+    def _would_keep_stale_partition(self, old: DataFrame, new: DataFrame) -> bool:
+        """A dynamic overwrite passes over a partition whose rows have all moved, so they would be there twice."""
+        if self.spark.conf.get(OVERWRITE_MODE_SETTING).lower() != "dynamic":
+            return False
+        names = quoted(column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition)
+        return bool(names) and not old.select(names).distinct().subtract(new.select(names).distinct()).isEmpty()
+
 
 class ConnectorTable(Table):
     """A table behind a data source. One set of options serves both reading and writing."""
@@ -43,7 +56,6 @@ class ConnectorTable(Table):
     def __init__(self, spark: SparkSession, source_format: str, options: Mapping[str, str]):
         self.source_format = source_format
         self.options = dict(options)
-        self._is_files = any(name.lower() == "path" for name in options)
         # Other options may hold credentials, and the name is logged.
         super().__init__(spark, f"{source_format}:{options.get(TABLE_OPTION) or options.get('path', '')}")
 
@@ -60,7 +72,7 @@ class ConnectorTable(Table):
         staged.discard()
 
     def _require_writable(self) -> None:
-        if self._is_files:
+        if self.source_format.lower() in PLAIN_FILE_FORMATS:
             raise TableError(f"{self.name} is plain files, which cannot be replaced safely; adopt them as a table")
 
 

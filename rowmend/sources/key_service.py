@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.crypto import KEY_BYTES
-from rowmend.operators.keyring import ROTATION_SECONDS
+from rowmend.operators.duplicates import latest_per_key
+from rowmend.operators.keyring import KEY_VERSION, ROTATION_SECONDS
+from rowmend.operators.lookup import with_match
 from rowmend.sources.versioned import VersionedTable
 
+WELL_FORMED_KEY_ID = r"\A[A-Za-z0-9_-]{1,63}\z"
+"""An id becomes part of a resource name. Any other is never sent, so that one bad request cannot stop a job."""
+
 _KEY_COLUMNS = "key_id string, key_version bigint, created_at timestamp"
 
 
@@ -40,8 +45,21 @@ class ManagedKeys:
         self.table = table.ensure(f"{_KEY_COLUMNS}, wrapped_key binary")
         self.connect = connect
 
-    def provide(self, needed: DataFrame, now: datetime | None = None) -> None:
-        """Give every ``key_id`` in ``needed`` a data key that is not older than the rotation period."""
+    def provide(self, needed: DataFrame, now: datetime | None = None) -> DataFrame:
+        """The unwrapped current data key of every well-formed ``key_id`` in ``needed``.
+
+        A key that has none yet, or only one older than the rotation period, first gets a new one.
+        """
+        key_ids = needed.select("key_id").distinct().where(F.col("key_id").rlike(WELL_FORMED_KEY_ID))
+        self.table.retrying(lambda before: self.table.append(self._due_keys(key_ids, before.rows, now), before))
+        current = latest_per_key(self.table.read(), ["key_id"], ["key_version"])
+        return self._unwrapped(with_match(current, key_ids, ["key_id"]))
+
+    def named_by(self, versions: DataFrame) -> DataFrame:
+        """The unwrapped data keys that ``versions`` name. The service is asked for no others."""
+        return self._unwrapped(with_match(self.table.read(), versions, KEY_VERSION))
+
+    def _due_keys(self, key_ids: DataFrame, stored: DataFrame, now: datetime | None) -> DataFrame:
         connect, rotation, now = self.connect, timedelta(seconds=ROTATION_SECONDS), now or datetime.now(UTC)
 
         def wrap_new_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,20 +69,16 @@ class ManagedKeys:
                     service.ensure_key(key_id, rotation)
                 yield keys.assign(wrapped_key=[service.wrap(key_id, os.urandom(KEY_BYTES)) for key_id in keys.key_id])
 
-        before = self.table.snapshot()
-        newest = before.rows.groupBy("key_id").agg(F.max("key_version").alias("last"), F.max("created_at").alias("at"))
-        due = (
-            needed.select("key_id")
-            .dropna()
-            .distinct()
-            .join(newest, "key_id", "left")
+        newest = stored.groupBy("key_id").agg(F.max("key_version").alias("last"), F.max("created_at").alias("at"))
+        return (
+            key_ids.join(newest, "key_id", "left")
             .where(F.isnull("at") | (F.col("at") < now - rotation))
             .select("key_id", F.expr("coalesce(last, 0) + 1 AS key_version"), F.lit(now).alias("created_at"))
+            .mapInPandas(wrap_new_keys, stored.schema)
         )
-        self.table.append(due.mapInPandas(wrap_new_keys, before.rows.schema), before)
 
-    def unwrapped(self) -> DataFrame:
-        """The data keys in the shape of a key table. Their bytes exist only while a job runs."""
+    def _unwrapped(self, stored: DataFrame) -> DataFrame:
+        """Data keys in the shape of a key table. Their bytes exist only while a job runs."""
         connect = self.connect
 
         def unwrap_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,7 +87,7 @@ class ManagedKeys:
                 wrapped = keys.pop("wrapped_key")
                 yield keys.assign(key_bytes=list(map(service.unwrap, keys.key_id, wrapped)))
 
-        return self.table.read().mapInPandas(unwrap_keys, f"{_KEY_COLUMNS}, key_bytes binary")
+        return stored.mapInPandas(unwrap_keys, f"{_KEY_COLUMNS}, key_bytes binary")
 
 
 class CloudKeyService:

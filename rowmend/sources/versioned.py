@@ -14,6 +14,7 @@ as on HDFS, POSIX mounts and object stores with real folders.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -93,7 +94,8 @@ class VersionedTable(Table):
         """Start the table without rows, unless it exists already."""
         if not self.exists():
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._claim(Version(number=1, schema=declared.jsonValue()))
+            with suppress(ConcurrentUpdateError):
+                self._claim(Version(number=1, schema=declared.jsonValue()))
         return self
 
     def write(self, rows: DataFrame) -> Self:

@@ -18,7 +18,7 @@ from tests.support import at, frame, rows_of
 
 @pytest.fixture
 def managed_keys(spark, tmp_path):
-    """Keys at a service that wraps by reversing, and notes each key it is asked to create in a file."""
+    """Keys at a service that wraps by reversing, and notes in files what it is asked to create and unwrap."""
     folder = str(tmp_path)
 
     class Service:
@@ -29,6 +29,7 @@ def managed_keys(spark, tmp_path):
             return key_id.encode() + data_key[::-1]
 
         def unwrap(self, key_id, wrapped):
+            Path(folder, f"{key_id}.unwrapped").touch()
             return wrapped.removeprefix(key_id.encode())[::-1]
 
     return ManagedKeys(VersionedTable(spark, f"{folder}/keys"), Service)
@@ -47,15 +48,23 @@ def test_keys_and_containers_are_made_when_first_needed(spark, tmp_path, managed
 
 
 def test_data_key_is_renewed_after_thirty_days_and_stored_only_wrapped(spark, managed_keys):
-    needed = frame(spark, "key_id string", ["a"], ["a"], [None])
+    needed = frame(spark, "key_id string", ["a"], ["a"], [None], [""], ["../b"])
     for age in (timedelta(0), timedelta(days=30), timedelta(days=30, seconds=1)):
-        managed_keys.provide(needed, now=at(1) + age)
-    keys = managed_keys.unwrapped().orderBy("key_version").collect()
+        current = managed_keys.provide(needed, now=at(1) + age)
+    keys = managed_keys.named_by(managed_keys.table.read()).orderBy("key_version").collect()
+    assert current.collect() == keys[1:]
     assert [(key.key_version, len(key.key_bytes)) for key in keys] == [(1, 32), (2, 32)]
     assert keys[0].key_bytes != keys[1].key_bytes
     assert "key_bytes" not in managed_keys.table.read().columns
 
 
+def test_service_is_asked_to_unwrap_only_the_keys_that_are_needed(spark, tmp_path, managed_keys):
+    managed_keys.provide(frame(spark, "key_id string", ["a"], ["b"], ["c"]))
+    managed_keys.provide(frame(spark, "key_id string", ["a"])).collect()
+    managed_keys.named_by(frame(spark, "key_id string, key_version bigint", ("b", 1), ("c", 9))).collect()
+    assert {path.stem for path in tmp_path.glob("*.unwrapped")} == {"a", "b"}
+
+
 def test_cloud_service_overlooks_only_that_a_key_exists(monkeypatch):
     client = Mock()
     monkeypatch.setitem(sys.modules, "google.api_core.exceptions", SimpleNamespace(AlreadyExists=FileExistsError))

@@ -12,8 +12,9 @@ from rowmend.errors import SchemaMismatchError, TableError
 from rowmend.plans.conventions import SALARY_LIST_SCHEMA
 from rowmend.plans.operations.warehouse import patch_cloud_employees
 from rowmend.plans.staff.overwrites import apply_raises
+from rowmend.sources.external import OVERWRITE_MODE_SETTING
 from rowmend.sources.folders import shared_folder
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 SCHEMA = "emp_id string, salary int"
 
@@ -40,6 +41,16 @@ def test_catalog_table_survives_a_failed_update(spark, dataset):
     assert spark.table("hr.employees").count() == 2
 
 
+def test_row_that_leaves_its_partition_empty_is_never_stored_twice(spark, dataset):
+    move = frame(spark, "emp_id string, site string", ("a", "south"))
+    with settings(spark, {OVERWRITE_MODE_SETTING: "dynamic"}):
+        patch_table("hr.employees", frame(spark, SCHEMA, ("a", 5)), "emp_id")
+        with pytest.raises(TableError, match="empties a partition"):
+            patch_table("hr.employees", move, "emp_id")
+    patch_table("hr.employees", move, "emp_id")
+    assert rows_of(spark.table("hr.employees")) == [("a", 5, "south"), ("b", 2, "south")]
+
+
 def test_plain_files_can_be_read_in_any_format_but_not_overwritten(spark, tmp_path):
     (tmp_path / "pay.csv").write_text("emp_id;salary\na;5\n")
     options = {"path": str(tmp_path / "pay.csv"), "header": "true", "sep": ";"}
