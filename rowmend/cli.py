@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rowmend.errors import UpdateError
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return _list_jobs()
     try:
         return arguments.command(spark or build_session(settings=dict(arguments.conf)), arguments)
-    except UpdateError as error:
+    except (UpdateError, AnalysisException) as error:
         log.error("%s", error)
         return 1
 
@@ -46,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, help=description)
         return subparser
 
-    run = command("run", _run, configuration="a JSON file that lists the updates")
+    run = command("run", _run)
+    run.add_argument("configuration", type=_json_file, help="a JSON file that lists the updates")
     run.add_argument("--dry-run", action="store_true", help="count what each update would change, and write nothing")
     command("adopt", _adopt, source="Parquet files", table="the folder of the new table")
     command("show", _show, table="a table's folder or catalog name")
@@ -70,10 +72,16 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _json_file(path: str) -> dict:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a configured list of updates; the exit status is 1 if any failed."""
-    configuration = json.loads(Path(arguments.configuration).read_text(encoding="utf-8"))
-    outcomes = run_updates(spark, configuration, arguments.dry_run)
+    outcomes = run_updates(spark, arguments.configuration, arguments.dry_run)
     for outcome in outcomes:
         print(json.dumps(outcome._asdict()))
     return int(any(outcome.status != "ok" for outcome in outcomes))

@@ -1,5 +1,8 @@
 """Comparing, measuring and summing values, and casts that never lose one silently."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +42,13 @@ def comparable(value: Column, data_type: T.DataType) -> Column:
     return F.to_json(value)
 
 
+def is_among(value: Column, choices: Collection) -> Column:
+    """Like ``isin``, but null may be a choice, and dates before 1583 are neither shifted nor refused."""
+    literals = [F.expr(f"DATE '{choice}'") if type(choice) is date else choice for choice in choices]
+    known = value.isin([literal for literal in literals if literal is not None])
+    return known | value.isNull() if None in choices else known
+
+
 def byte_size(value: Column, data_type: T.DataType) -> Column:
     """About how many bytes ``value`` takes in memory: a slot of eight, and whatever does not fit into it."""
     match data_type:

@@ -1,7 +1,7 @@
 """Updating a stored table of any schema: read, update, stage, check, publish, report."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowmend.errors import TableError
 from rowmend.functions.names import column
+from rowmend.functions.values import is_among
 from rowmend.operators.lookup import without_match
 from rowmend.operators.prepare import bind_rule, conform_update
 from rowmend.operators.rule import Mode, UpdateRule
@@ -113,7 +114,7 @@ def update_partitions(
             matches = match_updates(_named_partitions(before, *update), *update)
             changed = dict(matches.rows.where(matches.matched & matches.changed).groupBy(partition).count().collect())
             if changed:
-                touched = before.rows.where(_is_among(partition, changed))
+                touched = before.rows.where(is_among(partition, changed))
                 table.replace_partitions(apply_update(touched, *update), before, staging)
         return changed
 
@@ -153,12 +154,7 @@ def _named_partitions(state: VersionSnapshot, updates: DataFrame, rule: UpdateRu
     if partition_by not in rule.keys:
         return state.rows
     named = [value for (value,) in offered.select(column(partition_by)).distinct().take(folders + 1)]
-    return state.rows if len(named) > folders else state.rows.where(_is_among(column(partition_by), named))
-
-
-def _is_among(value: Column, choices: Collection) -> Column:
-    known = value.isin([choice for choice in choices if choice is not None])
-    return known | value.isNull() if None in choices else known
+    return state.rows if len(named) > folders else state.rows.where(is_among(column(partition_by), named))
 
 
 def _run(table: Table, attempt: Callable[[Snapshot], Outcome]) -> Outcome:

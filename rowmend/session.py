@@ -33,7 +33,9 @@ TUNING = {
 def build_session(app_name: str = "rowmend", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. ``settings`` may hold anything, such as a master or connector packages."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in TUNING.items():
+    context = spark.sparkContext
+    local = {"spark.sql.shuffle.partitions": context.defaultParallelism} if context.master.startswith("local") else {}
+    for name, value in (TUNING | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowmend.functions.dates import MICROS_PER_DAY, micros_between, utc_day
+from rowmend.functions.values import is_among
 from rowmend.operators.lookup import look_up
 from rowmend.plans.conventions import EMPLOYEE_KEY
 from rowmend.plans.workspace import Workspace
@@ -29,7 +30,7 @@ def keep_counted(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         days = [row.received_day for row in batch.select("received_day").distinct().collect()]
-        touched = F.col("received_day").isin(days)
+        touched = is_among(F.col("received_day"), days)
         arrivals = _classified(batch, batches, employees).distinct()
         before = seen.snapshot()
         seen.append(arrivals.join(before.rows.where(touched), "update_id", "left_anti"), before)

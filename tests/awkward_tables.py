@@ -8,17 +8,21 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-IDS = [f"E{number}" for number in range(24)] + ["e1", " E2", "E3\t", "", " \t", "É4", "é4", "ß", "SS", "E5\n"]
+IDS = [f"E{number}" for number in range(24)] + ["e1", " E2", "E3\t", "", " \t", "É4", "é4", "ß", "SS", "E5\n", "E6\0"]
 NAMES = ["Ann", "ann", " Ann", "", "Zoë", "Zoë", "\U0001f600", "～", 'Bo "B", Jr', "null"]
 DEPARTMENTS = ["Sales", "sales", "", "Ops", "Law", "Lab", "Art", "Tax", "Sea"]
 SALARIES = [0, -1, 100, 100, 200, 300, 2**31 - 1, -(2**31)]
 INSTANTS = [
+    datetime(1, 1, 1, tzinfo=UTC),
+    datetime(1582, 10, 10, tzinfo=UTC),
     datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC),
     datetime(2025, 6, 29, 23, 59, 59, 999_999, tzinfo=UTC),
     datetime(2025, 6, 30, 23, 59, 59, 999_999, tzinfo=UTC),
     datetime(2025, 7, 1, tzinfo=UTC),
     datetime(2025, 12, 31, 23, tzinfo=UTC),
+    datetime(9999, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC),
 ]
+PERIODS = [date(1, 1, 1), date(1582, 10, 10), date(2024, 12, 1), date(2025, 1, 1), date(2025, 12, 31)]
 FLOATS = [0.0, 0.5, 1.0, -3.0, float("nan"), float("inf")]
 AMOUNTS = [Decimal("0.00"), Decimal("-1.50"), Decimal("9999999999.99")]
 COLUMN_LISTS = [
@@ -46,6 +50,8 @@ JSON_MEMBERS = [
     '"salary":1e3',
     '"salary":"7"',
     '"salary":2147483648',
+    '"salary":' + "9" * 1_200,
+    '"salary":[1]',
     '"department":"Ops"',
     '"department":null',
     '"Department":"Ops"',
@@ -59,6 +65,9 @@ def write_awkward_tables(sample_dir, folder, seed=1):
     def maybe(values):
         return None if rng.random() < 0.25 else pick(values)
 
+    def ids(count):
+        return [-(2**63), *range(-5, count - 7), 2**63 - 1]
+
     def with_copies(rows):
         rows = rows + rng.choices(rows, k=len(rows) // 4)
         return rng.sample(rows, len(rows))
@@ -69,7 +78,7 @@ def write_awkward_tables(sample_dir, folder, seed=1):
     def payroll_row():
         return dict(
             emp_id=maybe(IDS[:5]),
-            pay_period=maybe([date(2024, 12, 1), date(2025, 1, 1), date(2025, 12, 1)]),
+            pay_period=maybe(PERIODS),
             pay_code=maybe(["BASE", "base", ""]),
             amount=maybe(AMOUNTS),
             hours_worked=maybe(FLOATS),
@@ -97,7 +106,7 @@ def write_awkward_tables(sample_dir, folder, seed=1):
         "employee_master": [
             dict(
                 person(maybe),
-                record_id=number - 5,
+                record_id=number,
                 manager_id=maybe(IDS),
                 superseded_by=maybe(IDS),
                 cost_center=pick([None, None, None, "", "C1", "C2"]),
@@ -110,19 +119,19 @@ def write_awkward_tables(sample_dir, folder, seed=1):
                 national_id=maybe(NAMES),
                 notes=maybe([*NAMES, "line\r\n\0é" * 9_000]),
             )
-            for number in range(70)
+            for number in ids(70)
         ],
         "employee_updates": with_copies(
             [
                 dict(
                     person(maybe),
-                    update_id=number - 9,
+                    update_id=number,
                     changed_at=maybe(INSTANTS),
                     received_at=pick(INSTANTS),
                     batch_id=rng.randrange(64),
                     audit_wrong=maybe([True, False]),
                 )
-                for number in range(500)
+                for number in ids(500)
             ]
         ),
         "salary_updates": with_copies([dict(emp_id=pick(IDS), salary=pick(SALARIES)) for _ in range(35)]),
@@ -142,7 +151,7 @@ def write_awkward_tables(sample_dir, folder, seed=1):
         ],
         "payroll_entries": with_copies([payroll_row() for _ in range(150)]),
         "payroll_corrections": with_copies(
-            [dict(payroll_row(), correction_id=number, corrected_at=maybe(INSTANTS)) for number in range(200)]
+            [dict(payroll_row(), correction_id=number, corrected_at=maybe(INSTANTS)) for number in ids(200)]
         ),
         "departments": [
             dict(department=name, division=maybe(NAMES), site=maybe(NAMES), merged_into=maybe([*DEPARTMENTS, "Gone"]))

@@ -156,7 +156,7 @@ def test_doubtful_salaries_are_held_back_and_the_latest_other_one_is_applied(spa
     work = Workspace(spark, any_data_dir)
     master, held_back = work.working_copy("employee_master"), work.table("held_back")
     patch_plausible_salaries(master, work.read("employee_updates"), held_back, work.staging)
-    doubtful = {row.update_id: row.score for row in held_back.read().collect()}
+    doubtful = dict(held_back.read().select("update_id", "score").collect())
     assert len(doubtful) == held_back.read().where("score >= 0.5").count()
 
     tables = database(any_data_dir)
