@@ -1,5 +1,6 @@
 """Comparing, measuring and summing values, and casts that never lose one silently."""
 
+import re
 from collections.abc import Collection
 from datetime import date
 
@@ -12,6 +13,9 @@ from rowmend.functions.names import quote
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 
+# Spark shows bounded text as a plain string, and notes the declared type in the column's metadata.
+_DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 def is_orderable(data_type: T.DataType) -> bool:
     """Whether Spark can sort and compare values of this type; maps and variants it cannot."""
@@ -93,9 +97,24 @@ def checked_cast(value: Column, given: T.DataType, wanted: T.DataType, name: str
     if isinstance(given, _NESTED) or isinstance(wanted, _NESTED):
         return _nested_cast(value, given, wanted, name)
     cast = value.try_cast(wanted)
-    message = f"column {quote(name)} cannot hold an update value: it does not fit {wanted.simpleString()}"
-    fits = value.isNull() | _survives(value, cast, given, wanted)
-    return F.when(fits, cast).otherwise(F.raise_error(message))
+    return _only_if(value.isNull() | _survives(value, cast, given, wanted), cast, name, wanted.simpleString())
+
+
+def checked_length(value: Column, field: T.StructField) -> Column:
+    """``value``, failing the job on text that is longer than a ``CHAR`` or ``VARCHAR`` column allows.
+
+    Spark itself would notice only while inserting, after it has emptied the table.
+    """
+    declared = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(_DECLARED_TEXT_TYPE, ""))
+    if not declared:
+        return value
+    fits = value.isNull() | (F.length(F.rtrim(value)) <= int(declared[1]))
+    return _only_if(fits, value, field.name, declared[0]).alias(field.name)
+
+
+def _only_if(fits: Column, value: Column, name: str, type_name: str) -> Column:
+    message = f"column {quote(name)} cannot hold an update value: it does not fit {type_name}"
+    return F.when(fits, value).otherwise(F.raise_error(message))
 
 
 def _survives(value: Column, cast: Column, given: T.DataType, wanted: T.DataType) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rowmend.errors import SchemaMismatchError
 from rowmend.functions.names import Spelling, column, quoted
-from rowmend.functions.values import checked_cast, incompatible_types
+from rowmend.functions.values import checked_cast, checked_length, incompatible_types
 from rowmend.operators import duplicates
 from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
 
@@ -77,13 +77,13 @@ def _conformed(target: DataFrame, updates: DataFrame, rule: UpdateRule, carry: S
 
 def _as_stored(updates: DataFrame, given: T.StructField, wanted: T.StructField) -> Column:
     if given.dataType == wanted.dataType:
-        return _renamed(given.name, wanted.name)
+        return checked_length(_renamed(given.name, wanted.name), wanted)
     value = checked_cast(column(given.name), given.dataType, wanted.dataType, wanted.name).alias(wanted.name)
     try:
         updates.select(value)
     except AnalysisException as error:
         raise incompatible_types(wanted.name, given.dataType, wanted.dataType) from error
-    return value
+    return checked_length(value, wanted)
 
 
 def _renamed(given: str, wanted: str) -> Column:

@@ -78,8 +78,11 @@ class Matches:
 
     def result(self, extra: Mapping[str, Column] | None = None) -> DataFrame:
         """The updated target. ``extra`` adds columns, or sets existing ones in a way of its own."""
-        values = {name: self.new(name) for name in self.rule.columns}
-        return self.rows.withColumns({**values, **(extra or {})}).drop(self.update_column)
+        values = {name: self.new(name) for name in self.rule.columns} | dict(extra or {})
+        for name in self.rule.columns:
+            if metadata := self.rows.schema[name].metadata:
+                values[name] = values[name].alias(name, metadata=metadata)
+        return self.rows.withColumns(values).drop(self.update_column)
 
 
 def match_updates(target: DataFrame, updates: DataFrame, rule: UpdateRule, carry: Sequence[str] = ()) -> Matches:

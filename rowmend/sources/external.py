@@ -4,7 +4,9 @@ How atomic the final load is, and whether two writers are kept apart, is up to t
 rows are removed only once it has accepted them, so a failed load can be repeated from them.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from rowmend.functions.names import quoted
 from rowmend.sources.staging import Staged
 from rowmend.sources.table import Snapshot, Table
 
+log = logging.getLogger(__name__)
+
 # The format and option names of the public Spark connector for the cloud warehouse.
 WAREHOUSE_FORMAT = "bigquery"
 TABLE_OPTION = "table"
@@ -39,8 +43,8 @@ class CatalogTable(Table):
         rows = staged.read().selectExpr(*quoted(based_on.rows.columns))
         if self._would_keep_stale_partition(based_on.rows, rows):
             raise TableError(f"the update empties a partition of {self.name}; set {OVERWRITE_MODE_SETTING} to static")
-        rows.write.insertInto(self.name, overwrite=True)
-        staged.discard()
+        with _kept_until_loaded(staged):
+            rows.write.insertInto(self.name, overwrite=True)
 
     def _would_keep_stale_partition(self, old: DataFrame, new: DataFrame) -> bool:
         """A dynamic overwrite passes over a partition whose rows have all moved, so they would be there twice."""
@@ -68,8 +72,8 @@ class ConnectorTable(Table):
 
     def publish(self, staged: Staged, based_on: Snapshot) -> None:
         self._require_writable()
-        staged.read().write.format(self.source_format).options(**self.options).save(mode="overwrite")
-        staged.discard()
+        with _kept_until_loaded(staged):
+            staged.read().write.format(self.source_format).options(**self.options).save(mode="overwrite")
 
     def _require_writable(self) -> None:
         if self.source_format.lower() in PLAIN_FILE_FORMATS:
@@ -88,3 +92,13 @@ def warehouse_table(
     if view_dataset:
         options |= {VIEWS_OPTION: "true", VIEW_DATASET_OPTION: view_dataset}
     return ConnectorTable(spark, WAREHOUSE_FORMAT, options)
+
+
+@contextmanager
+def _kept_until_loaded(staged: Staged) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        log.error("the load failed and may have left the table incomplete; all its new rows are in %s", staged.path)
+        raise
+    staged.discard()

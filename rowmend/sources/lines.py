@@ -16,6 +16,7 @@ from rowmend.errors import SchemaMismatchError
 from rowmend.functions.names import quote
 from rowmend.operators.evaluation import with_computed_once
 from rowmend.operators.lookup import look_up
+from rowmend.sources.staging import stage
 
 USABLE = "ok"
 SKIPPED = ("blank", "header")
@@ -36,16 +37,18 @@ _FLAT_JSON_OBJECT = rf"\A{_JSON_SPACE}\{{{_JSON_SPACE}{_JSON_MEMBERS}\}}{_JSON_S
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files under ``path``. Files arrive in the order of their last change, then name.
 
-    A large file is read in blocks by many tasks. Each numbers its own lines, and a first pass counts
-    the lines of the blocks before it, so no file is ever gathered in one place.
+    A large file is read in blocks by many tasks, and never gathered in one place. The lines are staged
+    with their positions, so that neither a repeated task nor a sender can change them, and are then
+    numbered on from the count of the blocks before their own.
     """
-    lines = spark.read.text(path).selectExpr(
+    found = spark.read.text(path).selectExpr(
         "value AS body",
         "_metadata.file_path AS file_name",
         "_metadata.file_modification_time AS dropped_at",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
     )
+    lines = stage(found).read()
     earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         lines.groupBy("file_name", "block")
@@ -53,7 +56,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("lines_before", F.sum("lines").over(earlier_blocks))
     )
     return (
-        look_up(lines, blocks, ["file_name", "block"], "counted")
+        look_up(lines, stage(blocks).read(), ["file_name", "block"], "counted")
         .withColumn("line_no", F.expr("coalesce(counted.lines_before, 0) + position - counted.start + 1"))
         .select(F.struct("dropped_at", "file_name", "line_no").alias("line_id"), "file_name", "line_no", "body")
     )

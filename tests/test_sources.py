@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from rowmend import inline_rows, open_table, patch_table
@@ -41,6 +42,25 @@ def test_catalog_table_survives_a_failed_update(spark, dataset):
     assert spark.table("hr.employees").count() == 2
 
 
+def test_rows_of_a_failed_load_are_kept_and_named_in_the_log(spark, dataset, tmp_path, caplog):
+    spark.sql("CREATE VIEW hr.unwritable AS SELECT emp_id, salary FROM hr.employees")
+    with pytest.raises(AnalysisException):
+        patch_table("hr.unwritable", frame(spark, SCHEMA, ("a", 5)), "emp_id", str(tmp_path / "staging"))
+    (kept,) = map(str, (tmp_path / "staging").iterdir())
+    assert kept in caplog.text
+    assert rows_of(spark.read.parquet(kept)) == [("a", 5), ("b", 2)]
+
+
+def test_text_too_long_for_its_column_is_refused_before_the_table_is_touched(spark, dataset):
+    spark.sql("CREATE TABLE hr.sites (id INT, code VARCHAR(3)) USING parquet")
+    spark.sql("INSERT INTO hr.sites VALUES (1, 'old')")
+    patch_table("hr.sites", frame(spark, "id int, code string", (1, "née")), "id")
+    with pytest.raises(Exception, match="varchar") as refusal:
+        patch_table("hr.sites", frame(spark, "id int, code string", (1, "long")), "id")
+    assert rows_of(spark.table("hr.sites")) == [(1, "née")]
+    assert "column `code` cannot hold" in str(refusal.value)
+
+
 def test_row_that_leaves_its_partition_empty_is_never_stored_twice(spark, dataset):
     move = frame(spark, "emp_id string, site string", ("a", "south"))
     with settings(spark, {OVERWRITE_MODE_SETTING: "dynamic"}):

@@ -39,6 +39,11 @@ def test_raises_leave_other_columns_and_nullability_alone(spark):
     assert result.schema == EMPLOYEE_SCHEMA
 
 
+def test_changed_column_keeps_its_comment(spark):
+    target = frame(spark, "k int, v int", (1, 1)).withMetadata("v", {"comment": "yearly, before tax"})
+    assert patch(target, frame(spark, "k int, v int", (1, 2)), "k").schema == target.schema
+
+
 @both_forms
 def test_composite_key_needs_every_part(spark, apply):
     target = frame(spark, "v string, a int, w int, b int", ("old", 1, 5, 1), ("old", 1, 5, 2), ("old", 1, 5, None))
