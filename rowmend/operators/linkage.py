@@ -44,7 +44,9 @@ def best_records(
         .groupBy("clue")
         .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
     )
-    hits = look_up(_clues(rows, row_id, attributes, min_score, probing=True), holders, ["clue"], "held")
+    probes = _clues(rows, row_id, attributes, min_score, probing=True)
+    # Spark's size estimates ignore that a row yields dozens of clues, and would have far too many broadcast.
+    hits = look_up(probes, holders.hint("merge"), ["clue"], "held")
     return (
         hits.where("held.lowest IS NOT NULL")
         .groupBy("id")

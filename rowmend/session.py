@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
 TUNING = {
     # Split a hot key's join partition even if a later step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress so well that the default of 256m lets tens of millions into one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where every partition of the update is measured to be small, hash it instead of sorting the target.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default, this form has statistics, by which a filter on time can skip files.

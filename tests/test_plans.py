@@ -12,6 +12,7 @@ from rowmend.functions.values import byte_size
 from rowmend.operators.diagnosis import simultaneous_conflicts
 from rowmend.operators.duplicates import disputed_rows
 from rowmend.operators.history import value_periods
+from rowmend.operators.linkage import Agreement, best_records
 from rowmend.operators.replay import replay_updates
 from rowmend.operators.sizing import HASH_LIMIT_SETTING, LARGE_TARGET_SETTING, measured_update
 from rowmend.operators.update import derive_patch
@@ -152,6 +153,13 @@ def test_plan_stays_small_when_a_key_is_cut_into_thousands_of_slices(spark):
     assert periods.where("valid_from = v * 7 AND coalesce(valid_to, 20006) = valid_from + 7").count() == 2_858
 
 
+def test_exploded_clues_are_never_broadcast(spark):
+    rows = spark.range(100).selectExpr("id", "sequence(id, id + 50) AS words")
+    attributes = [[Agreement("word", 1, F.col("words"))]]
+    linked = best_records(rows, "id", rows.withColumnRenamed("id", "record"), "record", attributes, 1)
+    assert "Broadcast" not in final_plan(linked)
+
+
 def test_bucketed_target_is_not_shuffled(spark, tmp_path):
     rows = spark.range(1_000).selectExpr("id AS k", "id AS v")
     rows.write.bucketBy(8, "k").saveAsTable("bucketed", path=str(tmp_path / "bucketed"))
