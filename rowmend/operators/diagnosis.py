@@ -79,19 +79,17 @@ def simultaneous_conflicts(
     that state the column, and ``last_<change_id>``. Rows with the same id count once.
     """
     instant = quoted([*keys, changed_at])
-    dated = with_complete_key(updates, [*keys, changed_at])
-    # Most instants have a single update. Ruling them out first keeps their values out of the shuffles below.
-    shared = (
-        dated.groupBy(instant)
-        .agg((F.min(column(change_id)) < F.max(column(change_id))).alias("_shared"))
-        .where("_shared")
-    )
+    # Most instants have a single update, and are ruled out first. A hash is enough for that, since
+    # two instants that share one merely stay in until they are told apart below.
+    dated = with_complete_key(updates, [*keys, changed_at]).withColumn("_instant", F.xxhash64(*instant))
+    has_several = F.min(column(change_id)) < F.max(column(change_id))
+    shared = dated.groupBy("_instant").agg(has_several.alias("_shared")).where("_shared")
     statements = [
         F.struct(F.lit(name).alias("column_name"), column(name).cast("string").alias("_value")) for name in columns
     ]
     return (
-        look_up(dated, shared, [*keys, changed_at], "_instant")
-        .where("_instant._shared")
+        look_up(dated, shared, ["_instant"], "_found")
+        .where("_found._shared")
         .select(*instant, column(change_id).alias("_id"), F.inline(F.array(*statements)))
         .where("_value IS NOT NULL")
         .groupBy(*instant, "column_name", "_value")

@@ -16,6 +16,9 @@ PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
+ROW_GROUP_BYTES = 64 * 2**20
+"""A row group is the smallest part of a file that a task can read."""
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -51,7 +54,9 @@ class Staged:
         self.folder.remove()
 
 
-def stage(rows: DataFrame, staging: str | None = None, partition_by: str | None = None) -> Staged:
+def stage(
+    rows: DataFrame, staging: str | None = None, partition_by: str | None = None, row_group_bytes: int = ROW_GROUP_BYTES
+) -> Staged:
     """Write ``rows`` to a new folder under ``staging``, by default under the shared folder.
 
     Reading them back also cuts their lineage in a way that survives the loss of executors, and
@@ -59,5 +64,6 @@ def stage(rows: DataFrame, staging: str | None = None, partition_by: str | None
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, staging or shared_folder(spark), "staged")
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy=partition_by)
+    writer = rows.write.options(**PARQUET_OPTIONS).option("parquet.block.size", row_group_bytes)
+    writer.parquet(folder.path, partitionBy=partition_by)
     return Staged(spark, folder, rows.schema, partition_by)

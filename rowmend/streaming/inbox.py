@@ -9,10 +9,13 @@ from rowmend.errors import TableError
 from rowmend.functions.names import column
 from rowmend.operators.prepare import as_declared
 from rowmend.sources.folders import FileSystem, unique_path
-from rowmend.sources.staging import stage
+from rowmend.sources.staging import Staged, stage
 
 BACKFILL_INCREMENTS = 3
 
+DELIVERY_ROW_GROUP_BYTES = 4 * 2**20
+"""Small, so that a delivery of a few files still spreads over many tasks."""
+
 
 class Inbox:
     """``folder`` holds the delivered files, and the checkpoint of the one job that reads them.
@@ -25,7 +28,7 @@ class Inbox:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = FileSystem(spark, folder)
-        self._delivered, self._staging = f"{folder}/delivered", f"{folder}/staging"
+        self._delivered = f"{folder}/delivered"
         self._files.make_folder(self._delivered)
 
     def stream(self) -> DataFrame:
@@ -33,7 +36,7 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         """Drop ``rows`` into the inbox. The stream sees all their files at once, and none half written."""
-        self._move_in(stage(as_declared(rows, self.schema), self._staging).path)
+        self._move_in(self._staged(as_declared(rows, self.schema)).path)
 
     def drain(self, job: DataStreamWriter) -> None:
         """Resume ``job`` from its checkpoint, let it handle all that was delivered since, and stop it."""
@@ -55,7 +58,7 @@ class Inbox:
         bounds = rows.agg(F.percentile_approx(column(arrival), fractions, 100)).scalar()
         passed = [F.when(column(arrival) > F.get(bounds, number), 1).otherwise(0) for number in range(increments - 1)]
         numbered = as_declared(rows, self.schema).withColumn("increment", sum(passed, start=F.lit(0)))
-        staged = stage(numbered, self._staging, partition_by="increment")
+        staged = self._staged(numbered, partition_by="increment")
         try:
             for name in sorted(staged.partition_names(), key=lambda name: int(name.partition("=")[2])):
                 self._move_in(f"{staged.path}/{name}")
@@ -63,6 +66,9 @@ class Inbox:
         finally:
             staged.discard()
 
+    def _staged(self, rows: DataFrame, partition_by: str | None = None) -> Staged:
+        return stage(rows, f"{self.folder}/staging", partition_by, DELIVERY_ROW_GROUP_BYTES)
+
     def _move_in(self, path: str) -> None:
         if not self._files.move(path, unique_path(self._delivered, "delivery")):
             raise TableError(f"could not move {path} into {self._delivered}")
