@@ -22,7 +22,7 @@ def encrypt_text(text: Column, key: Column) -> Column:
 
 def decrypt_text(payload: Column, key: Column) -> Column:
     """The text inside ``payload``. Null stays null; a wrong key or an altered payload fails the job."""
-    return F.validate_utf8(F.aes_decrypt(F.unbase64(payload), key, F.lit("GCM")).cast("string"))
+    return F.aes_decrypt(F.unbase64(payload), key, F.lit("GCM")).cast("string")
 
 
 def try_decrypt(sealed: Column, key: Column) -> Column:

@@ -51,8 +51,8 @@ class Inbox:
     ) -> None:
         """Feed stored ``rows`` to ``job`` in about equal increments, in the order of the column ``arrival``.
 
-        The rows are sorted into increments in one pass, without a shuffle. The job is stopped after
-        each increment and resumed for the next, as under a scheduler.
+        A sketch of that column gives the bounds, and the rows are copied once, without a shuffle. The
+        job is stopped after each increment and resumed for the next, as under a scheduler.
         """
         fractions = [number / increments for number in range(1, increments + 1)]
         bounds = rows.agg(F.percentile_approx(column(arrival), fractions, 100)).scalar()

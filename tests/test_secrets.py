@@ -182,6 +182,11 @@ def test_key_must_be_usable_and_right(spark, keys):
         unprotect(protected, ["v"], column_key(keys, "k", 1)).collect()
 
 
+def test_badly_encoded_text_comes_back_as_it_was_and_not_in_an_error(spark, keys):
+    key, latin1 = column_key(keys, "k"), spark.sql("SELECT CAST(X'5A6FEB' AS STRING) AS v")
+    assert rows_of(unprotect(protect(latin1, ["v"], key), ["v"], key).select(F.hex("v"))) == [("5A6FEB",)]
+
+
 def test_column_key_is_absent_from_the_plan(spark, keys):
     protected = protect(spark.range(1), ["id"], column_key(keys, "k"))
     plans = final_plan(protected) + protected._jdf.queryExecution().toString()
