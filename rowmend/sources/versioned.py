@@ -69,6 +69,7 @@ class VersionedTable(Table):
         self.keep = keep
         self._data, self._own_staging = f"{self.name}/data", f"{self.name}/staging"
         self._written: list[OwnFolder] = []
+        self._known_number = 0
 
     def exists(self) -> bool:
         return self._latest_number() > 0
@@ -169,7 +170,12 @@ class VersionedTable(Table):
         return f"{self.name}/versions/{number:010d}"
 
     def _latest_number(self) -> int:
-        return int(self._files.last_name(f"{self.name}/versions/[0-9]*") or 0)
+        """Versions are listed once and then counted on, as a stream leaves very many of them."""
+        number = self._known_number or int(self._files.last_name(f"{self.name}/versions/[0-9]*") or 0)
+        while self._files.exists(self._version_folder(number + 1)):
+            number += 1
+        self._known_number = number
+        return number
 
     def _read_version(self, number: int) -> Version:
         return Version(**json.loads(self._files.read_text(f"{self._version_folder(number)}/version.json")))
