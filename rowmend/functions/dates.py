@@ -17,10 +17,12 @@ def whole_days(micros: Column) -> Column:
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
+    """The microseconds that pass between two instants, whatever clocks do in the meantime."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def utc_day(instant: Column) -> Column:
+    """The UTC date on which ``instant`` falls."""
     return F.date_from_unix_date(whole_days(F.unix_micros(instant)).cast("int"))
 
 

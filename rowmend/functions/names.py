@@ -14,6 +14,7 @@ def quote(name: str) -> str:
 
 
 def quoted(names: Iterable[str]) -> list[str]:
+    """Each of ``names`` as a quoted SQL identifier."""
     return [quote(name) for name in names]
 
 

@@ -26,6 +26,7 @@ def normalized_key(key: Column) -> Column:
 
 
 def utf8_bytes(text: Column) -> Column:
+    """The bytes of ``text``, which Spark already holds as UTF-8."""
     return text.cast("binary")
 
 

@@ -152,6 +152,7 @@ def _field_names(struct: T.StructType) -> list[str]:
 
 
 def incompatible_types(name: str, given: T.DataType, wanted: T.DataType) -> SchemaMismatchError:
+    """The error for an update column whose type cannot be cast to the stored one at all."""
     return SchemaMismatchError(
         f"column {quote(name)} is {wanted.simpleString()} and cannot take {given.simpleString()}"
     )

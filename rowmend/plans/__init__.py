@@ -1,6 +1,6 @@
 """Jobs: operators put to work on stored tables.
 
-`table_update` and `configured` work on any table. The subpackages hold the jobs of the staff, payroll
-and secrets data; their functions of ``(spark, data_dir)`` run on a folder of Parquet tables and change
-only working copies of them.
+`table_update`, `configured`, `revert` and `protected_table` work on any table. The subpackages hold the
+jobs of the staff, payroll and secrets data; their functions of ``(spark, data_dir)`` run on a folder of
+Parquet tables and change only working copies of them.
 """

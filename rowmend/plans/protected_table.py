@@ -66,7 +66,8 @@ class ProtectedTable:
             key = self._key(note["key_id"], note["key_version"])
             # Given the plain types first, so that "007" counts as 7 and a value that does not fit is refused.
             winners, bound = prepare_update(self._plain(before), updates, rule)
-            names = [name for name in note["columns"] if name in winners.columns]
+            names = [name for name in note["columns"] if name in (*bound.keys, *bound.columns)]
+            # Measuring may write the winners, so they go through it encrypted.
             with measured_update(before.rows, protect(winners, names, key), bound.for_winners()) as (sealed, final):
                 rows = update_protected(before.rows, unprotect(sealed, names, key), final, key, names)
                 self.table.replace_rows(rows, before, staging)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.operators.keyring import KEY_VERSION
-from rowmend.operators.secrets import SECRET_VERSION, STORE_SCHEMA, latest_versions
+from rowmend.operators.secrets import SECRET_VERSION, latest_versions
 from rowmend.plans.secrets.store import SecretStore, latest_texts
 from rowmend.plans.table_update import append_missing
 from rowmend.sources.key_service import ManagedKeys
@@ -21,7 +21,6 @@ class ManagedSecrets:
         self.store = store
         self.containers = containers
         self.keys = keys
-        store.versions.ensure(STORE_SCHEMA)
 
     def add(self, requests: DataFrame) -> None:
         """Store each request with a secret id, a well-formed key id and a text. A repeated call adds nothing."""

@@ -21,7 +21,7 @@ class SecretStore:
     """
 
     def __init__(self, versions: VersionedTable, refused: VersionedTable, staging: str | None = None):
-        self.versions = versions
+        self.versions = versions.ensure(secrets.STORE_SCHEMA)
         self.refused = refused
         self.staging = staging
 

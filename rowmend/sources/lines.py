@@ -122,6 +122,7 @@ def without_usable_bodies(parsed: DataFrame) -> DataFrame:
 
 
 def usable_lines(parsed: DataFrame) -> DataFrame:
+    """The lines whose values can be applied."""
     return parsed.where(F.col("status") == USABLE)
 
 

@@ -2,5 +2,6 @@
 
 Each takes a streaming frame from any source and returns a ``DataStreamWriter``, to which the caller
 adds a checkpoint and a trigger. None uses a watermark, so no row is dropped for being late, and each
-handles a micro-batch in a way that is harmless to repeat after a stop.
+handles a micro-batch in a way that is harmless to repeat after a stop. Other frames that a job is given,
+such as keys, keep the files they had at its start; restart it to pick up new ones.
 """

@@ -29,6 +29,7 @@ def keep_counted(
     counts.ensure("received_day date, source_system string, updates bigint, unmatched bigint, late bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # One value per calendar day, however large the batch.
         days = [row.received_day for row in batch.select("received_day").distinct().collect()]
         touched = is_among(F.col("received_day"), days)
         arrivals = _classified(batch, batches, employees).distinct()

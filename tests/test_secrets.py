@@ -16,7 +16,9 @@ from rowmend import ProtectedTable, UpdateRule, VersionedTable, column_key, prot
 from rowmend.errors import MissingKeyError, SchemaMismatchError
 from rowmend.functions.text import from_base64, to_base64
 from rowmend.operators.secrets import STORE_SCHEMA
+from rowmend.operators.sizing import LARGE_TARGET_SETTING
 from rowmend.plans.secrets import columns, store
+from rowmend.sources.staging import Staged
 from rowmend.streaming.secrets import REQUEST_SCHEMA, stream_store_secrets
 from tests.support import at, database, final_plan, frame, rows_of, settings, unordered
 from tests.vault import Vault, digest
@@ -235,6 +237,17 @@ class TestProtectedTable:
         assert rows_of(protected.read().drop("born")) == [(1, Decimal("7.00"), "west"), (2, Decimal("1.50"), "south")]
         assert table.read().where("site = 'west'").first().pay == same_pay
 
+    def test_update_of_a_large_table_stages_no_plain_value(self, spark, protected, monkeypatch):
+        staged = []
+        monkeypatch.setattr(Staged, "discard", lambda self: staged.extend(self.read().collect()))
+        updates = frame(spark, "k int, pay string, born date", (2, "1234.56", date(1999, 9, 9)))
+        with settings(spark, {LARGE_TARGET_SETTING: "0"}):
+            protected.update(updates, UpdateRule("k", "pay", on_duplicate="latest", order_by="born"))
+        assert protected.read().where("k = 2").first().pay == Decimal("1234.56")
+        (winner,) = staged
+        assert winner.asDict().keys() == {"k", "pay"}
+        assert "1234.56" not in winner.pay
+
     def test_unfit_value_and_protected_key_are_refused(self, spark, table, protected):
         with pytest.raises(PySparkException, match="column `pay` cannot hold"):
             protected.update(frame(spark, "k int, pay string", (1, "61k")), UpdateRule("k"))
