@@ -4,9 +4,9 @@ Operators on documents read the column ``text`` and, where they compare document
 ``doc_id``. They keep all other columns, except that a result replaces an input column of the same name.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import rowmend
+
 # Task code travels with its job, so executors need the third-party libraries but not rowmend itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(rowmend)
