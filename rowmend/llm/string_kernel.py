@@ -22,12 +22,12 @@ _GAP_BITS, _CODE_BITS = 4, 48
 class SubsequenceKernel:
     """The cosine of two words' weighted counts of subsequences, with the start and end of a word as characters.
 
-    Subsequences have one of the ``lengths`` and skip ``max_gap`` characters at most, at a factor of ``decay`` each.
+    Subsequences have ``length`` characters and skip ``max_gap`` at most, at a factor of ``decay`` each.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
+    length: int = 3
     max_gap: int = 2
-    decay: float = 0.5
+    decay: float = 0.7
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse unit vectors, as the word number, subsequence code and weight of each entry."""
@@ -52,17 +52,17 @@ class SubsequenceKernel:
         bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)) + 2)
         numbers = owners_of(bounds)
         ahead = bounds[numbers + 1] - np.arange(len(characters))
-        padded = np.append(characters, np.zeros(max(self.lengths) + self.max_gap, np.uint64))
+        padded = np.append(characters, np.zeros(self.length + self.max_gap, np.uint64))
         prefixes = [(0, characters)]
-        for length in range(2, max(self.lengths) + 1):
+        for length in range(2, self.length + 1):
             prefixes = [
                 (end, chain(hashes, padded[end : end + len(characters)]))
                 for last, hashes in prefixes
                 for end in range(last + 1, length + self.max_gap)
             ]
-            for end, hashes in prefixes if length in self.lengths else ():
-                codes = (hashes >> np.uint64(64 - _CODE_BITS)).view(np.int64)
-                yield ((numbers << _CODE_BITS | codes) << _GAP_BITS | end + 1 - length)[ahead > end]
+        for end, hashes in prefixes:
+            codes = (hashes >> np.uint64(64 - _CODE_BITS)).view(np.int64)
+            yield ((numbers << _CODE_BITS | codes) << _GAP_BITS | end + 1 - self.length)[ahead > end]
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ MIN_SPELLED_OUT = 3
 
 STEM_LETTERS = (5, 7)
 MIN_WITNESS_PRECISION = 0.7
-MINING_PASSES = 4
+MINING_PASSES = 3
 SVM_COST = 10.0
 WORST_RANKS, WORST_SHARES = (1, 2, 3), (0.005, 0.01, 0.015)
 CLEAN_MARGIN = -1.0
@@ -63,7 +63,7 @@ def fit_toxicity(
     labelled: DataFrame,
     max_rows: int = 200_000,
     max_bytes: int = 32 * 2**20,
-    landmarks: int = 1024,
+    landmarks: int = 768,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from rows of ``doc_id``, ``text`` and ``label`` (1 for toxic), each a sentence or a whole text.
@@ -72,11 +72,15 @@ def fit_toxicity(
     count once. If no word tells toxic texts from clean ones, as in an empty table, all texts get the same
     score: the smoothed share of toxic rows.
     """
-    rows = bounded_sample(labelled, max_rows, max_bytes).toArrow().sort_by([("checksum", "ascending"), ("row", "ascending")])
+    rows = bounded_sample(labelled, max_rows, max_bytes).toArrow()
+    rows = rows.sort_by([("checksum", "ascending"), ("row", "ascending")])
     sample = _Sample.of(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
     scorer = _fit_scorer(sample, kernel, landmarks)
     margins = scorer.margins(sample.vocabulary.tolist()).astype(np.float32)[sample.words]
-    return ToxicityModel(scorer, _fit_logistic(_worst_margins(margins, sample.bounds), sample.is_toxic))
+    worst = _worst_margins(margins, sample.bounds)
+    # In short sentences several ranks are the same word. Only the first of them may get weight.
+    is_new = ~pd.Index([feature.tobytes() for feature in worst.T]).duplicated()
+    return ToxicityModel(scorer, _fit_logistic(worst * is_new, sample.is_toxic))
 
 
 def _spelled_words(texts: pa.Array) -> tuple[pa.DictionaryArray, Words]:
@@ -177,28 +181,32 @@ def _witnesses(sample: _Sample, merit: np.ndarray) -> np.ndarray:
 def _fit_scorer(sample: _Sample, kernel: SubsequenceKernel, landmarks: int) -> WordScorer:
     """Alternate between fitting the machine and letting it pick each sentence's word anew."""
     clean, toxic = sample.text_counts(np.arange(len(sample.vocabulary)))
-    has_features = np.fromiter(map(len, sample.vocabulary), np.int64) + 2 >= min(kernel.lengths)
+    has_features = np.fromiter(map(len, sample.vocabulary), np.int64) + 2 >= kernel.length
     positives = _witnesses(sample, _telling_words(sample, clean, toxic) * has_features)
     if not len(positives):
         return WordScorer(kernel, pd.Index([], dtype=np.int64), np.zeros(0), CLEAN_MARGIN)
 
-    candidates = np.flatnonzero((clean >= toxic) & has_features)
-    negatives = _top(candidates, clean, landmarks)
-    urgency = clean
-    for _ in range(MINING_PASSES):
-        positives = _top(positives, toxic, 2 * landmarks)
-        chosen = positives[: landmarks // 2]
+    def fitted(urgency: np.ndarray) -> WordScorer:
+        witnesses = _top(positives, toxic, 2 * landmarks)
+        chosen = witnesses[: landmarks // 2]
         chosen = np.append(chosen, _top(negatives, urgency, landmarks - len(chosen)))
         nystrom = NystromMap(kernel, sample.vocabulary[chosen].tolist())
-        points = nystrom.coordinates(sample.vocabulary[np.append(positives, negatives)].tolist())
-        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        costs = SVM_COST * np.log1p(np.append(toxic[positives], clean[negatives]))
-        scorer = nystrom.scorer(*fit_svm(points, signs, costs))
-
-        margins = scorer.margins(sample.vocabulary.tolist())
+        points = nystrom.coordinates(sample.vocabulary[np.append(witnesses, negatives)].tolist())
+        signs = np.repeat([1.0, -1.0], [len(witnesses), len(negatives)])
+        costs = SVM_COST * np.log1p(np.append(toxic[witnesses], clean[negatives]))
+        return nystrom.scorer(*fit_svm(points, signs, costs))
+
+    contenders = np.flatnonzero(has_features)
+    negatives = _top(contenders[(clean >= toxic)[contenders]], clean, landmarks)
+    scorer, margins = fitted(clean), np.full(len(clean), CLEAN_MARGIN)
+    for _ in range(MINING_PASSES):
+        margins[contenders] = scorer.margins(sample.vocabulary[contenders].tolist())
         urgency = (margins - CLEAN_MARGIN) * np.log1p(clean)
-        negatives = np.union1d(negatives, _top(candidates, urgency, landmarks))
+        negatives = np.union1d(negatives, _top(contenders[(clean >= toxic)[contenders]], urgency, landmarks))
         positives = np.union1d(positives, _witnesses(sample, margins * (toxic > clean)))
+        # Words far on the clean side will not become support vectors, and need not be scored again.
+        contenders = _top(contenders, margins, max(len(contenders) // 3, 4 * landmarks))
+        scorer = fitted(urgency)
     return scorer
 
 
@@ -216,7 +224,10 @@ def _worst_margins(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(features: np.ndarray, is_positive: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
-    """Logistic regression on Platt's smoothed targets, by damped Newton steps."""
+    """Logistic regression on Platt's smoothed targets, by damped Newton steps.
+
+    A feature that gets a negative weight is left out, so that a worse word can never lower a score.
+    """
     positives = np.count_nonzero(is_positive)
     targets = np.where(is_positive, (positives + 1) / (positives + 2), 1 / (len(is_positive) - positives + 2))
     weights = np.zeros(features.shape[1])
@@ -224,4 +235,7 @@ def _fit_logistic(features: np.ndarray, is_positive: np.ndarray, ridge: float =
         chance = logistic(features @ weights)
         curvature = features.T * (chance * (1 - chance)) @ features + ridge * np.eye(len(weights))
         weights -= 0.5 * np.linalg.solve(curvature, features.T @ (chance - targets) + ridge * weights)
+    if weights[1:].min() < 0:
+        is_kept = np.arange(len(weights)) != 1 + weights[1:].argmin()
+        return _fit_logistic(features * is_kept, is_positive, ridge, steps)
     return weights
