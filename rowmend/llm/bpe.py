@@ -50,16 +50,18 @@ class BpeTokenizer:
             model["type"] != "BPE"
             or config["decoder"]
             or any(map(model.get, _UNSUPPORTED_MODEL_OPTIONS))
-            or any(any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)) or re.search(r"\s", token["content"]) for token in added)
+            or any(token.get(option) for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS)
+            or any(re.search(r"\s", token["content"]) for token in added)
             or _word_splitter(splitter)(" a\t\n\v\f\r b ") != ["a", "b"]
         ):
             raise ValueError(f"{path} is not a plain BPE that drops white space and has no decoder")
         ids = model["vocab"] | {token["content"]: token["id"] for token in added}
         names = {number: token for token, number in ids.items()}
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         return cls(
             tokens=[names.get(number) for number in range(max(names) + 1)],
-            rules=np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3),
+            rules=np.array(rules, np.int32).reshape(-1, 3),
             word_end=model.get("end_of_word_suffix") or "",
             added_tokens={token["content"]: token["id"] for token in added},
             splitter=splitter,

@@ -60,8 +60,8 @@ def rotate_perspectives(
     seen = seen.withColumn("perspective", F.explode_outer("participants"))
 
     is_own = F.col("speaker").eqNullSafe(F.col("perspective"))
-    name = template.defused(F.translate("speaker", "\r\n", "  "))
-    role = F.when(is_own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit(template.named_user), name))
+    user = F.concat(F.lit(template.named_user), template.defused(F.translate("speaker", "\r\n", "  ")))
+    role = F.when(is_own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(user)
     spoken = F.concat(template.defused(F.col("text")), F.lit(template.end))
     example = ["dialogue", "part", "perspective"]
     rendered = seen.select(
@@ -71,13 +71,14 @@ def rotate_perspectives(
         F.when(is_own, F.length(spoken)).alias("trained"),
     )
     so_far = Window.partitionBy(*example).orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    loss_span = F.expr("IF(trained IS NULL, NULL, struct(end - trained AS start, end))")
     return (
         rendered.withColumn("end", F.sum(F.length("rendered")).over(so_far).cast("int") - 1)
         .groupBy(*example)
         .agg(
             F.count("*").alias("n_turns"),
             F.expr("array_join(sort_array(collect_list(struct(end, rendered))).rendered, '') AS text"),
-            F.expr("sort_array(collect_list(struct(end - trained AS start, end)) FILTER (WHERE trained > 0)) AS loss_spans"),
+            F.sort_array(F.collect_list(loss_span)).alias("loss_spans"),
         )
         .select("dialogue.conv_id", "part", "perspective", "n_turns", "text", "loss_spans")
     )

@@ -65,7 +65,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `with_benchmark_hits` finds nothing, with their own columns only."""
     found = spare_name(docs, "_found")
-    return _with_hits(docs, benchmark, fields, window, automaton_bytes, found).where(column(found, "n_hit") == 0).drop(found)
+    scanned = _with_hits(docs, benchmark, fields, window, automaton_bytes, found)
+    return scanned.where(column(found, "n_hit") == 0).drop(found)
 
 
 def _with_hits(
@@ -85,8 +86,8 @@ def _with_hits(
     if parts == 1:
         return scan(docs, 0, nothing)
     with Scratch() as scratch:
-        hits = [scan(docs.select("doc_id", "text"), part, nothing).select(*row_key(), f"{into}.*") for part in range(1, parts)]
-        hits = [scratch.save(part.where("n_hit > 0").distinct()).rows for part in hits]
+        scans = (scan(docs.select("doc_id", "text"), part, nothing) for part in range(1, parts))
+        hits = [scratch.save(rows.select(*row_key(), f"{into}.*").where("n_hit > 0").distinct()).rows for rows in scans]
         united = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids")]
         earlier = save(reduce(DataFrame.unionByName, hits).groupBy(*ROW_KEY).agg(*united)).rows
     entry = spare_name(docs, "_earlier")
@@ -119,8 +120,7 @@ class _Scanner:
         ends, patterns = np.searchsorted(spaces, matches[0::2]), matches[1::2]
         is_hit = covered_by(ends - self._lengths[patterns], ends, len(words))
 
-        earlier_words = pc.struct_field(earlier, "hit_words")
-        is_hit[words.bounds[pc.list_parent_indices(earlier_words).to_numpy()] + earlier_words.flatten().to_numpy()] = True
+        is_hit[words.numbers(pc.struct_field(earlier, "hit_words"))] = True
         item_ids = [set(ids or ()) for ids in pc.struct_field(earlier, "item_ids").to_pylist()]
         owners, places = words.places()
         for owner, pattern in set(zip(owners[ends - 1].tolist(), patterns.tolist())):
@@ -138,5 +138,6 @@ def _normalised(words: Words) -> tuple[str, np.ndarray]:
     """
     is_last = np.zeros(len(words), bool)
     is_last[words.bounds[1:][words.counts > 0] - 1] = True
-    data, bounds = unpack(pc.binary_join_element_wise(" ", words.strings(), pc.if_else(is_last, _TEXT_END, ""), ""), np.uint8)
+    spaced = pc.binary_join_element_wise(" ", words.strings(), pc.if_else(is_last, _TEXT_END, ""), "")
+    data, bounds = unpack(spaced, np.uint8)
     return data.tobytes().decode("latin-1"), bounds

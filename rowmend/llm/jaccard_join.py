@@ -71,8 +71,8 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> Saved:
     similarity = Similarity(percent)
     with Scratch() as scratch:
         suspects = _suspects(docs.select("doc_id", "text"), shingle_words, similarity, scratch)
-        equal_sets = suspects.groupBy("digest").agg(F.min("number").alias("node"), F.first("shingles").alias("shingles"))
-        nodes = scratch.save(equal_sets).rows
+        equal_sets = suspects.groupBy("digest")
+        nodes = scratch.save(equal_sets.agg(F.min("number").alias("node"), F.first("shingles").alias("shingles"))).rows
         parents = _components(nodes.select("node", "shingles"), similarity, scratch)
 
         roots = _with_group(nodes.select("digest", "node"), parents)

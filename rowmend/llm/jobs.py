@@ -98,8 +98,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and give the digest of each document's remaining words."""
     cut = with_repeated_passages(_documents(Workspace(spark, data_dir)), window=35)
-    # A lone space, by far the most common gap, is left alone.
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    other_than_one_space = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), other_than_one_space, " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
 
 

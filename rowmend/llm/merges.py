@@ -28,7 +28,7 @@ class Merges:
         self._merged = merged.tolist()
         self._made_at, self._left, self._right = np.full((3, vocabulary_size), -1)
         self._made_at[merged], self._left[merged], self._right[merged] = ranks, left, right
-        if np.any(self._made_at[merged] != ranks) or np.any(np.maximum(self._made_at[left], self._made_at[right]) >= ranks):
+        if np.any((self._made_at[merged] != ranks) | (self._made_at[left] >= ranks) | (self._made_at[right] >= ranks)):
             raise ValueError("each token must be made by one merge, of tokens that were made before it")
         self._build_trie(rules[self.are_compatible(left, right, before=ranks)])
 

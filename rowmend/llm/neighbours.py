@@ -59,9 +59,9 @@ def nearest_neighbours(
         for size in pc.list_value_length(block["embedding"]).unique().to_pylist():
             ids, points = _of_size(shard, size)
             if len(ids):
-                forest = _Forest(ids, points, np.random.default_rng(seed).standard_normal((size, trees * HASH_BITS), np.float32))
+                planes = np.random.default_rng(seed).standard_normal((size, trees * HASH_BITS), np.float32)
                 wanted = max(MIN_CANDIDATES, 2 * count, math.ceil(candidate_share * len(ids)))
-                found += forest.nearest(*_of_size(block, size), count, wanted)
+                found += _Forest(ids, points, planes).nearest(*_of_size(block, size), count, wanted)
         return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
     indexed = _dealt(vectors, "shard", shards, "block", blocks)
@@ -88,7 +88,8 @@ class _Forest:
 
     def nearest(self, ids: np.ndarray, points: np.ndarray, count: int, wanted: int) -> Iterator[pa.RecordBatch]:
         for part in _parts(len(ids)):
-            for query_id, point, norm, strings in zip(ids[part], points[part], _norms(points[part]), self._strings(points[part])):
+            asked = points[part]
+            for query_id, point, norm, strings in zip(ids[part], asked, _norms(asked), self._strings(asked)):
                 rows = self._candidates(strings, wanted)
                 rows = rows[self._ids[rows] != query_id]
                 scores = np.einsum("ij,j->i", self._points[rows], point) / (self._norms[rows] * norm)
@@ -96,7 +97,8 @@ class _Forest:
                 yield pa.record_batch([np.full(len(best), query_id), self._ids[rows[best]], scores[best]], _FOUND)
 
     def _strings(self, points: np.ndarray) -> np.ndarray:
-        bits = np.packbits(points.astype(np.float32) @ self._planes > 0, axis=1).reshape(len(points), -1, HASH_BITS // 8)
+        bits = np.packbits(points.astype(np.float32) @ self._planes > 0, axis=1)
+        bits = bits.reshape(len(points), -1, HASH_BITS // 8)
         tree_numbers = np.broadcast_to(np.arange(bits.shape[1], dtype=np.uint8)[:, None], (*bits.shape[:2], 1))
         return np.ascontiguousarray(np.concatenate([tree_numbers, bits], axis=2)).view(">u8")[:, :, 0].astype(np.uint64)
 

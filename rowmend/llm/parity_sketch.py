@@ -83,7 +83,7 @@ class Similarity:
         return max(0.2, 2 * SPARE_BLOCKS * 100 * (100 - self.percent) / self.percent**2)
 
     def blocks(self, sets: ShingleSets) -> dict[str, np.ndarray]:
-        """The non-empty blocks of each set's sketch, in its own band and in the one below if it can have partners there.
+        """The non-empty blocks of each set's sketch, in its own band and, if partners can be there, the one below.
 
         The columns are the ``owner`` set, the ``band``, the block's ``place`` and its ``key``, the set's ``slack``
         in that band, and how many of its blocks a partner has ``in_common`` with it at least.
@@ -95,7 +95,8 @@ class Similarity:
         visiting = own[sizes[own] * self.percent <= top_below[own] * 100]
         owner = np.concatenate([own, visiting])
         band = np.concatenate([bands[own], bands[visiting] - 1])
-        slack = np.concatenate([sizes[own] * rest // self.percent, (sizes + top_below)[visiting] * rest // (100 + self.percent)])
+        slack_below = (sizes + top_below) * rest // (100 + self.percent)
+        slack = np.concatenate([sizes[own] * rest // self.percent, slack_below[visiting]])
 
         hashes = sets.hashes[ranges(sets.bounds[owner], sizes[owner])]
         sketch = np.repeat(np.arange(len(owner)), sizes[owner])

@@ -44,7 +44,8 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
 
     def of_bytes(kind: bytes, ordinary: float) -> np.ndarray:
         found = np.flatnonzero(np.frombuffer(words.data.translate(kind), bool))
-        return (np.diff(np.searchsorted(found, words.text_bounds)) + ordinary * _PRIOR_WORDS * _ORDINARY_WORD_BYTES) / byte_count
+        counts = np.diff(np.searchsorted(found, words.text_bounds))
+        return (counts + ordinary * _PRIOR_WORDS * _ORDINARY_WORD_BYTES) / byte_count
 
     def of_words(counts: np.ndarray, ordinary: float) -> np.ndarray:
         return (counts + ordinary * _PRIOR_WORDS) / word_count
@@ -152,7 +153,8 @@ def fit_quality(labelled: DataFrame, max_rows: int = 50_000) -> QualityModel:
     statistics = sample["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     is_good = sample["label"].to_numpy() == 1
     choices = product(POOLING_CHOICES, SPHERING_CHOICES)
-    return QualityModel.of(statistics, is_good, *min(choices, key=lambda choice: _validation_error(statistics, is_good, *choice)))
+    shrinkage = min(choices, key=lambda choice: _validation_error(statistics, is_good, *choice))
+    return QualityModel.of(statistics, is_good, *shrinkage)
 
 
 def _validation_error(statistics: np.ndarray, is_good: np.ndarray, pooling: float, sphering: float) -> float:

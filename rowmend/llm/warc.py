@@ -82,10 +82,11 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: d
 
 
 def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk table of rows of ``record_id``, ``headers`` and ``block``. An empty or null block is one empty chunk."""
+    """The chunk table of rows of ``record_id``, ``headers`` and ``block``. An empty or null block is one chunk."""
+    last_chunk = f"CAST(greatest(length(block) - 1, 0) DIV {chunk_bytes:d} AS int)"
     return (
         records.selectExpr("record_id", "headers", "coalesce(block, X'') AS block")
-        .selectExpr("*", f"explode(sequence(0, CAST(greatest(length(block) - 1, 0) DIV {chunk_bytes:d} AS int))) AS chunk_no")
+        .selectExpr("*", f"explode(sequence(0, {last_chunk})) AS chunk_no")
         .selectExpr(
             "record_id",
             "chunk_no",
@@ -182,7 +183,8 @@ def payload_index(chunks: DataFrame) -> DataFrame:
             F.struct("bytes_so_far", "sha1_so_far").alias("block"),
         )
     ).rows
-    originals = records.where("record_type = 'response'").groupBy("record_id").agg(F.max(F.struct("page_id", "block")).alias("last"))
+    responses = records.where("record_type = 'response'")
+    originals = responses.groupBy("record_id").agg(F.max(F.struct("page_id", "block")).alias("last"))
     block = "IF(record_type = 'revisit', original.last.block, block)"
     return look_up(records, originals, {"original_id": "record_id"}, "original").selectExpr(
         "record_id",
@@ -208,4 +210,5 @@ def _copy_record(first: dict, rows: Iterator[dict], archive: ArchiveWriter) -> N
 
 def _record_id(identity: str) -> Column:
     """Sixteen bytes as a name-based UUID."""
-    return F.regexp_replace(F.lower(F.hex(identity)), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    digits = F.lower(F.hex(identity))
+    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -40,8 +40,9 @@ class ArchiveWriter:
         """Control characters in a header are percent-encoded, so that no value can start a line of its own."""
         lines = [f"{name}: {value}" for name, value in headers.items() if name.lower() != "content-length"]
         lines = [re.sub(r"[\x00-\x1f\x7f]", lambda found: quote(found[0]), line) for line in lines]
+        head = "\r\n".join([*lines, f"Content-Length: {length}", "", ""])
         self._member = zlib.compressobj(self._level, wbits=zlib.MAX_WBITS | 16)
-        self._put(self._member.compress(VERSION_LINE + "\r\n".join([*lines, f"Content-Length: {length}", "", ""]).encode()))
+        self._put(self._member.compress(VERSION_LINE + head.encode()))
         self.missing = length
 
     def write(self, data: bytes) -> None:

@@ -49,6 +49,11 @@ class Words:
         texts = owners_of(self.bounds)
         return texts, np.arange(len(self)) - self.bounds[texts]
 
+    def numbers(self, places: pa.ListArray) -> np.ndarray:
+        """The words at the positions that are listed for each text. A null list is empty."""
+        sizes = pc.list_value_length(places).fill_null(0).to_numpy()
+        return np.repeat(self.bounds[:-1], sizes) + places.flatten().to_numpy()
+
     def strings(self) -> pa.StringArray:
         return pack(np.frombuffer(self.data, np.uint8)[self.is_inside], bounds_of(self.ends - self.starts), pa.string())
 
