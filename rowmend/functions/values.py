@@ -12,6 +12,11 @@ from rowmend.errors import SchemaMismatchError
 from rowmend.functions.names import quote
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
+_FLOATING = (T.FloatType, T.DoubleType)
+
+_NUMBER = r"(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?"
+_WHOLE_DAY = r"\A\s*+[+-]?[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}(?:[ T]00:00(?::00(?:\.0*+)?)?)?\s*+\z"
+_BELOW_A_MICROSECOND = r"\.[0-9]{6}0*+[1-9]"
 
 # Spark shows bounded text as a plain string, and notes the declared type in the column's metadata.
 _DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
@@ -86,8 +91,8 @@ def price_sum(price: Column) -> Column:
 def checked_cast(value: Column, given: T.DataType, wanted: T.DataType, name: str) -> Column:
     """Cast ``value``, failing the job by column ``name`` on a value that ``wanted`` cannot hold.
 
-    Overflow, unreadable text and a lost fraction all fail, whether or not the session is in ANSI
-    mode. The message leaves the value out, as it may be confidential. Struct fields are matched by
+    Overflow, lost digits and text that is not read to its end all fail, whether or not the session is
+    in ANSI mode. The message leaves the value out, as it may be confidential. Struct fields are matched by
     name, where a plain cast would match them by position.
     """
     if given.simpleString() == wanted.simpleString():
@@ -119,13 +124,32 @@ def _only_if(fits: Column, value: Column, name: str, type_name: str) -> Column:
 
 def _survives(value: Column, cast: Column, given: T.DataType, wanted: T.DataType) -> Column:
     if isinstance(given, T.StringType):
-        if isinstance(wanted, T.DecimalType):
-            return cast.cast("double") == value.try_cast("double")
-        return cast.isNotNull()
-    if isinstance(wanted, (T.FloatType, T.DoubleType)):
-        infinity = float("inf")
-        return (F.abs(cast) != infinity) | (F.abs(value.try_cast("double")) == infinity)
-    return cast.try_cast(given) == value
+        return cast.isNotNull() & _text_survives(value, cast, wanted)
+    if not isinstance(wanted, _FLOATING):
+        return cast.try_cast(given) == value
+    if isinstance(given, T.FractionalType):
+        # 0.1 is not exactly a float, but the nearest float prints as 0.1.
+        return (cast.try_cast(given) == value) | (cast.cast("string").try_cast(given) == value)
+    return (cast.try_cast(given) == value) & (cast < 2.0**63)
+
+
+def _text_survives(text: Column, cast: Column, wanted: T.DataType) -> Column:
+    """Whether Spark's lenient parser has dropped nothing that the text says."""
+    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, part) for part in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    match wanted:
+        case T.DecimalType(scale=scale):
+            return (digits == 0) | (digits - F.length(whole) - scale <= F.coalesce(exponent.try_cast("long"), F.lit(0)))
+        case T.FloatType() | T.DoubleType():
+            number, integer = text.try_cast("double"), text.try_cast("long")
+            in_range = (digits == 0) | ((number != 0) & (F.abs(number) != float("inf")))
+            is_exact = F.when(integer.isNull(), _survives(number, cast, T.DoubleType(), wanted))
+            return in_range & F.coalesce(is_exact, _survives(integer, cast, T.LongType(), wanted))
+        case T.DateType():
+            return text.rlike(_WHOLE_DAY)
+        case T.TimestampType() | T.TimestampNTZType():
+            return ~text.rlike(_BELOW_A_MICROSECOND)
+    return F.lit(True)
 
 
 def _nested_cast(value: Column, given: T.DataType, wanted: T.DataType, name: str) -> Column:

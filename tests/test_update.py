@@ -111,7 +111,15 @@ def test_unfit_update_is_refused_by_name_before_any_work(spark, schema, options,
         ("string", "int", 7, "7"),
         ("decimal(5,2)", "double", 0.1, Decimal("0.10")),
         ("decimal(5,2)", "string", "1.5", Decimal("1.50")),
+        ("decimal(5,2)", "string", "1230e-3", Decimal("1.23")),
+        ("decimal(38,2)", "string", "12345678901234567.890", Decimal("12345678901234567.89")),
         ("float", "double", 0.5, 0.5),
+        ("float", "string", "0.1", pytest.approx(0.1)),
+        ("float", "int", 16_777_216, 16_777_216),
+        ("double", "decimal(38,18)", Decimal("0.1"), 0.1),
+        ("double", "string", "-0.00", 0),
+        ("double", "string", "Infinity", float("inf")),
+        ("date", "string", "2025-2-8 00:00:00", date(2025, 2, 8)),
         ("date", "string", "2025-02-28", date(2025, 2, 28)),
         ("array<int>", "array<bigint>", [1, None], [1, None]),
         ("map<int,int>", "map<string,bigint>", {"1": 2}, {1: 2}),
@@ -135,7 +143,17 @@ def test_values_and_keys_take_the_stored_type(spark, stored_type, offered_type,
         ("int", "double", float("nan")),
         ("decimal(5,2)", "decimal(12,2)", Decimal("1000.00")),
         ("decimal(5,2)", "string", "1.234"),
+        ("decimal(38,2)", "string", "12345678901234567.891"),
+        ("decimal(5,2)", "string", "1e-3"),
         ("float", "double", 1e300),
+        ("float", "int", 16_777_217),
+        ("float", "string", "16777217"),
+        ("double", "bigint", 2**63 - 1),
+        ("double", "string", "1e400"),
+        ("double", "string", "1e-400"),
+        ("date", "string", "2025-01-02 junk"),
+        ("date", "string", "2025-01"),
+        ("timestamp", "string", "2025-01-02 03:04:05.1234567"),
         ("date", "timestamp_ntz", datetime(2025, 1, 1, 12)),
         ("array<int>", "array<bigint>", [2**40]),
     ],
