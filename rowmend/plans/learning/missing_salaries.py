@@ -1,46 +1,54 @@
 """Estimating missing salaries from what an employee's job is.
 
-Pay scales multiply, so the model is a ridge regression on the logarithm of the salary. Its size is
-fixed, and each fit is solved exactly from sums that one pass over the records collects.
+Pay scales multiply, so the logarithm of the salary is modelled as a few trends plus one effect for each job
+family, grade, site and department. They are fitted in turn, each to what the others leave unexplained. The
+effects stay in DataFrames, so there may be any number of categories.
 """
 
 import math
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmend.operators.evaluation import cached
+from rowmend.operators.lookup import look_up
 from rowmend.plans.learning.holdout import in_held_out_share
 from rowmend.plans.workspace import Workspace
+from rowmend.sources.staging import stage
 
 MAX_SALARY = 2**31 - 1
 
-MODEL_CATEGORIES = 1_000
-"""The most frequent categories get a coefficient of their own. Rarer and unseen ones share the baseline."""
+CATEGORIES = ("job_family", "grade", "site", "department")
+"""Those with few values come first, so that small groups do not claim what large ones explain."""
+
+TRENDS = ("1", "workload", "has_workload", "hired", "has_hire_date", "level")
+
 PRIOR_ROWS = 0.25
-"""The ridge penalty, as a number of imagined rows in which a category has no effect."""
+"""The ridge penalty, as a number of imagined rows in which a category or trend has no effect."""
 
-# A tenfold salary would tilt the fit. So it is repeated with less weight on the records that it misses:
-# one that is off by this logarithm counts half.
-TOLERATED_MISS = 0.2
-REFITS = 2
+TOLERATED_MISSES = (1.0, 0.2)
+"""A tenfold salary would tilt the fit. So in each sweep, a record that is off by this logarithm counts half."""
 
 
-def impute_salaries(records: DataFrame) -> DataFrame:
+def impute_salaries(records: DataFrame, staging: str | None = None) -> DataFrame:
     """Predict every record's salary, and use the prediction where the salary is null.
 
     The model learns from the records with a positive salary, except those marked ``held_out``,
-    which show how far off it is.
+    which show how far off it is. A category that it has not seen has no effect.
     """
-    paid = F.coalesce(F.col("salary") > 0, F.lit(False))
-    described = _with_features(records).withColumn("held_out", paid & in_held_out_share("record_id"))
-    examples = described.where(paid & ~F.col("held_out")).withColumn("label", F.log("salary"))
+    fitted = stage(_with_features(records), staging)
+    weight = "IF(label IS NULL, NULL, 1D)"
+    for tolerated in TOLERATED_MISSES:
+        rows = _with_trends_fitted(fitted.read(), weight)
+        weight = f"1 / (1 + pow((label - prediction) / {tolerated}D, 2))"
+        for category in CATEGORIES:
+            earlier, fitted = fitted, stage(_with_effect_fitted(rows, category, weight), staging)
+            earlier.discard()
+            rows = fitted.read()
     in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(MAX_SALARY - 1)))
     predicted = F.rint(F.exp(in_range)).cast("int")
-    return _with_prediction(described, examples).select(
+    return rows.select(
         "record_id",
         F.coalesce("salary", predicted).alias("salary"),
         F.isnull("salary").alias("imputed"),
@@ -50,53 +58,48 @@ def impute_salaries(records: DataFrame) -> DataFrame:
 
 
 def _with_features(records: DataFrame) -> DataFrame:
-    """Categories, and trends that reach unseen values. Trends are clipped, so that no odd value can tilt them."""
+    """Trends are clipped, so that no odd value can tilt them. In a struct, null is a category like any other."""
+    paid = F.coalesce(F.col("salary") > 0, F.lit(False))
+    held_out = paid & in_held_out_share("record_id")
     workload = F.when(F.col("fte").between(0.01, 2), F.log("fte"))
     hired = F.least(F.greatest((F.year("hire_date") - 2010) / 10, F.lit(-6)), F.lit(6))
-    grade = F.when(F.col("grade").between(0, 100), F.col("grade"))
-    labels = _categories(
-        job_family=F.col("job_family"),
-        grade=F.col("grade"),
-        site=F.col("site"),
-        department=F.col("department"),
-        workload_known=workload.isNotNull(),
-        hire_date_known=F.isnotnull("hire_date"),
-    )
     return records.select(
         "record_id",
         "salary",
-        labels.alias("categories"),
+        held_out.alias("held_out"),
+        F.when(paid & ~held_out, F.log("salary")).alias("label"),
+        F.lit(0.0).alias("prediction"),
         F.coalesce(workload, F.lit(0)).alias("workload"),
+        workload.isNotNull().cast("int").alias("has_workload"),
         F.when(F.isnull("hire_date"), 0).otherwise(hired).alias("hired"),
-        F.coalesce(grade, F.lit(0)).alias("grade"),
+        F.isnotnull("hire_date").cast("int").alias("has_hire_date"),
+        F.when(F.col("grade").between(0, 100), F.col("grade")).otherwise(0).alias("level"),
+        *[F.struct(name).alias(name) for name in CATEGORIES],
+        *[F.lit(0.0).alias(f"{name}_effect") for name in CATEGORIES],
     )
 
 
-def _categories(**values: Column) -> Column:
-    """An array of ``name=value`` labels, in which null is a category of its own."""
-    return F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()])
-
-
-def _with_prediction(described: DataFrame, examples: DataFrame) -> DataFrame:
-    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return described.withColumn("prediction", F.lit(lowest or 0.0))
-    stages = [
-        CountVectorizer(inputCol="categories", outputCol="encoded", vocabSize=MODEL_CATEGORIES, binary=True),
-        VectorAssembler(inputCols=["encoded", "workload", "hired", "grade"], outputCol="features"),
-    ]
-    encoder = Pipeline(stages=stages).fit(examples)
-    with cached(encoder.transform(examples).select("features", "label")) as encoded:
-        return _robust_fit(encoded, count).transform(encoder.transform(described))
-
-
-def _robust_fit(examples: DataFrame, count: int) -> LinearRegressionModel:
-    learner = LinearRegression(solver="normal", weightCol="weight", regParam=PRIOR_ROWS / count, standardization=False)
-    weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / TOLERATED_MISS) ** 2)
-    model = learner.fit(examples.withColumn("weight", F.lit(1.0)))
-    for _ in range(REFITS):
-        model = learner.fit(model.transform(examples).withColumn("weight", weight).drop("prediction"))
-    return model
+def _with_trends_fitted(rows: DataFrame, weight: str) -> DataFrame:
+    """Add to the prediction a ridge regression of its misses on the trends, solved from one row of sums."""
+    terms = [*TRENDS, "(label - prediction)"]
+    products = [f"coalesce(sum({weight} * {a} * {b}), 0)" for a, b in combinations_with_replacement(terms, 2)]
+    sums = np.zeros((len(terms), len(terms)))
+    sums[np.triu_indices(len(terms))] = rows.selectExpr(*products).first()
+    sums += np.triu(sums, 1).T
+    penalty = np.diag([1e-9] + [PRIOR_ROWS] * (len(TRENDS) - 1))
+    slopes = np.linalg.solve(sums[:-1, :-1] + penalty, sums[:-1, -1]).tolist()
+    trends = [slope * F.expr(term) for slope, term in zip(slopes, TRENDS)]
+    return rows.withColumn("prediction", sum(trends, start=F.col("prediction")))
+
+
+def _with_effect_fitted(rows: DataFrame, category: str, weight: str) -> DataFrame:
+    """Replace the category's effects by the smoothed mean of what the prediction misses without them."""
+    old = f"{category}_effect"
+    mean_miss = f"sum({weight} * (label - prediction + {old})) / (sum({weight}) + {PRIOR_ROWS}D) AS effect"
+    effects = rows.where("label IS NOT NULL").groupBy(category).agg(F.expr(mean_miss))
+    new = F.coalesce("_fitted.effect", F.lit(0.0))
+    refitted = {"prediction": F.col("prediction") - F.col(old) + new, old: new}
+    return look_up(rows, effects, [category], "_fitted").withColumns(refitted).drop("_fitted")
 
 
 def impute_null_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,22 @@ def test_salary_estimates_beat_the_median_on_held_out_records_they_never_saw(spa
     assert rows_of(impute_salaries(altered).drop("salary")) == rows_of(result.drop("salary"))
 
 
+def test_estimates_learn_from_any_number_of_departments(spark):
+    records = spark.range(40_000).selectExpr(
+        "id AS record_id",
+        "CAST(id % 5000 AS STRING) AS department",
+        "CAST(30000 + pmod(hash(department), 90000) AS INT) AS salary",
+        "int(NULL) AS grade",
+        "double(NULL) AS fte",
+        "date(NULL) AS hire_date",
+        *[f"'same' AS {name}" for name in ("job_family", "site")],
+    )
+    errors = impute_salaries(records).where("held_out").selectExpr(
+        "median(abs(salary - predicted_salary)) / median(abs(salary - 75000))"
+    )
+    assert errors.first()[0] < 0.1
+
+
 def test_estimates_are_not_tilted_by_many_tenfold_salaries(spark):
     records = spark.range(600).selectExpr(
         "id AS record_id",
