@@ -1,5 +1,6 @@
 """Keeping costly work from being done more than once."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,3 +27,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def joins_by_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark plans the last join of ``rows`` as a broadcast, which leaves the other side where it is."""
+    last_join = re.search(r"^\W*(\w+Join) ", rows._jdf.queryExecution().sparkPlan().toString(), re.MULTILINE)
+    return not last_join or last_join[1].startswith("Broadcast")

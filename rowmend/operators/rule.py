@@ -82,6 +82,12 @@ class UpdateRule:
     def multiplies_rows(self) -> bool:
         return self.on_duplicate is OnDuplicate.FAN_OUT
 
+    @property
+    def only_fills(self) -> bool:
+        """Whether a row without a null in the changing columns is sure to stay as it is."""
+        modes = {self.column_modes.get(name, self.mode) for name in self.columns or [None]}
+        return modes | set(self.column_modes.values()) == {Mode.FILL_NULL} and not self.multiplies_rows
+
     def for_winners(self) -> "UpdateRule":
         """The rule for update rows to which its policy for repeated keys has been applied already."""
         return self if self.multiplies_rows else replace(self, on_duplicate=OnDuplicate.ASSUME_UNIQUE, order_by=())

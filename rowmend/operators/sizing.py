@@ -2,7 +2,7 @@
 
 Spark judges an update by the size of its source. A year's feed may boil down to a few megabytes of
 winners, but by the time adaptive execution sees that, it has already shuffled every column of the
-target. So before a large table is rewritten, the winners are written to the shared folder and measured.
+target. So before a large table is rewritten, the winners are staged and measured.
 An executor that is lost during the rewrite then costs no second pass over the feed either.
 """
 
@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowmend.functions.values import byte_size
+from rowmend.operators.evaluation import joins_by_broadcast
+from rowmend.operators.lookup import with_match
 from rowmend.operators.prepare import prepare_update
-from rowmend.operators.rule import UpdateRule
-from rowmend.sources.staging import stage
+from rowmend.operators.rule import OnDuplicate, UpdateRule
+from rowmend.operators.update import can_change, match_updates
+from rowmend.sources.staging import Staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -31,26 +34,51 @@ TASKS_PER_EXECUTOR = 4
 
 
 @contextmanager
-def measured_update(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> Iterator[tuple[DataFrame, UpdateRule]]:
+def measured_update(
+    target: DataFrame, updates: DataFrame, rule: UpdateRule, staging: str | None = None
+) -> Iterator[tuple[DataFrame, UpdateRule]]:
     """An update and a rule with the same effect on ``target``, to be applied and written within the block.
 
-    The winners carry the hint of `join_strategy`. A small target is not worth the extra job, and
-    gets the update as it is.
+    The winners are written under ``staging`` and carry the hint of `join_strategy`. Of a fill, only those
+    count whose key has a null to fill. A small target is not worth the extra job, and gets the update as it is.
     """
-    spark = target.sparkSession
-    if _estimated_bytes(target) < _bytes_setting(spark, LARGE_TARGET_SETTING):
+    if _estimated_bytes(target) < _bytes_setting(target.sparkSession, LARGE_TARGET_SETTING):
         yield updates, rule
         return
     prepared, rule = prepare_update(target, updates, rule)
     prepared = prepared.drop(*set(rule.order_by) - {*rule.keys, *rule.columns})
-    size = Observation()
-    row_bytes = byte_size(F.struct("*"), prepared.schema) + HASH_ENTRY_BYTES
-    with stage(prepared.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes"))) as winners:
-        strategy = join_strategy(spark, size.get["bytes"], keys_repeat=rule.multiplies_rows)
-        log.info("the update takes about %d bytes, and is joined by %s", size.get["bytes"], strategy)
+    if rule.only_fills:
+        prepared = with_match(prepared, target.where(can_change(rule)), rule.keys)
+    staged, strategy = stage_for_join(prepared, staging, keys_repeat=rule.multiplies_rows)
+    with staged as winners:
         yield winners.hint(strategy), rule.for_winners()
 
 
+def stage_for_join(entries: DataFrame, staging: str | None, keys_repeat: bool = False) -> tuple[Staged, str]:
+    """Write ``entries``, and choose their `join_strategy` by the size that they turn out to have."""
+    size = Observation()
+    row_bytes = byte_size(F.struct("*"), entries.schema) + HASH_ENTRY_BYTES
+    staged = stage(entries.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")), staging)
+    strategy = join_strategy(entries.sparkSession, size.get["bytes"], keys_repeat)
+    log.info("%s takes about %d bytes, and is joined by %s", staged.path, size.get["bytes"], strategy)
+    return staged, strategy
+
+
+def plainly_changes_nothing(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> bool:
+    """True if it is cheap to see that the update would leave ``target`` as it is.
+
+    That is so for inline rows if there are none, and for winners that are small. Those are tried on the rule's
+    columns alone, without a shuffle, until the first change.
+    """
+    if updates.isLocal():
+        return updates.isEmpty()
+    is_small = _estimated_bytes(updates) <= _bytes_setting(target.sparkSession, HASH_LIMIT_SETTING)
+    if rule.on_duplicate is not OnDuplicate.ASSUME_UNIQUE or not is_small:
+        return False
+    matches = match_updates(target, updates, rule)
+    return (matches.rows.where(matches.changed) if joins_by_broadcast(matches.rows) else updates).isEmpty()
+
+
 def join_strategy(spark: SparkSession, update_bytes: int, keys_repeat: bool) -> str:
     """The cheapest join in which no executor has to hold more of the update than the limit allows.
 

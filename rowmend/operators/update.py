@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.names import column, spare_name
 from rowmend.functions.values import differs
+from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import look_up, look_up_all
 from rowmend.operators.prepare import prepare_update
 from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
@@ -96,9 +97,27 @@ def match_updates(target: DataFrame, updates: DataFrame, rule: UpdateRule, carry
     return Matches(join(target, prepared, rule.keys, into, keep_layout=True), rule, into)
 
 
+def can_change(rule: UpdateRule) -> Column:
+    """Whether a target row is open to the rule from `bind_rule`: under a fill, only one with a null is."""
+    return reduce(or_, [column(name).isNull() for name in rule.columns]) if rule.only_fills else F.lit(True)
+
+
+def match_open_rows(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> Matches:
+    """Like `match_updates`, but rows that cannot change go around the join, unmatched, if it would shuffle them."""
+    if not rule.only_fills:
+        return match_updates(target, updates, rule)
+    winners, rule = prepare_update(target, updates, rule)
+    matches = match_updates(target, winners, rule.for_winners())
+    if joins_by_broadcast(matches.rows):
+        return matches
+    matches = match_updates(target.where(can_change(rule)), winners, rule.for_winners())
+    rows = matches.rows.unionByName(target.where(~can_change(rule)), allowMissingColumns=True)
+    return Matches(rows, matches.rule, matches.update_column)
+
+
 def apply_update(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> DataFrame:
     """``target`` after the update."""
-    return match_updates(target, updates, rule).result()
+    return match_open_rows(target, updates, rule).result()
 
 
 def patch(target: DataFrame, updates: DataFrame, keys: Sequence[str], **options) -> DataFrame:

@@ -1,5 +1,6 @@
 """Applying a change feed month by month, in runs that can stop and go on at any point."""
 
+import calendar
 import logging
 from datetime import date
 
@@ -11,6 +12,7 @@ from rowmend.operators.duplicates import latest_per_key, with_complete_key
 from rowmend.operators.sizing import measured_update
 from rowmend.operators.update import match_updates
 from rowmend.plans.conventions import EMPLOYEE_KEY, FEED_ORDER, LATEST_SALARY
+from rowmend.plans.protected_table import require_plain_columns
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.inline import inline_rows
 from rowmend.sources.versioned import VersionedTable, VersionSnapshot
@@ -35,8 +37,13 @@ class MonthlySalaryRuns:
         self.winners = winners
         self.staging = staging
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Run, in order, every month of ``feed`` after the last finished one. Pass only complete months."""
+    def catch_up(self, feed: DataFrame, complete_until: date) -> None:
+        """Run, in order, every complete month of ``feed`` after the last finished one.
+
+        ``complete_until`` is the last UTC day of which all arrivals are in the feed. A finished month is never
+        looked at again, so one that ends after that day is left for a later call.
+        """
+        require_plain_columns(self.target.snapshot(), feed, LATEST_SALARY)
         received = F.col("received_at")
         if finished := self._finished():
             _, done_until = utc_month_bounds(date.fromisoformat(max(finished)))
@@ -45,6 +52,9 @@ class MonthlySalaryRuns:
         self.winners.ensure(usable.schema)
         months = feed.groupBy(utc_month(received)).agg(F.count_distinct("update_id"))
         for month, updates in sorted(months.collect()):
+            if month.replace(day=calendar.monthrange(month.year, month.month)[1]) > complete_until:
+                log.info("the month of %s is still open, so its updates wait", month)
+                break
             self._run(month, usable, updates)
 
     def history(self) -> DataFrame:
@@ -72,7 +82,7 @@ class MonthlySalaryRuns:
 
     def _publish(self, before: VersionSnapshot, new_winners: DataFrame, month: date, counts: dict[str, int]) -> None:
         patched = Observation()
-        with measured_update(before.rows, new_winners, LATEST_SALARY.for_winners()) as update:
+        with measured_update(before.rows, new_winners, LATEST_SALARY.for_winners(), self.staging) as update:
             matches = match_updates(before.rows, *update)
             counted = matches.observe(
                 patched,
@@ -85,8 +95,8 @@ class MonthlySalaryRuns:
 
 
 def incremental_patch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patch the employee table's salaries in monthly runs, and report on each run."""
+    """Patch the employee table's salaries in monthly runs over a finished feed, and report on each run."""
     work = Workspace(spark, data_dir)
     runs = MonthlySalaryRuns(work.working_copy("employees"), work.table("salary_winners"), work.staging)
-    runs.catch_up(work.read("employee_updates"))
+    runs.catch_up(work.read("employee_updates"), complete_until=date.max)
     return runs.history()

@@ -80,7 +80,7 @@ def rollback_last_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def revert_earlier_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the wide table's values by mistake, patch them from later updates, and undo only the first run.
 
-    Returns the stored records: what the second run changed stays, and all else is as it was at the start.
+    Returns the stored records: they are what the second run alone would have made of them.
     """
     work = Workspace(spark, data_dir)
     master = work.working_copy("employee_master")
@@ -88,7 +88,7 @@ def revert_earlier_update(spark: SparkSession, data_dir: str) -> DataFrame:
     update_table(master, first_half, replace(LATEST_CHANGE, mode=Mode.REPLACE), work.staging)
     mistake = master.version().number
     update_table(master, second_half, LATEST_CHANGE, work.staging)
-    revert_version(master, mistake, "record_id", EMPLOYEE_VALUES, work.staging)
+    revert_version(master, mistake, "record_id", EMPLOYEE_VALUES, work.staging, [(second_half, LATEST_CHANGE)])
     return master.read().select(*RECORD_SUMMARY)
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowmend.errors import SchemaMismatchError, TableError
-from rowmend.functions.names import Spelling, column, quote
+from rowmend.functions.names import Spelling, column, quote, quoted
 from rowmend.operators.keyring import ColumnKey, column_key
-from rowmend.operators.prepare import prepare_update
+from rowmend.operators.prepare import bind_rule, prepare_update
 from rowmend.operators.protection import protect, unprotect, update_protected
 from rowmend.operators.rule import UpdateRule
 from rowmend.operators.sizing import measured_update
+from rowmend.sources.table import Snapshot
 from rowmend.sources.versioned import VersionedTable, VersionSnapshot
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,8 @@ class ProtectedTable:
             winners, bound = prepare_update(self._plain(before), updates, rule)
             names = [name for name in note["columns"] if name in (*bound.keys, *bound.columns)]
             # Measuring may write the winners, so they go through it encrypted.
-            with measured_update(before.rows, protect(winners, names, key), bound.for_winners()) as (sealed, final):
+            encrypted = protect(winners, names, key)
+            with measured_update(before.rows, encrypted, bound.for_winners(), staging) as (sealed, final):
                 rows = update_protected(before.rows, unprotect(sealed, names, key), final, key, names)
                 self.table.replace_rows(rows, before, staging)
 
@@ -101,6 +103,26 @@ class ProtectedTable:
         return self._found_keys.setdefault((key_id, key.version), key)
 
 
+def require_plain_columns(state: Snapshot, updates: DataFrame, rule: UpdateRule) -> None:
+    """Refuse a plain update that would write clear text into a protected column, or match on one."""
+    if note := _note_of(state):
+        bound = bind_rule(state.rows, updates, rule)
+        if names := [name for name in note["columns"] if name in (*bound.keys, *bound.columns)]:
+            raise TableError(f"column {', '.join(quoted(names))} is encrypted; update it through ProtectedTable")
+
+
+def require_one_key_version(states: Sequence[Snapshot], columns: Sequence[str]) -> None:
+    """Refuse to carry protected ``columns`` between states that are under different key versions."""
+    notes = [_note_of(state) for state in states]
+    names = [name for name in columns if any(name in note.get("columns", ()) for note in notes)]
+    if names and any(note != notes[0] for note in notes):
+        raise TableError(f"column {', '.join(quoted(names))} is encrypted under another key version in that state")
+
+
+def _note_of(state: Snapshot) -> dict:
+    return state.version.notes.get(PROTECTION_NOTE, {}) if isinstance(state, VersionSnapshot) else {}
+
+
 def _protection(notes: dict) -> dict:
     if PROTECTION_NOTE not in notes:
         raise TableError("the table was not created with protected columns")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.names import Spelling, column, quote, quoted
 from rowmend.functions.values import differs
+from rowmend.operators.duplicates import require_unique_keys
 from rowmend.operators.rule import Mode, UpdateRule
 from rowmend.operators.sizing import measured_update
 from rowmend.operators.update import apply_update
+from rowmend.plans.protected_table import require_one_key_version, require_plain_columns
 from rowmend.sources.versioned import VersionedTable, VersionSnapshot
 
 log = logging.getLogger(__name__)
@@ -19,20 +21,36 @@ _RESTORED = "_restored"
 
 
 def revert_version(
-    table: VersionedTable, number: int, row_id: str, columns: Sequence[str], staging: str | None = None
+    table: VersionedTable,
+    number: int,
+    row_id: str,
+    columns: Sequence[str],
+    staging: str | None = None,
+    later_runs: Sequence[tuple[DataFrame, UpdateRule]] = (),
 ) -> None:
     """Publish a new version in which ``columns`` have back the values that version ``number`` replaced.
 
-    A rollback would also undo every later run. Here a value is restored only if it still is what
-    that version made it. ``row_id`` must be unique, and the same in all versions.
+    A rollback would also undo every later run. Here a value is restored only if it still is what that
+    version made it. The table cannot show that a later run stated the same value again, so pass the updates
+    and rules of the ``later_runs``, in order, to keep what they confirmed.
+
+    ``row_id`` must be the same in all versions. It is refused if it repeats, and so are encrypted columns
+    whose key version has changed.
     """
-    before, after = table.snapshot(number - 1).rows, table.snapshot(number).rows
-    row_id, *columns = Spelling(after, "table").of_all([row_id, *columns])
+    earlier, mistaken = table.snapshot(number - 1), table.snapshot(number)
+    row_id, *columns = Spelling(mistaken.rows, "table").of_all([row_id, *columns])
     rule = UpdateRule([row_id], columns, Mode.REPLACE, field_mask=_RESTORED).for_winners()
+    without_mistake = earlier.rows
+    for run in later_runs:
+        require_plain_columns(earlier, *run)
+        without_mistake = apply_update(without_mistake, *run)
 
     def attempt(current: VersionSnapshot) -> None:
-        restorations = _restorations(before, after, current.rows, row_id, columns)
-        with measured_update(current.rows, restorations, rule) as update:
+        require_one_key_version([earlier, mistaken, current], [row_id, *columns])
+        states = [without_mistake, mistaken.rows, current.rows]
+        for rows in states:
+            require_unique_keys(rows, [row_id])
+        with measured_update(current.rows, _restorations(*states, row_id, columns), rule, staging) as update:
             table.replace_rows(apply_update(current.rows, *update), current, staging)
 
     table.retrying(attempt)

@@ -4,18 +4,20 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from rowmend.errors import TableError
-from rowmend.functions.names import column
+from rowmend.functions.names import column, quoted, spare_name
 from rowmend.functions.values import is_among
+from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import without_match
 from rowmend.operators.prepare import bind_rule, conform_update
 from rowmend.operators.rule import Mode, UpdateRule
-from rowmend.operators.sizing import measured_update
-from rowmend.operators.update import Matches, apply_update, match_updates
+from rowmend.operators.sizing import measured_update, plainly_changes_nothing
+from rowmend.operators.update import Matches, apply_update, can_change, match_open_rows, match_updates
 from rowmend.operators.update_sql import apply_update_sql
+from rowmend.plans.protected_table import require_plain_columns
 from rowmend.sources.naming import TableName, open_table
 from rowmend.sources.table import Check, Outcome, Snapshot, Table
 from rowmend.sources.versioned import VersionedTable, VersionSnapshot
@@ -27,8 +29,8 @@ log = logging.getLogger(__name__)
 class UpdateReport:
     """What a published update did.
 
-    The counts are taken by the tasks that write, in the same pass. Spark counts each of those once,
-    however often it has to run them.
+    ``written_rows`` are those of the new state, whether or not their files had to be written again. Under a
+    fill, only rows with a null to fill count as matched. Tasks that are run again do not distort the counts.
     """
 
     table: str
@@ -42,18 +44,26 @@ def update_table(
 ) -> UpdateReport:
     """Apply ``updates`` to a stored table and overwrite it through ``staging``.
 
+    Partitions in which nothing changes keep their files, and so does a table in which nothing does.
     Success is logged with the counts. A failure is logged and raised again.
     """
     table = open_table(updates.sparkSession, target)
 
-    def attempt(before: Snapshot) -> UpdateReport:
-        counts = Observation()
-        with measured_update(before.rows, updates, rule) as update:
-            matches = match_updates(before.rows, *update)
-            table.replace_rows(matches.observe(counts, **_counts(matches)).result(), before, staging, check)
-        return UpdateReport(table.name, **counts.get)
-
-    report = _run(table, attempt)
+    def attempt(before: Snapshot) -> dict[str, int]:
+        require_plain_columns(before, updates, rule)
+        with measured_update(before.rows, updates, rule, staging) as update:
+            if can_update_partitions(before, *update):
+                partitions = _rewrite_partitions(table, before, *update, staging, check)
+                counts = {name: sum(row[name] for row in partitions) for name in ("matched_rows", "changed_rows")}
+                if not counts["changed_rows"]:
+                    _keep(table, before, check)
+                return {"written_rows": before.rows.count(), **counts}
+            if plainly_changes_nothing(before.rows, *update):
+                _keep(table, before, check)
+                return _counted(match_updates(before.rows, *update))
+            return _rewrite_table(table, before, *update, staging, check)
+
+    report = UpdateReport(table.name, **_run(table, attempt))
     log.info("update succeeded: %s", report)
     return report
 
@@ -61,18 +71,22 @@ def update_table(
 def rehearse_update(target: TableName, updates: DataFrame, rule: UpdateRule) -> UpdateReport:
     """What `update_table` would report. Nothing is written, and only the rule's columns are read."""
     table = open_table(updates.sparkSession, target)
-    matches = match_updates(table.read(), updates, rule)
-    counts = matches.rows.agg(*[count.alias(name) for name, count in _counts(matches).items()]).first()
-    return UpdateReport(table.name, **counts.asDict())
+    state = table.snapshot()
+    require_plain_columns(state, updates, rule)
+    return UpdateReport(table.name, **_counted(match_updates(state.rows, updates, rule)))
 
 
 def update_table_sql(target: TableName, updates: DataFrame, rule: UpdateRule, staging: str | None = None) -> None:
-    """Like `update_table`, with the update submitted as SQL text."""
+    """Like `update_table`, with the update submitted as SQL text over the whole table."""
     table = open_table(updates.sparkSession, target)
 
     def attempt(before: Snapshot) -> None:
-        with measured_update(before.rows, updates, rule) as update:
-            table.replace_rows(apply_update_sql(before.rows, *update), before, staging)
+        require_plain_columns(before, updates, rule)
+        with measured_update(before.rows, updates, rule, staging) as update:
+            if plainly_changes_nothing(before.rows, *update):
+                table.confirm(before)
+            else:
+                table.replace_rows(apply_update_sql(before.rows, *update), before, staging)
 
     _run(table, attempt)
     log.info("update succeeded: %s", table.name)
@@ -109,14 +123,10 @@ def update_partitions(
     def attempt(before: VersionSnapshot) -> dict[object, int]:
         if not can_update_partitions(before, updates, rule):
             raise TableError(f"{table.name} must be partitioned by a column that the update leaves alone")
-        partition = column(before.version.partition_by)
-        with measured_update(before.rows, updates, rule) as update:
-            matches = match_updates(_named_partitions(before, *update), *update)
-            changed = dict(matches.rows.where(matches.matched & matches.changed).groupBy(partition).count().collect())
-            if changed:
-                touched = before.rows.where(is_among(partition, changed))
-                table.replace_partitions(apply_update(touched, *update), before, staging)
-        return changed
+        require_plain_columns(before, updates, rule)
+        with measured_update(before.rows, updates, rule, staging) as update:
+            partitions = _rewrite_partitions(table, before, *update, staging)
+        return {row.partition: row.changed_rows for row in partitions if row.changed_rows}
 
     rewritten = _run(table, attempt)
     log.info("update succeeded: %s, %d rows in %d partitions", table.name, sum(rewritten.values()), len(rewritten))
@@ -131,22 +141,80 @@ def can_update_partitions(state: Snapshot, updates: DataFrame, rule: UpdateRule)
 
 
 def append_missing(table: VersionedTable, rows: DataFrame, keys: Sequence[str], staging: str | None = None) -> None:
-    """Add the rows whose key the table does not hold yet. For logs and lists that a restart must not double."""
+    """Add the rows whose key the table does not hold yet. For logs and lists that a restart must not double.
+
+    Here a null in the key is a value like any other.
+    """
+    key = spare_name(rows, "_key")
+
+    def attempt(before: VersionSnapshot) -> None:
+        offered, stored = (side.withColumn(key, F.struct(*quoted(keys))) for side in (rows, before.rows))
+        table.append(without_match(offered, stored, [key]).drop(key), before, staging)
+
     if table.exists():
-        table.retrying(lambda before: table.append(without_match(rows, before.rows, keys), before, staging))
+        table.retrying(attempt)
     else:
         table.create(rows)
 
 
+def _rewrite_table(
+    table: Table, before: Snapshot, updates: DataFrame, rule: UpdateRule, staging: str | None, check: Check | None
+) -> dict[str, int]:
+    matches = match_open_rows(before.rows, updates, rule)
+    if isinstance(before, VersionSnapshot) and before.version.partition_by:
+        # A shuffle follows, before which Spark would count a repeated task twice.
+        counts = _counted(matches)
+        staged = table.stage(matches.result(), before, staging)
+    else:
+        seen = Observation()
+        staged = table.stage(matches.observe(seen, **_counts(matches)).result(), before, staging)
+        counts = seen.get
+    if counts["changed_rows"] or rule.multiplies_rows and counts["matched_rows"]:
+        table.check_and_publish(staged, before, check)
+    else:
+        staged.discard()
+        _keep(table, before, check)
+    return counts
+
+
+def _rewrite_partitions(
+    table: VersionedTable,
+    before: VersionSnapshot,
+    updates: DataFrame,
+    rule: UpdateRule,
+    staging: str | None,
+    check: Check | None = None,
+) -> list[Row]:
+    """Returns the counts of each ``partition`` that has a match."""
+    partition = column(before.version.partition_by)
+    matches = match_updates(_named_partitions(before, updates, rule), updates, rule)
+    counts = [count.alias(name) for name, count in _counts(matches).items()]
+    partitions = matches.rows.where(matches.matched).groupBy(partition.alias("partition")).agg(*counts).collect()
+    if changed := [row.partition for row in partitions if row.changed_rows]:
+        rows = apply_update(before.rows.where(is_among(partition, changed)), updates, rule)
+        table.replace_partitions(rows, before, staging, check, is_shuffled=not joins_by_broadcast(rows))
+    return partitions
+
+
+def _keep(table: Table, before: Snapshot, check: Check | None) -> None:
+    if check:
+        check(before.rows, before.rows)
+    table.confirm(before)
+
+
 def _counts(matches: Matches) -> dict[str, Column]:
     # For an observed count_if, Spark would copy every row once more.
     return {
         "written_rows": F.count("*"),
-        "matched_rows": F.count(F.when(matches.matched, True)),
+        "matched_rows": F.count(F.when(matches.matched & can_change(matches.rule), True)),
         "changed_rows": F.count(F.when(matches.changed, True)),
     }
 
 
+def _counted(matches: Matches) -> dict[str, int]:
+    return matches.rows.agg(*[count.alias(name) for name, count in _counts(matches).items()]).first().asDict()
+
+
 def _named_partitions(state: VersionSnapshot, updates: DataFrame, rule: UpdateRule) -> DataFrame:
     """The partitions that the update's keys name. If they name more than the table has, all are read."""
     partition_by, folders = state.version.partition_by, len(state.version.folders)

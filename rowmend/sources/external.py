@@ -1,17 +1,20 @@
 """Tables kept by another system: a Spark catalog, or any data source that is named by options.
 
-How atomic the final load is, and whether two writers are kept apart, is up to that system. The staged
-rows are removed only once it has accepted them, so a failed load can be repeated from them.
+Plain files are never overwritten in place. For a format with commits of its own, the final load is as atomic
+as those. The staged rows are removed only once they are loaded, so a failed load can be repeated from them.
 """
 
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowmend.errors import TableError
+from rowmend.errors import ConcurrentUpdateError, TableError
 from rowmend.functions.names import quoted
+from rowmend.sources.locations import PLAIN_FILE_FORMATS, TableLocation
 from rowmend.sources.staging import Staged
 from rowmend.sources.table import Snapshot, Table
 
@@ -24,28 +27,50 @@ TEMPORARY_BUCKET_OPTION = "temporaryGcsBucket"
 VIEWS_OPTION = "viewsEnabled"
 VIEW_DATASET_OPTION = "materializationDataset"
 
-# Spark's formats without commits of their own: an overwrite deletes the old files before it writes new ones.
-PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
 OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 
+# A catalog cannot compare and switch in one step. This closes the gap for the jobs of one process.
+_PUBLISHING = Lock()
+
+
+@dataclass(frozen=True)
+class CatalogSnapshot(Snapshot):
+    """``files`` is the set of files behind the rows, if the source names them. It stays in the JVM."""
+
+    files: object
+
 
 class CatalogTable(Table):
-    """A table or view that the session knows by name.
+    """A table or view that the session knows by name. Its schema, partitions and buckets stay as they are.
 
-    Publishing inserts into the existing table, so its schema, partitions and buckets stay as they
-    are. A target that is bucketed by the update key is never shuffled.
+    A table of plain files is loaded into a new folder and then pointed there, so a failed load leaves it as it
+    was. Any other is overwritten by an insert. A job whose table got other files meanwhile starts again.
+    A target that is bucketed by the update key is never shuffled.
     """
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark.table(self.name))
+    def snapshot(self) -> CatalogSnapshot:
+        if not self.spark.catalog.getTable(self.name).isTemporary:
+            self.spark.catalog.refreshTable(self.name)
+        rows, arrays = self.spark.table(self.name), self.spark._jvm.scala.collection.immutable.ArraySeq
+        return CatalogSnapshot(rows, arrays.unsafeWrapArray(rows._jdf.inputFiles()).toSet())
 
-    def publish(self, staged: Staged, based_on: Snapshot) -> None:
+    def publish(self, staged: Staged, based_on: CatalogSnapshot) -> None:
         rows = staged.read().selectExpr(*quoted(based_on.rows.columns))
-        if self._would_keep_stale_partition(based_on.rows, rows):
-            raise TableError(f"the update empties a partition of {self.name}; set {OVERWRITE_MODE_SETTING} to static")
         with _kept_until_loaded(staged):
+            if location := TableLocation.of(self.spark, self.name):
+                with location.loaded_copy(rows) as copy, _PUBLISHING:
+                    self._require_unchanged(based_on)
+                    location.switch_to(copy)
+                return
+            if self._would_keep_stale_partition(based_on.rows, rows):
+                raise TableError(f"the update empties a partition of {self.name}; make {OVERWRITE_MODE_SETTING} static")
+            self._require_unchanged(based_on)
             rows.write.insertInto(self.name, overwrite=True)
 
+    def _require_unchanged(self, based_on: CatalogSnapshot) -> None:
+        if not self.snapshot().files.equals(based_on.files):
+            raise ConcurrentUpdateError(f"another job has written to {self.name}")
+
     def _would_keep_stale_partition(self, old: DataFrame, new: DataFrame) -> bool:
         """A dynamic overwrite passes over a partition whose rows have all moved, so they would be there twice."""
         if self.spark.conf.get(OVERWRITE_MODE_SETTING).lower() != "dynamic":
@@ -98,7 +123,10 @@ def warehouse_table(
 def _kept_until_loaded(staged: Staged) -> Iterator[None]:
     try:
         yield
+    except ConcurrentUpdateError:
+        staged.discard()
+        raise
     except Exception:
-        log.error("the load failed and may have left the table incomplete; all its new rows are in %s", staged.path)
+        log.error("the load failed; all the table's new rows are in %s", staged.path)
         raise
     staged.discard()

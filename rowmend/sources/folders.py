@@ -35,6 +35,10 @@ class FileSystem:
         """Whether a folder can be renamed from one to the other."""
         return self._files.getUri().equals(other._files.getUri())
 
+    @property
+    def scheme(self) -> str:
+        return self._files.getUri().getScheme()
+
     def qualified(self, path: str) -> str:
         """``path`` in absolute form, with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
-from rowmend.functions.names import quoted
+from rowmend.errors import TableError
+from rowmend.functions.names import column, quote, quoted
 from rowmend.sources.folders import OwnFolder, shared_folder
 
 # Encoding is most of the work of rewriting a wide table. A light zstd packs the files about as tightly
@@ -60,10 +62,18 @@ def stage(
     """Write ``rows`` to a new folder under ``staging``, by default under the shared folder.
 
     Reading them back also cuts their lineage in a way that survives the loss of executors, and
-    lets Spark plan the next join by their real size.
+    lets Spark plan the next join by their real size. Empty text in the column ``partition_by`` is refused,
+    because Spark would read it back as null.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, staging or shared_folder(spark), "staged")
+    blanks = None
+    if partition_by and isinstance(rows.select(column(partition_by)).schema[0].dataType, StringType | BinaryType):
+        blanks = Observation()
+        rows = rows.observe(blanks, F.count(F.when(F.octet_length(column(partition_by)) == 0, True)).alias("rows"))
     writer = rows.write.options(**PARQUET_OPTIONS).option("parquet.block.size", row_group_bytes)
     writer.parquet(folder.path, partitionBy=partition_by)
+    if blanks and blanks.get["rows"]:
+        folder.remove()
+        raise TableError(f"the partition column {quote(partition_by)} cannot hold empty text")
     return Staged(spark, folder, rows.schema, partition_by)

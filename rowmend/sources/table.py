@@ -50,6 +50,9 @@ class Table(ABC):
     def publish(self, staged: Staged, based_on: Snapshot) -> None:
         """Make the staged rows the whole table."""
 
+    def confirm(self, based_on: Snapshot) -> None:
+        """Record a run that changed nothing, if the table has a history. No rows are written."""
+
     def read(self) -> DataFrame:
         return self.snapshot().rows
 
@@ -65,7 +68,10 @@ class Table(ABC):
         A failure while computing, staging or checking leaves the table as it was. Staged files that
         fail ``check`` are kept for inspection.
         """
-        staged = self.stage(rows, based_on, staging)
+        self.check_and_publish(self.stage(rows, based_on, staging), based_on, check)
+
+    def check_and_publish(self, staged: Staged, based_on: Snapshot, check: Check | None = None) -> None:
+        """The second half of `replace_rows`."""
         log.info("staged new rows for %s in %s", self.name, staged.path)
         if check:
             check(based_on.rows, staged.read())

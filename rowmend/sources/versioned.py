@@ -8,25 +8,33 @@
 Spark reads and writes all rows; this module only keeps the list of folders. Publishing renames a small
 folder to the next version number. Readers therefore see the old table or the new one, only one of two
 competing jobs can succeed, and earlier states stay readable. This relies on an atomic folder rename,
-as on HDFS, POSIX mounts and object stores with real folders.
+as on HDFS, POSIX mounts and object stores with real folders. Anywhere else a table can only be read.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowmend.errors import ConcurrentUpdateError, SchemaMismatchError, TableError
-from rowmend.functions.names import quote, quoted
+from rowmend.functions.names import column, quote, quoted
 from rowmend.sources.folders import FileSystem, OwnFolder, unique_path
 from rowmend.sources.inline import inline_rows
 from rowmend.sources.staging import Staged, stage
-from rowmend.sources.table import Snapshot, Table
+from rowmend.sources.table import Check, Snapshot, Table
+
+ATOMIC_RENAME_SETTING = "spark.rowmend.atomicRenameSchemes"
+
+# The Hadoop file systems that rename a folder in one step, unless the setting names others.
+ATOMIC_RENAME_SCHEMES = "file,hdfs,webhdfs,swebhdfs,viewfs,ofs,adl,abfs,abfss"
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -86,17 +94,17 @@ class VersionedTable(Table):
     def create(self, rows: DataFrame, partition_by: str | None = None, notes: Mapping | None = None) -> Self:
         """Start the table from ``rows``, optionally with one folder for each value of a column.
 
-        As everywhere in Spark, empty text in that column is read back as null.
+        That column can hold null, but not empty text.
         """
-        self._publish_after(Version(), stage(rows, self._own_staging, partition_by), notes=notes)
+        self._publish_after(Version(), self._staged(rows, None, partition_by), notes=notes)
         return self
 
-    def ensure(self, schema: StructType | str) -> Self:
+    def ensure(self, schema: StructType | str, partition_by: str | None = None) -> Self:
         """Start the table without rows, unless it exists already."""
         if not self.exists():
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             with suppress(ConcurrentUpdateError):
-                self._claim(Version(number=1, schema=declared.jsonValue()))
+                self._claim(Version(number=1, schema=declared.jsonValue(), partition_by=partition_by))
         return self
 
     def write(self, rows: DataFrame) -> Self:
@@ -118,19 +126,23 @@ class VersionedTable(Table):
     def snapshot(self, number: int | None = None) -> VersionSnapshot:
         """The current state, or the one that version ``number`` published."""
         version = self.version() if number is None else self._stored_version(number)
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        if not version.folders:
-            rows = inline_rows(self.spark, [], schema)
-        elif version.partition_by:
-            rows = reader.option("basePath", self._data).parquet(*version.folders).selectExpr(*quoted(schema.names))
-        else:
-            rows = reader.parquet(*version.folders)
-        return VersionSnapshot(rows, version)
+        return VersionSnapshot(self._rows(version, version.folders), version)
+
+    def partitions(self, values: Collection[str | None]) -> VersionSnapshot:
+        """The current state with only the rows of these partitions, given as text. No other folder is even listed."""
+        version, wanted = self.version(), {NULL_PARTITION if value is None else value for value in values}
+        if not version.partition_by:
+            raise TableError(f"{self.name} is not partitioned")
+        folders = [folder for folder in version.folders if unquote(folder.rpartition("=")[2]) in wanted]
+        return VersionSnapshot(self._rows(version, folders), version)
 
     def stage(self, rows: DataFrame, based_on: VersionSnapshot, staging: str | None = None) -> Staged:
         """From the table's own file system publishing is a rename; from another, Spark copies the rows."""
-        return stage(rows, staging or self._own_staging, based_on.version.partition_by)
+        return self._staged(rows, staging, based_on.version.partition_by)
+
+    def confirm(self, based_on: VersionSnapshot) -> None:
+        """Publish the same folders as a new version, so that every run can be rolled back by one step."""
+        self._claim(replace(based_on.version, number=based_on.version.number + 1, previous=based_on.version.number))
 
     def publish(self, staged: Staged, based_on: VersionSnapshot, notes: Mapping | None = None) -> None:
         """Raises `ConcurrentUpdateError` unless ``based_on`` is still the latest version."""
@@ -141,14 +153,26 @@ class VersionedTable(Table):
         _require_stored_columns(rows, based_on.rows)
         self._publish_after(based_on.version, self.stage(rows, based_on, staging), kept=based_on.version.folders)
 
-    def replace_partitions(self, rows: DataFrame, based_on: VersionSnapshot, staging: str | None = None) -> None:
-        """Replace the partitions in which ``rows`` fall. The files of all others stay untouched."""
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        based_on: VersionSnapshot,
+        staging: str | None = None,
+        check: Check | None = None,
+        is_shuffled: bool = True,
+    ) -> None:
+        """Replace the partitions in which ``rows`` fall. The files of all others stay untouched.
+
+        ``check`` sees the whole table as it would be. Rows that still lie as they were read need no shuffle.
+        """
         if not based_on.version.partition_by:
             raise TableError(f"{self.name} is not partitioned")
         _require_stored_columns(rows, based_on.rows)
-        staged = self.stage(rows, based_on, staging)
+        staged = self._staged(rows, staging, based_on.version.partition_by, gather=is_shuffled)
         replaced = set(staged.partition_names())
         kept = [folder for folder in based_on.version.folders if folder.rpartition("/")[2] not in replaced]
+        if check:
+            check(based_on.rows, staged.read().unionByName(self._rows(based_on.version, kept)))
         self._publish_after(based_on.version, staged, kept=kept)
 
     def rollback(self) -> None:
@@ -166,6 +190,29 @@ class VersionedTable(Table):
         written = {f"{self._data}/{name}" for name in self._files.names(f"{self._data}/*")}
         return sorted(written - self._needed_folders(keep))
 
+    def _rows(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema)
+        if not folders:
+            return inline_rows(self.spark, [], schema)
+        if version.partition_by:
+            return reader.option("basePath", self._data).parquet(*folders).selectExpr(*quoted(schema.names))
+        return reader.parquet(*folders)
+
+    def _staged(self, rows: DataFrame, staging: str | None, partition_by: str | None, gather: bool = True) -> Staged:
+        """Gathering keeps every task from writing a file into every partition. Spark splits the large ones."""
+        self._require_atomic_rename()
+        if partition_by and gather:
+            rows = rows.hint("rebalance", column(partition_by))
+        return stage(rows, staging or self._own_staging, partition_by)
+
+    def _require_atomic_rename(self) -> None:
+        if self._files.scheme not in self.spark.conf.get(ATOMIC_RENAME_SETTING, ATOMIC_RENAME_SCHEMES).split(","):
+            raise TableError(
+                f"{self.name} cannot be published safely without an atomic folder rename; use a catalog table, "
+                f"or list {self._files.scheme} in {ATOMIC_RENAME_SETTING} if it has one"
+            )
+
     def _version_folder(self, number: int) -> str:
         return f"{self.name}/versions/{number:010d}"
 
@@ -233,6 +280,7 @@ class VersionedTable(Table):
         A rename onto a taken number does not replace what is there, but it does not always report
         failure either. Reading the version back tells who won.
         """
+        self._require_atomic_rename()
         version = replace(version, writer=uuid.uuid4().hex)
         draft = unique_path(self._own_staging, "version")
         self._files.write_text(f"{draft}/version.json", json.dumps(asdict(version)))

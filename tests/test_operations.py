@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -9,6 +10,7 @@ from rowmend import VersionedTable
 from rowmend.cli import main
 from rowmend.errors import SchemaMismatchError
 from rowmend.plans.operations.monthly import MonthlySalaryRuns
+from rowmend.plans.payroll.totals import correct_pay
 from rowmend.plans.staff.overwrites import apply_salary_list
 from rowmend.plans.staff.repair import keep_one_row_per_employee
 from tests.support import at, frame, rows_of
@@ -61,6 +63,18 @@ def test_repair_writes_one_row_per_id_and_keeps_the_other_variants(table, tmp_pa
     assert rows_of(discarded.read()) == [(*rare, 1)]
 
 
+def test_total_that_overflows_leaves_the_master_as_it_was(spark, table, tmp_path):
+    entry = "emp_id string, pay_period date, pay_code string, amount decimal(5,2)"
+    payroll = table("payroll", entry, *[("a", date(2025, month, 1), "BASE", Decimal(400)) for month in (1, 2)])
+    master = table("master", "emp_id string, ytd_pay decimal(5,2)", ("a", Decimal(1)))
+    correction = ("a", date(2025, 1, 1), "BASE", Decimal(600), at(1), 1)
+    corrections = frame(spark, f"{entry}, corrected_at timestamp, correction_id int", correction)
+    with pytest.raises(Exception, match="column `ytd_pay` cannot hold"):
+        correct_pay(payroll, corrections, master, 2025, f"{tmp_path}/staging")
+    assert rows_of(payroll.read().select("amount")) == [(400,), (600,)]
+    assert (master.version().number, rows_of(master.read())) == (1, [("a", 1)])
+
+
 def test_monthly_runs_resume_after_a_stop_and_ignore_late_older_changes(spark, table, staff, monkeypatch):
     feed = frame(
         spark,
@@ -72,17 +86,17 @@ def test_monthly_runs_resume_after_a_stop_and_ignore_late_older_changes(spark, t
         (5, None, 70, None, datetime(9999, 12, 31, tzinfo=UTC)),
     )
     runs = MonthlySalaryRuns(staff, table("winners"))
-    runs.catch_up(feed.where("update_id = 1"))
+    runs.catch_up(feed, complete_until=date(2025, 1, 31))
 
     def stop(*arguments):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(staff, "publish", stop)
-        runs.catch_up(feed)
-    runs.catch_up(feed)
+        runs.catch_up(feed, date.max)
+    runs.catch_up(feed, date.max)
     finished = staff.version()
-    runs.catch_up(feed)
+    runs.catch_up(feed, date.max)
     assert staff.version() == finished
     assert rows_of(runs.history()) == [
         (date(2025, 1, 1), 1, 1, 1, 52),
@@ -92,6 +106,16 @@ def test_monthly_runs_resume_after_a_stop_and_ignore_late_older_changes(spark, t
     ]
 
 
+def test_run_in_the_middle_of_a_month_loses_no_later_update(spark, table, staff):
+    schema = "update_id int, emp_id string, salary int, changed_at timestamp, received_at timestamp"
+    feed = frame(spark, schema, (1, "a", 50, at(2), at(2)), (2, "b", 60, at(20), at(20)))
+    runs = MonthlySalaryRuns(staff, table("winners"))
+    runs.catch_up(feed.where("update_id = 1"), complete_until=date(2025, 1, 4))
+    assert runs.history().isEmpty()
+    runs.catch_up(feed, complete_until=date(2025, 1, 31))
+    assert rows_of(staff.read().select("salary")) == [(50,), (60,)]
+
+
 def test_command_line_adopts_updates_and_rolls_back(spark, tmp_path, capsys):
     source, root = f"{tmp_path}/source", f"{tmp_path}/table"
     frame(spark, "k int, v int", (1, 1)).write.parquet(source)

@@ -15,13 +15,16 @@ from rowmend import (
     patch_table,
     rehearse_update,
     revert_version,
+    run_updates,
     update_partitions,
     update_table,
 )
 from rowmend.errors import CheckFailedError, ConcurrentUpdateError, DuplicateKeyError, SchemaMismatchError, TableError
+from rowmend.operators.sizing import LARGE_TARGET_SETTING
 from rowmend.plans.conventions import SALARY_LIST_SCHEMA
 from rowmend.sources.folders import FileSystem
-from tests.support import frame, rows_of
+from rowmend.sources.versioned import ATOMIC_RENAME_SETTING
+from tests.support import frame, rows_of, settings
 
 SCHEMA = "emp_id string, salary int"
 ORIGINAL = [("a", 1), ("b", 2)]
@@ -187,6 +190,55 @@ def test_revert_restores_only_what_no_later_version_has_changed(spark, tmp_path)
     assert rows_of(table.read()) == [(1, 1, {5: 5}), (2, None, None), (3, 5, None), (4, 4, None)]
 
 
+def test_revert_keeps_a_value_that_a_later_run_stated_again(spark, table):
+    later_run = (frame(spark, SCHEMA, ("a", 9)), UpdateRule("emp_id"))
+    patch_table(table, frame(spark, SCHEMA, ("a", 9), ("b", 9)), "emp_id")
+    update_table(table, *later_run)
+    revert_version(table, 2, "emp_id", ["salary"], later_runs=[later_run])
+    assert rows_of(table.read()) == [("a", 9), ("b", 2)]
+
+
+def test_revert_refuses_a_row_id_that_repeats(spark, table):
+    table.write(frame(spark, SCHEMA, ("a", 5), ("a", 6)))
+    with pytest.raises(DuplicateKeyError, match="'emp_id': 'a'"):
+        revert_version(table, 2, "emp_id", ["salary"])
+    assert table.version().number == 2
+
+
+@pytest.mark.parametrize("large_from", ["0", "1000000"])
+@pytest.mark.parametrize("rows", [[], [("a", 1), ("nobody", 5)]])
+def test_update_that_changes_nothing_keeps_the_files(spark, table, rows, large_from):
+    files = table.read().inputFiles()
+    with settings(spark, {LARGE_TARGET_SETTING: large_from}):
+        report = update_table(table, frame(spark, SCHEMA, *rows), UpdateRule("emp_id"))
+    assert (report.written_rows, report.matched_rows, report.changed_rows) == (2, len(rows) // 2, 0)
+    assert table.read().inputFiles() == files
+    assert len(files_under(table.name.removeprefix("file:"))) == len(files)
+
+
+def test_empty_update_stages_no_rows(spark, table, monkeypatch):
+    monkeypatch.delattr(VersionedTable, "_staged")
+    assert patch_table(table, frame(spark, SCHEMA), "emp_id")
+
+
+def test_large_target_needs_no_folder_but_the_callers_staging(spark, table, tmp_path, monkeypatch):
+    monkeypatch.delattr("rowmend.sources.staging.shared_folder")
+    with settings(spark, {LARGE_TARGET_SETTING: "0"}):
+        patch_table(table, frame(spark, SCHEMA, ("a", 7)), "emp_id", str(tmp_path / "staging"))
+        assert rows_of(table.read()) == [("a", 7), ("b", 2)]
+        revert_version(table, 2, "emp_id", ["salary"], str(tmp_path / "staging"))
+    assert rows_of(table.read()) == ORIGINAL
+
+
+def test_file_system_without_atomic_rename_is_only_read(spark, table, monkeypatch):
+    monkeypatch.setattr(FileSystem, "scheme", "s3a")
+    with pytest.raises(TableError, match="atomic folder rename"):
+        table.overwrite(add(1))
+    assert rows_of(table.read()) == ORIGINAL
+    with settings(spark, {ATOMIC_RENAME_SETTING: "file,s3a"}):
+        table.overwrite(add(1))
+
+
 class TestKeepingFewVersions:
     @pytest.fixture
     def busy(self, spark, table):
@@ -255,3 +307,36 @@ class TestPartitions:
         patch_table(table, frame(spark, "k int, part string", (3, "z")), "k")
         assert rows_of(table.read().where("part = 'z'")) == [("z", 3, 0)]
         assert len(table.version().folders) == 3
+
+    def test_configured_job_leaves_the_others_alone(self, spark, table, tmp_path):
+        frame(spark, "k int, v int", (1, 0), (3, 7)).write.parquet(f"{tmp_path}/updates")
+        untouched = {path for path in table.read().inputFiles() if "part=c" not in path}
+        job = {"target": table.name, "updates": f"{tmp_path}/updates", "keys": ["k"]}
+        assert run_updates(spark, {"jobs": {"job": job}}) == [("job", "ok", 4, 1)]
+        assert set(table.snapshot(1).rows.inputFiles()) & set(table.read().inputFiles()) == untouched
+
+    def test_check_sees_the_whole_table(self, spark, table):
+        seen = []
+        update = (frame(spark, "k int, v int", (3, 7)), UpdateRule("k"))
+        update_table(table, *update, check=lambda old, new: seen.extend(rows_of(new)))
+        assert seen == rows_of(table.read()) == [("a/b", 1, 0), ("a/b", 2, 0), ("c d", 3, 7), (None, 4, 0)]
+
+    def test_some_can_be_read_by_themselves(self, table):
+        assert rows_of(table.partitions(["a/b", None, "absent"]).rows.select("k")) == [(1,), (2,), (4,)]
+
+    def test_empty_text_is_refused_as_their_value(self, spark, table):
+        with pytest.raises(TableError, match="`part` cannot hold empty text"):
+            patch_table(table, frame(spark, "k int, part string", (3, "")), "k")
+        assert table.version().number == 1
+
+    def test_their_files_do_not_multiply_with_the_tasks(self, spark, tmp_path):
+        rows = spark.range(2_000, numPartitions=16).selectExpr("id % 3 AS part", "id AS k", "0 AS v")
+        table = VersionedTable(spark, str(tmp_path)).create(rows, partition_by="part")
+        many_tasks = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+        with settings(spark, many_tasks):
+            patch_table(table, rows.selectExpr("k", "1 AS v"), "k")
+        assert len(table.read().inputFiles()) == 3
