@@ -14,7 +14,14 @@ from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
 from rowmend.plans.conventions import EMPLOYEE_KEY, EMPLOYEE_VALUES, RECORD_SUMMARY
 from rowmend.plans.table_update import UpdateReport, append_missing, update_table
 from rowmend.plans.workspace import Workspace
-from rowmend.sources.lines import parse_csv_lines, parse_json_lines, rejected_lines, usable_lines, without_usable_bodies
+from rowmend.sources.lines import (
+    SKIPPED_IN_CSV,
+    parse_csv_lines,
+    parse_json_lines,
+    rejected_lines,
+    usable_lines,
+    without_usable_bodies,
+)
 from rowmend.sources.table import Table
 from rowmend.sources.versioned import VersionedTable
 
@@ -31,17 +38,22 @@ LAST_MENTION = replace(LAST_LINE, mode=Mode.REPLACE, on_duplicate=OnDuplicate.LA
 
 def load_csv_lines(target: Table, lines: DataFrame, quarantine: VersionedTable, staging: str) -> UpdateReport:
     """Patch ``target`` from each employee's last usable line, in which an empty field keeps a value."""
-    return _load(target, parse_csv_lines(lines, LINE_SCHEMA), LAST_LINE, quarantine, staging)
+    return _load(target, parse_csv_lines(lines, LINE_SCHEMA), LAST_LINE, quarantine, staging, SKIPPED_IN_CSV)
 
 
 def load_json_lines(target: Table, lines: DataFrame, quarantine: VersionedTable, staging: str) -> UpdateReport:
-    """Give each column of ``target`` the value from the last usable line that mentions it, even a null."""
+    """Give each column of ``target`` the value from the last usable line that mentions it, even a null.
+
+    Every line must be a record, so an empty one is quarantined too.
+    """
     return _load(target, parse_json_lines(lines, LINE_SCHEMA), LAST_MENTION, quarantine, staging)
 
 
-def _load(target: Table, parsed: DataFrame, rule: UpdateRule, quarantine: VersionedTable, staging: str) -> UpdateReport:
+def _load(
+    target: Table, parsed: DataFrame, rule: UpdateRule, quarantine: VersionedTable, staging: str, skipped: tuple = ()
+) -> UpdateReport:
     with cached(without_usable_bodies(parsed)) as judged:
-        append_missing(quarantine, rejected_lines(judged), ["file_name", "line_no", "body"], staging)
+        append_missing(quarantine, rejected_lines(judged, skipped), ["file_name", "line_no", "body"], staging)
         return update_table(target, usable_lines(judged), rule, staging)
 
 

@@ -8,6 +8,8 @@ line before its values are trusted.
 A declared schema has text and integer columns. Those that are not nullable form the key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
@@ -19,7 +21,7 @@ from rowmend.operators.lookup import look_up
 from rowmend.sources.staging import stage
 
 USABLE = "ok"
-SKIPPED = ("blank", "header")
+SKIPPED_IN_CSV = ("blank", "header")
 
 _INTEGER = r"\A-?[0-9]++\z"
 
@@ -126,9 +128,9 @@ def usable_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == USABLE)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """What the sender has to mend: each bad line's file, number, text and ``reason``."""
-    rejected = parsed.where(~F.col("status").isin(USABLE, *SKIPPED))
+def rejected_lines(parsed: DataFrame, skipped: Sequence[str] = ()) -> DataFrame:
+    """What the sender has to mend: the file, number, text and ``reason`` of each line not usable or ``skipped``."""
+    rejected = parsed.where(~F.col("status").isin(USABLE, *skipped))
     return rejected.select("file_name", "line_no", F.col("status").alias("reason"), "body")
 
 

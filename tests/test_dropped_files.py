@@ -6,6 +6,7 @@ import os
 import pytest
 
 from rowmend import VersionedTable
+from rowmend.operators.sizing import LARGE_TARGET_SETTING
 from rowmend.plans.staff.dropped_files import LINE_SCHEMA, load_csv_lines, load_json_lines, update_from_json_files
 from rowmend.sources.lines import parse_csv_lines, parse_json_lines, read_lines
 from tests.support import database, frame, rows_of, settings, unordered
@@ -74,23 +75,25 @@ def test_each_line_gets_its_values_or_its_fault(spark, parse, cases):
 
 
 @pytest.mark.parametrize(
-    ("load", "bodies", "expected"),
+    ("load", "bodies", "expected", "blank"),
     [
-        (load_csv_lines, ["emp_id,name,salary,department", "a,B,5,", "a,,6,", "a,,61k,"], ("a", "A", 6, "Law")),
+        (load_csv_lines, ["emp_id,name,salary,department", "a,B,5,", "a,,6,", "a,,61k,"], ("a", "A", 6, "Law"), []),
         (
             load_json_lines,
             ["", '{"emp_id":"a","salary":5}', '{"emp_id":"a","name":null}', '{"emp_id":"a","salary":"61k"}'],
             ("a", None, 5, "Law"),
+            [("drop", 1, "blank", "")],
         ),
     ],
 )
-def test_bad_lines_are_quarantined_and_the_rest_applied(spark, tmp_path, load, bodies, expected):
+def test_bad_lines_are_quarantined_and_the_rest_applied(spark, tmp_path, load, bodies, expected, blank):
     target = VersionedTable(spark, f"{tmp_path}/target").create(frame(spark, LINE_SCHEMA, ("a", "A", 1, "Law")))
     quarantine = VersionedTable(spark, f"{tmp_path}/quarantine")
     for dropped in (bodies, bodies, ['"cut']):
         load(target, lines_of(spark, dropped), quarantine, f"{tmp_path}/staging")
     assert rows_of(target.read()) == [expected]
-    assert rows_of(quarantine.read()) == [("drop", 1, "malformed", '"cut'), ("drop", 4, "bad_salary", bodies[3])]
+    broken = [("drop", 1, "malformed", '"cut'), ("drop", 4, "bad_salary", bodies[3])]
+    assert rows_of(quarantine.read()) == blank + broken
 
 
 def test_lines_of_files_are_numbered_across_blocks_and_ordered_by_arrival(spark, tmp_path):
@@ -127,7 +130,8 @@ def members_of(body):
     return members if typed and -(2**31) <= (members.get("salary") or 0) < 2**31 else {}
 
 
-def test_json_job_equals_applying_the_lines_one_by_one(spark, any_data_dir):
+@pytest.mark.parametrize("large_from", ["0", "100000000"])
+def test_json_job_equals_applying_the_lines_one_by_one(spark, any_data_dir, large_from):
     tables = database(any_data_dir)
     said = {}
     for (body,) in tables.sql("SELECT body FROM update_lines WHERE file_format = 'json' ORDER BY line_id").fetchall():
@@ -135,4 +139,15 @@ def test_json_job_equals_applying_the_lines_one_by_one(spark, any_data_dir):
             said.setdefault(members["emp_id"], {}).update(members)
     records = tables.sql("SELECT record_id, emp_id, name, salary, department FROM employee_master").to_arrow_table()
     expected = [tuple((record | said.get(record["emp_id"], {})).values()) for record in records.to_pylist()]
-    assert rows_of(update_from_json_files(spark, any_data_dir)) == unordered(expected)
+    with settings(spark, {LARGE_TARGET_SETTING: large_from}):
+        assert rows_of(update_from_json_files(spark, any_data_dir)) == unordered(expected)
+
+
+def test_every_bad_json_line_is_quarantined_once(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(f"{data_dir}/update_lines.parquet").where("file_format = 'json'")
+    target = VersionedTable(spark, f"{tmp_path}/target").ensure(LINE_SCHEMA)
+    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine")
+    for _ in range(2):
+        load_json_lines(target, lines, quarantine, f"{tmp_path}/staging")
+    expected = [(line.file_name, line.line_no) for line in lines.collect() if not members_of(line.body)]
+    assert rows_of(quarantine.read().select("file_name", "line_no")) == unordered(expected)
