@@ -10,6 +10,7 @@ from rowmend.functions.names import column, quote, quoted
 from rowmend.functions.text import normalized_key
 from rowmend.operators.duplicates import with_complete_key
 from rowmend.operators.lookup import look_up, without_match
+from rowmend.operators.sizing import stage_for_join
 
 
 def repeated_keys(target: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -57,17 +58,25 @@ def key_coverage(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def unmatched_with_cause(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def unmatched_with_cause(target: DataFrame, updates: DataFrame, key: str, staging: str | None = None) -> DataFrame:
     """The updates whose text key is not in ``target``, whole, with the likely ``cause``.
 
     ``no_key``: the key is null or blank. ``near_key``: it would match but for padding or ASCII case.
     ``unknown_key``: anything else.
+
+    Causes are worked out on distinct keys, which are staged and measured. Unless they are too many to
+    broadcast, no whole update is shuffled.
     """
     near = normalized_key(column(key))
-    strays = without_match(updates, target, [key]).withColumn("_near", near)
+    keyed = with_complete_key(updates, [key])
+    strays = without_match(keyed.select(column(key)).distinct(), target, [key]).withColumn("_near", near)
     near_keys = target.select(near.alias("_near")).distinct()
     cause = F.when(F.isnull("_near"), "no_key").when(F.isnotnull("_known._near"), "near_key").otherwise("unknown_key")
-    return look_up(strays, near_keys, ["_near"], "_known").withColumn("cause", cause).drop("_near", "_known")
+    causes = look_up(strays, near_keys, ["_near"], "_known").select(column(key).alias("key"), cause.alias("cause"))
+    staged, strategy = stage_for_join(causes, staging)
+    found = look_up(keyed, staged.read().hint(strategy), {key: "key"}, "_stray").where("_stray IS NOT NULL")
+    keyless = updates.where(column(key).isNull()).withColumn("cause", F.lit("no_key"))
+    return found.withColumn("cause", F.col("_stray.cause")).drop("_stray").unionByName(keyless)
 
 
 def simultaneous_conflicts(

@@ -33,7 +33,7 @@ def validate_batch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the updates that every job drops because no employee has their id, with the likely cause."""
     work = Workspace(spark, data_dir)
-    strays = unmatched_with_cause(work.read("employees"), work.read("employee_updates"), "emp_id")
+    strays = unmatched_with_cause(work.read("employees"), work.read("employee_updates"), "emp_id", work.staging)
     quarantine = work.table("unmatched_updates").create(strays.distinct())
     return quarantine.read().select("update_id", "emp_id", "batch_id", "cause")
 

@@ -1,15 +1,16 @@
 """The physical plans are the ones that hold up on large and skewed tables."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowmend import UpdateRule, apply_update, apply_update_sql, inline_rows, patch
+from rowmend import UpdateRule, apply_update, apply_update_sql, fill_null, inline_rows, patch
 from rowmend.functions.values import byte_size
-from rowmend.operators.diagnosis import simultaneous_conflicts
+from rowmend.operators.diagnosis import simultaneous_conflicts, unmatched_with_cause
 from rowmend.operators.duplicates import disputed_rows
 from rowmend.operators.history import value_periods
 from rowmend.operators.linkage import Agreement, best_records
@@ -137,6 +138,30 @@ class TestLargeTarget:
             assert "skew=true" in final_plan(apply_update(target, *update))
 
 
+def test_fill_shuffles_only_the_rows_with_a_null_and_measures_only_their_winners(work):
+    master, feed = work.read("employee_master"), salary_changes(work.read("employee_updates"))
+    rule = replace(LATEST_SALARY, mode="fill_null")
+    expected = rows_of(apply_update_sql(master, feed, rule).select("record_id", "salary"))
+    large = NO_BROADCAST | {LARGE_TARGET_SETTING: "0"}
+    with settings(work.spark, large), measured_update(master, feed, rule) as update:
+        filled = apply_update(master, *update)
+        assert re.search(r"Exchange hashpartitioning\(emp_id.*\n.*Filter isnull\(salary", final_plan(filled))
+        assert final_plan(filled).count("Exchange") == 2
+        assert update[0].count() <= master.where("salary IS NULL").count()
+        assert rows_of(filled.select("record_id", "salary")) == expected
+
+
+def test_fill_by_broadcast_reads_the_target_once(work):
+    raises = inline_rows(work.spark, [("E1", 5)], ["emp_id", "salary"])
+    assert final_plan(fill_null(work.read("employee_master"), raises, "emp_id")).count("FileScan") == 1
+
+
+def test_unmatched_updates_are_found_without_shuffling_whole_rows(work):
+    with settings(work.spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        plan = final_plan(unmatched_with_cause(work.read("employees"), work.read("employee_updates"), "emp_id"))
+    assert "hashpartitioning" not in plan
+
+
 def test_measured_size_counts_what_is_nested_and_not_what_compresses(spark):
     long = "repeat('a', 1000)"
     values = [long, f"array({long}, NULL)", f"map(1, {long})", f"struct({long}, 1)", f"CAST({long} AS VARIANT)"]
