@@ -53,6 +53,31 @@ def open_versions(versions: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def named_texts(store: DataFrame, keys: DataFrame, named: DataFrame) -> DataFrame:
+    """For each distinct ``secret_id`` and ``key_id`` in ``named``: ``version_no``, ``status`` and ``secret_text``.
+
+    Only the secret's latest version is tried, and only if it is under the named key. The status is ``not_found``,
+    ``wrong_key``, ``unreadable`` or ``ok``, and only the last has a text. Pairs with a null are left out.
+    """
+    asked = named.select("secret_id", "key_id").dropna().distinct()
+    latest = latest_versions(store.select(*SECRET_VERSION, *KEY_VERSION, "payload"))
+    found = look_up(asked, latest, ["secret_id"], "_latest").selectExpr(
+        "secret_id",
+        "key_id",
+        "_latest.version_no",
+        "_latest.key_version",
+        "key_id <=> _latest.key_id AS _is_named_key",
+        "IF(key_id = _latest.key_id, _latest.payload, NULL) AS payload",
+    )
+    status = (
+        F.when(F.isnull("version_no"), "not_found")
+        .when(~F.col("_is_named_key"), "wrong_key")
+        .when(F.col("status") == "ok", "ok")
+        .otherwise("unreadable")
+    )
+    return open_versions(found, keys).select("secret_id", "key_id", "version_no", status.alias("status"), "secret_text")
+
+
 def seal_requests(requests: DataFrame, keys: DataFrame) -> DataFrame:
     """Encrypt each request's ``secret_text`` under the current version of its key, and drop the text.
 

@@ -1,10 +1,13 @@
 """A secret store whose keys are held by a managed key service."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.operators.keyring import KEY_VERSION
-from rowmend.operators.secrets import SECRET_VERSION, latest_versions
+from rowmend.operators.lookup import with_match
+from rowmend.operators.secrets import SECRET_VERSION, latest_versions, seal_requests
 from rowmend.plans.secrets.store import SecretStore, latest_texts
 from rowmend.plans.table_update import append_missing
 from rowmend.sources.key_service import ManagedKeys
@@ -23,14 +26,26 @@ class ManagedSecrets:
         self.keys = keys
 
     def add(self, requests: DataFrame) -> None:
-        """Store each request with a secret id, a well-formed key id and a text. A repeated call adds nothing."""
+        """Store each request with a secret id, a key id and a text. A repeated call adds nothing.
+
+        One whose key id the service does not accept is recorded with the refusal ``key_id_refused``.
+        """
         complete = requests.dropna(subset=["secret_id", "key_id", "secret_text"])
-        keys = self.keys.provide(complete)
-        wanted = complete.groupBy("secret_id").agg(F.min("requested_at").alias("created_at"))
+        sealed = seal_requests(requests, self.keys.provide(complete))
+        accepted = with_match(complete, self.keys.table.read(), ["key_id"])
+        wanted = accepted.groupBy("secret_id").agg(F.min("requested_at").alias("created_at"))
         append_missing(self.containers, wanted, ["secret_id"])
-        self.store.add(requests, keys)
+        refusal = F.expr("IF(refusal = 'no_key' AND key_id IS NOT NULL, 'key_id_refused', refusal)")
+        self.store.add_sealed(sealed.withColumn("refusal", refusal))
+
+    def retrieve(self, secret_ids: DataFrame | Collection[str] | None = None) -> DataFrame:
+        """The decrypted latest version of every secret, or of those named by a list or a column ``secret_id``.
 
-    def retrieve(self) -> DataFrame:
-        """The decrypted latest version of every secret."""
+        The service is asked to unwrap the keys of these versions only.
+        """
         stored = self.store.versions.read()
+        if isinstance(secret_ids, DataFrame):
+            stored = with_match(stored, secret_ids, ["secret_id"])
+        elif secret_ids is not None:
+            stored = stored.where(F.col("secret_id").isin(secret_ids if isinstance(secret_ids, str) else [*secret_ids]))
         return latest_texts(stored, self.keys.named_by(latest_versions(stored.select(*SECRET_VERSION, *KEY_VERSION))))

@@ -31,7 +31,11 @@ class SecretStore:
         Texts are encrypted before anything is grouped or written. If another job appends meanwhile,
         the versions are numbered again after its own, so no number is handed out twice.
         """
-        with stage(secrets.seal_requests(requests, keys).dropDuplicates(["request_id"]), self.staging) as sealed:
+        self.add_sealed(secrets.seal_requests(requests, keys))
+
+    def add_sealed(self, requests: DataFrame) -> None:
+        """Like `add`, for requests that `seal_requests` has encrypted already. No key is needed."""
+        with stage(requests.dropDuplicates(["request_id"]), self.staging) as sealed:
             refusals = sealed.where("refusal IS NOT NULL").drop("key_version", "payload")
             append_missing(self.refused, refusals, ["request_id"], self.staging)
             self.versions.retrying(lambda before: self._append(sealed.where("refusal IS NULL"), before))
@@ -76,6 +80,12 @@ def retrieve_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_texts(work.read("secret_versions"), work.read("crypto_keys"))
 
 
+def retrieve_named_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decrypt only the secrets that requests name, each under the key they name, and say why a lookup fails."""
+    work = Workspace(spark, data_dir)
+    return secrets.named_texts(work.read("secret_versions"), work.read("crypto_keys"), work.read("secret_requests"))
+
+
 def latest_secret_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret's latest version as stored, and its number of versions. No key is needed."""
     store = Workspace(spark, data_dir).read("secret_versions")

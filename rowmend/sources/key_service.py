@@ -6,6 +6,7 @@ keys are stored wrapped, so revoking access at the service locks the whole store
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
@@ -21,15 +22,15 @@ from rowmend.operators.keyring import KEY_VERSION, ROTATION_SECONDS
 from rowmend.operators.lookup import with_match
 from rowmend.sources.versioned import VersionedTable
 
-WELL_FORMED_KEY_ID = r"\A[A-Za-z0-9_-]{1,63}\z"
-"""An id becomes part of a resource name. Any other is never sent, so that one bad request cannot stop a job."""
-
 _KEY_COLUMNS = "key_id string, key_version bigint, created_at timestamp"
 
 
 class KeyService(Protocol):
     """A task that is run again repeats its calls, so each must be harmless to repeat."""
 
+    def accepts(self, key_id: str) -> bool:
+        """Whether a key may have this id. No other is ever sent, so that one bad request cannot stop a job."""
+
     def ensure_key(self, key_id: str, rotation: timedelta) -> None:
         """Create the key, rotating at this interval, unless it exists."""
 
@@ -46,11 +47,11 @@ class ManagedKeys:
         self.connect = connect
 
     def provide(self, needed: DataFrame, now: datetime | None = None) -> DataFrame:
-        """The unwrapped current data key of every well-formed ``key_id`` in ``needed``.
+        """The unwrapped current data key of every ``key_id`` in ``needed`` that the service accepts.
 
         A key that has none yet, or only one older than the rotation period, first gets a new one.
         """
-        key_ids = needed.select("key_id").distinct().where(F.col("key_id").rlike(WELL_FORMED_KEY_ID))
+        key_ids = needed.select("key_id").dropna().distinct()
         self.table.retrying(lambda before: self.table.append(self._due_keys(key_ids, before.rows, now), before))
         current = latest_per_key(self.table.read(), ["key_id"], ["key_version"])
         return self._unwrapped(with_match(current, key_ids, ["key_id"]))
@@ -64,10 +65,12 @@ class ManagedKeys:
 
         def wrap_new_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             service = connect()
-            for keys in batches:
+            for asked in batches:
+                keys = asked.loc[list(map(service.accepts, asked.key_id))]
                 for key_id in keys.key_id:
                     service.ensure_key(key_id, rotation)
-                yield keys.assign(wrapped_key=[service.wrap(key_id, os.urandom(KEY_BYTES)) for key_id in keys.key_id])
+                if wrapped := [service.wrap(key_id, os.urandom(KEY_BYTES)) for key_id in keys.key_id]:
+                    yield keys.assign(wrapped_key=wrapped)
 
         newest = stored.groupBy("key_id").agg(F.max("key_version").alias("last"), F.max("created_at").alias("at"))
         return (
@@ -103,6 +106,10 @@ class CloudKeyService:
         self._already_exists = AlreadyExists
         self._key_ring = key_ring
 
+    def accepts(self, key_id: str) -> bool:
+        """An id becomes part of a resource name."""
+        return bool(re.fullmatch("[A-Za-z0-9_-]{1,63}", key_id))
+
     def ensure_key(self, key_id: str, rotation: timedelta) -> None:
         settings = {
             "purpose": "ENCRYPT_DECRYPT",

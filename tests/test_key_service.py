@@ -22,6 +22,9 @@ def managed_keys(spark, tmp_path):
     folder = str(tmp_path)
 
     class Service:
+        def accepts(self, key_id):
+            return key_id.isalpha()
+
         def ensure_key(self, key_id, rotation):
             Path(folder, f"{key_id}.created").write_text(str(rotation.days))
 
@@ -35,18 +38,38 @@ def managed_keys(spark, tmp_path):
     return ManagedKeys(VersionedTable(spark, f"{folder}/keys"), Service)
 
 
-def test_keys_and_containers_are_made_when_first_needed(spark, tmp_path, managed_keys):
+@pytest.fixture
+def secrets(spark, tmp_path, managed_keys):
     versions, refused, containers = [VersionedTable(spark, f"{tmp_path}/{name}") for name in ("v", "r", "c")]
-    secrets = ManagedSecrets(SecretStore(versions, refused), containers, managed_keys)
+    return ManagedSecrets(SecretStore(versions, refused), containers, managed_keys)
+
+
+def test_keys_and_containers_are_made_when_first_needed(spark, tmp_path, secrets):
     requests = [(1, "s", "a", "old", at(1)), (2, "s", "b", "new é", at(2)), (3, "t", "a", "", at(3))]
     for _ in range(2):
         secrets.add(frame(spark, REQUEST_SCHEMA, *requests, (4, "u", None, "x", at(1)), (5, "u", "c", None, at(1))))
     assert rows_of(secrets.retrieve()) == [("s", 2, True, "new é"), ("t", 1, True, "")]
-    assert rows_of(containers.read().select("secret_id")) == [("s",), ("t",)]
-    assert rows_of(refused.read().select("request_id")) == [(4,), (5,)]
+    assert rows_of(secrets.containers.read().select("secret_id")) == [("s",), ("t",)]
+    assert rows_of(secrets.store.refused.read().select("request_id")) == [(4,), (5,)]
     assert {path.stem: path.read_text() for path in tmp_path.glob("*.created")} == {"a": "30", "b": "30"}
 
 
+def test_service_decides_which_key_ids_are_allowed(spark, secrets):
+    requests = [(1, "s", "é" * 70, "kept", at(1)), (2, "t", "../b", "lost", at(1)), (3, "u", None, "lost", at(1))]
+    secrets.add(frame(spark, REQUEST_SCHEMA, *requests))
+    assert rows_of(secrets.retrieve()) == [("s", 1, True, "kept")]
+    refusals = secrets.store.refused.read().select("request_id", "refusal")
+    assert rows_of(refusals) == [(2, "key_id_refused"), (3, "no_key")]
+
+
+def test_retrieving_one_secret_unwraps_one_key(spark, tmp_path, secrets):
+    secrets.add(frame(spark, REQUEST_SCHEMA, (1, "s", "a", "one", at(1)), (2, "t", "b", "two", at(1))))
+    unwrapped = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.unwrapped")}
+    for named in (["t"], frame(spark, "secret_id string", ["t"], ["t"], ["absent"])):
+        assert rows_of(secrets.retrieve(named)) == [("t", 1, True, "two")]
+    assert [path.stem for path, before in unwrapped.items() if path.stat().st_mtime_ns > before] == ["b"]
+
+
 def test_data_key_is_renewed_after_thirty_days_and_stored_only_wrapped(spark, managed_keys):
     needed = frame(spark, "key_id string", ["a"], ["a"], [None], [""], ["../b"])
     for age in (timedelta(0), timedelta(days=30), timedelta(days=30, seconds=1)):
@@ -70,6 +93,7 @@ def test_cloud_service_overlooks_only_that_a_key_exists(monkeypatch):
     monkeypatch.setitem(sys.modules, "google.api_core.exceptions", SimpleNamespace(AlreadyExists=FileExistsError))
     monkeypatch.setitem(sys.modules, "google.cloud.kms", SimpleNamespace(KeyManagementServiceClient=lambda: client))
     service = CloudKeyService("ring")
+    assert [service.accepts(key_id) for key_id in ("a-1", "../b", "a" * 64)] == [True, False, False]
     client.create_crypto_key.side_effect = [FileExistsError, PermissionError]
     service.ensure_key("a", timedelta(days=30))
     with pytest.raises(PermissionError):

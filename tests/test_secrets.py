@@ -13,11 +13,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowmend import ProtectedTable, UpdateRule, VersionedTable, column_key, protect, unprotect, update_protected
-from rowmend.errors import MissingKeyError, SchemaMismatchError
+from rowmend.errors import MissingKeyError, SchemaMismatchError, TableError
 from rowmend.functions.text import from_base64, to_base64
 from rowmend.operators.secrets import STORE_SCHEMA
 from rowmend.operators.sizing import LARGE_TARGET_SETTING
+from rowmend.plans.revert import revert_version
 from rowmend.plans.secrets import columns, store
+from rowmend.plans.table_update import update_table, update_table_sql
 from rowmend.sources.staging import Staged
 from rowmend.streaming.secrets import REQUEST_SCHEMA, stream_store_secrets
 from tests.support import at, database, final_plan, frame, rows_of, settings, unordered
@@ -37,6 +39,21 @@ def keys(spark):
     return frame(spark, KEY_SCHEMA, *versions, ("gone", 1, None))
 
 
+def test_named_secret_is_decrypted_only_under_the_named_key(spark, any_data_dir, vault):
+    expected = []
+    for secret_id, key_id in {(request["secret_id"], request["key_id"]) for request in vault.requests}:
+        if secret_id is None or key_id is None:
+            continue
+        if not (latest := vault.latest.get(secret_id)):
+            expected.append((secret_id, key_id, None, "not_found", None))
+        elif latest["key_id"] != key_id:
+            expected.append((secret_id, key_id, latest["version_no"], "wrong_key", None))
+        else:
+            status = "ok" if latest["status"] == "ok" else "unreadable"
+            expected.append((secret_id, key_id, latest["version_no"], status, latest["text"]))
+    assert rows_of(store.retrieve_named_secrets(spark, any_data_dir)) == unordered(expected)
+
+
 def test_audit_names_each_fault(spark, any_data_dir, vault):
     expected = [
         (v["secret_id"], v["version_no"], v["status"], None if v["text"] is None else len(v["text"].encode()))
@@ -261,6 +278,23 @@ class TestProtectedTable:
         table.rollback()
         assert (protected.key_version(), rows_of(protected.read())) == (1, self.ROWS)
 
+    @pytest.mark.parametrize("update", [update_table, update_table_sql])
+    def test_plain_update_may_touch_only_plain_columns(self, spark, table, protected, update):
+        with pytest.raises(TableError, match="`pay` is encrypted"):
+            update(table.name, frame(spark, "k int, PAY int", (1, 750)), UpdateRule("k"))
+        assert table.version().number == 1
+        update(table.name, frame(spark, "k int, site string", (2, "west")), UpdateRule("k"))
+        assert rows_of(protected.read()) == [self.ROWS[0], (2, None, None, "west")]
+
+    def test_revert_works_under_one_key_version_only(self, spark, table, protected):
+        protected.update(frame(spark, "k int, pay int", (1, 9)), UpdateRule("k"))
+        revert_version(table, 2, "k", ["pay"])
+        protected.rotate()
+        for number in (2, 4):
+            with pytest.raises(TableError, match="`pay` is encrypted under another key version"):
+                revert_version(table, number, "k", ["pay"])
+        assert (table.version().number, rows_of(protected.read())) == (4, self.ROWS)
+
     def test_type_that_text_cannot_carry_is_refused(self, spark, table, keys):
         with pytest.raises(SchemaMismatchError, match="`photo`"):
             ProtectedTable(table, keys).create(frame(spark, "photo binary"), ["photo"], "k")
