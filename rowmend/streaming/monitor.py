@@ -9,34 +9,41 @@ from rowmend.functions.values import is_among
 from rowmend.operators.lookup import look_up
 from rowmend.plans.conventions import EMPLOYEE_KEY
 from rowmend.plans.workspace import Workspace
+from rowmend.sources.staging import stage
 from rowmend.sources.versioned import VersionedTable
 from rowmend.streaming.inbox import Inbox
 
 ARRIVAL_SCHEMA = "update_id bigint, emp_id string, changed_at timestamp, received_at timestamp, batch_id bigint"
+SEEN_SCHEMA = "update_id bigint, received_day date, source_system string, unmatched boolean, late boolean"
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
 
 def keep_counted(
-    feed: DataFrame, batches: DataFrame, employees: DataFrame, seen: VersionedTable, counts: VersionedTable
+    feed: DataFrame,
+    batches: DataFrame,
+    employees: DataFrame,
+    seen: VersionedTable,
+    counts: VersionedTable,
+    staging: str | None = None,
 ) -> DataStreamWriter:
     """Keep ``counts`` current: per UTC day of arrival and source, the ``updates``, ``unmatched`` and ``late``.
 
     An update may be delivered again at any time, so its id has to be remembered for good. That is a
-    row in the table ``seen`` and not streaming state. Copies share their day of arrival, so a
-    micro-batch is compared only with its own days, and only those days are counted anew.
+    row in the table ``seen`` and not streaming state. Copies share their day of arrival, and ``seen`` has one
+    folder per day. A micro-batch reads, rewrites and counts only its own days.
     """
-    seen.ensure("update_id bigint, received_day date, source_system string, unmatched boolean, late boolean")
+    seen.ensure(SEEN_SCHEMA, partition_by="received_day")
     counts.ensure("received_day date, source_system string, updates bigint, unmatched bigint, late bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # One value per calendar day, however large the batch.
-        days = [row.received_day for row in batch.select("received_day").distinct().collect()]
-        touched = is_among(F.col("received_day"), days)
-        arrivals = _classified(batch, batches, employees).distinct()
-        before = seen.snapshot()
-        seen.append(arrivals.join(before.rows.where(touched), "update_id", "left_anti"), before)
-        recounted = _daily_counts(seen.read().where(touched))
-        counts.overwrite(lambda rows: rows.where(~touched).union(recounted))
+        day = F.col("received_day").cast("string")
+        days = [text for (text,) in batch.select("received_day").distinct().select(day).collect()]
+        before = seen.partitions(days)
+        arrivals = _classified(batch, batches, employees).distinct().join(before.rows, "update_id", "left_anti")
+        with stage(before.rows.unionByName(arrivals), staging) as current:
+            seen.replace_partitions(current, before)
+            counts.overwrite(lambda rows: rows.where(~is_among(day, days)).union(_daily_counts(current)))
 
     delay = micros_between(F.col("changed_at"), F.col("received_at"))
     return feed.select(
@@ -71,6 +78,6 @@ def stream_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     batches, employees = work.read("update_batches"), work.read("employees")
     seen, counts = work.table("seen_updates"), work.table("update_counts")
     inbox = Inbox(spark, f"{work.folder}/inbox", ARRIVAL_SCHEMA)
-    job = keep_counted(inbox.stream(), batches, employees, seen, counts)
+    job = keep_counted(inbox.stream(), batches, employees, seen, counts, work.staging)
     inbox.backfill(work.read("employee_updates"), "update_id", job)
     return counts.read()

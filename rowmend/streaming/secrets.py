@@ -1,35 +1,35 @@
 """Storing secrets as they are submitted, each exactly once."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowmend.functions.crypto import KEY_BYTES, text_digest
-from rowmend.operators.keyring import KEY_VERSION, ColumnKey
-from rowmend.operators.protection import protect, unprotect
-from rowmend.operators.secrets import SECRET_VERSION, open_versions
+from rowmend.functions.crypto import text_digest
+from rowmend.operators.keyring import KEY_VERSION
+from rowmend.operators.secrets import SECRET_VERSION, open_versions, seal_requests
 from rowmend.plans.secrets.store import SecretStore, working_store
 from rowmend.plans.workspace import Workspace
-from rowmend.sources.inline import inline_rows
 from rowmend.streaming.inbox import Inbox
 
 REQUEST_SCHEMA = "request_id bigint, secret_id string, key_id string, secret_text string, requested_at timestamp"
+SEALED_REQUEST_SCHEMA = (
+    "request_id bigint, secret_id string, key_id string, requested_at timestamp, "
+    "key_version bigint, payload string, refusal string"
+)
 
 
-def keep_stored(
-    requests: DataFrame, store: SecretStore, keys: DataFrame, transit_key: ColumnKey | None = None
-) -> DataStreamWriter:
+def keep_stored(requests: DataFrame, store: SecretStore, keys: DataFrame | None = None) -> DataStreamWriter:
     """Append each micro-batch's new requests to ``store``.
 
     The stream keeps no state: the store knows which requests it holds, so neither a redelivery nor
-    a restart adds a version twice, and no text reaches a checkpoint. If senders `protect` the text
-    so that it does not lie readable in the source, pass their ``transit_key``.
+    a restart adds a version twice, and no text reaches a checkpoint.
+
+    Leave out ``keys`` if senders call `seal_requests`, so that no text lies readable in the source. Each
+    such request records its key version, so any later process can go on with it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.add(unprotect(batch, ["secret_text"], transit_key) if transit_key else batch, keys)
+        store.add_sealed(batch if keys is None else seal_requests(batch, keys))
 
     return requests.writeStream.foreachBatch(handle)
 
@@ -37,14 +37,12 @@ def keep_stored(
 def stream_store_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting requests into the store, and list the new versions with the digest of each stored text.
 
-    The texts pass through the inbox under a key that lives only in this run's memory.
+    Each text is encrypted under its own key as it is submitted to the inbox.
     """
     work = Workspace(spark, data_dir)
     store, keys = working_store(work), work.read("crypto_keys")
-    transit_key = ColumnKey(1, inline_rows(spark, [[os.urandom(KEY_BYTES)]], "key_bytes binary").scalar())
-    inbox = Inbox(spark, f"{work.folder}/inbox", REQUEST_SCHEMA)
-    job = keep_stored(inbox.stream(), store, keys, transit_key)
-    inbox.backfill(protect(work.read("secret_requests"), ["secret_text"], transit_key), "request_id", job)
+    inbox = Inbox(spark, f"{work.folder}/inbox", SEALED_REQUEST_SCHEMA)
+    inbox.backfill(seal_requests(work.read("secret_requests"), keys), "request_id", keep_stored(inbox.stream(), store))
     return open_versions(store.added_versions(), keys).select(
         "request_id", *SECRET_VERSION, *KEY_VERSION, text_digest(F.col("secret_text")).alias("text_sha256")
     )

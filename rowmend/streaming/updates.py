@@ -112,9 +112,12 @@ def stream_patch_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_replace_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the corrections into the payroll table, so that each entry holds its latest one, whole."""
+    """Stream the corrections into the payroll table, so that each entry holds its latest one, whole.
+
+    The table is stored by period, and a micro-batch rewrites only the periods that it changes.
+    """
     work = Workspace(spark, data_dir)
-    payroll = work.working_copy("payroll_entries")
+    payroll = work.table("payroll_entries").create(work.read("payroll_entries"), partition_by="pay_period")
     inbox = Inbox(spark, f"{work.folder}/inbox", CORRECTION_SCHEMA)
     job = keep_updated(inbox.stream(), payroll, replace(LATEST_CORRECTION, mode=Mode.REPLACE), work.staging)
     inbox.backfill(work.read("payroll_corrections"), "correction_id", job)

@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowmend import UpdateRule, VersionedTable
-from rowmend.operators.secrets import STORE_SCHEMA
+from rowmend.operators.secrets import STORE_SCHEMA, seal_requests
 from rowmend.plans.conventions import FEED_ORDER, LATEST_CHANGE
-from rowmend.plans.secrets.store import SecretStore
+from rowmend.plans.secrets.store import SecretStore, latest_texts
 from rowmend.streaming.inbox import Inbox
 from rowmend.streaming.monitor import keep_counted
-from rowmend.streaming.secrets import REQUEST_SCHEMA, keep_stored
-from rowmend.streaming.updates import keep_filled, keep_updated
+from rowmend.streaming.secrets import REQUEST_SCHEMA, SEALED_REQUEST_SCHEMA, keep_stored
+from rowmend.streaming.updates import keep_filled, keep_updated, stream_replace_payroll
 from tests.support import at, frame, rows_of
 
 STAFF = "emp_id string, name string, salary int, department string"
@@ -120,6 +120,39 @@ def test_each_update_is_counted_once(spark, inbox, table, monkeypatch):
     assert rows_of(counts.read()) == [(date(2025, 1, 3), "unlisted", 1, 1, 0), (date(2025, 1, 9), "payroll", 2, 1, 1)]
 
 
+def test_counting_opens_no_file_of_an_untouched_day(spark, inbox, table, tmp_path):
+    seen, counts = table("seen"), table("counts")
+    batches = frame(spark, "batch_id bigint, source_system string")
+    job = keep_counted(inbox.stream(), batches, frame(spark, "emp_id string"), seen, counts)
+    feed(inbox, job, update(1, "a", None, received_at=at(3)), update(2, "a", None))
+    (untouched,) = tmp_path.glob("seen/data/*/received_day=2025-01-03/*.parquet")
+    untouched.write_bytes(b"spoilt for the test")
+    feed(inbox, job, update(3, "a", None))
+    assert rows_of(counts.read().select("received_day", "updates")) == [(date(2025, 1, 3), 1), (date(2025, 1, 9), 2)]
+    assert len(seen.version().folders) == 2
+
+
+def test_payroll_stream_leaves_uncorrected_periods_in_their_first_files(spark, data_dir):
+    corrections = spark.read.parquet(f"{data_dir}/payroll_corrections.parquet")
+    corrected = {f"pay_period={period}" for (period,) in corrections.select("pay_period").distinct().collect()}
+    folders = {tuple(path.split("/")[-3:-1]) for path in stream_replace_payroll(spark, data_dir).inputFiles()}
+    (first_write,) = {write for write, period in folders if period not in corrected}
+    assert {write for write, _ in folders} > {first_write}
+
+
+def test_new_process_goes_on_with_the_secrets_that_another_left_waiting(spark, tmp_path, table):
+    # The key and the texts are made up for the test.
+    keys = frame(spark, "key_id string, key_version bigint, key_bytes binary", ("k", 1, bytes(32)))
+
+    def new_inbox():
+        return Inbox(spark, f"{tmp_path}/inbox", SEALED_REQUEST_SCHEMA)
+
+    for request in [(1, "s", "k", "one", at(1)), (2, "s", "k", "two", at(2))]:
+        new_inbox().deliver(seal_requests(frame(spark, REQUEST_SCHEMA, request), keys))
+        new_inbox().drain(keep_stored(new_inbox().stream(), SecretStore(table("store"), table("refused"))))
+    assert rows_of(latest_texts(table("store").read(), keys)) == [("s", 2, True, "two")]
+
+
 def test_each_secret_is_stored_once(spark, tmp_path, table, monkeypatch):
     # The key and the texts are made up for the test.
     keys = frame(spark, "key_id string, key_version bigint, key_bytes binary", ("k", 1, bytes(32)))
