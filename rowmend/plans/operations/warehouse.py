@@ -1,23 +1,49 @@
-"""The employee patch against a warehouse, where the target is a table and the feed may be a view."""
+"""The employee patch against a warehouse, where targets and feed may lie in different datasets."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowmend.functions.names import quote
+from rowmend.operators.duplicates import latest_per_key, with_complete_key
+from rowmend.plans.conventions import EMPLOYEE_KEY, EMPLOYEE_VALUES, FEED_ORDER, LATEST_CHANGE, RECORD_SUMMARY
 from rowmend.plans.staff.overwrites import patch_employees
-from rowmend.plans.table_update import UpdateReport
+from rowmend.plans.table_update import UpdateReport, update_table
 from rowmend.plans.workspace import Workspace
 from rowmend.sources.external import warehouse_table
+from rowmend.sources.naming import TableName, open_table
+from rowmend.sources.staging import stage
 
 
 def patch_cloud_employees(
-    spark: SparkSession, project: str, dataset: str, bucket: str, view_dataset: str, staging: str
+    spark: SparkSession, target: str, feed: str, bucket: str, view_dataset: str | None, staging: str
 ) -> UpdateReport:
-    """Patch a cloud dataset's ``employees`` from its table or view ``employee_updates``, loading through ``bucket``."""
-    target = warehouse_table(spark, project, dataset, "employees", bucket)
-    feed = warehouse_table(spark, project, dataset, "employee_updates", bucket, view_dataset)
-    return patch_employees(spark, target, feed, staging)
+    """Patch a cloud table from a table or view, each named ``project.dataset.table``, loading through ``bucket``."""
+    target_table = warehouse_table(spark, *_reference_parts(target), bucket)
+    feed_table = warehouse_table(spark, *_reference_parts(feed), bucket, view_dataset)
+    return patch_employees(spark, target_table, feed_table, staging)
+
+
+def patch_employee_tables(
+    spark: SparkSession, targets: Sequence[TableName], feed: TableName, staging: str
+) -> list[UpdateReport]:
+    """Patch several tables, each named in full, from one feed, which is read only once."""
+    changes = open_table(spark, feed).read().select(*EMPLOYEE_KEY, *EMPLOYEE_VALUES, *FEED_ORDER)
+    with stage(latest_per_key(with_complete_key(changes, EMPLOYEE_KEY), EMPLOYEE_KEY, FEED_ORDER), staging) as winners:
+        return [update_table(target, winners, LATEST_CHANGE, staging) for target in targets]
+
+
+def patch_across_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch the table ``staff`` of two datasets from the table of the same name in a third, and read both back."""
+    work = Workspace(spark, data_dir)
+    sources = {"directory": "employees", "hr": "employee_master", "feed": "employee_updates"}
+    directory, hr, feed = [work.working_copy(table, f"{dataset}/staff").name for dataset, table in sources.items()]
+    patch_employee_tables(spark, [directory, hr], feed, work.staging)
+    wide = open_table(spark, hr).read().select(F.lit("hr").alias("dataset_name"), *RECORD_SUMMARY)
+    narrow = open_table(spark, directory).read().withColumn("dataset_name", F.lit("directory"))
+    return wide.unionByName(narrow, allowMissingColumns=True).select(wide.columns)
 
 
 def update_remote_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +64,9 @@ def update_remote_warehouse_table(spark: SparkSession, data_dir: str) -> DataFra
         return spark.table(target)
     finally:
         spark.sql(f"DROP DATABASE {dataset} CASCADE")
+
+
+def _reference_parts(reference: str) -> list[str]:
+    if len(parts := reference.rsplit(".", 2)) < 3:
+        raise ValueError(f"expected project.dataset.table, got {reference!r}")
+    return parts

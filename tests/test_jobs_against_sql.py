@@ -8,6 +8,31 @@ from tests.support import assert_matches_sql, settings
 
 STATED = {name: job for name, job in ready_made_jobs().items() if equivalent_sql(job)}
 
+OTHER_OVERWRITES = [
+    "check_before_publish",
+    "concurrent_updates_one_table",
+    "diff_table_versions",
+    "fill_wide_table_salaries",
+    "incremental_patch_runs",
+    "patch_across_datasets",
+    "patch_from_csv_files",
+    "patch_from_view",
+    "patch_pay_totals_from_payroll",
+    "patch_wide_table_salaries",
+    "refuse_duplicate_keys",
+    "replace_on_one_key",
+    "restart_interrupted_overwrite",
+    "revert_earlier_update",
+    "rollback_last_update",
+    "run_configured_updates",
+    "stream_fill_null_salaries",
+    "stream_replace_payroll",
+    "update_employee_data",
+    "update_remote_warehouse_table",
+    "update_run_report",
+    "update_salaries_with_preview",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(spark, any_data_dir, name):
@@ -22,3 +47,9 @@ def test_job_matches_its_sql_when_its_target_counts_as_large(spark, any_data_dir
     job = STATED[name]
     with settings(spark, {LARGE_TARGET_SETTING: "0"}):
         assert_matches_sql(job(spark, any_data_dir), equivalent_sql(job), any_data_dir)
+
+
+@pytest.mark.parametrize("name", OTHER_OVERWRITES)
+def test_every_other_overwrite_matches_its_sql_when_its_target_counts_as_large(spark, data_dir, name):
+    with settings(spark, {LARGE_TARGET_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(STATED[name](spark, data_dir), equivalent_sql(STATED[name]), data_dir)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
-from rowmend import inline_rows, open_table, patch_table
+from rowmend import UpdateRule, inline_rows, open_table, patch_table, replace_in_table, update_table
 from rowmend.errors import SchemaMismatchError, TableError
 from rowmend.plans.conventions import SALARY_LIST_SCHEMA
 from rowmend.plans.operations.warehouse import patch_cloud_employees
@@ -61,14 +61,48 @@ def test_text_too_long_for_its_column_is_refused_before_the_table_is_touched(spa
     assert "column `code` cannot hold" in str(refusal.value)
 
 
-def test_row_that_leaves_its_partition_empty_is_never_stored_twice(spark, dataset):
-    move = frame(spark, "emp_id string, site string", ("a", "south"))
-    with settings(spark, {OVERWRITE_MODE_SETTING: "dynamic"}):
-        patch_table("hr.employees", frame(spark, SCHEMA, ("a", 5)), "emp_id")
-        with pytest.raises(TableError, match="empties a partition"):
-            patch_table("hr.employees", move, "emp_id")
-    patch_table("hr.employees", move, "emp_id")
-    assert rows_of(spark.table("hr.employees")) == [("a", 5, "south"), ("b", 2, "south")]
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_row_that_leaves_its_partition_empty_is_never_stored_twice(spark, dataset, mode):
+    with settings(spark, {OVERWRITE_MODE_SETTING: mode}):
+        for site in (None, "it's a/b=c", "south"):
+            replace_in_table("hr.employees", frame(spark, f"{SCHEMA}, site string", ("a", 5, site)), "emp_id")
+            assert rows_of(spark.table("hr.employees")) == [("a", 5, site), ("b", 2, "south")]
+    assert rows_of(spark.sql("SHOW PARTITIONS hr.employees")) == [("site=south",)]
+
+
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (site)", "CLUSTERED BY (emp_id) INTO 2 BUCKETS"])
+class TestCatalogTableOfPlainFiles:
+    @pytest.fixture
+    def table(self, spark, dataset, layout):
+        spark.sql(f"CREATE TABLE hr.staff USING parquet {layout} AS SELECT * FROM hr.employees")
+        return open_table(spark, "hr.staff")
+
+    def test_keeps_its_rows_if_the_final_load_fails(self, spark, table, tmp_path):
+        def spoil_staged_files(old, staged):
+            for path in (tmp_path / "staging").rglob("*.parquet"):
+                path.write_bytes(b"spoilt for the test")
+
+        update = (frame(spark, SCHEMA, ("a", 5)), UpdateRule("emp_id"))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            update_table(table, *update, str(tmp_path / "staging"), check=spoil_staged_files)
+        assert rows_of(table.read()) == [("a", 1, "north"), ("b", 2, "south")]
+        assert sorted(path.name for path in (tmp_path / "hr").iterdir()) == ["employees", "staff"]
+
+    def test_makes_an_overtaken_job_start_again(self, spark, table, layout):
+        others = [
+            lambda: spark.sql("INSERT INTO hr.staff VALUES ('c', 3, 'west')"),
+            lambda: patch_table(table, frame(spark, SCHEMA, ("b", 7)), "emp_id"),
+        ]
+        update = (frame(spark, SCHEMA, ("a", 5)), UpdateRule("emp_id"))
+        update_table(table, *update, check=lambda old, staged: others and others.pop()())
+        assert rows_of(table.read()) == [("a", 5, "north"), ("b", 7, "south"), ("c", 3, "west")]
+        assert layout in spark.sql("SHOW CREATE TABLE hr.staff").first()[0].replace("\n", " ")
+
+
+def test_catalog_table_refuses_empty_text_in_a_partition_column(spark, dataset):
+    with pytest.raises(TableError, match="`site` cannot hold empty text"):
+        patch_table("hr.employees", frame(spark, "emp_id string, site string", ("a", "")), "emp_id")
+    assert rows_of(spark.table("hr.employees")) == [("a", 1, "north"), ("b", 2, "south")]
 
 
 def test_plain_files_can_be_read_in_any_format_but_not_overwritten(spark, tmp_path):
@@ -87,7 +121,7 @@ def test_warehouse_connector_gets_the_same_options_for_reading_and_writing(spark
     staff = "emp_id string, name string, salary int, department string"
     served = {
         "p.d.employees": (staff, [("a", "Ilse", 1, "Law"), ("b", "Omar", 2, "Ops")]),
-        "p.d.employee_updates": (f"{staff}, changed_at int, update_id int", [("a", None, 5, None, 1, 1)]),
+        "other.feeds.changes": (f"{staff}, changed_at int, update_id int", [("a", None, 5, None, 1, 1)]),
     }
 
     class Reader(DataSourceReader):
@@ -126,7 +160,8 @@ def test_warehouse_connector_gets_the_same_options_for_reading_and_writing(spark
             return Writer(self.options, overwrite)
 
     spark.dataSource.register(Connector)
-    assert patch_cloud_employees(spark, "p", "d", "bucket", "views", f"{folder}/staging").changed_rows == 1
+    report = patch_cloud_employees(spark, *served, "bucket", "views", f"{folder}/staging")
+    assert report.changed_rows == 1
 
     def noted(name):
         return json.loads(Path(folder, name).read_text())
@@ -135,7 +170,7 @@ def test_warehouse_connector_gets_the_same_options_for_reading_and_writing(spark
     rows = [["a", "Ilse", 5, "Law"], ["b", "Omar", 2, "Ops"]]
     assert noted("read p.d.employees") == options
     assert noted("written") == {"options": options, "overwrite": True, "rows": rows}
-    assert noted("read p.d.employee_updates").items() >= {("viewsenabled", "true"), ("materializationdataset", "views")}
+    assert noted("read other.feeds.changes").items() >= {("viewsenabled", "true"), ("materializationdataset", "views")}
 
 
 def test_inline_rows_infer_types_from_names_alone(spark):
