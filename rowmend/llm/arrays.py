@@ -69,6 +69,11 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal rows."""
+    return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
+
+
 def sorted_lists(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """``values`` with each list in ascending order."""
     values = values.copy()

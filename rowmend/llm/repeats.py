@@ -1,6 +1,6 @@
 """Finding the fingerprints that occur more than once in a corpus, and telling the rows they came from.
 
-A document has hundreds of fingerprints, so they cross the shuffle packed, as one row per task and bucket.
+A document has hundreds of fingerprints, so they travel to their buckets and back packed, as one row per bucket.
 The number of buckets grows with the corpus. That bounds a bucket's size, and with it the chance that two
 different things in it have the same fingerprint: 1 in 8,000 for 32 bits, and 1 in 3e13 for 64.
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowmend.functions.names import spare_name
-from rowmend.llm.arrays import mix, pack, scaled, starts_run, to_lists, unpack
+from rowmend.llm.arrays import mix, pack, run_bounds, scaled, starts_run, to_lists, unpack
 from rowmend.llm.batches import slices
 from rowmend.operators.lookup import look_up
 
@@ -58,32 +58,35 @@ def repeated_places(
 ) -> DataFrame:
     """Per owner, the ``places`` of its marks whose fingerprint occurs again anywhere. Others have no row."""
     buckets = max(math.ceil(expected_marks / BUCKET_MARKS), 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    sent = {"fingerprint": fingerprint, "is_settled": np.bool_, "place": np.int32, **owner}
-    found = pa.schema([*((name, pa.from_numpy_dtype(kind)) for name, kind in owner.items()), ("places", pa.list_(pa.int32()))])
+    returned = {**owner, "place": np.int32}
+    sent = {**returned, "fingerprint": fingerprint, "is_settled": np.bool_}
+    owner_types = {name: pa.from_numpy_dtype(kind) for name, kind in owner.items()}
+    found = pa.schema({**owner_types, "places": pa.list_(pa.int32())})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for marks in _gathered(marks_of(batch[part]) for batch in batches for part in slices(batch["text"])):
-            marks = _routed(marks, buckets, list(owner))
-            bounds = np.append(np.flatnonzero(starts_run(marks["bucket"])), len(marks["bucket"]))
-            packed = {name: pack(marks[name].astype(kind, copy=False), bounds) for name, kind in sent.items()}
-            yield pa.record_batch({"bucket": marks["bucket"][bounds[:-1]], **packed})
+            yield _packed(_routed(marks, buckets, list(owner)), sent)
 
     def compare(bucket: pa.Table) -> pa.Table:
-        marks = {name: unpack(bucket[name], kind)[0] for name, kind in sent.items()}
+        marks = _unpacked(bucket, sent)
         order = np.argsort(marks["fingerprint"])
-        is_repeated = _has_equal_neighbour(starts_run(marks["fingerprint"][order])) | marks["is_settled"][order]
-        marks = _taken(marks, _distinct_places(marks, order[is_repeated], list(owner)))
-        firsts = np.flatnonzero(starts_run(*[marks[name] for name in owner]))
-        places = to_lists(marks["place"], np.append(firsts, len(marks["place"])))
-        return pa.table([*(marks[name][firsts] for name in owner), places], schema=found)
+        is_repeated = marks["is_settled"].copy()
+        is_repeated[order] |= _has_equal_neighbour(starts_run(marks["fingerprint"][order]))
+        marks = _taken(marks, is_repeated)
+        return pa.table(_packed({**marks, "bucket": _home_buckets(marks, buckets)}, returned))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        marks = _unpacked(bucket, returned)
+        marks = _taken(marks, _distinct_places(marks, np.arange(len(marks["place"])), list(owner)))
+        bounds = run_bounds(*[marks[name] for name in owner])
+        return pa.table([*(marks[name][bounds[:-1]] for name in owner), to_lists(marks["place"], bounds)], schema=found)
 
     return (
-        docs.mapInArrow(send, ", ".join(["bucket long", *(f"{name} binary" for name in sent)]))
+        docs.mapInArrow(send, _packed_schema(sent))
+        .groupBy("bucket")
+        .applyInArrow(compare, _packed_schema(returned))
         .groupBy("bucket")
-        .applyInArrow(compare, from_arrow_schema(found))
-        .groupBy(*owner)
-        .agg(F.flatten(F.collect_list("places")).alias("places"))
-        .withColumn("places", F.array_distinct("places"))
+        .applyInArrow(gather, from_arrow_schema(found))
     )
 
 
@@ -101,7 +104,7 @@ def _gathered(parts: Iterable[Marks]) -> Iterator[Marks]:
 
 
 def _routed(marks: Marks, buckets: int, owner: list[str]) -> Marks:
-    """The marks with ``is_settled`` and ``bucket``, ordered by bucket and otherwise as they came."""
+    """The marks with ``is_settled`` and ``bucket``. Those of a repeated row are sent twice at most."""
     order = np.argsort(marks["route"])
     is_first = starts_run(marks["route"][order], marks["fingerprint"][order])
     is_settled, is_sent = np.zeros((2, len(order)), bool)
@@ -110,10 +113,29 @@ def _routed(marks: Marks, buckets: int, owner: list[str]) -> Marks:
     is_sent[order[is_first]] = is_sent[spread] = True
 
     bucket = scaled(marks["route"], buckets)
-    bucket[spread] = scaled(mix((marks["row"][spread] + marks["checksum"][spread]).view(np.uint64)), buckets)
+    bucket[spread] = _home_buckets(_taken(marks, spread), buckets)
     marks["fingerprint"][spread] = 0
-    sent = np.flatnonzero(is_sent)
-    return _taken({**marks, "is_settled": is_settled, "bucket": bucket}, sent[np.argsort(bucket[sent], kind="stable")])
+    return _taken({**marks, "is_settled": is_settled, "bucket": bucket}, is_sent)
+
+
+def _home_buckets(marks: Marks, buckets: int) -> np.ndarray:
+    return scaled(mix((marks["row"] + marks["checksum"]).view(np.uint64)), buckets)
+
+
+def _packed(marks: Marks, kinds: Mapping[str, type]) -> pa.RecordBatch:
+    """One row per ``bucket``. The marks of a document stay together, which lets their owner columns compress."""
+    order = np.argsort(marks["bucket"], kind="stable")
+    bounds = run_bounds(marks["bucket"][order])
+    columns = {name: pack(marks[name][order].astype(kind, copy=False), bounds) for name, kind in kinds.items()}
+    return pa.record_batch({"bucket": marks["bucket"][order[bounds[:-1]]], **columns})
+
+
+def _packed_schema(kinds: Mapping[str, type]) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in kinds)])
+
+
+def _unpacked(bucket: pa.Table, kinds: Mapping[str, type]) -> Marks:
+    return {name: unpack(bucket[name], kind)[0] for name, kind in kinds.items()}
 
 
 def _distinct_places(marks: Marks, among: np.ndarray, owner: list[str]) -> np.ndarray:
