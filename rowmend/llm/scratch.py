@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rowmend.sources.staging import Staged, stage
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_ROWS = 250_000
+"""So many rows of a few numbers take about 32 MB in a join's hash table."""
 
-_NARROW_ROW_BYTES = 128
 _ROW_GROUP_BYTES = 8 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,20 +24,20 @@ class Saved:
     count: int
     total: int
 
-    def for_join(self, listed_integers: int = 0) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough. Their lists aside, they must be a few numbers wide."""
-        size = self.count * _NARROW_ROW_BYTES + 4 * listed_integers
-        return F.broadcast(self.rows) if size <= MAX_BROADCAST_BYTES else self.rows.hint("merge")
+    def for_join(self) -> DataFrame:
+        """The rows, which must be a few numbers wide, marked for broadcast only if they are few enough."""
+        return self.rows.hint("broadcast" if self.count <= MAX_BROADCAST_ROWS else "merge")
 
 
 def save(rows: DataFrame, total: Column | None = None) -> Saved:
     """Write ``rows`` to the shared folder, and free the shuffle files that were needed to compute them."""
     conf, seen = rows.sparkSession.conf, Observation()
     summed = F.sum(F.lit(0) if total is None else total.cast("long"))
+    measured = rows.observe(seen, F.count("*").alias("count"), summed.alias("total"))
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        staged = stage(rows.observe(seen, F.count("*").alias("count"), summed.alias("total")), row_group_bytes=_ROW_GROUP_BYTES)
+        staged = stage(measured, row_group_bytes=_ROW_GROUP_BYTES)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
     return Saved(staged, staged.read(), seen.get["count"], seen.get["total"] or 0)

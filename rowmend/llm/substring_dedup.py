@@ -52,13 +52,14 @@ def with_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
-    """Replace ``text`` by the ``kept_text`` of `with_repeated_passages`, and drop the rows that lose all their words."""
+    """Replace ``text`` by the ``kept_text`` of `with_repeated_passages`, and drop rows that lose all their words."""
     cut = spare_name(docs, "_cut")
     rows = _with_cut(docs, window, cut).where(f"{cut}.n_removed = 0 OR {cut}.n_removed < {cut}.n_words")
     return rows.withColumn("text", column(cut, "kept_text")).drop(cut)
 
 
 def _with_cut(docs: DataFrame, window: int, into: str) -> DataFrame:
+    """The lists of places grow with the corpus and compress far too well for Spark to judge, so none is broadcast."""
     if window < 1:
         raise ValueError("window must be at least one word")
     cover, texts = _Cover.for_window(window), docs.select("doc_id", "text")
@@ -66,13 +67,12 @@ def _with_cut(docs: DataFrame, window: int, into: str) -> DataFrame:
         anchor_count = estimated_words(docs) * cover.density
         anchors = repeated_places(texts.select(*row_key(), valid_text()), cover.anchors, anchor_count, np.uint32)
         anchors = scratch.save(anchors, total=F.size("places"))
-        anchored = with_entry(texts, anchors.for_join(anchors.total), "anchors").where("anchors IS NOT NULL")
+        anchored = with_entry(texts, anchors.rows.hint("merge"), "anchors").where("anchors IS NOT NULL")
         anchored = anchored.select("anchors.*", valid_text())
-        windows = repeated_places(anchored, cover.extended, anchors.total / cover.density, np.uint64)
-        windows = save(windows, total=F.size("places"))
+        windows = save(repeated_places(anchored, cover.extended, anchors.total / cover.density, np.uint64))
     entry = spare_name(docs, "_windows")
     schema = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
-    marked = with_entry(docs, windows.for_join(windows.total), entry)
+    marked = with_entry(docs, windows.rows.hint("merge"), entry)
     return with_text_results(marked, schema, lambda: cover.cut, column(entry, "places"), into=into).drop(entry)
 
 
@@ -83,7 +83,8 @@ class _Cover:
 
     @classmethod
     def for_window(cls, window: int) -> "_Cover":
-        return cls(window, max((size for size in DIFFERENCE_COVERS if window - size + 1 >= MIN_ANCHOR_WORDS), default=1))
+        fitting = [period for period in DIFFERENCE_COVERS if window - period + 1 >= MIN_ANCHOR_WORDS]
+        return cls(window, max(fitting, default=1))
 
     @property
     def density(self) -> float:
@@ -103,31 +104,29 @@ class _Cover:
         """Every window that holds one of the recurring anchors at ``places``."""
         words = Words(docs["text"])
         texts, places = words.places()
-        anchors = _word_numbers(words, docs["places"])
+        anchors = words.numbers(docs["places"])
         earliest = anchors - np.minimum(places[anchors], self.period - 1)
-        chosen = np.flatnonzero(covered_by(earliest, anchors + 1, len(words)) & (places + self.window <= words.counts[texts]))
+        fits = places + self.window <= words.counts[texts]
+        chosen = np.flatnonzero(covered_by(earliest, anchors + 1, len(words)) & fits)
         hashes = words.hashes()
         route, fingerprint = (window_hashes(hashes, self.window, seed)[chosen] for seed in (1, 2))
         return _marks(docs, texts[chosen], places[chosen], route, fingerprint)
 
     def cut(self, texts: pa.Array, window_places: pa.ListArray) -> list:
         words = Words(texts)
-        starts = _word_numbers(words, window_places)
+        starts = words.numbers(window_places)
         removed = covered_by(starts, starts + self.window, len(words))
         kept = pc.if_else(texts.is_valid(), _without(words, removed), None)
         return [words.counts, list_sums(removed, words.bounds), words.spans(removed), kept]
 
 
-def _marks(docs: pa.RecordBatch, texts: np.ndarray, places: np.ndarray, route: np.ndarray, fingerprint: np.ndarray) -> Marks:
+def _marks(
+    docs: pa.RecordBatch, texts: np.ndarray, places: np.ndarray, route: np.ndarray, fingerprint: np.ndarray
+) -> Marks:
     owners = {name: docs[name].to_numpy()[texts] for name in ROW_KEY}
     return {"route": route, "fingerprint": fingerprint, "place": places.astype(np.int32), **owners}
 
 
-def _word_numbers(words: Words, places: pa.ListArray) -> np.ndarray:
-    sizes = pc.list_value_length(places).fill_null(0).to_numpy()
-    return np.repeat(words.bounds[:-1], sizes) + places.flatten().to_numpy()
-
-
 def _without(words: Words, removed: np.ndarray) -> pa.StringArray:
     """The texts without the removed words and the white space that follows them."""
     first, last = words.runs(removed)
