@@ -1,7 +1,8 @@
 """Web archives as a table of chunks, so that no task ever has to hold a whole record.
 
-A *chunk table* has one row per ``record_id`` and ``chunk_no``. ``data`` is that part of the record's block,
-and ``headers`` and ``block_bytes`` describe the record. Archives are streamed into and out of such tables.
+A *chunk table* has one row per ``record_id`` and ``chunk_no``. ``data`` is that part of the record's payload.
+Each row also has the record's ``headers``, its ``http_head`` if it holds an HTTP message, and its total
+``payload_bytes``. Archives are streamed into and out of such tables.
 Executors open the files through Arrow, which reaches shared mounts, HDFS and the common object stores.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowmend.llm.batches import slices
 from rowmend.llm.scratch import save
-from rowmend.llm.warc_format import ArchiveWriter, DamagedArchiveError, header, read_records
+from rowmend.llm.warc_format import ArchiveWriter, DamagedArchiveError, RecordHead, header, read_records
 from rowmend.operators.lookup import look_up
 from rowmend.sources.folders import FileSystem
 
@@ -27,6 +28,7 @@ CHUNK_BYTES = 2**20
 MANIFEST = "_manifest"
 PAGE_ID_HEADER = "Rowmend-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 _BATCH_BYTES = 4 * 2**20
 _READ_CHUNKS = pa.schema(
@@ -35,7 +37,8 @@ _READ_CHUNKS = pa.schema(
         "record_id": pa.string(),
         "chunk_no": pa.int32(),
         "headers": pa.map_(pa.string(), pa.string()),
-        "block_bytes": pa.int64(),
+        "http_head": pa.binary(),
+        "payload_bytes": pa.int64(),
         "data": pa.binary(),
         "bytes_so_far": pa.int64(),
         "sha1_so_far": pa.string(),
@@ -44,10 +47,10 @@ _READ_CHUNKS = pa.schema(
 
 
 def page_records(pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: datetime | None = None) -> DataFrame:
-    """A record of ``record_id``, ``headers`` and ``block`` for each row of ``page_id``, ``url`` and ``html``.
+    """A record as `chunk_records` takes it for each row of ``page_id``, ``url`` and ``html``.
 
     The payload is the html in UTF-8, or empty if that is null. Of equal payloads of at least
-    ``min_revisit_bytes``, the largest ``page_id`` is a response, and the others are revisits without a block.
+    ``min_revisit_bytes``, the largest ``page_id`` is a response, and the others are revisits without a payload.
     A null id is the smallest, and rows that tie for the largest are all responses. Record ids follow from
     the row, so a repeated row repeats its id. A null url is written as ``about:blank``.
     """
@@ -70,30 +73,30 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: d
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
         "WARC-Refers-To": F.when(is_revisit, _record_id("response.identity")),
         "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
-        "Content-Type": F.when(~is_revisit, "text/html; charset=utf-8"),
+        "Content-Type": F.lit("application/http; msgtype=response"),
         PAGE_ID_HEADER: F.col("page_id").cast("string"),
     }
     stated = F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values()))
     return look_up(payloads, save(responses).for_join(), ["content"], "response").select(
         _record_id("identity").alias("record_id"),
         F.map_filter(stated, lambda _, value: value.isNotNull()).alias("headers"),
-        F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("block"),
+        F.format_string(HTTP_HEAD, F.octet_length("payload")).cast("binary").alias("http_head"),
+        F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
 
 
 def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk table of rows of ``record_id``, ``headers`` and ``block``. An empty or null block is one chunk."""
-    last_chunk = f"CAST(greatest(length(block) - 1, 0) DIV {chunk_bytes:d} AS int)"
-    return (
-        records.selectExpr("record_id", "headers", "coalesce(block, X'') AS block")
-        .selectExpr("*", f"explode(sequence(0, {last_chunk})) AS chunk_no")
-        .selectExpr(
-            "record_id",
-            "chunk_no",
-            "headers",
-            "CAST(length(block) AS long) AS block_bytes",
-            f"substring(block, chunk_no * {chunk_bytes:d} + 1, {chunk_bytes:d}) AS data",
-        )
+    """The chunk table of rows of ``record_id``, ``headers``, ``http_head`` and ``payload``.
+
+    An empty or null payload is one empty chunk.
+    """
+    sized = records.withColumn("payload_bytes", F.expr("coalesce(length(payload), 0L)"))
+    last_chunk = f"CAST(greatest(payload_bytes - 1, 0) DIV {chunk_bytes:d} AS int)"
+    return sized.withColumn("chunk_no", F.expr(f"explode(sequence(0, {last_chunk}))")).selectExpr(
+        "record_id",
+        "chunk_no",
+        *RecordHead._fields,
+        f"substring(coalesce(payload, X''), chunk_no * {chunk_bytes:d} + 1, {chunk_bytes:d}) AS data",
     )
 
 
@@ -114,7 +117,7 @@ def write_archives(
     if files.exists(folder):
         raise FileExistsError(folder)
     files.make_folder(folder)
-    chunks = chunks.select("record_id", "chunk_no", "headers", "block_bytes", "data")
+    chunks = chunks.select("record_id", "chunk_no", *RecordHead._fields, "data")
     if not in_order:
         place = ["record_id", "chunk_no"]
         chunks = chunks.dropDuplicates(place).repartition("record_id").sortWithinPartitions(place)
@@ -136,8 +139,8 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of the archives in the manifest of ``folder``, or without one, of its ``.warc[.gz]`` files.
 
-    Each chunk also has its ``archive``, and ``bytes_so_far`` and ``sha1_so_far`` of the block up to its end. A
-    record's last chunk, where ``bytes_so_far = block_bytes``, so has the digest of the whole. A damaged
+    Each chunk also has its ``archive``, and ``bytes_so_far`` and ``sha1_so_far`` of the payload up to its end. A
+    record's last chunk, where ``bytes_so_far = payload_bytes``, so has the digest of the whole. A damaged
     archive fails the job.
     """
     files = FileSystem(spark, folder)
@@ -151,13 +154,14 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            for headers, length, chunks in read_records(f"{folder}/{name}", chunk_bytes):
-                record_id, digest, seen = header(headers, "WARC-Record-ID"), hashlib.sha1(usedforsecurity=False), 0
+            for record, chunks in read_records(f"{folder}/{name}", chunk_bytes):
+                record_id = header(record.headers, "WARC-Record-ID")
+                digest, seen = hashlib.sha1(usedforsecurity=False), 0
                 for number, data in enumerate(chunks):
                     digest.update(data)
                     seen += len(data)
-                    held.append((name, record_id, number, headers, length, data, seen, digest.hexdigest()))
-                    size += len(data) + sum(map(len, headers.values())) + len(name)
+                    held.append((name, record_id, number, *record, data, seen, digest.hexdigest()))
+                    size += len(data) + len(record.http_head) + sum(map(len, record.headers.values()))
                     if size >= _BATCH_BYTES:
                         yield pa.record_batch(list(zip(*held)), _READ_CHUNKS)
                         held, size = [], 0
@@ -170,35 +174,35 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 def payload_index(chunks: DataFrame) -> DataFrame:
     """One row per record that `read_archives` gave, with ``record_id``, ``record_type``, ``url`` and ``page_id``.
 
-    ``payload_bytes`` and ``payload_digest`` (SHA-1) are those of the block as it was read. A revisit has those of
+    ``payload_bytes`` and ``payload_digest`` (SHA-1) are those of the bytes that were read. A revisit has those of
     the response it names, and that one's ``page_id`` as ``refers_to``; all three are null if it is not there.
     """
     records = save(
-        chunks.where("bytes_so_far = block_bytes").select(
+        chunks.where("bytes_so_far = payload_bytes").select(
             "record_id",
             F.col("headers")["WARC-Type"].alias("record_type"),
             F.col("headers")["WARC-Target-URI"].alias("url"),
             F.coalesce(F.col("headers")["WARC-Refers-To"], "record_id").alias("original_id"),
             F.col("headers")[PAGE_ID_HEADER].try_cast("long").alias("page_id"),
-            F.struct("bytes_so_far", "sha1_so_far").alias("block"),
+            F.struct("bytes_so_far", "sha1_so_far").alias("stored"),
         )
     ).rows
     responses = records.where("record_type = 'response'")
-    originals = responses.groupBy("record_id").agg(F.max(F.struct("page_id", "block")).alias("last"))
-    block = "IF(record_type = 'revisit', original.last.block, block)"
+    originals = responses.groupBy("record_id").agg(F.max(F.struct("page_id", "stored")).alias("last"))
+    payload = "IF(record_type = 'revisit', original.last.stored, stored)"
     return look_up(records, originals, {"original_id": "record_id"}, "original").selectExpr(
         "record_id",
         "record_type",
         "url",
         "page_id",
-        f"{block}.bytes_so_far AS payload_bytes",
-        f"{block}.sha1_so_far AS payload_digest",
+        f"{payload}.bytes_so_far AS payload_bytes",
+        f"{payload}.sha1_so_far AS payload_digest",
         "IF(record_type = 'revisit', original.last.page_id, NULL) AS refers_to",
     )
 
 
 def _copy_record(first: dict, rows: Iterator[dict], archive: ArchiveWriter) -> None:
-    archive.begin(dict(first["headers"]), first["block_bytes"])
+    archive.begin(RecordHead(dict(first["headers"]), first["http_head"] or b"", first["payload_bytes"]))
     for number, row in enumerate(chain([first], rows)):
         if (row["record_id"], row["chunk_no"]) != (first["record_id"], number):
             raise DamagedArchiveError(f"record {first['record_id']} lacks chunk {number}")

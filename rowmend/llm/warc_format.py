@@ -5,7 +5,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -22,6 +22,14 @@ class DamagedArchiveError(ValueError):
     """An archive is cut off, or is no WARC file."""
 
 
+class RecordHead(NamedTuple):
+    """All of a record but its payload. ``http_head`` is empty unless the record holds an HTTP message."""
+
+    headers: dict[str, str]
+    http_head: bytes
+    payload_bytes: int
+
+
 def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path, which is not percent-encoded."""
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
@@ -36,14 +44,14 @@ class ArchiveWriter:
         self._level = level
         self.path, self.records, self.size = path, 0, 0
 
-    def begin(self, headers: Mapping[str, str], length: int) -> None:
+    def begin(self, record: RecordHead) -> None:
         """Control characters in a header are percent-encoded, so that no value can start a line of its own."""
-        lines = [f"{name}: {value}" for name, value in headers.items() if name.lower() != "content-length"]
+        lines = [f"{name}: {value}" for name, value in record.headers.items() if name.lower() != "content-length"]
         lines = [re.sub(r"[\x00-\x1f\x7f]", lambda found: quote(found[0]), line) for line in lines]
-        head = "\r\n".join([*lines, f"Content-Length: {length}", "", ""])
+        head = "\r\n".join([*lines, f"Content-Length: {len(record.http_head) + record.payload_bytes}", "", ""])
         self._member = zlib.compressobj(self._level, wbits=zlib.MAX_WBITS | 16)
-        self._put(self._member.compress(VERSION_LINE + head.encode()))
-        self.missing = length
+        self._put(self._member.compress(VERSION_LINE + head.encode() + record.http_head))
+        self.missing = record.payload_bytes
 
     def write(self, data: bytes) -> None:
         self._put(self._member.compress(data))
@@ -63,8 +71,8 @@ class ArchiveWriter:
         self.size += len(compressed)
 
 
-def read_records(path: str, chunk_bytes: int) -> Iterator[tuple[dict[str, str], int, Iterator[bytes]]]:
-    """The headers, length and chunks of each record of a plain or gzipped file. An empty record has one empty chunk.
+def read_records(path: str, chunk_bytes: int) -> Iterator[tuple[RecordHead, Iterator[bytes]]]:
+    """Each record of a plain or gzipped file, and the chunks of its payload. An empty payload is one chunk.
 
     A record's chunks must be consumed before the next record.
     """
@@ -75,7 +83,10 @@ def read_records(path: str, chunk_bytes: int) -> Iterator[tuple[dict[str, str],
             length = header(headers, "Content-Length") or ""
             if not length.isdecimal():
                 raise DamagedArchiveError(f"a record in {path} has no length")
-            yield headers, int(length), _read_block(stream, int(length), chunk_bytes, path)
+            is_http = (header(headers, "Content-Type") or "").startswith("application/http")
+            http_head = _read_http_head(stream, int(length)) if is_http else b""
+            record = RecordHead(headers, http_head, int(length) - len(http_head))
+            yield record, _read_payload(stream, record.payload_bytes, chunk_bytes, path)
 
 
 def header(headers: Mapping[str, str], name: str) -> str | None:
@@ -105,7 +116,17 @@ def _read_headers(stream: BinaryIO, path: str) -> dict[str, str] | None:
     return headers
 
 
-def _read_block(stream: BinaryIO, length: int, chunk_bytes: int, path: str) -> Iterator[bytes]:
+def _read_http_head(stream: BinaryIO, block_bytes: int) -> bytes:
+    """The lines of a block up to and including the first empty one."""
+    head = bytearray()
+    while line := stream.readline(min(block_bytes, MAX_HEADER_BYTES) - len(head)):
+        head += line
+        if line in (b"\r\n", b"\n"):
+            break
+    return bytes(head)
+
+
+def _read_payload(stream: BinaryIO, length: int, chunk_bytes: int, path: str) -> Iterator[bytes]:
     for start in range(0, max(length, 1), chunk_bytes):
         wanted = min(chunk_bytes, length - start)
         if len(data := stream.read(wanted)) < wanted:
