@@ -81,8 +81,10 @@ def repeated_places(
         bounds = run_bounds(*[marks[name] for name in owner])
         return pa.table([*(marks[name][bounds[:-1]] for name in owner), to_lists(marks["place"], bounds)], schema=found)
 
+    # Routes depend on which marks a task sees together. Sorting makes a task that is run again choose the same.
     return (
-        docs.mapInArrow(send, _packed_schema(sent))
+        docs.sortWithinPartitions(*ROW_KEY)
+        .mapInArrow(send, _packed_schema(sent))
         .groupBy("bucket")
         .applyInArrow(compare, _packed_schema(returned))
         .groupBy("bucket")
@@ -109,8 +111,9 @@ def _routed(marks: Marks, buckets: int, owner: list[str]) -> Marks:
     is_first = starts_run(marks["route"][order], marks["fingerprint"][order])
     is_settled, is_sent = np.zeros((2, len(order)), bool)
     is_settled[order] = _has_equal_neighbour(is_first)
-    spread = _distinct_places(marks, order[~is_first], owner)
-    is_sent[order[is_first]] = is_sent[spread] = True
+    is_sent[np.minimum.reduceat(order, np.flatnonzero(is_first))] = True
+    spread = _distinct_places(marks, np.flatnonzero(~is_sent), owner)
+    is_sent[spread] = True
 
     bucket = scaled(marks["route"], buckets)
     bucket[spread] = _home_buckets(_taken(marks, spread), buckets)
