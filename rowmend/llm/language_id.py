@@ -6,6 +6,7 @@ all languages that contain it. A text gets the language with the most set bits,
 filter's false positives explain.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmend.llm.arrays import GOLDEN_RATIO, bounds_of, mix, owners_of, starts_run
+from rowmend.llm.arrays import GOLDEN_RATIO, bounds_of, mix, owners_of
 from rowmend.llm.batches import BatchFunction, slices, valid_text, with_text_results
 from rowmend.llm.scratch import Scratch
 
@@ -114,14 +115,18 @@ def fit_languages(docs: DataFrame, max_filter_bytes: int = 64 * 2**20) -> Langua
 
 
 class _Alphabet:
+    """Words consist of letters and of marks, which is how many scripts write their vowels."""
+
     def __init__(self):
         self.is_letter = np.char.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
+        self._is_in_word = self.is_letter.copy()
+        self._is_in_word[[code for code in range(0x20000) if unicodedata.category(chr(code))[0] == "M"]] = True
 
     def normalised(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The code points and bounds of the texts in lower case, between spaces, with spaces for all but letters."""
+        """The code points and bounds of the texts in lower case, between spaces, with spaces for all but words."""
         spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string()).fill_null("")), "", " ")
         characters = np.frombuffer("".join(spaced.to_pylist()).encode("utf-32-le"), np.uint32)
-        return np.where(self.is_letter[characters], characters, _SPACE), bounds_of(pc.utf8_length(spaced).to_numpy())
+        return np.where(self._is_in_word[characters], characters, _SPACE), bounds_of(pc.utf8_length(spaced).to_numpy())
 
 
 def _grams(characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
