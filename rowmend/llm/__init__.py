@@ -2,6 +2,7 @@
 
 Operators on documents read the column ``text`` and, where they compare documents, the integer
 ``doc_id``. They keep all other columns, except that a result replaces an input column of the same name.
+Bytes that are not UTF-8 are read as U+FFFD.
 """
 
 from pyspark import cloudpickle
