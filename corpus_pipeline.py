@@ -5,6 +5,8 @@ holds the tables ``documents``, ``labels`` and ``benchmark``. All stages but the
 ``docs``, whatever their names. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from rowmend.llm.quality import drop_junk
 from rowmend.llm.scratch import save
 from rowmend.llm.substring_dedup import remove_repeated_passages
 from rowmend.plans.workspace import Workspace
+from rowmend.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.staged.discard()
         docs, earlier = saved.rows, saved
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus_pipeline"), arguments.data_dir).write.parquet(arguments.output)
