@@ -32,7 +32,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = 2**20
+    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = 2**18
 ) -> DataFrame:
     """Render each dialogue once per participant, with that one as the assistant and the others as named users.
 

@@ -34,9 +34,8 @@ _PRIOR_WORDS = 20
 _ORDINARY_WORD_BYTES = 5
 
 
-def document_statistics(texts: pa.Array) -> np.ndarray:
+def document_statistics(words: Words) -> np.ndarray:
     """One row per text. Sizes are logged and shares get the arcsine root, which evens out their variance."""
-    words = Words(texts)
     hashes, lengths = words.hashes(), words.ends - words.starts
     owners, places = words.places()
     word_count = words.counts + _PRIOR_WORDS
@@ -103,7 +102,7 @@ class QualityModel:
         classes = [statistics[~is_good], statistics[is_good]]
         priors = [(len(points) + 1) / (len(statistics) + 2) for points in classes]
         classes = [(points if len(points) else everything) / scale for points in classes]
-        # One made-up example's worth of unit variance keeps a class of equal points from collapsing.
+        # One imagined example's worth of unit variance keeps a class of equal points from collapsing.
         covariances = [np.cov(points.T, bias=True) + np.eye(size) / len(points) for points in classes]
         pooled = np.average(covariances, axis=0, weights=priors)
         gaussians = []
@@ -120,11 +119,12 @@ class QualityModel:
     def score(self, docs: DataFrame, into: str | None = None) -> DataFrame:
         """Add ``score``, or a struct ``into`` of it: the chance that the whole ``text`` is good.
 
-        Each row is judged by itself, and a null text like an empty one.
+        Each row is judged by itself. A text that is null or has no word scores 0.
         """
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
-            return [self.chance_of_good(document_statistics(texts))]
+            words = Words(texts)
+            return [self.chance_of_good(document_statistics(words)) * (words.counts > 0)]
 
         return with_text_results(docs, "score double", lambda: scores, into=into)
 
@@ -139,17 +139,17 @@ def fit_quality(labelled: DataFrame, max_rows: int = 50_000) -> QualityModel:
     """Learn from rows of ``text`` and ``label`` (1 for good). Rows with another label or none are left out.
 
     Tasks compute the statistics, and those of ``max_rows`` distinct texts at most, chosen by hash, are fetched.
-    Without examples of both classes, all texts get the same score: the smoothed share of good rows.
+    Without examples of both classes, all texts with words score the smoothed share of good rows.
     """
 
     def statistics_of(texts: pa.Array) -> list[pa.Array]:
-        found = document_statistics(texts)
+        found = document_statistics(Words(texts))
         return [to_lists(found.ravel(), np.arange(len(found) + 1) * found.shape[1])]
 
     usable = labelled.select("text", "label").where("label IN (0, 1)")
     measured = with_text_results(usable, "statistics array<double>", lambda: statistics_of).drop("text").distinct()
     sample = measured.orderBy(F.xxhash64("statistics", "label")).limit(max_rows).toArrow()
-    size = document_statistics(pa.array([""])).shape[1]
+    size = document_statistics(Words(pa.array([""]))).shape[1]
     statistics = sample["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     is_good = sample["label"].to_numpy() == 1
     choices = product(POOLING_CHOICES, SPHERING_CHOICES)

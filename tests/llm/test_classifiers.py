@@ -48,9 +48,9 @@ def test_any_text_gets_a_score_however_little_there_is_to_learn(spark, fit, labe
     model = fit(frame(spark, LABELLED, *[(None, text, label) for text, label in zip(ODD_TEXTS, labels)]))
     docs = with_clashing_columns(documents(spark, ODD_TEXTS), "score")
     scores = by_id(model.score(docs), "score")
-    assert scores[0] == scores[1]
+    assert scores[0] == scores[1] == scores[2] == min(scores)
     assert all(0 <= score <= 1 for score in scores)
-    assert len(set(labels)) > 1 or scores == pytest.approx(scores[:1] * len(scores))
+    assert len(set(labels)) > 1 or max(scores) == pytest.approx(min(scores[3:]))
     assert model.score(frame(spark, DOCUMENTS)).isEmpty()
 
 
