@@ -22,7 +22,7 @@ from rowmend.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Each row is judged by itself, and a null text like an empty one."""
+    """Drop each row that the quality classifier rejects, as it does a text that is null or has no word."""
     return drop_junk(docs, quality_model(Workspace(spark, sf_dir)))
 
 
