@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -147,10 +148,30 @@ class _Encoder:
 
 
 def _word_splitter(config: str) -> Callable[[str], list[str]]:
+    """Normalise a text, and give its words with one character per byte."""
     steps = Tokenizer.from_str(config)
     normalise = steps.normalizer.normalize_str if steps.normalizer else str
     split = steps.pre_tokenizer.pre_tokenize_str if steps.pre_tokenizer else lambda text: [(text, None)]
-    return lambda text: [word for word, _ in split(normalise(text))]
+
+    def by_library(text: str) -> list[str]:
+        return [word for word, _ in split(normalise(text))]
+
+    # On printable ASCII, the usual steps come down to lower case and one pattern.
+    match json.loads(config):
+        case {
+            "normalizer": {
+                "normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+            },
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+        } if "(" not in pattern:
+            find = regex.compile(pattern).findall
+            return lambda text: find(text.lower()) if text.isascii() and text.isprintable() else by_library(text)
+    return by_library
 
 
 def _decoded(ids: pa.ListArray, names: pa.StringArray) -> pa.StringArray:
