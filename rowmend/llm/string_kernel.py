@@ -121,12 +121,21 @@ def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray, max_steps:
     """The direction and bias of a support vector machine with squared hinge loss, by Newton steps in the primal."""
     points = np.column_stack([points, np.ones(len(points), points.dtype)])
     penalty = np.diag(np.append(np.ones(points.shape[1] - 1), 1e-3))
-    is_support = np.ones(len(points), bool)
+
+    def shortfalls(solution: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (points @ solution.astype(points.dtype)), 0)
+
+    def objective(solution: np.ndarray) -> float:
+        return solution @ penalty @ solution + costs @ shortfalls(solution) ** 2
+
+    solution = np.zeros(points.shape[1])
     for _ in range(max_steps):
+        is_support = shortfalls(solution) > 0
         root = np.sqrt(costs[is_support]).astype(points.dtype)
         weighted = points[is_support] * root[:, None]
-        solution = np.linalg.solve(penalty + weighted.T @ weighted, weighted.T @ (root * signs[is_support]))
-        was_support, is_support = is_support, signs * (points @ solution.astype(points.dtype)) < 1
-        if np.array_equal(was_support, is_support):
+        newton = np.linalg.solve(penalty + weighted.T @ weighted, weighted.T @ (root * signs[is_support]))
+        # A full step can overshoot and go round in circles.
+        solution = min((solution + (newton - solution) / 2**halvings for halvings in range(6)), key=objective)
+        if np.array_equal(is_support, shortfalls(newton) > 0):
             break
     return solution[:-1], float(solution[-1])

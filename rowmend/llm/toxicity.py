@@ -69,8 +69,9 @@ def fit_toxicity(
     """Learn from rows of ``doc_id``, ``text`` and ``label`` (1 for toxic), each a sentence or a whole text.
 
     The fit sees a `bounded_sample` of ``max_rows`` rows and ``max_bytes`` of text at most, in which near copies
-    count once. If no word tells toxic texts from clean ones, as in an empty table, all texts get the same
-    score: the smoothed share of toxic rows.
+    count once. ``landmarks`` bounds the model, which learns up to twice as many toxic words from that sample.
+    If no word tells toxic texts from clean ones, as in an empty table, all texts get the same score: the
+    smoothed share of toxic rows.
     """
     rows = bounded_sample(labelled, max_rows, max_bytes).toArrow()
     rows = rows.sort_by([("checksum", "ascending"), ("row", "ascending")])
