@@ -25,7 +25,7 @@ from rowmend.llm.scratch import Scratch, save
 from rowmend.llm.words import SPANS, Words, byte_class
 
 AUTOMATON_BYTES = 2**20
-"""The automaton takes about 500 bytes for each byte of benchmark text, in every running task."""
+"""The automaton takes about 400 bytes for each byte of benchmark text, in every running task."""
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _TEXT_END = " \n"
