@@ -119,14 +119,14 @@ def _suspects(docs: DataFrame, shingle_words: int, similarity: Similarity, scrat
 def _components(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The result of `connected_components` for the graph of all similar pairs of nodes."""
     members = scratch.save(_neighbourhoods(nodes, similarity)).rows
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("nodes"), _tiles(F.sum("weight")).alias("tiles"))
-    members = look_up(members, sizes, ["pivot"], "all").where("all.nodes > 1").select(*members.columns, "all.tiles")
-    members = scratch.save(members, total=F.col("tiles") > 1)
-
-    # Two independent cuts of a large neighbourhood overlap so much that a crowd is connected at once.
-    two_tiles = F.explode(F.array_distinct(F.array(_tile("tiles", seed=0), _tile("tiles", seed=1))))
-    tiled = members.rows.select("pivot", "node", F.col("node").alias("group"), two_tiles.alias("tile"))
-    parents = connected_components(_links(tiled, nodes, similarity), scratch)
+    sizes = members.groupBy("pivot").agg(
+        F.count("*").alias("nodes"),
+        _tiles(F.sum("weight")).alias("tiles"),
+        F.max(F.struct("typicality", "node"))["node"].alias("centre"),
+    )
+    members = look_up(members, sizes, ["pivot"], "all").where("all.nodes > 1")
+    members = scratch.save(members.select("pivot", "node", "weight", "all.tiles", "all.centre"), F.col("tiles") > 1)
+    parents = connected_components(_links(_first_tiles(members.rows), nodes, similarity), scratch)
     if members.total:
         across = _tiles_of_strays(_with_group(members.rows.where("tiles > 1"), parents))
         missed = scratch.save(_links(across, nodes, similarity))
@@ -136,7 +136,10 @@ def _components(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> D
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``pivot``, ``node`` and its ``weight``, such that any two similar nodes share a pivot."""
+    """Rows of ``pivot`` and ``node``, such that any two similar nodes share a pivot.
+
+    Each has the node's ``weight``, and as its ``typicality`` the mean number of others that have a block of it.
+    """
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[part] for batch in batches for part in slices(batch["shingles"])):
@@ -148,18 +151,32 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     blocks = nodes.mapInArrow(blocks_of, "node long, weight long, band int, slack int, key long")
     shared = blocks.groupBy("key").agg(F.count("*").alias("nodes"), F.min("node").alias("pivot")).where("nodes > 1")
-    rarer = Window.partitionBy("node", "band").orderBy("nodes", "pivot").rowsBetween(Window.unboundedPreceding, -1)
+    sketch = Window.partitionBy("node", "band")
+    rarer = sketch.orderBy("nodes", "pivot").rowsBetween(Window.unboundedPreceding, -1)
     return (
         look_up(blocks, shared, ["key"], "shared")
         .groupBy("node", "weight", "band", "slack", "shared.nodes", "shared.pivot")
         .agg(F.count("*").alias("blocks"))
         .withColumn("rarer_blocks", F.sum("blocks").over(rarer))
+        .withColumn("typicality", F.sum(F.expr("blocks * (nodes - 1)")).over(sketch) / F.sum("blocks").over(sketch))
         .where("pivot IS NOT NULL AND coalesce(rarer_blocks, 0) <= slack")
-        .select("pivot", "node", "weight")
-        .distinct()
+        .groupBy("pivot", "node", "weight")
+        .agg(F.max("typicality").alias("typicality"))
     )
 
 
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that connect a crowd in linear time, however many of them its neighbourhood needs.
+
+    Each node is in two, chosen independently, so that nodes which resemble many others all meet. The most
+    typical node is in every tile, for the variants that resemble only their original.
+    """
+    two_tiles = F.explode(F.array_distinct(F.array(_tile("tiles", seed=0), _tile("tiles", seed=1))))
+    centres = members.where("tiles > 1 AND node = centre").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    tiled = members.withColumn("tile", two_tiles).unionByName(centres)
+    return tiled.selectExpr("pivot", "node", "node AS group", "tile")
+
+
 def _tiles_of_strays(members: DataFrame) -> DataFrame:
     """Tiles in which each node outside its neighbourhood's heaviest group meets all of the neighbourhood."""
     weights = members.groupBy("pivot", "group").agg(F.sum("weight").alias("weight"))

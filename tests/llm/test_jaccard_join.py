@@ -78,6 +78,21 @@ def test_no_link_is_lost_in_a_crowd_that_needs_many_tiles(spark, monkeypatch):
     assert by_id(with_near_duplicate_groups(documents(spark, texts), 1, 94), "n_shingles", "component_id") == expected
 
 
+def test_variants_that_resemble_only_their_original_need_no_comparison_across_tiles(spark, monkeypatch):
+    original = [f"w{place}" for place in range(200)]
+    variants = [[*original[:place], f"new{place}", *original[place + 1 :]] for place in range(200)]
+    tiles_of_strays, across = jaccard_join._tiles_of_strays, []
+
+    def counted(members):
+        across.append(tiles_of_strays(members).count())
+        return tiles_of_strays(members)
+
+    monkeypatch.setattr(jaccard_join, "TILE_WEIGHT", 6_000)
+    monkeypatch.setattr(jaccard_join, "_tiles_of_strays", counted)
+    found = with_near_duplicate_groups(documents(spark, map(" ".join, [*variants, original])), 1, 99)
+    assert (set(by_id(found, "component_id")), across) == ({0}, [0])
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (2, "c"), (None, "c"), (None, "d"), (None, "d")]
     rows += [(5, ""), (6, ""), (7, None)]
