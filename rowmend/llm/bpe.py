@@ -1,7 +1,7 @@
 """Encoding texts with a byte-pair vocabulary that marks word ends, and decoding them again.
 
 A task encodes each distinct word once, with `rowmend.llm.merges`, and assembles the texts in Arrow.
-The ``tokenizers`` library only normalises and splits those words, so that its Unicode tables apply.
+The ``tokenizers`` library only normalises and splits words beyond ASCII, so that its Unicode tables apply.
 """
 
 import json
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rowmend.llm.arrays import bounds_of, to_lists, unpack
+from rowmend.llm.arrays import bounds_of, pack, to_lists, unpack
 from rowmend.llm.batches import BatchFunction, Memo, with_text_results
 from rowmend.llm.merges import Merges
 from rowmend.llm.words import Words
@@ -109,7 +109,7 @@ class _Encoder:
         self._split_words = _word_splitter(tokenizer.splitter)
         self._added = {token: np.int32(number).tobytes() for token, number in tokenizer.added_tokens.items()}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._of_chunks, self._of_words = Memo(self._encode_chunks), Memo(self._encode_words)
 
         ids = {token: number for number, token in enumerate(tokenizer.tokens)}
@@ -121,30 +121,38 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks = Words(texts)
-        distinct = chunks.strings().dictionary_encode()
-        packed = pa.array(self._of_chunks(distinct.dictionary.to_pylist()), pa.binary())
-        ids, bounds = unpack(packed.take(distinct.indices), np.int32)
-        return to_lists(ids, bounds[chunks.bounds])
+        return to_lists(*_looked_up(chunks.strings(), chunks.bounds, self._of_chunks))
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pieces = list(map(self._pieces, chunks))
-        words = list({piece: None for own in pieces for piece in own if isinstance(piece, str)})
-        encoded = dict(zip(words, self._of_words(words)))
-        return [b"".join([encoded.get(piece, piece) for piece in own]) for own in pieces]
-
-    def _pieces(self, chunk: str) -> list[str | bytes]:
-        """The chunk's words as text, and between them its added tokens as packed ids."""
-        pieces: list[str | bytes] = []
-        for place, part in enumerate(self._split_added(chunk)):
-            pieces += [self._added[part]] if place % 2 else self._split_words(part)
-        return pieces
+        if not self._added_pattern.search(" ".join(chunks)):
+            return self._encode_plain(chunks)
+        parts = list(map(self._added_pattern.split, chunks))
+        plain = list({part for own in parts for part in own} - self._added.keys())
+        encoded = dict(zip(plain, self._encode_plain(plain))) | self._added
+        return [b"".join(map(encoded.get, own)) for own in parts]
+
+    def _encode_plain(self, chunks: list[str]) -> list[bytes]:
+        words = pa.array(list(map(self._split_words, chunks)), pa.list_(pa.string()))
+        return _as_bytes(*_looked_up(words.values, words.offsets.to_numpy(), self._of_words))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
         symbols = self._inner_symbol[characters]
         symbols[bounds[1:] - 1] = self._last_symbol[characters[bounds[1:] - 1]]
-        return self._merges.encode(symbols, bounds)
+        return _as_bytes(*self._merges.encode(symbols, bounds))
+
+
+def _looked_up(strings: pa.Array, bounds: np.ndarray, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of lists of strings, each distinct one of which ``memo`` turns into packed ids."""
+    distinct = strings.dictionary_encode()
+    packed = pa.array(memo(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+    ids, string_bounds = unpack(packed.take(distinct.indices), np.int32)
+    return ids, string_bounds[bounds]
+
+
+def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return pack(ids, bounds).to_numpy(zero_copy_only=False).tolist()
 
 
 def _word_splitter(config: str) -> Callable[[str], list[str]]:

@@ -13,7 +13,10 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from rowmend.llm.arrays import bounds_of, list_sums, owners_of
+from rowmend.llm.arrays import bounds_of, owners_of, ranges, run_bounds
+
+NO_TOKEN = -1
+_LONG_WORD_SYMBOLS = 64
 
 
 class Merges:
@@ -25,30 +28,28 @@ class Merges:
         ranks = np.arange(len(rules))
         self._pairs = pd.Index(left * vocabulary_size + right)
         self._rank_of_pair = dict(zip(self._pairs.tolist(), ranks.tolist()))
-        self._merged = merged.tolist()
+        self._merged = merged
         self._made_at, self._left, self._right = np.full((3, vocabulary_size), -1)
         self._made_at[merged], self._left[merged], self._right[merged] = ranks, left, right
         if np.any((self._made_at[merged] != ranks) | (self._made_at[left] >= ranks) | (self._made_at[right] >= ranks)):
             raise ValueError("each token must be made by one merge, of tokens that were made before it")
         self._build_trie(rules[self.are_compatible(left, right, before=ranks)])
 
-    def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        """The tokens of each word, as packed 32-bit ids. No word may be empty."""
-        tokens, token_bounds = self.longest_matches(symbols, bounds)
-        is_wrong = np.ones(len(tokens), bool)
-        is_wrong[token_bounds[1:] - 1] = False
-        inner = np.flatnonzero(is_wrong)
-        is_wrong[inner] = ~self.are_compatible(tokens[inner], tokens[inner + 1])
-
-        packed = tokens.astype(np.int32).tobytes()
-        encoded = [packed[start:end] for start, end in pairwise((4 * token_bounds).tolist())]
-        for word in np.flatnonzero(list_sums(is_wrong, token_bounds)).tolist():
-            exact = self.merge_exactly(symbols[bounds[word] : bounds[word + 1]].tolist())
-            encoded[word] = np.array(exact, np.int32).tobytes()
-        return encoded
-
-    def longest_matches(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens and bounds that result from always taking the longest token that fits."""
+    def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the words between ``bounds``, and their own bounds. No word may be empty."""
+        tokens, words = self.longest_matches(symbols, bounds), owners_of(bounds)
+        places = np.flatnonzero(tokens != NO_TOKEN)
+        is_pair = words[places[:-1]] == words[places[1:]]
+        left, right = places[:-1][is_pair], places[1:][is_pair]
+        failing = np.unique(words[left[~self.are_compatible(tokens[left], tokens[right])]])
+
+        sizes = np.diff(bounds)[failing]
+        redone = ranges(bounds[failing], sizes)
+        tokens[redone] = self.merge_exactly(symbols[redone], bounds_of(sizes))
+        return tokens[tokens != NO_TOKEN].astype(np.int32), bounds_of(tokens != NO_TOKEN)[bounds]
+
+    def longest_matches(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The result of always taking the longest token that fits, each in the place of its first symbol."""
         ends = bounds[1:][owners_of(bounds)]
         token, length = symbols.astype(np.int64), np.ones(len(symbols), np.int64)
         starts, nodes, depth = np.arange(len(symbols)), token.copy(), 1
@@ -65,7 +66,7 @@ class Merges:
             is_taken[places] = True
             following = places + length[places]
             places = following[following < ends[places]]
-        return token[is_taken], bounds_of(is_taken)[bounds]
+        return np.where(is_taken, token, NO_TOKEN)
 
     def are_compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
         """Whether no merge would cross the border of each pair, or none of a rank ``before`` the given one.
@@ -86,8 +87,28 @@ class Merges:
             right = np.where(left_is_younger, right, self._left[right])
         return compatible
 
-    def merge_exactly(self, symbols: Sequence[int]) -> list[int]:
-        """Merge one word by rank. A heap and a linked list keep even a very long word near linear time."""
+    def merge_exactly(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The result of merging by rank, each token in the place of its first symbol.
+
+        In every step, each word makes its best merge, or drops out if it has none.
+        """
+        tokens, words, is_long = symbols.astype(np.int64), owners_of(bounds), np.diff(bounds) > _LONG_WORD_SYMBOLS
+        for start, end in zip(bounds[:-1][is_long], bounds[1:][is_long]):
+            tokens[start:end] = self._merge_long_word(symbols[start:end].tolist())
+        places, no_rank = np.flatnonzero(~is_long[words]), len(self._merged)
+        while len(places):
+            own, word_bounds = tokens[places], run_bounds(words[places])
+            ranks = self._pairs.get_indexer(own * self._size + np.roll(own, -1))
+            ranks[ranks < 0] = ranks[word_bounds[1:] - 1] = no_rank
+            best, leftmost = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(own)), word_bounds[:-1]), 2**32)
+            merges = best < no_rank
+            tokens[places[leftmost[merges]]] = self._merged[best[merges]]
+            tokens[places[leftmost[merges] + 1]] = NO_TOKEN
+            places = places[np.repeat(merges, np.diff(word_bounds)) & (tokens[places] != NO_TOKEN)]
+        return tokens
+
+    def _merge_long_word(self, symbols: Sequence[int]) -> list[int]:
+        """A heap and a linked list keep this near linear time, where a step per merge would be quadratic."""
         rank_of, size, end = self._rank_of_pair.get, self._size, len(symbols)
         tokens, following, preceding = list(symbols), list(range(1, end + 1)), list(range(-1, end))
         ranks = [rank_of(left * size + right) for left, right in pairwise(tokens)] + [None]
@@ -97,7 +118,7 @@ class Merges:
             if ranks[place] != rank:
                 continue
             absorbed = following[place]
-            tokens[place], tokens[absorbed] = self._merged[rank], None
+            tokens[place], tokens[absorbed] = int(self._merged[rank]), NO_TOKEN
             ranks[place] = ranks[absorbed] = None
             following[place] = after = following[absorbed]
             preceding[after] = place
@@ -106,7 +127,7 @@ class Merges:
                     ranks[left] = rank = rank_of(tokens[left] * size + tokens[right])
                     if rank is not None:
                         heapq.heappush(queue, (rank, left))
-        return [token for token in tokens if token is not None]
+        return tokens
 
     def _build_trie(self, sound_rules: np.ndarray) -> None:
         """Index the tokens that come out of their own symbols. A symbol is a node, and so is the end of each edge."""

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from rowmend.llm.arrays import bounds_of
 from rowmend.llm.bpe import BpeTokenizer
 from rowmend.llm.jobs import TOKENIZER_FILE, default_tokenizer, tokenize_documents
-from rowmend.llm.merges import Merges
+from rowmend.llm.merges import NO_TOKEN, Merges
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_own_columns_kept, by_id, documents, with_clashing_columns
 from tests.support import frame
 
@@ -90,12 +90,14 @@ def test_exactly_the_wrong_proposals_are_merged_again(seed, monkeypatch):
             word = [*word[:place], token, *word[place + 2 :]]
         return word
 
-    words = [choice.choices([0, 1], k=choice.randint(1, 14)) for _ in range(200)]
-    batch = np.concatenate(words), bounds_of([len(word) for word in words])
+    def as_lists(values, bounds):
+        return [[value for value in values[start:end] if value != NO_TOKEN] for start, end in pairwise(bounds)]
+
+    words = [choice.choices([0, 1], k=size) for size in [*range(1, 15)] * 15 + [64, 65, 150]]
+    symbols, bounds = np.concatenate(words), bounds_of([len(word) for word in words])
     merges, redone = Merges(np.array([(*pair, token) for pair, token in rules.items()]), len(spellings)), []
-    merge_exactly = merges.merge_exactly
-    monkeypatch.setattr(merges, "merge_exactly", lambda word: redone.append(word) or merge_exactly(word))
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in merges.encode(*batch)] == list(map(merged, words))
-    tokens, bounds = merges.longest_matches(*batch)
-    proposals = [tokens[start:end].tolist() for start, end in pairwise(bounds)]
+    exactly = merges.merge_exactly
+    monkeypatch.setattr(merges, "merge_exactly", lambda *batch: redone.extend(as_lists(*batch)) or exactly(*batch))
+    assert as_lists(*merges.encode(symbols, bounds)) == list(map(merged, words))
+    proposals = as_lists(merges.longest_matches(symbols, bounds), bounds)
     assert redone == [word for word, proposal in zip(words, proposals) if proposal != merged(word)]
