@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,12 +14,23 @@ from pyspark.sql.types import StructType
 from rowmend.functions.names import column, spare_name
 from rowmend.operators.evaluation import with_computed_once
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SLICE_BYTES = 2**20
 """Work on text takes a multiple of its size in memory, so batches are cut to about this size."""
 
 BatchFunction = Callable[..., Sequence[np.ndarray | pa.Array]]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default takes hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a string or binary column between values, so that a slice exceeds ``slice_bytes`` by one value at most."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1
@@ -40,6 +51,7 @@ def with_text_results(
     Each task calls ``start`` once. The function it returns gets slices of the inputs, and gives one array
     per result column. No other column leaves the JVM, and a later filter does not repeat the work.
     """
+    prefer_small_batches(docs.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 

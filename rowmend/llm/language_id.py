@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmend.llm.arrays import GOLDEN_RATIO, bounds_of, mix, owners_of
-from rowmend.llm.batches import BatchFunction, slices, valid_text, with_text_results
+from rowmend.llm.batches import BatchFunction, prefer_small_batches, slices, valid_text, with_text_results
 from rowmend.llm.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -91,6 +91,7 @@ def fit_languages(docs: DataFrame, max_filter_bytes: int = 64 * 2**20) -> Langua
     at most: beyond that they fill up, and the correction for false positives grows. More than
     `MAX_LANGUAGES` different labels are refused.
     """
+    prefer_small_batches(docs.sparkSession)
     known = docs.select(F.col("lang").cast("string"), valid_text()).dropna()
     counts = known.mapInArrow(_count_grams, "lang string, gram long, uses long")
     with Scratch() as scratch:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowmend.functions.names import spare_name
 from rowmend.llm.arrays import mix, pack, run_bounds, scaled, starts_run, to_lists, unpack
-from rowmend.llm.batches import slices
+from rowmend.llm.batches import prefer_small_batches, slices
 from rowmend.operators.lookup import look_up
 
 BUCKET_MARKS = 2**19
@@ -57,6 +57,7 @@ def repeated_places(
     owner: Mapping[str, type] = ROW_KEY,
 ) -> DataFrame:
     """Per owner, the ``places`` of its marks whose fingerprint occurs again anywhere. Others have no row."""
+    prefer_small_batches(docs.sparkSession)
     buckets = max(math.ceil(expected_marks / BUCKET_MARKS), 2 * docs.sparkSession.sparkContext.defaultParallelism)
     returned = {**owner, "place": np.int32}
     sent = {**returned, "fingerprint": fingerprint, "is_settled": np.bool_}

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowmend.llm.batches import slices
+from rowmend.llm.batches import prefer_small_batches, slices
 from rowmend.llm.scratch import save
 from rowmend.llm.warc_format import ArchiveWriter, DamagedArchiveError, RecordHead, header, read_records
 from rowmend.operators.lookup import look_up
@@ -117,6 +117,7 @@ def write_archives(
     if files.exists(folder):
         raise FileExistsError(folder)
     files.make_folder(folder)
+    prefer_small_batches(chunks.sparkSession)
     chunks = chunks.select("record_id", "chunk_no", *RecordHead._fields, "data")
     if not in_order:
         place = ["record_id", "chunk_no"]
