@@ -22,7 +22,7 @@ from rowmend.llm.arrays import ranges
 
 HASH_BITS = 56
 MAX_TREES = 2 ** (64 - HASH_BITS)
-MIN_CANDIDATES = 256
+MIN_CANDIDATES = 1_024
 _HASHED_AT_ONCE = 512
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
