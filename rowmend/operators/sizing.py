@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.values import byte_size
 from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import with_match
-from rowmend.operators.prepare import prepare_update
+from rowmend.operators.prepare import bind_rule, prepare_update
 from rowmend.operators.rule import OnDuplicate, UpdateRule
 from rowmend.operators.update import can_change, match_updates
 from rowmend.sources.staging import Staged, stage
@@ -68,8 +68,9 @@ def plainly_changes_nothing(target: DataFrame, updates: DataFrame, rule: UpdateR
     """True if it is cheap to see that the update would leave ``target`` as it is.
 
     That is so for inline rows if there are none, and for winners that are small. Those are tried on the rule's
-    columns alone, without a shuffle, until the first change.
+    columns alone, without a shuffle, until the first change. An update whose columns do not fit is refused.
     """
+    rule = bind_rule(target, updates, rule)
     if updates.isLocal():
         return updates.isEmpty()
     is_small = _estimated_bytes(updates) <= _bytes_setting(target.sparkSession, HASH_LIMIT_SETTING)

@@ -59,8 +59,9 @@ def update_table(
                     _keep(table, before, check)
                 return {"written_rows": before.rows.count(), **counts}
             if plainly_changes_nothing(before.rows, *update):
+                counts = _counted(match_updates(before.rows, *update))
                 _keep(table, before, check)
-                return _counted(match_updates(before.rows, *update))
+                return counts
             return _rewrite_table(table, before, *update, staging, check)
 
     report = UpdateReport(table.name, **_run(table, attempt))

@@ -221,6 +221,12 @@ def test_empty_update_stages_no_rows(spark, table, monkeypatch):
     assert patch_table(table, frame(spark, SCHEMA), "emp_id")
 
 
+def test_empty_update_must_still_fit_the_table(spark, table):
+    with pytest.raises(SchemaMismatchError, match="`bonus`"):
+        patch_table(table, frame(spark, "emp_id string, bonus int"), "emp_id")
+    assert table.version().number == 1
+
+
 def test_large_target_needs_no_folder_but_the_callers_staging(spark, table, tmp_path, monkeypatch):
     monkeypatch.delattr("rowmend.sources.staging.shared_folder")
     with settings(spark, {LARGE_TARGET_SETTING: "0"}):
