@@ -132,6 +132,7 @@ class TestLanguages:
         "de": "der schöne Frühling ist nicht zwischen den Dächern zu sehen",
         "ru": "сегодня хорошая погода и все гуляют",
         "ja": "今日はとても良い天気ですね",
+        "hi": "आज मौसम बहुत अच्छा है",
     }
 
     def test_held_out_documents(self, spark, data_dir):
@@ -142,7 +143,8 @@ class TestLanguages:
     def test_any_script_more_than_eight_languages_and_odd_texts(self, spark):
         fillers = [(f"x{number}", chr(0x3B1 + number) * 9) for number in range(10)]
         known = frame(spark, "lang string, text string", *self.SENTENCES.items(), *fillers, (None, "the"), ("fr", None))
-        expected = {"THE thing": "en", "nicht schön": "de", "Погода!": "ru", "良い天気": "ja", "κκκ": "x9", "12 ?": "und"}
+        expected = {"THE thing": "en", "nicht schön": "de", "Погода!": "ru", "良い天気": "ja"}
+        expected |= {"अच्छा मौसम": "hi", "κκκ": "x9", "12 ?": "und"}
         model = fit_languages(known)
         docs = with_clashing_columns(documents(spark, [*expected, *ODD_TEXTS]), "score")
         found = by_id(model.predict(docs), "lang_pred", "score")

@@ -7,7 +7,7 @@ import pytest
 
 from rowmend.llm.decontamination import drop_contaminated, with_benchmark_hits
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_own_columns_kept, by_id, documents, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 BENCHMARK = "item_id long, text string"
 
@@ -61,6 +61,13 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert_own_columns_kept(kept, docs)
 
 
+def test_corpus_is_scanned_once_and_not_shuffled(spark, data_dir):
+    docs, benchmark = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    plan = final_plan(with_benchmark_hits(docs, benchmark).where("n_hit > 0").select("doc_id", "item_ids"))
+    assert (plan.count("ArrowEvalPython"), plan.count("text_results("), plan.count("Exchange")) == (1, 1, 0)
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_empty_tables(spark):
     found = with_benchmark_hits(documents(spark, ["a b"]), frame(spark, BENCHMARK))
     assert by_id(found, "n_words", "n_hit") == [(2, 0)]
