@@ -200,7 +200,8 @@ def _links(tiled: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
         links = np.array(list(similarity.spanning_links(sets, tile["group"].to_numpy())), np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "parent": links[:, 1]})
 
-    with_sets = look_up(tiled, nodes, ["node"], "set").select("pivot", "tile", "group", "set.shingles")
+    # Near copies compress so well that Spark would take their files for small enough to broadcast.
+    with_sets = look_up(tiled, nodes.hint("merge"), ["node"], "set").select("pivot", "tile", "group", "set.shingles")
     return with_sets.groupBy("pivot", "tile").applyInArrow(link, "node long, parent long")
 
 
