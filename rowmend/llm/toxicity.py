@@ -5,6 +5,9 @@ a toxic sentence is represented by its *witness*, and a clean one by whichever w
 may be given per sentence or per text. All sentences of a clean text are clean; in a toxic text, those count
 as toxic that hold a word which toxic texts use far more than others.
 
+The kernel bridges letters that are inserted into a word or left out. White space is bridged before it: single
+letters in a row are read as one word, and so are neighbours that together spell a word the machine holds toxic.
+
 A logistic fit on the margins of a text's worst words then gives the score.
 """
 
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from rowmend.llm.arrays import bounds_of, mix, ranges, sorted_lists, starts_run, to_lists
 from rowmend.llm.batches import BatchFunction, Memo, slices, with_text_results
 from rowmend.llm.parity_sketch import ShingleSets
+from rowmend.llm.split_words import SplitWords
 from rowmend.llm.string_kernel import NystromMap, SubsequenceKernel, WordScorer, fit_svm
 from rowmend.llm.training import bounded_sample, logistic
 from rowmend.llm.words import Words
@@ -42,6 +46,7 @@ class ToxicityModel:
     """Its size depends on the number of landmarks only."""
 
     scorer: WordScorer
+    insults: SplitWords
     calibration: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -50,10 +55,13 @@ class ToxicityModel:
 
     def _start(self) -> BatchFunction:
         margins_of = Memo(lambda words: self.scorer.margins(words).tolist())
+        insult_margins = self.scorer.margins(self.insults.words.to_pylist())
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
             spelled, words = _spelled_words(texts)
             margins = np.array(margins_of(spelled.dictionary.to_pylist()))[spelled.indices.to_numpy()]
+            places, insults = self.insults.find(spelled, words.bounds)
+            np.maximum.at(margins, places, insult_margins[insults])
             return [logistic(_worst_margins(margins, words.bounds) @ self.calibration)]
 
         return scores
@@ -77,11 +85,12 @@ def fit_toxicity(
     rows = rows.sort_by([("checksum", "ascending"), ("row", "ascending")])
     sample = _Sample.of(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
     scorer = _fit_scorer(sample, kernel, landmarks)
-    margins = scorer.margins(sample.vocabulary.tolist()).astype(np.float32)[sample.words]
-    worst = _worst_margins(margins, sample.bounds)
+    margins = scorer.margins(sample.vocabulary.tolist()).astype(np.float32)
+    insults = _insults(sample, margins, 2 * landmarks)
+    worst = _worst_margins(margins[sample.words], sample.bounds)
     # In short sentences several ranks are the same word. Only the first of them may get weight.
     is_new = ~pd.Index([feature.tobytes() for feature in worst.T]).duplicated()
-    return ToxicityModel(scorer, _fit_logistic(worst * is_new, sample.is_toxic))
+    return ToxicityModel(scorer, insults, _fit_logistic(worst * is_new, sample.is_toxic))
 
 
 def _spelled_words(texts: pa.Array) -> tuple[pa.DictionaryArray, Words]:
@@ -211,6 +220,16 @@ def _fit_scorer(sample: _Sample, kernel: SubsequenceKernel, landmarks: int) -> W
     return scorer
 
 
+def _insults(sample: _Sample, margins: np.ndarray, count: int) -> SplitWords:
+    """The most frequent words with a toxic margin, but for those that neighbours in a clean text happen to spell."""
+    frequency = np.bincount(sample.words, minlength=len(margins))
+    words = sample.vocabulary[_top(np.flatnonzero(margins > 0), frequency, count)]
+    pieces = pa.DictionaryArray.from_arrays(sample.words, pa.array(sample.vocabulary, pa.string()))
+    places, spelled = SplitWords.of(words).find(pieces, sample.bounds)
+    is_innocent = ~sample.is_toxic[np.searchsorted(sample.bounds, places, side="right") - 1]
+    return SplitWords.of(np.delete(words, spelled[is_innocent]))
+
+
 def _top(words: np.ndarray, merit: np.ndarray, count: int) -> np.ndarray:
     return words[np.argsort(-merit[words], kind="stable")[:count]]
 

@@ -1,15 +1,17 @@
 """The learned models are accurate on rows they have not seen. The insults and sentences are made up for the test."""
 
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rowmend.llm import jobs
 from rowmend.llm.language_id import fit_languages
 from rowmend.llm.quality import QualityModel, drop_junk, fit_quality
+from rowmend.llm.split_words import SplitWords
 from rowmend.llm.string_kernel import NystromMap, SubsequenceKernel, fit_svm
 from rowmend.llm.toxicity import fit_toxicity
 from rowmend.llm.training import bounded_sample, is_held_out, labelled_texts
@@ -98,13 +100,36 @@ def test_disguised_insults_are_recognised_from_labelled_sentences(spark):
     rows = [(number, " ".join(words) + ".", int(words[-1] in insults)) for number, words in enumerate(sentences)]
     model = fit_toxicity(frame(spark, LABELLED, *rows))
     disguised = ["NUMBSKULL", "n u m b s k u l l", "b.l.o.c.k.h.e.a.d", "nincom*poop"]
-    disguised += ["blockkhead", "numbskul", "nincompooop"]
+    disguised += ["blockkhead", "numbskul", "nincompooop", "numb skull", "Block head", "nin com poop", "bloc - khead"]
     texts = [f"You are one {word}!" for word in disguised + ["numbers", "blocks", "skull", "company"]]
     long_text = "Here is my friend. " * 5_000 + "What a blockhead."
     scores = by_id(model.score(documents(spark, [long_text, *texts])), "score")
     assert [score >= 0.7 for score in scores] == [True] * (1 + len(disguised)) + [False] * 4
 
 
+def test_neighbours_that_spell_an_insult_in_clean_texts_are_left_apart(spark):
+    endings = {"blockhead": 1, "numbskull": 1, "block head": 0, "numb toe": 0, "skull": 0, "baker": 0, "friend": 0}
+    sentences = product(["You are", "They are", "What", "Such", "Here is"], ["a", "one", "some", "my"], endings)
+    rows = [(number, " ".join(words), endings[words[-1]]) for number, words in enumerate(sentences)]
+    model = fit_toxicity(frame(spark, LABELLED, *rows))
+    docs = documents(spark, ["Such a numb skull", "Such a block head", "They are numb", "skull"], partitions=1)
+    assert [score >= 0.7 for score in by_id(model.score(docs.sort("doc_id")), "score")] == [True, False, False, False]
+
+
+def test_split_words_are_those_of_trying_every_run():
+    words, bounds = ["ab", "abb", "baéab"], np.array([0, 0, 1, 40, 40, 43, 3_000, 3_000])
+    pieces = np.random.default_rng(0).choice(["a", "b", "ab", "ba", "é", "éa"], bounds[-1]).tolist()
+    expected = [
+        (start, words.index(joined))
+        for first, last in pairwise(bounds)
+        for start in range(first, last)
+        for end in range(start + 2, min(start + 6, last + 1))
+        if (joined := "".join(pieces[start:end])) in words
+    ]
+    assert sorted(zip(*SplitWords.of(words).find(pa.array(pieces).dictionary_encode(), bounds))) == expected
+    assert {word for _, word in expected} == {0, 1, 2}
+
+
 def test_discriminant_equals_the_ratio_of_two_gaussians():
     points = np.random.default_rng(0).standard_normal((20_000, 3)) @ np.array([[1, 0.5, 0], [0, 1, 0.5], [0, 0, 1]])
     is_good = np.arange(len(points)) % 4 > 0
