@@ -33,6 +33,9 @@ MAX_WORD_LETTERS = 40
 MIN_SPELLED_OUT = 3
 """So many single letters in a row are also read as one word."""
 
+INSERTED_AT = (0.2, 0.4, 0.6, 0.8)
+"""Each witness is also learned with a foreign character at these shares of its length, as virtual examples."""
+
 STEM_LETTERS = (5, 7)
 MIN_WITNESS_PRECISION = 0.7
 MINING_PASSES = 3
@@ -201,10 +204,13 @@ def _fit_scorer(sample: _Sample, kernel: SubsequenceKernel, landmarks: int) -> W
         chosen = witnesses[: landmarks // 2]
         chosen = np.append(chosen, _top(negatives, urgency, landmarks - len(chosen)))
         nystrom = NystromMap(kernel, sample.vocabulary[chosen].tolist())
-        points = nystrom.coordinates(sample.vocabulary[np.append(witnesses, negatives)].tolist())
-        signs = np.repeat([1.0, -1.0], [len(witnesses), len(negatives)])
-        costs = SVM_COST * np.log1p(np.append(toxic[witnesses], clean[negatives]))
-        return nystrom.scorer(*fit_svm(points, signs, costs))
+        spellings = [spelling for word in sample.vocabulary[witnesses] for spelling in _with_insertions(word)]
+        each = 1 + len(INSERTED_AT)
+        costs = np.append(np.repeat(np.log1p(toxic[witnesses]) / each, each), np.log1p(clean[negatives]))
+        # The empty word stands for all that resemble no landmark. Unless those stay clean, mining takes them up.
+        points = nystrom.coordinates([*spellings, *sample.vocabulary[negatives], ""])
+        signs = np.repeat([1.0, -1.0], [len(spellings), len(negatives) + 1])
+        return nystrom.scorer(*fit_svm(points, signs, SVM_COST * np.append(costs, costs.sum())))
 
     contenders = np.flatnonzero(has_features)
     negatives = _top(contenders[(clean >= toxic)[contenders]], clean, landmarks)
@@ -213,13 +219,18 @@ def _fit_scorer(sample: _Sample, kernel: SubsequenceKernel, landmarks: int) -> W
         margins[contenders] = scorer.margins(sample.vocabulary[contenders].tolist())
         urgency = (margins - CLEAN_MARGIN) * np.log1p(clean)
         negatives = np.union1d(negatives, _top(contenders[(clean >= toxic)[contenders]], urgency, landmarks))
-        positives = np.union1d(positives, _witnesses(sample, margins * (toxic > clean)))
+        positives = np.union1d(positives, _witnesses(sample, margins * (toxic > clean + 1)))
         # Words far on the clean side will not become support vectors, and need not be scored again.
         contenders = _top(contenders, margins, max(len(contenders) // 3, 4 * landmarks))
         scorer = fitted(urgency)
     return scorer
 
 
+def _with_insertions(word: str) -> list[str]:
+    places = (round(share * len(word)) for share in INSERTED_AT)
+    return [word, *(f"{word[:place]}*{word[place:]}" for place in places)]
+
+
 def _insults(sample: _Sample, margins: np.ndarray, count: int) -> SplitWords:
     """The most frequent words with a toxic margin, but for those that neighbours in a clean text happen to spell."""
     frequency = np.bincount(sample.words, minlength=len(margins))
