@@ -1,7 +1,7 @@
-"""Encoding texts with a byte-pair vocabulary that marks word ends, and decoding them again.
+"""Encoding texts with a byte-pair vocabulary, and decoding them again.
 
 A task encodes each distinct word once, with `rowmend.llm.merges`, and assembles the texts in Arrow.
-The ``tokenizers`` library only normalises and splits words beyond ASCII, so that its Unicode tables apply.
+The ``tokenizers`` library only normalises and splits words, so that its Unicode tables apply.
 """
 
 import json
@@ -18,44 +18,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rowmend.llm.arrays import bounds_of, pack, to_lists, unpack
+from rowmend.llm.arrays import bounds_of, owners_of, pack, to_lists, unpack
 from rowmend.llm.batches import BatchFunction, Memo, with_text_results
 from rowmend.llm.merges import Merges
 from rowmend.llm.words import Words
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "normalized")
+_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "normalized", "lstrip", "rstrip")
 _DECODED_ROWS_AT_ONCE = 256
 
+# The alphabet of byte-level vocabularies: visible bytes stand for themselves, the others count up from U+0100.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN_BYTE_OF = dict(enumerate(sorted({*range(256)} - {*_VISIBLE_BYTES}), 0x100))
+
+_LAST_BYTES_OF_SPACES = [character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()]
+
 
 @dataclass(frozen=True)
 class BpeTokenizer:
-    """A vocabulary, which travels to the tasks with the job. ``splitter`` is its file without the model."""
+    """A vocabulary, which travels to the tasks with the job. ``splitter`` is its file without the model.
+
+    One that ``is_lossless`` keeps white space in its tokens, and decoding gives the text back exactly.
+    """
 
     tokens: list[str]
     rules: np.ndarray
     word_end: str
     added_tokens: dict[str, int]
     splitter: str
+    is_lossless: bool
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BpeTokenizer":
-        """Read a ``tokenizer.json`` of a byte-level BPE that drops white space and has no decoder.
+        """Read a ``tokenizer.json`` of a byte-level BPE: a lossless one, or one that drops white space.
 
-        Other kinds are refused. Its truncation and padding are not applied.
+        The latter must have no decoder, and other kinds are refused. Its truncation and padding are not applied.
         """
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         model, added = config["model"], config["added_tokens"]
         splitter = json.dumps(config | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []})
+        is_lossless = _is_lossless(config)
         if (
             model["type"] != "BPE"
-            or config["decoder"]
             or any(map(model.get, _UNSUPPORTED_MODEL_OPTIONS))
             or any(token.get(option) for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS)
             or any(re.search(r"\s", token["content"]) for token in added)
-            or _word_splitter(splitter)(" a\t\n\v\f\r b ") != ["a", "b"]
+            or not (is_lossless or _drops_space(config, splitter))
         ):
-            raise ValueError(f"{path} is not a plain BPE that drops white space and has no decoder")
+            raise ValueError(f"{path} is not a plain BPE that is lossless or drops white space")
         ids = model["vocab"] | {token["content"]: token["id"] for token in added}
         names = {number: token for token, number in ids.items()}
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
@@ -66,6 +76,7 @@ class BpeTokenizer:
             word_end=model.get("end_of_word_suffix") or "",
             added_tokens={token["content"]: token["id"] for token in added},
             splitter=splitter,
+            is_lossless=is_lossless,
         )
 
     def encode(self, docs: DataFrame, with_decoded: bool = False) -> DataFrame:
@@ -75,28 +86,28 @@ class BpeTokenizer:
         """
 
         def start() -> BatchFunction:
-            encoder, names = _Encoder(self), pa.array(self.tokens)
+            encoder, decoder = _Encoder(self), _Decoder(self)
 
             def results(texts: pa.Array) -> list[pa.Array]:
                 ids = encoder.encode(texts)
-                return [ids, _decoded(ids, names)] if with_decoded else [ids]
+                return [ids, decoder.decode(ids)] if with_decoded else [ids]
 
             return results
 
         return with_text_results(docs, "ids array<int>, decoded string" if with_decoded else "ids array<int>", start)
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``decoded``: the tokens of ``ids`` joined by spaces, special ones included.
+        """Add ``decoded``: the tokens of ``ids``, special ones included, joined by spaces unless they are lossless.
 
-        Null and unknown ids are skipped, and a null list gives the empty text.
+        Null and unknown ids are skipped, a null list gives the empty text, and bytes that are not UTF-8 give U+FFFD.
         """
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            names = pa.array(self.tokens)
+            decoder = _Decoder(self)
             for ids in batches:
                 for start in range(0, len(ids), _DECODED_ROWS_AT_ONCE):
-                    yield _decoded(ids[start : start + _DECODED_ROWS_AT_ONCE], names)
+                    yield decoder.decode(ids[start : start + _DECODED_ROWS_AT_ONCE])
 
         return rows.withColumn("decoded", decoded("ids"))
 
@@ -106,6 +117,7 @@ class _Encoder:
 
     def __init__(self, tokenizer: BpeTokenizer):
         self._merges = Merges(tokenizer.rules, len(tokenizer.tokens))
+        self._chunks = _chunks_with_space if tokenizer.is_lossless else _chunks_without_space
         self._split_words = _word_splitter(tokenizer.splitter)
         self._added = {token: np.int32(number).tobytes() for token, number in tokenizer.added_tokens.items()}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
@@ -120,8 +132,7 @@ class _Encoder:
             self._last_symbol[ord(character)] = ids[character + tokenizer.word_end]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks = Words(texts)
-        return to_lists(*_looked_up(chunks.strings(), chunks.bounds, self._of_chunks))
+        return to_lists(*_looked_up(*self._chunks(texts), self._of_chunks))
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         if not self._added_pattern.search(" ".join(chunks)):
@@ -143,6 +154,43 @@ class _Encoder:
         return _as_bytes(*self._merges.encode(symbols, bounds))
 
 
+class _Decoder:
+    def __init__(self, tokenizer: BpeTokenizer):
+        def spelling(token: str) -> bytes:
+            if tokenizer.is_lossless and token not in tokenizer.added_tokens:
+                return token.translate(_HIDDEN_BYTE_OF).encode("latin-1")
+            return token.encode()
+
+        self._spellings = pa.array([token and spelling(token) for token in tokenizer.tokens], pa.binary())
+        self._separator = b"" if tokenizer.is_lossless else b" "
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        numbers = ids.flatten().fill_null(-1).to_numpy()
+        tokens = self._spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self._spellings))))
+        bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+        if tokens.null_count:
+            tokens, bounds = tokens.drop_null(), bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
+        joined = pc.binary_join(to_lists(tokens, bounds), self._separator)
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
+def _chunks_without_space(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    words = Words(texts)
+    return words.strings(), words.bounds
+
+
+def _chunks_with_space(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut where white space begins, which no word spans, but not after what may be a wider space."""
+    words = Words(texts)
+    data, text_bounds = unpack(texts.fill_null(""), np.uint8)
+    ends = words.ends - owners_of(words.bounds)
+    cuts = np.union1d(text_bounds, ends[~np.isin(data[ends - 1], _LAST_BYTES_OF_SPACES)])
+    return pack(data, cuts, pa.string()), np.searchsorted(cuts, text_bounds)
+
+
 def _looked_up(strings: pa.Array, bounds: np.ndarray, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
     """The ids and bounds of lists of strings, each distinct one of which ``memo`` turns into packed ids."""
     distinct = strings.dictionary_encode()
@@ -182,10 +230,16 @@ def _word_splitter(config: str) -> Callable[[str], list[str]]:
     return by_library
 
 
-def _decoded(ids: pa.ListArray, names: pa.StringArray) -> pa.StringArray:
-    numbers = ids.flatten().fill_null(-1).to_numpy()
-    tokens = names.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(names))))
-    bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-    if tokens.null_count:
-        tokens, bounds = tokens.drop_null(), bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
-    return pc.binary_join(to_lists(tokens, bounds), " ")
+def _is_lossless(config: dict) -> bool:
+    match config:
+        case {
+            "normalizer": None,
+            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False} as splitting,
+            "decoder": {"type": "ByteLevel"},
+        }:
+            return splitting.get("use_regex", True) and not config["model"].get("end_of_word_suffix")
+    return False
+
+
+def _drops_space(config: dict, splitter: str) -> bool:
+    return not config["decoder"] and _word_splitter(splitter)(" a\t\n\v\f\r b ") == ["a", "b"]

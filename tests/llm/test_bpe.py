@@ -1,5 +1,6 @@
 """Byte-pair encoding, against the tokenizers library and against merging one pair at a time."""
 
+import json
 import os
 import random
 from hashlib import sha256
@@ -70,9 +71,37 @@ def test_no_documents(spark, tokenizer):
     assert tokenizer.encode(frame(spark, DOCUMENTS)).isEmpty()
 
 
-def test_vocabulary_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="drops white space"):
-        BpeTokenizer.from_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+class TestLosslessVocabulary:
+    @pytest.fixture
+    def path(self):
+        return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+    def test_ids_are_the_librarys_and_decode_to_the_text(self, spark, path):
+        choice = random.Random(0)
+        spaces = [character for character in map(chr, range(0x3100)) if character.isspace()]
+        pieces = [*spaces, *" \n" * 9, *"a1.'sртà\u180e\u200b😀", "the", "'ll", "<|endoftext|>"]
+        texts = [*ODD_TEXTS, *TRICKY_TEXTS, *("".join(choice.choices(pieces, k=size % 60)) for size in range(1_200))]
+        tokenizer = BpeTokenizer.from_file(path)
+        found = by_id(tokenizer.decode(tokenizer.encode(documents(spark, texts))), "ids", "decoded")
+        assert found == round_trips(Tokenizer.from_file(str(path)), texts)
+        assert [decoded for _, decoded in found] == [text or "" for text in texts]
+
+    def test_batch_without_any_text(self, spark, path):
+        encoded = BpeTokenizer.from_file(path).encode(documents(spark, [None, ""], 1), with_decoded=True)
+        assert by_id(encoded, "ids", "decoded") == [([], "")] * 2
+
+    def test_broken_characters_are_replaced_as_by_the_library(self, spark, path):
+        choice = random.Random(0)
+        lists = [choice.choices(range(300), k=12) for _ in range(300)]
+        decoded = BpeTokenizer.from_file(path).decode(frame(spark, "doc_id int, ids array<int>", *enumerate(lists)))
+        assert by_id(decoded, "decoded") == Tokenizer.from_file(str(path)).decode_batch(lists)
+
+    @pytest.mark.parametrize("change", [{"decoder": None}, {"normalizer": {"type": "NFKC"}}])
+    def test_other_steps_are_refused(self, path, tmp_path, change):
+        changed = tmp_path / "tokenizer.json"
+        changed.write_text(json.dumps(json.loads(path.read_text(encoding="utf-8")) | change))
+        with pytest.raises(ValueError, match="lossless or drops white space"):
+            BpeTokenizer.from_file(changed)
 
 
 @pytest.mark.parametrize("seed", range(30))
