@@ -3,10 +3,13 @@
 Questions, answers and documents are normalised alike: their words in lower case, each between single spaces.
 Every window of a benchmark text is a pattern, and one scan of a document finds them all. The corpus is not
 shuffled, and matches are exact, as no hash stands in for a word.
+
+A benchmark that is too large for one automaton is divided. The hashes of its windows, which take a three
+hundredth of the memory, then sieve the corpus, and the further automata scan only what the sieve holds back.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain
 
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmend.functions.names import column, spare_name
-from rowmend.llm.arrays import bounds_of, covered_by, list_sums, to_lists, unpack
+from rowmend.llm.arrays import bounds_of, covered_by, list_sums, pack, to_lists, unpack, window_hashes
 from rowmend.llm.batches import spread_struct, with_text_results
 from rowmend.llm.repeats import ROW_KEY, row_key, with_entry
 from rowmend.llm.scratch import Scratch, save
@@ -27,6 +30,9 @@ from rowmend.llm.words import SPANS, Words, byte_class
 AUTOMATON_BYTES = 2**20
 """The automaton takes about 400 bytes for each byte of benchmark text, in every running task."""
 
+PARTS_PER_SIEVE = 64
+"""A sieve takes eight bytes a word, so about 90 MB for so many parts of `AUTOMATON_BYTES`."""
+
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _TEXT_END = " \n"
 _RESULT = f"n_words long, n_hit long, item_ids array<string>, hit_words array<int>, hit_spans {SPANS}"
@@ -49,8 +55,8 @@ def with_benchmark_hits(
     text, and ``item_ids``: the distinct ids of the items found, as sorted strings. An item without an id hits
     words but is not listed. A null text has no words, and each row is judged by itself.
 
-    A benchmark of more than ``automaton_bytes`` is divided, and the corpus scanned once per part, with the
-    same result.
+    A benchmark of more than ``automaton_bytes`` is divided into parts, with the same result. The corpus is then
+    read once more for every `PARTS_PER_SIEVE` of them.
     """
     found = spare_name(docs, "_found")
     return spread_struct(_with_hits(docs, benchmark, fields, window, automaton_bytes, found), found)
@@ -77,23 +83,69 @@ def _with_hits(
     texts = F.explode(F.array(*[F.make_valid_utf8(column(field).cast("string")) for field in fields]))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).where("text != ''").distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / automaton_bytes)
+    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
 
     def scan(rows: DataFrame, part: int, earlier: Column) -> DataFrame:
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        own_items = items.where(part_of_item == part).toArrow()
         return with_text_results(rows, _RESULT, partial(_Scanner, own_items, window), earlier, into=into)
 
     nothing = F.lit(None).cast("struct<hit_words: array<int>, item_ids: array<string>>")
     if parts == 1:
         return scan(docs, 0, nothing)
     with Scratch() as scratch:
-        scans = (scan(docs.select("doc_id", "text"), part, nothing) for part in range(1, parts))
-        hits = [scratch.save(rows.select(*row_key(), f"{into}.*").where("n_hit > 0").distinct()).rows for rows in scans]
+        hits = []
+        for first in range(1, parts, PARTS_PER_SIEVE):
+            together = range(first, parts)[:PARTS_PER_SIEVE]
+            suspects = _suspects(docs, items.where(part_of_item.isin(*together)), window, scratch)
+            for part in together:
+                found = scan(suspects, part, nothing).select(*row_key(), f"{into}.*")
+                hits.append(scratch.save(found.where("n_hit > 0").distinct()).rows)
         united = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids")]
         earlier = save(reduce(DataFrame.unionByName, hits).groupBy(*ROW_KEY).agg(*united)).rows
     entry = spare_name(docs, "_earlier")
     return scan(with_entry(docs, earlier, entry), 0, column(entry)).drop(entry)
 
 
+def _suspects(docs: DataFrame, items: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The ids and texts in which some run of words has the hash of a window of ``items``. No match is missed."""
+
+    def windows_of(texts: pa.Array) -> list:
+        words = Words(texts, _WORD_BYTES, lower=True)
+        lengths, (owners, places) = np.minimum(words.counts, window), words.places()
+        windows = np.zeros(len(words), np.uint64)
+        for length, hashes in _hashes_of_runs(words, np.unique(lengths[owners]).tolist()):
+            np.copyto(windows[: len(hashes)], hashes, where=lengths[owners[: len(hashes)]] == length)
+        fits = places + lengths[owners] <= words.counts[owners]
+        return [lengths, pack(windows[fits], bounds_of(fits)[words.bounds])]
+
+    hashed = with_text_results(items, "length int, hashes binary", lambda: windows_of)
+    hashed = hashed.where("length > 0").select("length", "hashes").toArrow()
+    sieve = docs.sparkSession.sparkContext.broadcast(
+        {
+            length: np.sort(unpack(hashed.filter(pc.field("length") == length)["hashes"], np.uint64)[0])
+            for length in hashed["length"].unique().to_pylist()
+        }
+    )
+
+    def is_suspect(texts: pa.Array) -> list[np.ndarray]:
+        words = Words(texts, _WORD_BYTES, lower=True)
+        is_known = np.zeros(len(words), bool)
+        for length, hashes in _hashes_of_runs(words, list(sieve.value)):
+            known, order = sieve.value[length], np.argsort(hashes)
+            is_known[order] |= known.take(np.searchsorted(known, hashes[order]), mode="clip") == hashes[order]
+        return [list_sums(is_known, words.bounds) > 0]
+
+    sieved = with_text_results(docs.select("doc_id", "text"), "is_suspect boolean", lambda: is_suspect)
+    suspects = scratch.save(sieved.where("is_suspect").drop("is_suspect")).rows
+    sieve.destroy()
+    return suspects
+
+
+def _hashes_of_runs(words: Words, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    hashes = words.hashes()
+    return ((length, window_hashes(hashes, length)) for length in lengths)
+
+
 class _Scanner:
     """One automaton over the windows of ``items``."""
 

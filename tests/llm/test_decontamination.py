@@ -5,8 +5,18 @@ import re
 
 import pytest
 
+from rowmend.llm import decontamination
 from rowmend.llm.decontamination import drop_contaminated, with_benchmark_hits
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_own_columns_kept, by_id, documents, with_clashing_columns
+from rowmend.llm.scratch import Scratch
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_own_columns_kept,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import final_plan, frame, rows_of
 
 BENCHMARK = "item_id long, text string"
@@ -68,6 +78,25 @@ def test_corpus_is_scanned_once_and_not_shuffled(spark, data_dir):
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
+def test_further_parts_of_a_benchmark_scan_only_the_documents_that_quote_it(spark, monkeypatch):
+    items = [(number, " ".join(prose(number, size))) for number, size in enumerate([3, 9, 10, 11, 40] * 4)]
+    texts = [" ".join(prose(100 + number, 50)) for number in range(200)]
+    texts += [f"So: {' '.join(item.split()[-10:]).upper()}" for _, item in items]
+    held_back, save = [], Scratch.save
+
+    def counting(scratch, rows):
+        saved = save(scratch, rows)
+        held_back.extend([saved.count] * ("text" in rows.columns))
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", counting)
+    monkeypatch.setattr(decontamination, "PARTS_PER_SIEVE", 2)
+    found = with_benchmark_hits(documents(spark, texts), frame(spark, BENCHMARK, *items), automaton_bytes=450)
+    assert by_id(found, "n_words", "n_hit", "hit_words", "item_ids") == [hits_of(text, items, 10) for text in texts]
+    assert len(held_back) == 2
+    assert 0 < sum(held_back) <= len(items)
+
+
 def test_empty_tables(spark):
     found = with_benchmark_hits(documents(spark, ["a b"]), frame(spark, BENCHMARK))
     assert by_id(found, "n_words", "n_hit") == [(2, 0)]
