@@ -107,7 +107,7 @@ def write_archives(
 
     ``in_order`` promises that each record's chunks are adjacent and ascending, as `chunk_records` and
     `read_archives` leave them. Otherwise they are shuffled into that order, and a repeated chunk counts once.
-    A record with a missing chunk fails the job.
+    Null ``data`` is empty, and a record with a missing chunk fails the job.
 
     Every attempt of a task writes files of its own. Spark commits the list of those that succeeded as the
     folder's manifest, so the files of a lost executor are never read.
@@ -177,14 +177,15 @@ def payload_index(chunks: DataFrame) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1) are those of the bytes that were read. A revisit has those of
     the response it names, and that one's ``page_id`` as ``refers_to``; all three are null if it is not there.
+    The names of headers may be in any letter case.
     """
     records = save(
         chunks.where("bytes_so_far = payload_bytes").select(
             "record_id",
-            F.col("headers")["WARC-Type"].alias("record_type"),
-            F.col("headers")["WARC-Target-URI"].alias("url"),
-            F.coalesce(F.col("headers")["WARC-Refers-To"], "record_id").alias("original_id"),
-            F.col("headers")[PAGE_ID_HEADER].try_cast("long").alias("page_id"),
+            _header("WARC-Type").alias("record_type"),
+            _header("WARC-Target-URI").alias("url"),
+            F.coalesce(_header("WARC-Refers-To"), "record_id").alias("original_id"),
+            _header(PAGE_ID_HEADER).try_cast("long").alias("page_id"),
             F.struct("bytes_so_far", "sha1_so_far").alias("stored"),
         )
     ).rows
@@ -202,12 +203,16 @@ def payload_index(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _header(name: str) -> Column:
+    return F.get(F.map_values(F.map_filter("headers", lambda own, _: F.lower(own) == name.lower())), 0)
+
+
 def _copy_record(first: dict, rows: Iterator[dict], archive: ArchiveWriter) -> None:
     archive.begin(RecordHead(dict(first["headers"]), first["http_head"] or b"", first["payload_bytes"]))
     for number, row in enumerate(chain([first], rows)):
         if (row["record_id"], row["chunk_no"]) != (first["record_id"], number):
             raise DamagedArchiveError(f"record {first['record_id']} lacks chunk {number}")
-        archive.write(row["data"])
+        archive.write(row["data"] or b"")
         if archive.missing <= 0:
             break
     archive.end()

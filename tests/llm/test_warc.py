@@ -88,6 +88,17 @@ def test_plain_archive_of_another_tool_is_read(spark, tmp_path):
     assert rows_of(chunks) == [("<a>", "one two", b"hi")] * 2
 
 
+def test_index_reads_headers_in_any_case_and_null_data_is_empty(spark, tmp_path):
+    response = {"warc-type": "response", "warc-record-id": "<a>", "WARC-TARGET-URI": "one"}
+    revisit = {"Warc-Type": "revisit", "Warc-Record-Id": "<b>", "warc-refers-to": "<a>"}
+    schema = "record_id string, chunk_no int, headers map<string,string>, http_head binary, payload_bytes long"
+    rows = [("<a>", 0, response, None, 2, b"hi"), ("<b>", 0, revisit, None, 0, None)]
+    warc.write_archives(frame(spark, f"{schema}, data binary", *rows), f"{tmp_path}/out")
+    index = warc.payload_index(warc.read_archives(spark, f"{tmp_path}/out"))
+    found = index.select("record_id", "record_type", "url", "payload_bytes")
+    assert rows_of(found) == [("<a>", "response", "one", 2), ("<b>", "revisit", None, 2)]
+
+
 @pytest.mark.parametrize(
     "content", [b"<html>", b"WARC/1.1\r\nContent-Le", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"]
 )
