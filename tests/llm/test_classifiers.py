@@ -107,6 +107,17 @@ def test_disguised_insults_are_recognised_from_labelled_sentences(spark):
     assert [score >= 0.7 for score in scores] == [True] * (1 + len(disguised)) + [False] * 4
 
 
+def test_held_out_documents_stay_toxic_when_their_insults_are_padded_or_cut(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_toxicity(labelled_texts(docs, labels.where(~is_held_out()), "toxic", 20_000))
+    toxic = docs.join(labels.where(is_held_out()).where("toxic = 1"), "doc_id")
+    middles = "|".join(rf"(?<=\b{word[:3]})(?={word[3:]}\b)" for word in model.insults.words.to_pylist())
+    variants = [toxic.withColumn("text", F.regexp_replace("text", f"(?iU){middles}", pad)) for pad in ("", "q", " ")]
+    plain, padded, cut = (model.score(variant).where("score >= 0.7").count() for variant in variants)
+    assert min(padded, cut) >= 0.9 * plain > 0
+    assert model.scorer.bias == pytest.approx(-1, abs=0.3)
+
+
 def test_neighbours_that_spell_an_insult_in_clean_texts_are_left_apart(spark):
     endings = {"blockhead": 1, "numbskull": 1, "block head": 0, "numb toe": 0, "skull": 0, "baker": 0, "friend": 0}
     sentences = product(["You are", "They are", "What", "Such", "Here is"], ["a", "one", "some", "my"], endings)
