@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmend.functions.names import column
 from rowmend.llm.scratch import save
-from rowmend.operators.lookup import look_up
+from rowmend.operators.lookup import look_up, look_up_all
 from rowmend.operators.ordered import cut_hot_keys, with_running_total
 
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
@@ -46,7 +46,8 @@ def rotate_perspectives(
     repeated rows all appear.
 
     A dialogue longer than ``part_chars`` is cut between turns into parts of about that size, so that none is
-    too large for a task. Each part is rendered for those who speak in it, and ``part`` rises from 0.
+    too large for a task. Each part is rendered for every participant of the dialogue, with no ``loss_spans`` for
+    one who is silent in it. ``part`` rises from 0, and a perspective's parts in that order give the whole dialogue.
     """
     turns = turns.select(
         F.struct("conv_id").alias("dialogue"),
@@ -54,10 +55,7 @@ def rotate_perspectives(
         F.coalesce(column(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    turns = _with_part(turns, part_chars)
-    participants = F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).over(Window.partitionBy("dialogue", "part"))
-    seen = turns.withColumn("order", _order()).withColumn("participants", participants)
-    seen = seen.withColumn("perspective", F.explode_outer("participants"))
+    seen = _with_part_and_perspective(turns.withColumn("order", _order()), part_chars)
 
     is_own = F.col("speaker").eqNullSafe(F.col("perspective"))
     user = F.concat(F.lit(template.named_user), template.defused(F.translate("speaker", "\r\n", "  ")))
@@ -88,17 +86,32 @@ def _order() -> Column:
     return F.expr("struct(turn IS NULL AS is_last, turn, md5(concat(speaker, '\\n', text)) AS tie, speaker)")
 
 
-def _with_part(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Only the turns of long dialogues need their offsets, which are added up in slices."""
-    size = F.length("speaker") + F.length("text") + TURN_OVERHEAD_CHARS
-    sizes = turns.groupBy("dialogue").agg(F.sum(size).alias("size"))
+def _size() -> Column:
+    return F.length("speaker") + F.length("text") + TURN_OVERHEAD_CHARS
+
+
+def _with_part_and_perspective(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Each turn once for every participant of its dialogue. Only long dialogues need offsets and a join."""
+    sizes = turns.groupBy("dialogue").agg(F.sum(_size()).alias("size"))
     long_ones = save(sizes.where(F.col("size") > part_chars))
-    whole = F.lit(0).cast("long")
     if not long_ones.count:
         long_ones.staged.discard()
-        return turns.withColumn("part", whole)
+        return _in_one_part(turns)
     marked = look_up(turns, long_ones.for_join(), ["dialogue"], "long")
-    long_turns = marked.where("long IS NOT NULL").withColumn("order", _order())
-    offsets = with_running_total(cut_hot_keys(long_turns, ["dialogue"], ["order"]), ["dialogue"], size, "offset")
-    parts = offsets.withColumn("part", F.floor((F.col("offset") - size) / part_chars)).select(*turns.columns, "part")
-    return marked.where("long IS NULL").select(*turns.columns, whole.alias("part")).unionByName(parts)
+    short_turns, long_turns = marked.where("long IS NULL").drop("long"), marked.where("long IS NOT NULL").drop("long")
+    return _in_one_part(short_turns).unionByName(_in_parts(long_turns, part_chars))
+
+
+def _in_one_part(turns: DataFrame) -> DataFrame:
+    participants = F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).over(Window.partitionBy("dialogue"))
+    whole = turns.withColumns({"part": F.lit(0).cast("long"), "participants": participants})
+    return whole.select(*turns.columns, "part", F.explode_outer("participants").alias("perspective"))
+
+
+def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Offsets are added up in slices and participants are joined, as a window would put a dialogue into one task."""
+    offsets = with_running_total(cut_hot_keys(turns, ["dialogue"], ["order"]), ["dialogue"], _size(), "offset")
+    parts = offsets.withColumn("part", F.floor((F.col("offset") - _size()) / part_chars))
+    participants = turns.where(F.col("speaker") != SYSTEM).select("dialogue", "speaker").distinct()
+    seen = look_up_all(parts, participants, ["dialogue"], "participant")
+    return seen.select(*turns.columns, "part", F.col("participant.speaker").alias("perspective"))

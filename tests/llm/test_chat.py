@@ -69,5 +69,31 @@ def test_huge_dialogue_is_cut_into_parts_that_hold_every_turn_once(spark):
     assert max(len(part.text) for part in parts) < 100_000
 
 
+def joined_parts(examples):
+    found = defaultdict(lambda: (0, "", []))
+    for part in examples.orderBy("part").collect():
+        n_turns, text, trained = found[part.conv_id, part.perspective]
+        found[part.conv_id, part.perspective] = (n_turns + part.n_turns, text + part.text, trained + trained_on(part))
+    return dict(found)
+
+
+def test_parts_of_each_perspective_join_to_the_uncut_dialogue(spark):
+    long_text = "x" * 300_000
+    dialogues = {
+        1: [("system", "Be kind."), ("user", long_text), ("assistant", "Yes.")],
+        2: [("system", long_text), ("ana", "Hi")],
+        3: [("system", long_text), ("system", "Nobody came.")],
+        4: [("ana", "Short"), ("dee", "Indeed")],
+        None: [("ana", long_text), ("rare", "Hm."), (None, long_text), ("ana", long_text), (None, "Bye")],
+    }
+    rows = [(conv_id, turn, *line) for conv_id, said in dialogues.items() for turn, line in enumerate(said)]
+    turns = frame(spark, TURNS, *rows).repartition(3)
+    examples = rotate_perspectives(turns)
+    cut, uncut = joined_parts(examples), joined_parts(rotate_perspectives(turns, part_chars=2**30))
+    assert [key for key in uncut | cut if cut.get(key) != uncut.get(key)] == []
+    n_parts = {(row.conv_id, row["count"]) for row in examples.groupBy("conv_id", "perspective").count().collect()}
+    assert n_parts == {(1, 2), (2, 2), (3, 2), (4, 1), (None, 4)}
+
+
 def test_no_turns(spark):
     assert rotate_perspectives(frame(spark, TURNS)).isEmpty()
