@@ -5,7 +5,7 @@ it skips. So "idiot" is close to "idiiot", "idxiot" and "idot". See Lodhi et al.
 using string kernels", and Williams and Seeger (2001), "Using the Nyström method to speed up kernel machines".
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,6 @@ import pandas as pd
 
 from rowmend.llm.arrays import bounds_of, chain, owners_of, ranges, starts_run
 
-_WORD_START, _WORD_END = "\x02", "\x03"
 _WORDS_AT_ONCE = 512
 _GAP_BITS, _CODE_BITS = 4, 48
 
@@ -28,6 +27,8 @@ class SubsequenceKernel:
     length: int = 3
     max_gap: int = 2
     decay: float = 0.7
+    start_mark: str = "\x02"
+    end_mark: str = "\x03"
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse unit vectors, as the word number, subsequence code and weight of each entry."""
@@ -47,11 +48,16 @@ class SubsequenceKernel:
 
     def _occurrences(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """Every occurrence of a subsequence as one integer: the word's number, its code, and its gap."""
-        marked = _WORD_START + (_WORD_END + _WORD_START).join(words) + _WORD_END
-        characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        marked = self.start_mark + (self.end_mark + self.start_mark).join(words) + self.end_mark
         bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)) + 2)
         numbers = owners_of(bounds)
-        ahead = bounds[numbers + 1] - np.arange(len(characters))
+        ahead = bounds[numbers + 1] - np.arange(len(marked))
+        for end, codes in self.subsequences(marked):
+            yield ((numbers << _CODE_BITS | codes) << _GAP_BITS | end + 1 - self.length)[ahead > end]
+
+    def subsequences(self, marked: str) -> Iterator[tuple[int, np.ndarray]]:
+        """For each way to skip characters: how far ahead a subsequence ends, and its code from every position."""
+        characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
         padded = np.append(characters, np.zeros(self.length + self.max_gap, np.uint64))
         prefixes = [(0, characters)]
         for length in range(2, self.length + 1):
@@ -61,8 +67,7 @@ class SubsequenceKernel:
                 for end in range(last + 1, length + self.max_gap)
             ]
         for end, hashes in prefixes:
-            codes = (hashes >> np.uint64(64 - _CODE_BITS)).view(np.int64)
-            yield ((numbers << _CODE_BITS | codes) << _GAP_BITS | end + 1 - self.length)[ahead > end]
+            yield end, (hashes >> np.uint64(64 - _CODE_BITS)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,25 @@ class WordScorer:
             margins[first : first + count] += np.bincount(number, weight * weights[self.codes.get_indexer(code)], count)
         return margins
 
+    def ceilings(self, marked: str) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function that bounds the margin of any ``marked[start:end]``, marks included, from above in constant time.
+
+        It takes all subsequences of a stretch for distinct, which can only shorten the vector it divides by.
+        """
+        weights, running = np.append(self.weights, 0), []
+        for reach, codes in self.kernel.subsequences(marked):
+            running.append((reach, np.append(0, np.cumsum(weights[self.codes.get_indexer(codes)]))))
+
+        def of_stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            totals, squares = np.zeros((2, len(starts)))
+            for reach, sums in running:
+                factor, stops = self.kernel.decay ** (reach + 1 - self.kernel.length), np.maximum(ends - reach, starts)
+                totals += factor * (sums[stops] - sums[starts])
+                squares += factor**2 * (stops - starts)
+            return self.bias + np.maximum(totals, 0) / np.sqrt(np.maximum(squares, 1))
+
+        return of_stretches
+
 
 class NystromMap:
     """Coordinates in the span of a few ``landmarks``, in which dot products approximate the kernel."""

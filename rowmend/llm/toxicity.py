@@ -1,6 +1,6 @@
 """Scoring texts for toxicity with a string-kernel support vector machine.
 
-A sentence is as toxic as its worst word, so the machine is trained on labelled sentences as bags of words:
+A sentence is as toxic as its worst word or phrase. One machine is trained on labelled sentences as bags of words:
 a toxic sentence is represented by its *witness*, and a clean one by whichever word scores highest. Labels
 may be given per sentence or per text. All sentences of a clean text are clean; in a toxic text, those count
 as toxic that hold a word which toxic texts use far more than others.
@@ -8,10 +8,16 @@ as toxic that hold a word which toxic texts use far more than others.
 The kernel bridges letters that are inserted into a word or left out. White space is bridged before it: single
 letters in a row are read as one word, and so are neighbours that together spell a word the machine holds toxic.
 
-A logistic fit on the margins of a text's worst words then gives the score.
+A sentence without a toxic word may have a phrase of any number of ordinary words as its witness. A second machine
+learns those, with subsequences that run across spaces, and scores all overlapping windows of as many words.
+
+A logistic fit on the margins of a text's worst words and worst phrases then gives the score.
 """
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,9 +25,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rowmend.llm.arrays import bounds_of, mix, ranges, sorted_lists, starts_run, to_lists
+from rowmend.llm.arrays import bounds_of, mix, ranges, run_bounds, sorted_lists, starts_run, to_lists
 from rowmend.llm.batches import BatchFunction, Memo, slices, with_text_results
 from rowmend.llm.parity_sketch import ShingleSets
+from rowmend.llm.phrases import SPACE, PhraseScorer, Windows
 from rowmend.llm.split_words import SplitWords
 from rowmend.llm.string_kernel import NystromMap, SubsequenceKernel, WordScorer, fit_svm
 from rowmend.llm.training import bounded_sample, logistic
@@ -43,6 +50,8 @@ SVM_COST = 10.0
 WORST_RANKS, WORST_SHARES = (1, 2, 3), (0.005, 0.01, 0.015)
 CLEAN_MARGIN = -1.0
 
+_WORDS_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -50,10 +59,11 @@ class ToxicityModel:
 
     scorer: WordScorer
     insults: SplitWords
+    phrases: PhraseScorer
     calibration: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, from every word of ``text``. A null or empty text scores like a clean one."""
+        """Add ``score``, from 0 to 1, from the whole ``text``. A null or empty text scores like a clean one."""
         return with_text_results(docs, "score double", self._start)
 
     def _start(self) -> BatchFunction:
@@ -65,7 +75,11 @@ class ToxicityModel:
             margins = np.array(margins_of(spelled.dictionary.to_pylist()))[spelled.indices.to_numpy()]
             places, insults = self.insults.find(spelled, words.bounds)
             np.maximum.at(margins, places, insult_margins[insults])
-            return [logistic(_worst_margins(margins, words.bounds) @ self.calibration)]
+            worst = _worst_margins(margins, words.bounds)
+            if self.phrases.widths:
+                windows = self.phrases.find(spelled, _ends_sentence(words), CLEAN_MARGIN)
+                worst = np.hstack([worst, _worst_phrases(windows, words.bounds)])
+            return [logistic(worst @ self.calibration)]
 
         return scores
 
@@ -81,7 +95,7 @@ def fit_toxicity(
 
     The fit sees a `bounded_sample` of ``max_rows`` rows and ``max_bytes`` of text at most, in which near copies
     count once. ``landmarks`` bounds the model, which learns up to twice as many toxic words from that sample.
-    If no word tells toxic texts from clean ones, as in an empty table, all texts get the same score: the
+    If no word or phrase tells toxic texts from clean ones, as in an empty table, all texts get the same score: the
     smoothed share of toxic rows.
     """
     rows = bounded_sample(labelled, max_rows, max_bytes).toArrow()
@@ -90,10 +104,13 @@ def fit_toxicity(
     scorer = _fit_scorer(sample, kernel, landmarks)
     margins = scorer.margins(sample.vocabulary.tolist()).astype(np.float32)
     insults = _insults(sample, margins, 2 * landmarks)
+    phrases = _fit_phrases(sample, margins > 0, replace(kernel, start_mark=SPACE, end_mark=SPACE), landmarks)
     worst = _worst_margins(margins[sample.words], sample.bounds)
+    if phrases.widths:
+        worst = np.hstack([worst, _worst_phrases(sample.windows(phrases), sample.bounds)])
     # In short sentences several ranks are the same word. Only the first of them may get weight.
     is_new = ~pd.Index([feature.tobytes() for feature in worst.T]).duplicated()
-    return ToxicityModel(scorer, insults, _fit_logistic(worst * is_new, sample.is_toxic))
+    return ToxicityModel(scorer, insults, phrases, _fit_logistic(worst * is_new, sample.is_toxic))
 
 
 def _spelled_words(texts: pa.Array) -> tuple[pa.DictionaryArray, Words]:
@@ -152,6 +169,17 @@ class _Sample:
             counts[label, cue_of_word[self.words[start:end]]] += 1
         return counts[:, cue_of_word]
 
+    def in_toxic_text(self) -> np.ndarray:
+        return np.repeat(self.is_toxic, np.diff(self.bounds))
+
+    def windows(self, phrases: PhraseScorer) -> Iterator[Windows]:
+        """The place, phrase and margin of every window that is not clearly clean, a few texts at a time."""
+        vocabulary = pa.array(self.vocabulary, pa.string())
+        for start, end in pairwise([*self.bounds[starts_run(self.bounds // _WORDS_AT_ONCE)], len(self.words)]):
+            pieces = pa.DictionaryArray.from_arrays(self.words[start:end], vocabulary)
+            for places, found, margins in phrases.find(pieces, self.ends_sentence[start:end], CLEAN_MARGIN):
+                yield start + places, found, margins
+
 
 def _is_first_copy(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     """False for a text that shares a min-hash with an earlier one, or the words of copied texts would seem telling."""
@@ -185,7 +213,7 @@ def _telling_words(sample: _Sample, clean: np.ndarray, toxic: np.ndarray) -> np.
 
 def _witnesses(sample: _Sample, merit: np.ndarray) -> np.ndarray:
     """The distinct words that have the greatest positive ``merit`` in some sentence of a toxic text."""
-    places = np.flatnonzero((merit > 0)[sample.words] & np.repeat(sample.is_toxic, np.diff(sample.bounds)))
+    places = np.flatnonzero((merit > 0)[sample.words] & sample.in_toxic_text())
     words, sentences = sample.words[places], np.searchsorted(np.flatnonzero(sample.ends_sentence), places)
     order = np.lexsort([-merit[words], sentences])
     return np.unique(words[order[starts_run(sentences[order])]])
@@ -197,20 +225,14 @@ def _fit_scorer(sample: _Sample, kernel: SubsequenceKernel, landmarks: int) -> W
     has_features = np.fromiter(map(len, sample.vocabulary), np.int64) + 2 >= kernel.length
     positives = _witnesses(sample, _telling_words(sample, clean, toxic) * has_features)
     if not len(positives):
-        return WordScorer(kernel, pd.Index([], dtype=np.int64), np.zeros(0), CLEAN_MARGIN)
+        return _all_clean(kernel)
 
     def fitted(urgency: np.ndarray) -> WordScorer:
         witnesses = _top(positives, toxic, 2 * landmarks)
         chosen = witnesses[: landmarks // 2]
         chosen = np.append(chosen, _top(negatives, urgency, landmarks - len(chosen)))
-        nystrom = NystromMap(kernel, sample.vocabulary[chosen].tolist())
-        spellings = [spelling for word in sample.vocabulary[witnesses] for spelling in _with_insertions(word)]
-        each = 1 + len(INSERTED_AT)
-        costs = np.append(np.repeat(np.log1p(toxic[witnesses]) / each, each), np.log1p(clean[negatives]))
-        # The empty word stands for all that resemble no landmark. Unless those stay clean, mining takes them up.
-        points = nystrom.coordinates([*spellings, *sample.vocabulary[negatives], ""])
-        signs = np.repeat([1.0, -1.0], [len(spellings), len(negatives) + 1])
-        return nystrom.scorer(*fit_svm(points, signs, SVM_COST * np.append(costs, costs.sum())))
+        nystrom, words = NystromMap(kernel, sample.vocabulary[chosen].tolist()), sample.vocabulary
+        return _fit_machine(nystrom, words[witnesses], toxic[witnesses], words[negatives], clean[negatives])
 
     contenders = np.flatnonzero(has_features)
     negatives = _top(contenders[(clean >= toxic)[contenders]], clean, landmarks)
@@ -226,6 +248,89 @@ def _fit_scorer(sample: _Sample, kernel: SubsequenceKernel, landmarks: int) -> W
     return scorer
 
 
+def _fit_machine(
+    nystrom: NystromMap, witnesses: Sequence[str], toxic: Sequence[int], negatives: Sequence[str], clean: Sequence[int]
+) -> WordScorer:
+    """Separate ``witnesses`` from ``negatives``, each weighted by how often it was seen as ``toxic`` or ``clean``."""
+    spellings = [spelling for witness in witnesses for spelling in _with_insertions(witness)]
+    each = 1 + len(INSERTED_AT)
+    costs = np.append(np.repeat(np.log1p(toxic) / each, each), np.log1p(clean))
+    # The empty word stands for all that resemble no landmark. Unless those stay clean, mining takes them up.
+    points = nystrom.coordinates([*spellings, *negatives, ""])
+    signs = np.repeat([1.0, -1.0], [len(spellings), len(negatives) + 1])
+    return nystrom.scorer(*fit_svm(points, signs, SVM_COST * np.append(costs, costs.sum())))
+
+
+def _phrase_witnesses(sample: _Sample, is_insult: np.ndarray) -> Counter[str]:
+    """The most telling phrase of each sentence that is in a toxic text and has no insult, counted by sentence.
+
+    Phrases grow a word at a time, for as long as clean texts use them too and enough toxic texts are left to tell.
+    """
+    sentences = np.cumsum(sample.ends_sentence, dtype=np.int32) - sample.ends_sentence
+    in_toxic, is_explained = sample.in_toxic_text(), np.zeros(np.count_nonzero(sample.ends_sentence), bool)
+    is_explained[sentences[is_insult[sample.words] & in_toxic]] = True
+    is_used = (sample.vocabulary != "")[sample.words] & ~is_explained[sentences]
+    texts = np.repeat(np.arange(len(sample.is_toxic), dtype=np.int32), np.diff(sample.bounds))[is_used]
+    toxic_share = (np.count_nonzero(in_toxic) + 1) / (len(in_toxic) + 2)
+    words, sentences, in_toxic = sample.words[is_used], sentences[is_used], in_toxic[is_used]
+    by_chance = np.log1p(np.count_nonzero(in_toxic))
+
+    # The cue at a place numbers the phrase of ``width`` words that starts there, or is -1 if that is given up.
+    cues, width, best = words, 1, {}
+    while (cues := _longer_cues(cues, sentences[:-width] == sentences[width:], in_toxic)).max(initial=-1) >= 0:
+        width += 1
+        counts = np.zeros((2, cues.max() + 2), np.int32)
+        for start, end in pairwise(run_bounds(texts).tolist()):
+            counts[int(in_toxic[start]), cues[start:end]] += 1
+        evidence = np.append(_evidence(*counts[:, :-1], toxic_share), 0)
+        for place in np.flatnonzero(((evidence > by_chance) & (counts[1] > 1))[cues] & in_toxic[: len(cues)]):
+            if evidence[cues[place]] > best.get(sentences[place], (0,))[0]:
+                best[sentences[place]] = evidence[cues[place]], words[place : place + width]
+        may_improve = (counts[0] > 0) & (counts[1] * -np.log(toxic_share) > by_chance)
+        cues[~may_improve[cues]] = -1
+    return Counter(SPACE.join(sample.vocabulary[phrase]) for _, phrase in best.values())
+
+
+def _longer_cues(cues: np.ndarray, in_one_sentence: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """Number the pairs of neighbouring ``cues`` that some toxic text holds, and give -1 for all others."""
+    is_pair = (cues[:-1] >= 0) & (cues[1:] >= 0) & in_one_sentence
+    pairs = np.column_stack([cues[:-1], cues[1:]]).view(np.int64).ravel()
+    pairs[~is_pair] = -1
+    return pd.Index(pd.unique(pairs[is_pair & in_toxic[: len(pairs)]])).get_indexer(pairs).astype(np.int32)
+
+
+def _fit_phrases(sample: _Sample, is_insult: np.ndarray, kernel: SubsequenceKernel, landmarks: int) -> PhraseScorer:
+    """Fit the witnesses against their own words, and then also against the clean windows that score highest."""
+    seen = _phrase_witnesses(sample, is_insult)
+    if not seen:
+        return PhraseScorer(_all_clean(kernel), ())
+    witnesses, toxic = zip(*seen.most_common())
+    widths = tuple(sorted({phrase.count(SPACE) + 1 for phrase in witnesses}))
+    # Without a clean example that differs at both ends, the letters around the spaces would decide alone.
+    negatives = Counter(part for phrase in seen.elements() for part in [*phrase.split(SPACE), f"*{phrase[1:-1]}*"])
+
+    def fitted() -> PhraseScorer:
+        chosen = witnesses[: landmarks // 2]
+        nystrom = NystromMap(kernel, [*chosen, *dict(negatives.most_common(landmarks - len(chosen)))])
+        return PhraseScorer(_fit_machine(nystrom, witnesses, toxic, *zip(*negatives.items())), widths)
+
+    phrases, in_toxic = fitted(), sample.in_toxic_text()
+    for _ in range(MINING_PASSES):
+        clean, excess = Counter(), {}
+        for places, found, margins in sample.windows(phrases):
+            innocent = found.filter(~in_toxic[places]).dictionary_decode().to_pylist()
+            clean.update(innocent)
+            excess.update(zip(innocent, (margins[~in_toxic[places]] - CLEAN_MARGIN).tolist()))
+        urgency = Counter({phrase: excess[phrase] * np.log1p(clean[phrase]) for phrase in clean if phrase not in seen})
+        negatives |= Counter({phrase: clean[phrase] for phrase, _ in urgency.most_common(landmarks)})
+        phrases = fitted()
+    return phrases
+
+
+def _all_clean(kernel: SubsequenceKernel) -> WordScorer:
+    return WordScorer(kernel, pd.Index([], dtype=np.int64), np.zeros(0), CLEAN_MARGIN)
+
+
 def _with_insertions(word: str) -> list[str]:
     places = (round(share * len(word)) for share in INSERTED_AT)
     return [word, *(f"{word[:place]}*{word[place:]}" for place in places)]
@@ -254,6 +359,14 @@ def _worst_margins(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(counts)), np.clip(worst, CLEAN_MARGIN, -CLEAN_MARGIN) - CLEAN_MARGIN])
 
 
+def _worst_phrases(windows: Iterable[Windows], bounds: np.ndarray) -> np.ndarray:
+    """`_worst_margins` without the constant, for the worst of the ``windows`` that start at each word."""
+    margins = np.full(bounds[-1], CLEAN_MARGIN, np.float32)
+    for places, _, found in windows:
+        margins[places] = np.maximum(margins[places], found)
+    return _worst_margins(margins, bounds)[:, 1:]
+
+
 def _fit_logistic(features: np.ndarray, is_positive: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
     """Logistic regression on Platt's smoothed targets, by damped Newton steps.
 

@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from rowmend.llm import jobs
 from rowmend.llm.language_id import fit_languages
+from rowmend.llm.phrases import SPACE, PhraseScorer
 from rowmend.llm.quality import QualityModel, drop_junk, fit_quality
 from rowmend.llm.split_words import SplitWords
 from rowmend.llm.string_kernel import NystromMap, SubsequenceKernel, fit_svm
 from rowmend.llm.toxicity import fit_toxicity
 from rowmend.llm.training import bounded_sample, is_held_out, labelled_texts
 from rowmend.plans.workspace import Workspace
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_own_columns_kept, by_id, documents, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_own_columns_kept,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 
 LABELLED = f"{DOCUMENTS}, label int"
@@ -127,6 +136,37 @@ def test_neighbours_that_spell_an_insult_in_clean_texts_are_left_apart(spark):
     assert [score >= 0.7 for score in by_id(model.score(docs.sort("doc_id")), "score")] == [True, False, False, False]
 
 
+def test_toxic_phrases_of_ordinary_words_are_learned(spark):
+    # The phrases and their misspellings are made up for the test. Each of their words occurs in clean sentences too.
+    toxic = ["drop dead", "go to hell", "crawl back in your hole", "blockhead"]
+    clean = ["dead drop", "drop anchor", "play dead", "go to town", "road to hell", "crawl back in your bed"]
+    clean += ["step back in your hole", "rest", "sing a song", "stay for tea", "come home", "read on"]
+    rows = [
+        (number, " ".join([*prose(number, 10, 200), phrase, *prose(1_000 + number, 10, 200)]), int(phrase in toxic))
+        for number, phrase in enumerate((toxic + clean) * 20)
+    ]
+    model = fit_toxicity(frame(spark, LABELLED, *rows))
+    bad = [f"Oh, {phrase} today!" for phrase in [*toxic, "DROP - dead", "go to helll"]]
+    bad += ["Stay for tea. " * 5_000 + "Drop dead."]
+    good = [f"Oh, {phrase} today!" for phrase in clean] + ["Let it drop. Dead leaves fall.", "Now drop", "dead", None]
+    scores = by_id(model.score(documents(spark, bad + good, partitions=1).sort("doc_id")), "score")
+    assert [score >= 0.7 for score in scores] == [True] * len(bad) + [False] * len(good)
+
+
+def test_phrases_found_are_those_of_scoring_every_window():
+    kernel, random = SubsequenceKernel(start_mark=SPACE, end_mark=SPACE), np.random.default_rng(0)
+    scorer = NystromMap(kernel, ["ab ba", "aaaa é ab", "b b"]).scorer(np.array([2.0, -1.0, 1.5]), -1.0)
+    pieces, ends = random.choice(["", "b", "ab", "ba", "é", "aaaa"], 2_000).tolist(), random.random(2_000) < 0.1
+    places, widths = [place for place, piece in enumerate(pieces) if piece], (2, 3, 7)
+    found = PhraseScorer(scorer, widths).find(pa.array(pieces).dictionary_encode(), ends, floor=-0.9)
+    for width, (starts, phrases, _) in zip(widths, found, strict=True):
+        runs = [places[first : first + width] for first in range(len(places) - width + 1)]
+        windows = [(run[0], " ".join(pieces[at] for at in run)) for run in runs if not ends[run[0] : run[-1]].any()]
+        expected = [window for window in windows if scorer.margins([window[1]])[0] > -0.9]
+        assert list(zip(starts, phrases.to_pylist())) == expected
+        assert 0 < len(expected) < len(windows)
+
+
 def test_split_words_are_those_of_trying_every_run():
     words, bounds = ["ab", "abb", "baéab"], np.array([0, 0, 1, 40, 40, 43, 3_000, 3_000])
     pieces = np.random.default_rng(0).choice(["a", "b", "ab", "ba", "é", "éa"], bounds[-1]).tolist()
