@@ -31,6 +31,9 @@ def keep_counted(
     An update may be delivered again at any time, so its id has to be remembered for good. That is a
     row in the table ``seen`` and not streaming state. Copies share their day of arrival, and ``seen`` has one
     folder per day. A micro-batch reads, rewrites and counts only its own days.
+
+    ``seen`` and ``employees`` are joined by merging, which works at any size. Their ids compress so well that
+    Spark, going by the size of the files, would collect millions of them on the driver to broadcast them.
     """
     seen.ensure(SEEN_SCHEMA, partition_by="received_day")
     counts.ensure("received_day date, source_system string, updates bigint, unmatched bigint, late bigint")
@@ -40,7 +43,8 @@ def keep_counted(
         day = F.col("received_day").cast("string")
         days = [text for (text,) in batch.select("received_day").distinct().select(day).collect()]
         before = seen.partitions(days)
-        arrivals = _classified(batch, batches, employees).distinct().join(before.rows, "update_id", "left_anti")
+        delivered = _classified(batch, batches, employees).distinct()
+        arrivals = delivered.join(before.rows.hint("merge"), "update_id", "left_anti")
         with stage(before.rows.unionByName(arrivals), staging) as current:
             seen.replace_partitions(current, before)
             counts.overwrite(lambda rows: rows.where(~is_among(day, days)).union(_daily_counts(current)))
@@ -57,7 +61,8 @@ def keep_counted(
 
 def _classified(updates: DataFrame, batches: DataFrame, employees: DataFrame) -> DataFrame:
     sourced = updates.join(batches.select("batch_id", "source_system"), "batch_id", "left")
-    return look_up(sourced, employees.select(*EMPLOYEE_KEY).distinct(), EMPLOYEE_KEY, "employee").selectExpr(
+    known = employees.select(*EMPLOYEE_KEY).distinct().hint("merge")
+    return look_up(sourced, known, EMPLOYEE_KEY, "employee").selectExpr(
         "update_id",
         "received_day",
         "coalesce(source_system, 'unlisted') AS source_system",

@@ -1,5 +1,6 @@
 """Streams cope with late and redelivered rows, and with a stop at the worst moment."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -10,11 +11,12 @@ from rowmend import UpdateRule, VersionedTable
 from rowmend.operators.secrets import STORE_SCHEMA, seal_requests
 from rowmend.plans.conventions import FEED_ORDER, LATEST_CHANGE
 from rowmend.plans.secrets.store import SecretStore, latest_texts
+from rowmend.sources.staging import stage
 from rowmend.streaming.inbox import Inbox
 from rowmend.streaming.monitor import keep_counted
 from rowmend.streaming.secrets import REQUEST_SCHEMA, SEALED_REQUEST_SCHEMA, keep_stored
 from rowmend.streaming.updates import keep_filled, keep_updated, stream_replace_payroll
-from tests.support import at, frame, rows_of
+from tests.support import at, final_plan, frame, rows_of
 
 STAFF = "emp_id string, name string, salary int, department string"
 FEED = f"update_id bigint, {STAFF}, changed_at timestamp, received_at timestamp, batch_id bigint"
@@ -132,6 +134,23 @@ def test_counting_opens_no_file_of_an_untouched_day(spark, inbox, table, tmp_pat
     assert len(seen.version().folders) == 2
 
 
+def test_counting_broadcasts_neither_the_seen_ids_nor_the_employees(spark, inbox, table, monkeypatch):
+    broadcast_keys = []
+
+    def watched_stage(rows, staging):
+        broadcast_keys.append(re.findall(r"BroadcastHashJoin \[(?:greatest\()?(\w+)", final_plan(rows)))
+        return stage(rows, staging)
+
+    monkeypatch.setattr("rowmend.streaming.monitor.stage", watched_stage)
+    seen, counts = table("seen"), table("counts")
+    batches = frame(spark, "batch_id bigint, source_system string", (1, "payroll"))
+    job = keep_counted(inbox.stream(), batches, frame(spark, "emp_id string", ["a"]), seen, counts)
+    feed(inbox, job, update(1, "a", None))
+    feed(inbox, job, update(1, "a", None), update(2, "b", at(1)))
+    assert broadcast_keys == [["batch_id"], ["batch_id"]]
+    assert rows_of(counts.read()) == [(date(2025, 1, 9), "payroll", 2, 1, 1)]
+
+
 def test_payroll_stream_leaves_uncorrected_periods_in_their_first_files(spark, data_dir):
     corrections = spark.read.parquet(f"{data_dir}/payroll_corrections.parquet")
     corrected = {f"pay_period={period}" for (period,) in corrections.select("pay_period").distinct().collect()}
