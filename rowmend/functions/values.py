@@ -51,10 +51,14 @@ def comparable(value: Column, data_type: T.DataType) -> Column:
     return F.to_json(value)
 
 
+def literal(value: object) -> Column:
+    """Like ``lit``, but dates before 1583 are neither shifted nor refused."""
+    return F.expr(f"DATE '{value}'") if type(value) is date else F.lit(value)
+
+
 def is_among(value: Column, choices: Collection) -> Column:
     """Like ``isin``, but null may be a choice, and dates before 1583 are neither shifted nor refused."""
-    literals = [F.expr(f"DATE '{choice}'") if type(choice) is date else choice for choice in choices]
-    known = value.isin([literal for literal in literals if literal is not None])
+    known = value.isin([literal(choice) for choice in choices if choice is not None])
     return known | value.isNull() if None in choices else known
 
 

@@ -12,7 +12,7 @@ yes       null    any     stored  stored     null
 The result has the target's columns, in its order and with its types.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -115,9 +115,12 @@ def match_open_rows(target: DataFrame, updates: DataFrame, rule: UpdateRule) ->
     return Matches(rows, matches.rule, matches.update_column)
 
 
-def apply_update(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> DataFrame:
-    """``target`` after the update."""
-    return match_open_rows(target, updates, rule).result()
+def apply_update(
+    target: DataFrame, updates: DataFrame, rule: UpdateRule, watch: Callable[[Matches], Matches] | None = None
+) -> DataFrame:
+    """``target`` after the update. ``watch`` can observe the matches on the way, to count them without a pass."""
+    matches = match_open_rows(target, updates, rule)
+    return (watch(matches) if watch else matches).result()
 
 
 def patch(target: DataFrame, updates: DataFrame, keys: Sequence[str], **options) -> DataFrame:

@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowmend.errors import TableError
 from rowmend.functions.names import column, quoted, spare_name
@@ -13,7 +15,7 @@ from rowmend.functions.values import is_among
 from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import without_match
 from rowmend.operators.prepare import bind_rule, conform_update
-from rowmend.operators.rule import Mode, UpdateRule
+from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
 from rowmend.operators.sizing import measured_update, plainly_changes_nothing
 from rowmend.operators.update import Matches, apply_update, can_change, match_open_rows, match_updates
 from rowmend.operators.update_sql import apply_update_sql
@@ -24,6 +26,12 @@ from rowmend.sources.versioned import VersionedTable, VersionSnapshot
 
 log = logging.getLogger(__name__)
 
+MAX_SEPARATE_JOINS = 32
+"""A partition that is joined by itself costs a job and a scan of the winners. More than these share one join."""
+
+TRIAL_WINNERS = 256
+"""So many winners are broadcast, whatever the size of the update, to find partitions that are sure to change."""
+
 
 @dataclass(frozen=True)
 class UpdateReport:
@@ -188,15 +196,57 @@ def _rewrite_partitions(
 ) -> list[Row]:
     """Returns the counts of each ``partition`` that has a match."""
     partition = column(before.version.partition_by)
-    matches = match_updates(_named_partitions(before, updates, rule), updates, rule)
-    counts = [count.alias(name) for name, count in _counts(matches).items()]
-    partitions = matches.rows.where(matches.matched).groupBy(partition.alias("partition")).agg(*counts).collect()
-    if changed := [row.partition for row in partitions if row.changed_rows]:
+    named = _named_partitions(before, updates, rule)
+    candidates = before.rows if named is None else before.rows.where(is_among(partition, named))
+    matches = match_updates(candidates, updates, rule)
+    is_reduced = rule.on_duplicate is OnDuplicate.ASSUME_UNIQUE
+    if is_reduced and _can_join_separately(before, named) and not joins_by_broadcast(matches.rows):
+        return _rewrite_separately(table, before, *conform_update(before.rows, updates, rule), named, staging, check)
+    partitions = _counted_by(partition, matches)
+    if changed := _changed(partitions):
         rows = apply_update(before.rows.where(is_among(partition, changed)), updates, rule)
         table.replace_partitions(rows, before, staging, check, is_shuffled=not joins_by_broadcast(rows))
     return partitions
 
 
+def _rewrite_separately(
+    table: VersionedTable,
+    before: VersionSnapshot,
+    winners: DataFrame,
+    rule: UpdateRule,
+    named: Sequence[object],
+    staging: str | None,
+    check: Check | None,
+) -> list[Row]:
+    """`_rewrite_partitions` with a join for each partition, which shuffles its rows once and counts while writing.
+
+    A single join would mix the partitions, and they would be shuffled again to gather them for writing.
+    One changed row is reason enough to rewrite a partition, so a few winners are tried first. Only the
+    partitions in which these change nothing are counted in full beforehand.
+    """
+    partition = column(before.version.partition_by)
+
+    def within(values: Sequence[object]) -> list[DataFrame]:
+        return [side.where(is_among(partition, values)) for side in (before.rows, winners)]
+
+    stored, offered = within(named)
+    changed = _changed(_counted_by(partition, match_updates(stored, F.broadcast(offered.limit(TRIAL_WINNERS)), rule)))
+    undecided = [value for value in named if value not in changed]
+    counted = _counted_by(partition, match_updates(*within(undecided), rule)) if undecided else []
+    seen = {value: Observation() for value in [*changed, *_changed(counted)]}
+    if rows := {value: apply_update(*within([value]), rule, partial(_observed, seen[value])) for value in seen}:
+        table.replace_partitions(rows, before, staging, check)
+    unchanged = [row for row in counted if not row.changed_rows]
+    return unchanged + [Row(partition=value, **counts.get) for value, counts in seen.items()]
+
+
+def _can_join_separately(state: VersionSnapshot, named: Sequence[object] | None) -> bool:
+    """Only for types whose values name one folder exactly, unlike floats, where 0.0 also selects -0.0."""
+    data_type = state.rows.select(column(state.version.partition_by)).schema[0].dataType
+    is_exact = isinstance(data_type, T.DateType | T.IntegralType | T.StringType)
+    return is_exact and bool(named) and len(named) <= MAX_SEPARATE_JOINS
+
+
 def _keep(table: Table, before: Snapshot, check: Check | None) -> None:
     if check:
         check(before.rows, before.rows)
@@ -216,14 +266,27 @@ def _counted(matches: Matches) -> dict[str, int]:
     return matches.rows.agg(*[count.alias(name) for name, count in _counts(matches).items()]).first().asDict()
 
 
-def _named_partitions(state: VersionSnapshot, updates: DataFrame, rule: UpdateRule) -> DataFrame:
-    """The partitions that the update's keys name. If they name more than the table has, all are read."""
+def _counted_by(partition: Column, matches: Matches) -> list[Row]:
+    counts = [count.alias(name) for name, count in _counts(matches).items()]
+    return matches.rows.where(matches.matched).groupBy(partition.alias("partition")).agg(*counts).collect()
+
+
+def _observed(seen: Observation, matches: Matches) -> Matches:
+    return matches.observe(seen, **_counts(matches))
+
+
+def _changed(partitions: Sequence[Row]) -> list[object]:
+    return [row.partition for row in partitions if row.changed_rows]
+
+
+def _named_partitions(state: VersionSnapshot, updates: DataFrame, rule: UpdateRule) -> list[object] | None:
+    """The partitions that the update's keys name. None if the keys do not tell, or name more than the table has."""
     partition_by, folders = state.version.partition_by, len(state.version.folders)
     offered, rule = conform_update(state.rows, updates, rule)
     if partition_by not in rule.keys:
-        return state.rows
+        return None
     named = [value for (value,) in offered.select(column(partition_by)).distinct().take(folders + 1)]
-    return state.rows if len(named) > folders else state.rows.where(is_among(column(partition_by), named))
+    return None if len(named) > folders else named
 
 
 def _run(table: Table, attempt: Callable[[Snapshot], Outcome]) -> Outcome:

@@ -1,5 +1,6 @@
 """Rows written to a folder of their own, where they can be checked before anyone else sees them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql.types import BinaryType, StringType, StructType
 
 from rowmend.errors import TableError
 from rowmend.functions.names import column, quote, quoted
-from rowmend.sources.folders import OwnFolder, shared_folder
+from rowmend.functions.values import literal
+from rowmend.sources.folders import FileSystem, OwnFolder, shared_folder
 
 # Encoding is most of the work of rewriting a wide table. A light zstd packs the files about as tightly
 # as Parquet's dictionaries with Snappy do, in much less time.
@@ -77,3 +79,21 @@ def stage(
         folder.remove()
         raise TableError(f"the partition column {quote(partition_by)} cannot hold empty text")
     return Staged(spark, folder, rows.schema, partition_by)
+
+
+def stage_partitions(partitions: Mapping[object, DataFrame], staging: str, partition_by: str) -> Staged:
+    """Like `stage`, for rows that come as one frame for each value of ``partition_by``, one at least.
+
+    Every task writes a single file. Spark sorts nothing to get there, as it is given the value as a constant.
+    """
+    first = next(iter(partitions.values()))
+    spark = first.sparkSession
+    files, folder = FileSystem(spark, staging), OwnFolder(spark, staging, "staged")
+    files.make_folder(folder.path)
+    for value, rows in partitions.items():
+        staged = stage(rows.withColumn(partition_by, literal(value)), staging, partition_by)
+        for name in staged.partition_names():
+            if not files.move(f"{staged.path}/{name}", f"{folder.path}/{name}"):
+                raise TableError(f"could not move {staged.path}/{name} into {folder.path}")
+        staged.discard()
+    return Staged(spark, folder, first.schema, partition_by)

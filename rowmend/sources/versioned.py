@@ -26,7 +26,7 @@ from rowmend.errors import ConcurrentUpdateError, SchemaMismatchError, TableErro
 from rowmend.functions.names import column, quote, quoted
 from rowmend.sources.folders import FileSystem, OwnFolder, unique_path
 from rowmend.sources.inline import inline_rows
-from rowmend.sources.staging import Staged, stage
+from rowmend.sources.staging import Staged, stage, stage_partitions
 from rowmend.sources.table import Check, Snapshot, Table
 
 ATOMIC_RENAME_SETTING = "spark.rowmend.atomicRenameSchemes"
@@ -155,7 +155,7 @@ class VersionedTable(Table):
 
     def replace_partitions(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Mapping[object, DataFrame],
         based_on: VersionSnapshot,
         staging: str | None = None,
         check: Check | None = None,
@@ -163,12 +163,19 @@ class VersionedTable(Table):
     ) -> None:
         """Replace the partitions in which ``rows`` fall. The files of all others stay untouched.
 
-        ``check`` sees the whole table as it would be. Rows that still lie as they were read need no shuffle.
+        ``check`` sees the whole table as it would be. Rows that still lie as they were read need no shuffle,
+        and neither do rows that are given as a frame for each partition's value.
         """
         if not based_on.version.partition_by:
             raise TableError(f"{self.name} is not partitioned")
-        _require_stored_columns(rows, based_on.rows)
-        staged = self._staged(rows, staging, based_on.version.partition_by, gather=is_shuffled)
+        if isinstance(rows, Mapping):
+            self._require_atomic_rename()
+            for partition in rows.values():
+                _require_stored_columns(partition, based_on.rows)
+            staged = stage_partitions(rows, staging or self._own_staging, based_on.version.partition_by)
+        else:
+            _require_stored_columns(rows, based_on.rows)
+            staged = self._staged(rows, staging, based_on.version.partition_by, gather=is_shuffled)
         replaced = set(staged.partition_names())
         kept = [folder for folder in based_on.version.folders if folder.rpartition("/")[2] not in replaced]
         if check:
