Pick a feed's winners once when rewriting partitions

Symptom: overwrite_touched_periods wrote and read 99 MB of shuffle for 12 MB of input.
Evidence: For a table below the large-target size, the winning corrections were picked anew for each pass (3.5 MB each time). The periods therefore could not be joined one by one, and were shuffled to count changes (7 MB), to join (19 MB) and to write (20 MB).
Fix: When the join has to shuffle, stage the winners once and join them to each changed partition, as streams and large tables do. The staged winners are not broadcast as a whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 391 -> 302 s, shuffle 1.01 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 903 -> 856 s, shuffle 6.03 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 340 -> 363 s, shuffle 1.00 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowmend.functions.values import byte_size
 from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import with_match
-from rowmend.operators.prepare import bind_rule, prepare_update
+from rowmend.operators.prepare import bind_rule, conform_update, prepare_update
 from rowmend.operators.rule import OnDuplicate, UpdateRule
 from rowmend.operators.update import can_change, match_updates
 from rowmend.sources.staging import Staged, stage
@@ -55,6 +55,21 @@ def measured_update(
         yield winners.hint(strategy), rule.for_winners()
 
 
+@contextmanager
+def reduced_once(
+    target: DataFrame, updates: DataFrame, rule: UpdateRule, staging: str | None = None
+) -> Iterator[tuple[DataFrame, UpdateRule]]:
+    """The winners and their rule, for several shuffle joins within the block that would each pick them again."""
+    winners, rule = prepare_update(target, updates, rule)
+    if rule.on_duplicate is OnDuplicate.ASSUME_UNIQUE:
+        yield winners, rule
+        return
+    winners, rule = conform_update(target, winners, rule.for_winners())
+    with stage(winners, staging) as staged:
+        # Compressed, they could pass for small enough to broadcast.
+        yield staged.hint("merge"), rule
+
+
 def stage_for_join(entries: DataFrame, staging: str | None, keys_repeat: bool = False) -> tuple[Staged, str]:
     """Write ``entries``, and choose their `join_strategy` by the size that they turn out to have."""
     size = Observation()

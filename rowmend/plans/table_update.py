@@ -15,8 +15,8 @@ from rowmend.functions.values import is_among
 from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import without_match
 from rowmend.operators.prepare import bind_rule, conform_update
-from rowmend.operators.rule import Mode, OnDuplicate, UpdateRule
-from rowmend.operators.sizing import measured_update, plainly_changes_nothing
+from rowmend.operators.rule import Mode, UpdateRule
+from rowmend.operators.sizing import measured_update, plainly_changes_nothing, reduced_once
 from rowmend.operators.update import Matches, apply_update, can_change, match_open_rows, match_updates
 from rowmend.operators.update_sql import apply_update_sql
 from rowmend.plans.protected_table import require_plain_columns
@@ -199,9 +199,9 @@ def _rewrite_partitions(
     named = _named_partitions(before, updates, rule)
     candidates = before.rows if named is None else before.rows.where(is_among(partition, named))
     matches = match_updates(candidates, updates, rule)
-    is_reduced = rule.on_duplicate is OnDuplicate.ASSUME_UNIQUE
-    if is_reduced and _can_join_separately(before, named) and not joins_by_broadcast(matches.rows):
-        return _rewrite_separately(table, before, *conform_update(before.rows, updates, rule), named, staging, check)
+    if _can_join_separately(before, named) and not joins_by_broadcast(matches.rows):
+        with reduced_once(before.rows, updates, rule, staging or table.default_staging) as update:
+            return _rewrite_separately(table, before, *update, named, staging, check)
     partitions = _counted_by(partition, matches)
     if changed := _changed(partitions):
         rows = apply_update(before.rows.where(is_among(partition, changed)), updates, rule)

@@ -79,6 +79,11 @@ class VersionedTable(Table):
         self._written: list[OwnFolder] = []
         self._known_number = 0
 
+    @property
+    def default_staging(self) -> str:
+        """Where rows are staged unless the caller names a folder."""
+        return self._own_staging
+
     def exists(self) -> bool:
         return self._latest_number() > 0
 
