@@ -12,13 +12,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from rowmend.functions.names import column
 from rowmend.functions.values import byte_size
 from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import with_match
 from rowmend.operators.prepare import bind_rule, conform_update, prepare_update
 from rowmend.operators.rule import OnDuplicate, UpdateRule
-from rowmend.operators.update import can_change, match_updates
+from rowmend.operators.update import Matches, can_change, match_open_rows, match_updates
 from rowmend.sources.staging import Staged, stage
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,9 @@ HASH_ENTRY_BYTES = 48
 
 TASKS_PER_EXECUTOR = 4
 
+MAX_LISTED_DATES = 1_000
+"""The dates of an update pass through the driver to become a filter. An update with more gets none."""
+
 
 @contextmanager
 def measured_update(
@@ -96,6 +101,30 @@ def plainly_changes_nothing(target: DataFrame, updates: DataFrame, rule: UpdateR
     return (matches.rows.where(matches.changed) if joins_by_broadcast(matches.rows) else updates).isEmpty()
 
 
+def match_named_dates(target: DataFrame, updates: DataFrame, rule: UpdateRule) -> Matches:
+    """Like `match_open_rows`, but rows on a date that no key of the update names go around a shuffle join too.
+
+    A table gathers periods, while an update is mostly about a few of them. Telling the rows apart reads the
+    target twice, which is not done if the update names all its dates.
+    """
+    winners, rule = prepare_update(target, updates, rule)
+    matches = match_open_rows(target, winners, rule.for_winners())
+    day = next((column(name) for name in rule.keys if target.schema[name].dataType == DateType()), None)
+    if day is None or joins_by_broadcast(matches.rows):
+        return matches
+    offered, _ = conform_update(target, updates, rule)
+    # Fetched as numbers, since Python's dates end with the year 9999 and Spark's do not.
+    days = [number for (number,) in offered.select(F.unix_date(day)).distinct().take(MAX_LISTED_DATES + 1)]
+    if len(days) > MAX_LISTED_DATES:
+        return matches
+    is_named = day.isin([F.date_from_unix_date(F.lit(number)) for number in days])
+    if target.where(~is_named).isEmpty():
+        return matches
+    matches = match_open_rows(target.where(is_named), winners, rule.for_winners())
+    rows = matches.rows.unionByName(target.where(day.isNull() | ~is_named), allowMissingColumns=True)
+    return Matches(rows, matches.rule, matches.update_column)
+
+
 def join_strategy(spark: SparkSession, update_bytes: int, keys_repeat: bool) -> str:
     """The cheapest join in which no executor has to hold more of the update than the limit allows.
 

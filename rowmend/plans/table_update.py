@@ -16,8 +16,8 @@ from rowmend.operators.evaluation import joins_by_broadcast
 from rowmend.operators.lookup import without_match
 from rowmend.operators.prepare import bind_rule, conform_update
 from rowmend.operators.rule import Mode, UpdateRule
-from rowmend.operators.sizing import measured_update, plainly_changes_nothing, reduced_once
-from rowmend.operators.update import Matches, apply_update, can_change, match_open_rows, match_updates
+from rowmend.operators.sizing import match_named_dates, measured_update, plainly_changes_nothing, reduced_once
+from rowmend.operators.update import Matches, apply_update, can_change, match_updates
 from rowmend.operators.update_sql import apply_update_sql
 from rowmend.plans.protected_table import require_plain_columns
 from rowmend.sources.naming import TableName, open_table
@@ -169,7 +169,7 @@ def append_missing(table: VersionedTable, rows: DataFrame, keys: Sequence[str],
 def _rewrite_table(
     table: Table, before: Snapshot, updates: DataFrame, rule: UpdateRule, staging: str | None, check: Check | None
 ) -> dict[str, int]:
-    matches = match_open_rows(before.rows, updates, rule)
+    matches = match_named_dates(before.rows, updates, rule)
     if isinstance(before, VersionSnapshot) and before.version.partition_by:
         # A shuffle follows, before which Spark would count a repeated task twice.
         counts = _counted(matches)
